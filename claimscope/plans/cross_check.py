@@ -1,7 +1,7 @@
 """DuckDB statements of the named queries: an independent second way to the same results.
 
-Each `.sql` file is one SELECT over the stored tables, named for what it computes. One that builds
-on others lists them in a line that starts with `-- uses:`.
+Each `.sql` file is one SELECT, named for what it computes. A line `-- uses: a b=c` makes the
+results `a` and `c` available to it as the tables `a` and `b`.
 """
 
 from pathlib import Path
@@ -17,17 +17,18 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """A self-contained statement of the result `name`, with what it uses as a WITH clause."""
-    steps = ",\n".join(f"{step} AS (\n{sql})" for step, sql in _steps(name).items())
+    """A statement of the result `name` that needs only the stored tables."""
+    steps = ",\n".join(f"{table} AS (\n{sql})" for table, sql in _steps(name, name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
-def _steps(name: str) -> dict[str, str]:
-    """The SQL of `name`, preceded by that of everything it uses."""
+def _steps(table: str, name: str) -> dict[str, str]:
+    """The SQL of `name` under the key `table`, after that of everything it uses."""
     sql = _FILES[name].read_text(encoding="utf-8")
     steps: dict[str, str] = {}
     for line in sql.splitlines():
         if line.startswith(USES):
             for used in line.removeprefix(USES).split():
-                steps |= _steps(used)
-    return steps | {name: sql}
+                alias, _, source = used.rpartition("=")
+                steps |= _steps(alias or source, source)
+    return steps | {table: sql}

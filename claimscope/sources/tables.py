@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,4 +118,5 @@ def write_claims(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
         writer.parquet(path)
         return reader.parquet(path)
     writer.options(**CSV_DIALECT).csv(path)
-    return reader.options(**CSV_DIALECT, multiLine=True, lineSep="\n").csv(path)
+    # A null marker that no field holds makes the reader tell empty text ("") from null.
+    return reader.options(**CSV_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid4().hex).csv(path)
