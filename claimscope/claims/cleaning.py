@@ -166,10 +166,10 @@ def fill_defaults(claims: DataFrame, values: Mapping[str, str] = FILL_VALUES) ->
 def prepare_claims(
     raw: DataFrame, currency: str = HOME_CURRENCY, hasher: Hasher = sha_hash
 ) -> DataFrame:
-    """Anonymise, parse and repair: the form in which two spellings of one claim are equal."""
+    """Parse and anonymise an export: the form in which two spellings of one claim are equal."""
+    # In this order no column is used twice, so Spark makes a single projection of all steps.
     export = require_columns(normalize_names(raw), NEEDED_FIELDS)
-    typed = parse_amounts(parse_dates(anonymize(export, hasher=hasher)), currency=currency)
-    return repair_service_date(typed)
+    return anonymize(parse_amounts(parse_dates(export), currency=currency), hasher=hasher)
 
 
 def deduplicate_claims(prepared: DataFrame, copies: str | None = None) -> DataFrame:
@@ -179,10 +179,11 @@ def deduplicate_claims(prepared: DataFrame, copies: str | None = None) -> DataFr
 
 
 def finish_claims(deduplicated: DataFrame, currency: str = HOME_CURRENCY) -> DataFrame:
-    """Keep one currency and known benefits, derive the signals and fill the gaps."""
+    """Keep one currency and known benefits, repair dates, derive the signals and fill the gaps."""
     claims = (
         deduplicated.transform(filter_currency, currency)
         .transform(require_present, "benefit_code")
+        .transform(repair_service_date)
         .transform(add_adjustment)
         .transform(add_suspicious)
         .transform(add_missing_flag, "icd_code")

@@ -27,8 +27,9 @@ from claimscope.operators.quantiles import (
 from claimscope.operators.reshape import stack_columns
 from claimscope.operators.rolling import add_rolling_count
 from claimscope.operators.validation import require_columns
-from claimscope.schemas import FEATURES, LABEL, SIGNAL_FEATURES
+from claimscope.schemas import DATE_FIELDS, FEATURES, LABEL, MONEY_FIELDS, SIGNAL_FEATURES
 from claimscope.sources.scratch import pin
+from claimscope.sources.tables import normalize_names
 
 # Catch-all ICD-10 codes, which say next to nothing about what was treated.
 VAGUE_ICD_CODES = ("Z51.9", "Z00.0", "Z76.9", "Z71.9", "Z53.9")
@@ -232,8 +233,9 @@ def prepare_for_exploration(raw: DataFrame) -> DataFrame:
 
     Unlike cleaning, this drops no row and fills no gap, so the export's faults stay visible.
     """
+    export = require_columns(normalize_names(raw), [*DATE_FIELDS, *MONEY_FIELDS])
     hasher = partial(sha_hash, missing="UNKNOWN")
-    return parse_amounts(parse_dates(anonymize(raw, {"membership_no": "member_hash"}, hasher)))
+    return anonymize(parse_amounts(parse_dates(export)), {"membership_no": "member_hash"}, hasher)
 
 
 def explore_claims(prepared: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def label_prevalence(claims: DataFrame, label: str = LABEL) -> DataFrame:
         F.expr(f"count_if({label} = 1) AS suspicious_count"),
         F.expr(f"count_if({label} = 0) AS normal_count"),
         F.avg(label).alias("suspicious_rate"),
-        contamination_of(label).alias("contamination"),
+        contamination_of(F.sum(label), F.count(label)).alias("contamination"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Ways to refer to a column."""
+"""Small building blocks of column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +14,15 @@ def quoted(name: str) -> str:
 def as_column(value: ColumnOrName) -> Column:
     """Turn a column name into a `Column`; pass a `Column` through."""
     return F.expr(quoted(value)) if isinstance(value, str) else value
+
+
+def null_if(value: Column, *sentinels: object) -> Column:
+    """The value, or null if it is one of `sentinels`; for values that are costly to compute.
+
+    `when` would compute the value twice, and Spark's `nullif` moves it into a projection of its
+    own, which copies every column of a wide row once more.
+    """
+    candidates = F.array(value)
+    for sentinel in sentinels:
+        candidates = F.array_remove(candidates, sentinel)
+    return F.get(candidates, 0)

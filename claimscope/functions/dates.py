@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import ColumnOrName, as_column
+from claimscope.functions.columns import ColumnOrName, as_column, null_if
 from claimscope.functions.text import PADDING, whole_match
 
 SECONDS_PER_DAY = 86_400
@@ -17,16 +17,16 @@ YEAR_FIRST = r"(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?"
 
 
 def _as_utc(clock_time: Column) -> Column:
-    """Read a zone-less date or time as UTC; an impossible one is null."""
+    """Read a zone-less date or time as UTC, to the second; an impossible one is null."""
     elapsed = clock_time.try_cast("timestamp_ntz") - F.expr("timestamp_ntz'1970-01-01'")
-    return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
+    return F.timestamp_seconds(elapsed.cast("bigint"))
 
 
 def parse_day_first(text: ColumnOrName) -> Column:
     """Read 'd-M-yyyy' or 'd/M/yyyy' with an optional ' H:mm[:ss]'; anything else is null."""
     # One regex pass checks the text and reorders it. Other text leaves only the two dashes.
     reordered = F.regexp_replace(text, rf"(?s)^(?:{PADDING}{DAY_FIRST}{PADDING}\z|.*)", "$4-$3-$1$5")
-    return _as_utc(F.nullif(reordered, F.lit("--")))
+    return _as_utc(null_if(reordered, "--"))
 
 
 def from_excel_serial(serial: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import ColumnOrName, as_column, quoted
+from claimscope.functions.columns import ColumnOrName, as_column, null_if, quoted
 
 # What spreadsheets and data tools write in place of a missing value.
 MISSING_MARKERS = (
@@ -40,8 +40,9 @@ CSV_FIELD = rf'(?>"{CSV_QUOTED_TEXT}"|[^",\r\n]*+)'
 
 def missing_as_null(name: str) -> Column:
     """The named text column, with null for the empty string and the other missing markers."""
+    text, longest = quoted(name), max(map(len, MISSING_MARKERS))
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return F.expr(f"if({quoted(name)} IN ({markers}), NULL, {quoted(name)})")
+    return F.expr(f"if(octet_length({text}) <= {longest} AND {text} IN ({markers}), NULL, {text})")
 
 
 def sha_hash(
@@ -60,15 +61,13 @@ def sha_hash(
 
 def whole_match(text: ColumnOrName, pattern: str, padding: str = PADDING) -> Column:
     """The text without its padding if all the rest matches `pattern`, else null."""
-    return F.nullif(F.regexp_extract(text, rf"^{padding}({pattern}){padding}\z", 1), F.lit(""))
+    return null_if(F.regexp_extract(text, rf"^{padding}({pattern}){padding}\z", 1), "")
 
 
 def parse_money(text: ColumnOrName, currency: str = "KES") -> Column:
     """Read an amount such as ' KES 1,200.50 ' as a finite double; anything else is null."""
     bare = F.replace(F.replace(text, F.lit(",")), F.lit(currency))
-    amount = whole_match(bare, DECIMAL_NUMBER).cast("double")
-    # Unlike `when`, `nullif` evaluates its input once, which matters after a regex.
-    return F.nullif(F.nullif(amount, F.lit(math.inf)), F.lit(-math.inf))
+    return null_if(whole_match(bare, DECIMAL_NUMBER).cast("double"), math.inf, -math.inf)
 
 
 def csv_fields(record: ColumnOrName) -> Column:

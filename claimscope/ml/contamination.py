@@ -1,26 +1,28 @@
 """Contamination: the share of claims that a model is told to flag."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.functions.numeric import all_finite, clip
+from claimscope.functions.numeric import all_finite, clip, safe_ratio
 from claimscope.operators.quantiles import exact_quantiles
 from claimscope.operators.reshape import stack_columns
 
 MIN_CONTAMINATION, MAX_CONTAMINATION = 0.01, 0.5
 
 
-def contamination_of(label: str) -> Column:
-    """Aggregate: a 0/1 label's rate to three places, halves to even, within the usable range."""
-    per_mille = F.expr(f"rint(try_divide(sum({label}) * 1000, count({label})))")
+def contamination_of(suspicious: Column, claims: Column) -> Column:
+    """The suspicious share to three places, halves to even, held within the usable range."""
+    per_mille = F.rint(safe_ratio(suspicious * 1000, claims))
     return clip(per_mille / 1000, MIN_CONTAMINATION, MAX_CONTAMINATION)
 
 
-def estimate_contamination(rows: DataFrame, label: str) -> float:
-    """The `contamination_of` a table; the lowest usable one if it is empty."""
-    return rows.agg(contamination_of(label)).first()[0] or MIN_CONTAMINATION
+def estimate_contamination(suspicious: int, claims: int) -> float:
+    """`contamination_of` two counts that are already at hand; the lowest if there are no claims."""
+    share = round(Fraction(suspicious, max(claims, 1)), 3)
+    return min(max(float(share), MIN_CONTAMINATION), MAX_CONTAMINATION)
 
 
 def contamination_thresholds(flags: DataFrame, per_milles: Sequence[int]) -> DataFrame:

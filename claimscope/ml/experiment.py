@@ -18,7 +18,7 @@ from claimscope.ml.metrics import CELLS, METRICS, binary_metrics, confusion_coun
 from claimscope.ml.model import AnomalyModel, Fitted, IsolationForest
 from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.reshape import with_all_keys
-from claimscope.operators.sampling import DEFAULT_SEED, split
+from claimscope.operators.sampling import DEFAULT_SEED, plan_split, split
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import FEATURES, LABEL, ddl
 from claimscope.sources.scratch import local_table, pin
@@ -37,10 +37,14 @@ PROBES = {
 }
 
 
-def split_claims(features: DataFrame, test_size: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows with nine finite features, each given a `side` with the label rate kept equal."""
-    complete = require_columns(features, [*FEATURES, LABEL]).where(all_finite(FEATURES))
-    return split(complete, test_size, seed, stratify=LABEL)
+def select_features(features: DataFrame, variant: str) -> DataFrame:
+    """The columns that one of the `VARIANTS` is trained on, in order."""
+    return require_columns(features, VARIANTS[variant]).select(*VARIANTS[variant])
+
+
+def complete_rows(features: DataFrame) -> DataFrame:
+    """The rows whose nine features are all finite numbers."""
+    return require_columns(features, FEATURES).where(all_finite(FEATURES))
 
 
 def train_variants(
@@ -52,11 +56,11 @@ def train_variants(
     seed: int = DEFAULT_SEED,
 ) -> dict[str, Fitted]:
     """Fit each variant on the training side of one split, and score both sides."""
-    sides = split_claims(features, test_size, seed)
-    is_training = F.col("side") == "train"
-    contamination = estimate_contamination(sides.where(is_training), LABEL)
+    rows = complete_rows(require_columns(features, [LABEL]))
+    plan = plan_split(rows, test_size, stratify=LABEL)
+    contamination = estimate_contamination(plan.train.get(1, 0), sum(plan.train.values()))
     forest = IsolationForest(contamination, trees=trees, seed=seed)
-    return forest.fit_variants(sides, variants, is_training)
+    return forest.fit_variants(split(rows, plan, seed, LABEL), variants, F.col("side") == "train")
 
 
 def train_model(features: DataFrame, variant: str = "full", **settings) -> Fitted:

@@ -37,16 +37,18 @@ def draw_tree_samples(
     sample_size: int = DEFAULT_SAMPLE_SIZE,
     seed: int = DEFAULT_SEED,
     id_col: str = "row_id",
+    population: int | None = None,
 ) -> DataFrame:
     """Give each tree its own uniform sample, without replacement: (tree_no, features...).
 
     Each tree picks positions in a random order of the table. Which positions does not matter
     beyond which of them coincide, so the table is scanned once, for as many random rows as there
-    are distinct picks.
+    are distinct picks. `population`, the number of rows, is counted if not given.
     """
     if not 0 < tree_count * sample_size <= MAX_SAMPLE_ROWS or tree_count < 0:
         raise ValueError(f"trees times sample size must lie between 1 and {MAX_SAMPLE_ROWS}")
-    population = rows.count()
+    if population is None:
+        population = rows.count()
     random = np.random.default_rng(seed)
     size = min(sample_size, population)
     picks = np.stack([random.choice(population, size, replace=False) for _ in range(tree_count)])

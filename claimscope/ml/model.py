@@ -149,20 +149,22 @@ class IsolationForest(Estimator):
             trains &= is_training
         training = rows.where(trains)
 
-        fit_scaler = Scaler.fit if self.standardize else lambda _, names: Scaler.identity(names)
-        scaler = fit_scaler(training, self.features)
-        samples = self.draw_samples(scaler.transform(training))
+        features = self.features
+        scaler = Scaler.fit(training, features) if self.standardize else Scaler.identity(features)
+        samples = draw_tree_samples(
+            scaler.transform(training),
+            features,
+            self.trees,
+            self.sample_size,
+            self.seed,
+            self.id_col,
+            population=scaler.row_count,
+        )
         if len(variants) > 1:
             samples = materialize(samples, "tree-samples")
         forests = {name: Forest.grow(samples, used, self.seed) for name, used in variants.items()}
         return self.calibrate(rows, trains, scaler, forests)
 
-    def draw_samples(self, rows: DataFrame) -> DataFrame:
-        """The `draw_tree_samples` of this estimator's settings."""
-        return draw_tree_samples(
-            rows, self.features, self.trees, self.sample_size, self.seed, self.id_col
-        )
-
     def calibrate(
         self, rows: DataFrame, trains: Column, scaler: Scaler, forests: Mapping[str, Forest]
     ) -> dict[str, Fitted]:

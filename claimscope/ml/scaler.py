@@ -1,7 +1,9 @@
 """Putting features on a common scale."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ class Scaler:
     features: tuple[str, ...]
     means: tuple[float, ...]
     deviations: tuple[float, ...]
+    row_count: int | None = None
 
     @classmethod
     def identity(cls, features: Sequence[str]) -> "Scaler":
@@ -32,22 +35,20 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
-        """Measure finite features in two passes. A constant one gets deviation 1, so becomes 0."""
-        # The first pass brings every value within 1 of its mean, where squares lose nothing.
-        spread = F.max("value") - F.min("value")
-        mean = F.when(spread > 0, stable_mean("value")).otherwise(F.min("value"))
-        ranges = _per_feature(stack_columns(rows, features), mean, spread)
-        if not ranges:
+        """Measure finite features. A constant one gets deviation 1, so that it becomes 0."""
+        moments = _moments(rows, features)
+        if not moments:
             return cls.identity(features)
-        means = tuple(ranges[name][0] for name in features)
-        centred = cls(tuple(features), means, tuple(ranges[name][1] or 1.0 for name in features))
-
-        squares = stack_columns(centred.transform(rows), features).withColumn(
-            "value", F.expr("value * value")
-        )
-        shares = _per_feature(squares, F.sqrt(stable_mean("value")))
-        deviations = tuple(ranges[name][1] * shares[name][0] or 1.0 for name in features)
-        return cls(tuple(features), means, deviations)
+        means = tuple(each.mean for each in moments)
+        variances = [each.variance for each in moments]
+        units = [1.0] * len(features)
+        if not all(each.is_precise for each in moments):
+            # Measure again from the means and in units of the ranges, where squares lose nothing.
+            units = [each.spread or 1.0 for each in moments]
+            centred = cls(tuple(features), means, tuple(units)).transform(rows)
+            variances = [each.variance for each in _moments(centred, features)]
+        deviations = (unit * math.sqrt(variance) or 1.0 for unit, variance in zip(units, variances))
+        return cls(tuple(features), means, tuple(deviations), moments[0].row_count)
 
     def only(self, features: Sequence[str]) -> "Scaler":
         """The scaler of some of the features."""
@@ -56,6 +57,7 @@ class Scaler:
             tuple(features),
             tuple(self.means[place] for place in places),
             tuple(self.deviations[place] for place in places),
+            self.row_count,
         )
 
     def scaled(self) -> list[Column]:
@@ -77,8 +79,36 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scaler":
         """Read what `save` wrote."""
-        return cls(**{name: tuple(values) for name, values in read_json(spark, path).items()})
-
-
-def _per_feature(values: DataFrame, *aggregates: Column) -> dict[str, tuple]:
-    return {row[0]: row[1:] for row in values.groupBy("column_name").agg(*aggregates).collect()}
+        saved = read_json(spark, path)
+        row_count = saved.pop("row_count")
+        return cls(**{name: tuple(values) for name, values in saved.items()}, row_count=row_count)
+
+
+class _Moments(NamedTuple):
+    row_count: int
+    spread: float
+    mean: float
+    mean_square: float
+
+    @property
+    def variance(self) -> float:
+        return self.mean_square - self.mean * self.mean if self.spread else 0.0
+
+    @property
+    def is_precise(self) -> bool:
+        """Whether the subtraction in `variance` cancels at most four digits."""
+        return not self.spread or self.mean_square * 1e-4 < self.variance
+
+
+def _moments(rows: DataFrame, features: Sequence[str]) -> list[_Moments]:
+    """The moments of each feature, in order, from one pass; none for an empty table."""
+    spread = F.max("value") - F.min("value")
+    mean = F.when(spread > 0, stable_mean("value")).otherwise(F.min("value"))
+    measured = (
+        stack_columns(rows, features)
+        .withColumn("square", F.expr("value * value"))
+        .groupBy("column_name")
+        .agg(F.count("*"), spread, mean, stable_mean("square"))
+    )
+    by_name = {row[0]: _Moments(*row[1:]) for row in measured.collect()}
+    return [by_name[name] for name in features if by_name]

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import ColumnOrName
 from claimscope.operators.ordering import top_rows
 from claimscope.operators.quantiles import values_at_ranks
+from claimscope.operators.reshape import stack_columns
 
 DEFAULT_SEED = 42
-MAX_STRATA = 1_000
+MAX_CLASSES = 1_000
 
 
 def draw(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
@@ -41,49 +43,62 @@ def sample_rows(
     return top_rows(rows, count, [lottery, id_col], rank="sample_no")
 
 
+class SplitPlan(NamedTuple):
+    """How many rows of each class go to each side."""
+
+    train: dict
+    test: dict
+
+
+def plan_split(rows: DataFrame, test_size: float = 0.2, stratify: str | None = None) -> SplitPlan:
+    """Share ceil(n * `test_size`) test rows among the classes of `stratify`, by largest remainder.
+
+    A tie goes to the smaller class value. Without `stratify`, all rows are of the class 0.
+    """
+    if not 0 < test_size < 1:
+        raise ValueError(f"test_size must lie strictly between 0 and 1, got {test_size}")
+    sizes = dict(rows.groupBy(_class_of(stratify)).count().limit(MAX_CLASSES + 1).collect())
+    if len(sizes) > MAX_CLASSES or None in sizes:
+        raise ValueError(f"{stratify} must have at most {MAX_CLASSES} classes and no nulls")
+
+    population = sum(sizes.values())
+    wanted = math.ceil(population * Fraction(str(test_size)))
+    test = {name: wanted * size // population for name, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda name: (-(wanted * sizes[name] % population), name))
+    for name in by_remainder[: wanted - sum(test.values())]:
+        test[name] += 1
+    return SplitPlan({name: size - test[name] for name, size in sizes.items()}, test)
+
+
 def split(
     rows: DataFrame,
-    test_size: float = 0.2,
+    test_size: float | SplitPlan = 0.2,
     seed: int = DEFAULT_SEED,
     stratify: str | None = None,
     id_col: str = "row_id",
 ) -> DataFrame:
-    """Add `side`: 'test' for exactly ceil(n * `test_size`) random rows, else 'train'.
+    """Add `side`, 'train' or 'test', at random but in exactly the numbers of `plan_split`.
 
-    With `stratify`, a class column, every class gets its proportional share of the test rows.
     No row is shuffled: the cut-off draw of each class is found by `values_at_ranks`, after which
     the side is a plain expression. Distinct integer ids never draw the same number.
     """
-    if not 0 < test_size < 1:
-        raise ValueError(f"test_size must lie strictly between 0 and 1, got {test_size}")
-    stratum = F.col(stratify) if stratify else F.isnull(id_col)
-    lottery = draw(seed, "split", id_col)
-    tickets = rows.select(stratum.alias("stratum"), lottery.alias("ticket"))
-
-    sizes = dict(tickets.groupBy("stratum").count().limit(MAX_STRATA + 1).collect())
-    if len(sizes) > MAX_STRATA or None in sizes:
-        raise ValueError(f"{stratify} must have at most {MAX_STRATA} classes and no nulls")
-    if not sizes:
+    plan = test_size if isinstance(test_size, SplitPlan) else plan_split(rows, test_size, stratify)
+    if not plan.test:
         return rows.withColumn("side", F.lit("train"))
+    lottery = draw(seed, "split", id_col)
+    tickets = rows.select(_class_of(stratify).alias("class"), lottery.alias("ticket"))
+    tickets = stack_columns(tickets, ["ticket"], keep=["class"], sql_type="bigint")
 
-    last_places = {name: quota - 1 for name, quota in _test_quotas(sizes, test_size).items()}
-    last_place = F.array(_by_class(last_places, F.col("stratum")))
-    cutoffs = values_at_ranks(tickets, "ticket", ["stratum"], last_place)
-    cutoff = _by_class(dict(cutoffs.select("stratum", "value").collect()), stratum)
+    last_place = F.array(_by_class(plan.test, F.col("class")) - 1)
+    cutoffs = values_at_ranks(tickets, "value", ["column_name", "class"], last_place)
+    cutoff = _by_class(dict(cutoffs.select("class", "value").collect()), _class_of(stratify))
     return rows.withColumn("side", F.when(lottery <= cutoff, "test").otherwise("train"))
 
 
-def _test_quotas(sizes: dict, test_size: float) -> dict:
-    """Share out the test rows by largest remainder; a tie goes to the smaller class value."""
-    population = sum(sizes.values())
-    wanted = math.ceil(population * Fraction(str(test_size)))
-    quotas = {name: wanted * size // population for name, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda name: (-(wanted * sizes[name] % population), name))
-    for name in by_remainder[: wanted - sum(quotas.values())]:
-        quotas[name] += 1
-    return quotas
+def _class_of(stratify: str | None) -> Column:
+    return F.col(stratify) if stratify else F.lit(0)
 
 
-def _by_class(values: dict, stratum: Column) -> Column:
+def _by_class(values: dict, row_class: Column) -> Column:
     mapping = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.try_element_at(mapping, stratum)
+    return F.try_element_at(mapping, row_class)

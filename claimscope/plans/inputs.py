@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.claims.cleaning import anonymize, clean_claims, parse_amounts, parse_dates
+from claimscope.claims.cleaning import clean_claims, prepare_claims
 from claimscope.claims.features import CLAIM, INPUT_COLUMNS, MEMBER, ClaimHistory
 from claimscope.claims.profiles import Profiles
 from claimscope.ml.experiment import train_model
@@ -21,7 +21,7 @@ def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole export, anonymised and typed. Columns that a query does not use cost nothing."""
-    return parse_amounts(parse_dates(anonymize(raw_export(spark, data_dir))))
+    return prepare_claims(raw_export(spark, data_dir))
 
 
 def cleaned_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.claims.cleaning import clean_claims
 from claimscope.claims.features import engineer_features
-from claimscope.functions.numeric import all_finite
 from claimscope.jobs import training
 from claimscope.ml import experiment
 from claimscope.ml.forest import Forest, draw_tree_samples
 from claimscope.ml.importance import explain_anomalies
 from claimscope.ml.model import SCORE_COLUMNS
 from claimscope.ml.scaler import Scaler
-from claimscope.operators.sampling import DEFAULT_SEED
+from claimscope.operators.sampling import DEFAULT_SEED, split
 from claimscope.plans import inputs
 from claimscope.schemas import FEATURE_TABLE_TYPES, FEATURES, LABEL
 from claimscope.sources.scratch import scratch_path
@@ -20,13 +19,13 @@ from claimscope.sources.tables import load_table, table_path, write_claims
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each complete feature row's side in an 80/20 split with equal suspicious rates."""
-    sides = experiment.split_claims(inputs.stored_features(spark, data_dir), seed=seed)
-    return sides.select("row_id", LABEL, "side")
+    rows = experiment.complete_rows(inputs.stored_features(spark, data_dir))
+    return split(rows, seed=seed, stratify=LABEL).select("row_id", LABEL, "side")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete feature rows at mean 0 and deviation 1, by a scaler that is saved and reloaded."""
-    rows = inputs.stored_features(spark, data_dir).where(all_finite(FEATURES)).drop(LABEL)
+    rows = experiment.complete_rows(inputs.stored_features(spark, data_dir)).drop(LABEL)
     path = scratch_path(spark, "scaler")
     Scaler.fit(rows, FEATURES).save(spark, path)
     return Scaler.load(spark, path).transform(rows)
