@@ -1,6 +1,7 @@
 """What the paid claims say about each provider, member and benefit."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from claimscope.operators.joins import lookup
 from claimscope.operators.ordering import top_rows
 from claimscope.operators.quantiles import group_medians
 from claimscope.schemas import PROFILE_SCHEMAS
+from claimscope.session import side_by_side
 from claimscope.sources.tables import write_claims
 
 # A member with more claim lines than this may be a ghost beneficiary.
@@ -99,8 +101,8 @@ class Profiles:
 
     def save(self, folder: str) -> None:
         """Write the three tables into `folder`, replacing earlier ones."""
-        for name in PROFILE_SCHEMAS:
-            write_claims(getattr(self, name), f"{folder}/{name}")
+        writes = [partial(write_claims, getattr(self, name), f"{folder}/{name}") for name in PROFILE_SCHEMAS]
+        side_by_side(self.providers.sparkSession, *writes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Profiles":

@@ -65,8 +65,8 @@ class Assessor:
             Profiles.load(spark, profiles_dir) if profiles_dir else None,
         )
 
-    def assess(self, saves: DataFrame) -> DataFrame:
-        """One row of `STORE_SCHEMA` per save. It keeps no state, so `saves` may be a stream."""
+    def assess(self, saves: DataFrame, *keep: str) -> DataFrame:
+        """Per save, a row of `STORE_SCHEMA` and its `keep` columns. `saves` may be a stream."""
         events = to_claim_events(saves, self.lookups)
         if self.model is None:
             unscored = {"anomaly_score": F.lit(None).cast("double"), "is_anomaly": F.lit(False)}
@@ -86,6 +86,7 @@ class Assessor:
             F.col("saved_at").alias("updated_at"),
             "save_id",
             F.lit(False).alias("is_inherited"),
+            *keep,
         )
         return flags.withColumn("score_version", F.expr(f"nvl2(anomaly_score, {VERSION}, NULL)"))
 
@@ -101,8 +102,8 @@ def inherit_flags(flags: DataFrame) -> DataFrame:
     )
 
 
-def fold_flags(rows: DataFrame) -> DataFrame:
-    """Reduce rows of `STORE_SCHEMA` to one per claim.
+def fold_flags(rows: DataFrame, *keep: str) -> DataFrame:
+    """Reduce rows of `STORE_SCHEMA` to one per claim, with the `keep` columns of its newest save.
 
     The newest version gives the rules, the newest scored version the score, and an inherited flag
     or else the oldest save gives `created_at`. Being only minima and maxima, the result is the
@@ -118,16 +119,18 @@ def fold_flags(rows: DataFrame) -> DataFrame:
             F.expr(f"max_by({score}, struct(score_version, {written})) AS score"),
             F.expr("coalesce(min(created_at) FILTER (WHERE is_inherited), min(created_at)) AS created_at"),
             F.expr("bool_or(is_inherited) AS is_inherited"),
+            *(F.expr(f"max_by({name}, nvl2(save_id, {VERSION}, NULL)) AS {name}") for name in keep),
         )
-        .select("claim_id", "verdict.*", "score.*", "created_at", "is_inherited")
+        .select("claim_id", "verdict.*", "score.*", "created_at", "is_inherited", *keep)
     )
     current = compute_risk_level("is_rule_flagged", "is_ml_anomaly", "anomaly_score")
     return folded.withColumn("overall_risk_level", F.nvl2("save_id", current, "overall_risk_level"))
 
 
 def upsert_flags(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge updates into flags, both of `STORE_SCHEMA`, without writing anything."""
-    return fold_flags(current.unionByName(updates))
+    """Merge updates into flags without writing anything. Extra columns of the updates are kept."""
+    extra = [name for name in updates.columns if name not in current.columns]
+    return fold_flags(current.unionByName(updates, allowMissingColumns=True), *extra)
 
 
 def flag_store(spark: SparkSession, path: str, earlier: DataFrame | None = None) -> CommitLog:

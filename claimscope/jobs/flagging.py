@@ -9,6 +9,7 @@ from claimscope.detection.review import check_requests, false_positives, record_
 from claimscope.jobs import JobResult
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.commit_log import CommitLog
+from claimscope.sources.files import require_replaceable
 from claimscope.sources.scratch import materialize, scratch_scope
 from claimscope.sources.tables import load_table, write_claims
 
@@ -47,7 +48,7 @@ def record_decisions(spark: SparkSession, data_dir: str, output: str) -> JobResu
     if log.is_new():
         log.replace(load_table(spark, data_dir, "reviewer_overrides"))
 
-    def handled():
+    def handled() -> DataFrame:
         recorded = log.read().dropna(subset="request_id").withColumn("outcome", F.lit("recorded"))
         both = recorded.unionByName(refused.read(), allowMissingColumns=True)
         return both.select("request_id", "outcome", *recorded.columns[:-2])
@@ -74,5 +75,5 @@ def export_extensions(
     """Write each claim's FHIR extensions as one JSON document per line, without null fields."""
     saves, flags = (load_table(spark, data_dir, name) for name in ("claim_saves", "fraud_flags"))
     documents = exports.export_extensions(saves, flags, base_url)
-    documents.write.json(output, mode="overwrite", ignoreNullFields=True)
+    documents.write.json(require_replaceable(spark, output), mode="overwrite", ignoreNullFields=True)
     return JobResult(spark.read.json(output, documents.schema), {"output": output})

@@ -14,10 +14,9 @@ from claimscope.functions.numeric import all_finite, round_half_even
 from claimscope.ml.contamination import estimate_contamination
 from claimscope.ml.forest import DEFAULT_TREES
 from claimscope.ml.importance import permutation_importance, rank_features
-from claimscope.ml.metrics import CELLS, METRICS, binary_metrics, confusion_counts, roc_auc
+from claimscope.ml.metrics import CELLS, METRICS, binary_metrics, score_metrics
 from claimscope.ml.model import AnomalyModel, Fitted, IsolationForest
 from claimscope.operators.quantiles import column_quantile
-from claimscope.operators.reshape import with_all_keys
 from claimscope.operators.sampling import DEFAULT_SEED, plan_split, split
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import FEATURES, LABEL, ddl
@@ -75,36 +74,31 @@ def held_out(fitted: Fitted) -> DataFrame:
 
 def evaluate_variants(variants: Mapping[str, Fitted]) -> DataFrame:
     """One row per variant: its settings, test confusion matrix, and metrics to four places."""
-    scored = reduce(
+    test = reduce(
         DataFrame.unionByName,
-        (fitted.scored.withColumn("variant", F.lit(name)) for name, fitted in variants.items()),
+        (held_out(fitted).withColumn("variant", F.lit(name)) for name, fitted in variants.items()),
     )
-    is_test = F.col("side") == "test"
-    counts = scored.groupBy("variant").agg(
-        F.count_if(~is_test).alias("train_rows"),
-        *confusion_counts(F.when(is_test, F.col(LABEL)), "is_anomaly"),
+    measured = dict.fromkeys(variants, (0, 0, 0, 0, None)) | {
+        row.variant: row[1:] for row in score_metrics(test, LABEL, "anomaly_score", ["variant"]).collect()
+    }
+    results = local_table(
+        test.sparkSession,
+        [
+            (name, model.features, model.scaler.row_count or 0, model.contamination, *measured[name])
+            for name, (model, _) in variants.items()
+        ],
+        """variant string, feature_cols array<string>, train_rows bigint, contamination double,
+           tn bigint, fp bigint, fn bigint, tp bigint, roc_auc double""",
     )
-    counts = with_all_keys(counts, [(name,) for name in variants], "variant string", counts.columns[1:])
-    areas = roc_auc(scored.where(is_test), LABEL, "anomaly_score", by=["variant"])
-    settings = local_table(
-        scored.sparkSession,
-        [(name, model.features, model.contamination) for name, (model, _) in variants.items()],
-        "variant string, feature_cols array<string>, contamination double",
-    )
-    return (
-        binary_metrics(counts)
-        .join(F.broadcast(settings), "variant")
-        .join(F.broadcast(areas), "variant", "left")
-        .select(
-            "variant",
-            "feature_cols",
-            "train_rows",
-            F.expr("tn + fp + fn + tp AS test_rows"),
-            F.expr("fn + tp AS test_positives"),
-            "contamination",
-            *CELLS,
-            *(round_half_even(name, 4).alias(name) for name in (*METRICS, "roc_auc")),
-        )
+    return binary_metrics(results).select(
+        "variant",
+        "feature_cols",
+        "train_rows",
+        F.expr("tn + fp + fn + tp AS test_rows"),
+        F.expr("fn + tp AS test_positives"),
+        "contamination",
+        *CELLS,
+        *(round_half_even(name, 4).alias(name) for name in (*METRICS, "roc_auc")),
     )
 
 

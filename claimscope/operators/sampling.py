@@ -57,7 +57,8 @@ def plan_split(rows: DataFrame, test_size: float = 0.2, stratify: str | None = N
     """
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie strictly between 0 and 1, got {test_size}")
-    sizes = dict(rows.groupBy(_class_of(stratify)).count().limit(MAX_CLASSES + 1).collect())
+    counted = rows.select(_class_of(stratify).alias("class")).groupBy("class").count()
+    sizes = dict(counted.limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES or None in sizes:
         raise ValueError(f"{stratify} must have at most {MAX_CLASSES} classes and no nulls")
 

@@ -1,6 +1,7 @@
 -- The cleaned claims under the field names of claim events.
 -- uses: clean_claims
 SELECT
+    row_id,
     is_suspicious,
     icd_code,
     coalesce(invoice_amount, 0) AS claimed_amount,

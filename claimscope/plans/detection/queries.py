@@ -70,8 +70,9 @@ def upsert_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_claim_saves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag store after each claim's newest save has been through both rules and model."""
-    artifacts = inputs.scoring_artifacts(spark, data_dir)
-    return flag_saves(spark, data_dir, scratch_path(spark, "flags"), **artifacts).table
+    _, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)
+    store = scratch_path(spark, "flags")
+    return flag_saves(spark, data_dir, store, model_dir=model_dir, profiles_dir=profiles_dir).table
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

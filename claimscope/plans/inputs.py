@@ -1,5 +1,7 @@
 """The intermediate tables and saved artifacts that named queries start from."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.claims.cleaning import clean_claims, prepare_claims
@@ -7,6 +9,7 @@ from claimscope.claims.features import CLAIM, INPUT_COLUMNS, MEMBER, ClaimHistor
 from claimscope.claims.profiles import Profiles
 from claimscope.ml.experiment import train_model
 from claimscope.schemas import FEATURE_TABLE_TYPES, SIGNAL_FEATURES
+from claimscope.session import side_by_side
 from claimscope.sources.scratch import materialize, scratch_path
 from claimscope.sources.tables import load_table, write_claims
 
@@ -70,10 +73,21 @@ def saved_profiles(history: ClaimHistory) -> str:
     return folder
 
 
-def scoring_artifacts(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The `model_dir` and `profiles_dir` for scoring saves, both from one cleaning of the export."""
+class Artifacts(NamedTuple):
+    """Where the things that scoring needs were saved."""
+
+    features: str
+    model_dir: str
+    profiles_dir: str
+
+
+def scoring_artifacts(spark: SparkSession, data_dir: str) -> Artifacts:
+    """Save features, the full model and profiles, all from one cleaning of the export."""
     history = claim_history(spark, data_dir)
-    return {
-        "model_dir": saved_model(materialize(feature_rows(history), "features")),
-        "profiles_dir": saved_profiles(history),
-    }
+    features = scratch_path(spark, "features")
+    model_dir, profiles_dir = side_by_side(
+        spark,
+        lambda: saved_model(write_claims(feature_rows(history), features)),
+        lambda: saved_profiles(history),
+    )
+    return Artifacts(features, model_dir, profiles_dir)

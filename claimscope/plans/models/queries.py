@@ -13,6 +13,7 @@ from claimscope.ml.scaler import Scaler
 from claimscope.operators.sampling import DEFAULT_SEED, split
 from claimscope.plans import inputs
 from claimscope.schemas import FEATURE_TABLE_TYPES, FEATURES, LABEL
+from claimscope.session import side_by_side
 from claimscope.sources.scratch import scratch_path
 from claimscope.sources.tables import load_table, table_path, write_claims
 
@@ -73,9 +74,12 @@ def explain_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_affiliate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another scheme's claims under this scheme's saved model, with nothing fitted to them."""
-    model_dir = inputs.saved_model(inputs.stored_features(spark, data_dir))
-    featured = engineer_features(load_table(spark, data_dir, "affiliate_claims"))
-    features = inputs.saved_table(featured.select(*FEATURE_TABLE_TYPES), "features")
+    claims = load_table(spark, data_dir, "affiliate_claims")
+    model_dir, features = side_by_side(
+        spark,
+        lambda: inputs.saved_model(inputs.stored_features(spark, data_dir)),
+        lambda: inputs.saved_table(engineer_features(claims).select(*FEATURE_TABLE_TYPES), "features"),
+    )
     scored = training.score(spark, features, model_dir, scratch_path(spark, "scored"))
     return scored.table.select("row_id", LABEL, "is_scored", *SCORE_COLUMNS)
 
@@ -106,12 +110,9 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An approved claim that is flagged is a false alarm. The 'test' side was not learned from.
     """
-    history = inputs.claim_history(spark, data_dir)
-    features = inputs.saved_table(inputs.feature_rows(history), "features")
-    model_dir = inputs.saved_model(training.read_features(spark, features))
-    retrained = training.retrain_with_feedback(
-        spark, features, data_dir, model_dir, inputs.saved_profiles(history), scratch_path(spark, "feedback")
-    )
+    features, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)
+    output = scratch_path(spark, "feedback")
+    retrained = training.retrain_with_feedback(spark, features, data_dir, model_dir, profiles_dir, output)
     return retrained.table.select(
         "claim_id",
         "reviewer_decision",

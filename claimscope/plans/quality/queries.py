@@ -71,7 +71,7 @@ def adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_adjustments(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The claims whose invoice most exceeds its corrected amount."""
-    return audits.largest_adjustments(filter_currency(_deduplicated(spark, data_dir)), count)
+    return audits.largest_adjustments(prepare_claims(filter_currency(raw_export(spark, data_dir))), count)
 
 
 def nulls_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

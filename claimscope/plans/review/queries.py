@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.detection import review
-from claimscope.detection.events import Lookups, latest_saves
 from claimscope.detection.exports import risk_badges
 from claimscope.detection.flags import Assessor, inherit_flags, upsert_flags
 from claimscope.jobs import flagging
-from claimscope.sources.scratch import materialize, scratch_path
+from claimscope.sources.scratch import scratch_path
 from claimscope.sources.tables import load_table
 
 # The standing views of the queue: a risk level, how many claims to show and how many to skip.
@@ -67,8 +66,7 @@ def rule_override_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility, the current claims and money that need review, and the share that does not."""
-    claims = materialize(latest_saves(load_table(spark, data_dir, "claim_saves")), "claims")
-    updates = Assessor(Lookups.load(spark, data_dir, codes_only=True)).assess(claims)
-    levels = upsert_flags(inherit_flags(_flags(spark, data_dir)), updates)
-    rated = claims.join(levels.select("claim_id", "overall_risk_level"), "claim_id")
-    return review.facility_scorecard(rated, load_table(spark, data_dir, "facilities"))
+    assessor = Assessor.load(spark, data_dir)
+    updates = assessor.assess(load_table(spark, data_dir, "claim_saves"), "facility_id", "claimed")
+    claims = upsert_flags(inherit_flags(_flags(spark, data_dir)), updates)
+    return review.facility_scorecard(claims, load_table(spark, data_dir, "facilities"))

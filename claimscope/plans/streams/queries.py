@@ -39,8 +39,8 @@ def stream_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag store after rules and model have run on every save as it arrived."""
-    assessor = Assessor.load(spark, data_dir, **inputs.scoring_artifacts(spark, data_dir))
-    return _streamed_flags(spark, data_dir, assessor)
+    _, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)
+    return _streamed_flags(spark, data_dir, Assessor.load(spark, data_dir, model_dir, profiles_dir))
 
 
 def stream_provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Spark sessions set up for this library's workloads."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Speed settings only: no result depends on them.
@@ -24,14 +28,31 @@ STARTUP_DEFAULTS = {
 }
 
 
-def tune(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
-    """Apply `defaults` to a running session, leaving alone whatever its owner has set."""
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set, and name, those of `defaults` that the session's owner has not chosen a value for."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the `RUNTIME_DEFAULTS` to a running session, leaving alone what its owner has set."""
+    _set_defaults(spark, RUNTIME_DEFAULTS)
     return spark
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply `defaults` as `tune` does, for the length of a block."""
+    applied = _set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("claimscope")
@@ -43,3 +64,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's small stages do not idle the cluster."""
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
+    return [step.result() for step in running]

@@ -38,6 +38,19 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def require_replaceable(spark: SparkSession, path: str) -> str:
+    """Return `path` if it is free or holds only an earlier job's output; else raise `ValueError`.
+
+    Spark empties the folder it overwrites, so a mistyped output path must not get that far.
+    """
+    system, location = locate(spark, path)
+    if system.exists(location):
+        _, written_by_spark = locate(spark, path + "/{part-*,_SUCCESS,_temporary,_model.json}")
+        if len(system.listStatus(location)) > len(system.globStatus(written_by_spark) or ()):
+            raise ValueError(f"{path} holds files that are not earlier output, so it is not replaced")
+    return path
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     text = json.dumps(document, indent=2, default=str)

@@ -13,7 +13,7 @@ from claimscope.functions.text import missing_as_null
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.session import tune
-from claimscope.sources.files import first_data_file
+from claimscope.sources.files import first_data_file, require_replaceable
 from claimscope.sources.scratch import materialize
 
 # RFC 4180, with none of the trimming that Spark applies by default.
@@ -25,6 +25,8 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
+# Left unset, the reader takes a NUL character inside quotes for an escape and drops it.
+CSV_READ_DIALECT = {**CSV_DIALECT, "charToEscapeQuoteEscaping": '"'}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -78,7 +80,7 @@ def read_claims(
     """
     is_csv = ".csv" in (first_data_file(tune(spark), path) or "").lower()
     if is_csv:
-        reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False)
+        reader = spark.read.options(**CSV_READ_DIALECT, multiLine=multi_line, enforceSchema=False)
         rows = null_missing_markers(normalize_names(reader.csv(path)))
     else:
         rows = normalize_names(spark.read.parquet(path))
@@ -112,6 +114,7 @@ def write_claims(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
     """Write a table as 'parquet' or 'csv', replacing earlier output, and return a scan of it."""
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"file_format must be 'parquet' or 'csv', got {file_format!r}")
+    require_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite")
     reader = rows.sparkSession.read.schema(rows.schema)
     if file_format == "parquet":
@@ -119,4 +122,4 @@ def write_claims(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
         return reader.parquet(path)
     writer.options(**CSV_DIALECT).csv(path)
     # A null marker that no field holds makes the reader tell empty text ("") from null.
-    return reader.options(**CSV_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid4().hex).csv(path)
+    return reader.options(**CSV_READ_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid4().hex).csv(path)

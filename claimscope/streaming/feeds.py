@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.schemas import TABLE_SCHEMAS
-from claimscope.session import tune
+from claimscope.session import temporary_defaults, tune
 from claimscope.sources.scratch import scratch_path, scratch_scope
 
 # State grows with the history, so keep it on disk and checkpoint only what a batch changed.
@@ -44,10 +44,10 @@ def start_stream(
         with scratch_scope(batch.sparkSession):
             write_batch(batch, batch_id)
 
-    tune(stream.sparkSession, STATE_DEFAULTS)
     writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with temporary_defaults(stream.sparkSession, STATE_DEFAULTS):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -71,11 +71,12 @@ def backfill(
     The job is started anew from its checkpoint for each delivery, as a scheduler would run it.
     """
     spark = rows.sparkSession
-    position = F.col(arrival).cast("bigint")
+    position = F.col(arrival)
     shares = [number / deliveries for number in range(deliveries)]
-    starts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [None]
+    starts = rows.agg(F.percentile_approx(position.cast("bigint"), shares, 100)).first()[0] or []
+    cuts = [F.lit(cut).cast(rows.schema[arrival].dataType) for cut in starts[1:]]
     inbox = scratch_path(spark, "inbox")
-    for low, high in pairwise([None, *starts[1:], None]):
+    for low, high in pairwise([None, *cuts, None]):
         delivery = rows if low is None else rows.where(position >= low)
         delivery = delivery if high is None else delivery.where(position < high)
         delivery.write.mode("append").parquet(inbox)

@@ -1,6 +1,8 @@
 """Helpers that the tests share: small tables, DuckDB, and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -78,3 +80,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         cells = zip(actual.column_names, got, wanted)
         differences = {name: (left, right) for name, left, right in cells if not _close(left, right)}
         assert not differences, f"in the row that starts {got[:2]}: {differences}"
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as shown:
+        frame.explain()
+    return shown.getvalue()
