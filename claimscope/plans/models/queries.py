@@ -6,8 +6,10 @@ from claimscope.claims.cleaning import clean_claims
 from claimscope.claims.features import engineer_features
 from claimscope.jobs import training
 from claimscope.ml import experiment
+from claimscope.ml.feedback import feedback_effect
 from claimscope.ml.forest import Forest, draw_tree_samples
 from claimscope.ml.importance import explain_anomalies
+from claimscope.ml.metrics import CELLS, classification_report
 from claimscope.ml.model import SCORE_COLUMNS
 from claimscope.ml.scaler import Scaler
 from claimscope.operators.sampling import DEFAULT_SEED, split
@@ -51,6 +53,12 @@ def compare_model_variants(spark: SparkSession, data_dir: str, seed: int = DEFAU
     return training.compare_variants(spark, features, scratch_path(spark, "models"), seed=seed).table
 
 
+def variant_class_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each variant's test precision, recall and F1 for normal and suspicious claims, with averages."""
+    variants = experiment.train_variants(inputs.stored_features(spark, data_dir), seed=seed)
+    return classification_report(experiment.evaluate_variants(variants).select("variant", *CELLS))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each variant's features, ranked by the test F1 that is lost when they are shuffled."""
     variants = experiment.train_variants(inputs.stored_features(spark, data_dir), seed=seed)
@@ -105,15 +113,18 @@ def activate_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.activate(spark, model_dir, scratch_path(spark, "registry"), earlier_registry=earlier).table
 
 
+def _rescored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    features, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)
+    output = scratch_path(spark, "feedback")
+    return training.retrain_with_feedback(spark, features, data_dir, model_dir, profiles_dir, output).table
+
+
 def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each approved or rejected claim's verdict before and after the model learns from decisions.
 
     An approved claim that is flagged is a false alarm. The 'test' side was not learned from.
     """
-    features, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)
-    output = scratch_path(spark, "feedback")
-    retrained = training.retrain_with_feedback(spark, features, data_dir, model_dir, profiles_dir, output)
-    return retrained.table.select(
+    return _rescored_reviews(spark, data_dir).select(
         "claim_id",
         "reviewer_decision",
         "side",
@@ -122,3 +133,8 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
         "anomaly_score",
         "is_anomaly",
     )
+
+
+def feedback_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the retrained model deserves activation: false alarms and catches, before and after."""
+    return feedback_effect(_rescored_reviews(spark, data_dir))
