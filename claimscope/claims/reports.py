@@ -43,11 +43,11 @@ def financial_totals(claims: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(claims), 0) AS claim_count"),
         F.round(stable_sum("invoiced"), 2).alias("total_invoiced"),
         F.round(stable_sum("settled"), 2).alias("total_settled"),
+        F.round(stable_sum("invoiced") - stable_sum("settled"), 2).alias("total_variance"),
         F.expr("coalesce(sum(underpaid), 0) AS underpaid_count"),
     ]
     return with_total_row(per_currency, "inv_currency", merged, total="").selectExpr(
         "* EXCEPT (underpaid_count)",
-        "round(total_invoiced - total_settled, 2) AS total_variance",
         "try_divide(total_variance, total_invoiced) AS variance_share",
         "underpaid_count",
     )

@@ -5,7 +5,6 @@ is what the held-out rows are judged against.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from claimscope.ml.importance import permutation_importance, rank_features
 from claimscope.ml.metrics import CELLS, METRICS, binary_metrics, score_metrics
 from claimscope.ml.model import AnomalyModel, Fitted, IsolationForest
 from claimscope.operators.quantiles import column_quantile
+from claimscope.operators.reshape import union_labelled
 from claimscope.operators.sampling import DEFAULT_SEED, plan_split, split
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import FEATURES, LABEL, ddl
@@ -74,10 +74,7 @@ def held_out(fitted: Fitted) -> DataFrame:
 
 def evaluate_variants(variants: Mapping[str, Fitted]) -> DataFrame:
     """One row per variant: its settings, test confusion matrix, and metrics to four places."""
-    test = reduce(
-        DataFrame.unionByName,
-        (held_out(fitted).withColumn("variant", F.lit(name)) for name, fitted in variants.items()),
-    )
+    test = union_labelled({name: held_out(fitted) for name, fitted in variants.items()}, "variant")
     measured = dict.fromkeys(variants, (0, 0, 0, 0, None)) | {
         row.variant: row[1:] for row in score_metrics(test, LABEL, "anomaly_score", ["variant"]).collect()
     }

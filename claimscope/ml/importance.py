@@ -1,7 +1,6 @@
 """Which features matter: to a model as a whole, and to each claim it flags."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from claimscope.functions.numeric import round_half_even
 from claimscope.ml.metrics import f1_of
 from claimscope.ml.model import AnomalyModel
 from claimscope.operators.ordering import scan_in_order
-from claimscope.operators.reshape import with_all_keys
+from claimscope.operators.reshape import union_labelled, with_all_keys
 from claimscope.operators.sampling import DEFAULT_SEED, draw
 from claimscope.schemas import LABEL
 from claimscope.session import shuffle_partitions
@@ -43,23 +42,33 @@ def deal_rows(
 
 
 def _trial_metrics(
-    dealt: DataFrame, model: AnomalyModel, label: str, repeats: int, metric: Column
+    dealt: DataFrame, features: Sequence[str], model: AnomalyModel, label: str, repeats: int, metric: Column
 ) -> DataFrame:
-    """The metric with nothing shuffled, and with each feature taken from each repeat's partner."""
-    trials = [f"(-1 AS place, {BASELINE} AS repeat)"] + [
-        f"({place} AS place, {repeat} AS repeat)"
-        for place in range(len(model.features))
-        for repeat in range(1, repeats + 1)
-    ]
+    """The metric with nothing shuffled, and with each feature taken from each repeat's partner.
+
+    Nearly half of all partners have the row's own value. Such trials are not scored again: the
+    unshuffled row stands for them.
+    """
+    places = {name: features.index(name) for name in model.features}
+    unshuffled = f"(-1 AS place, {BASELINE} AS repeat)"
+    shuffles = ", ".join(
+        f"({place} AS place, {repeat + 1} AS repeat)" for place in places.values() for repeat in range(repeats)
+    )
+    differs = f"t -> NOT dealt[t.repeat].vector[t.place] <=> dealt[{BASELINE}].vector[t.place]"
+    stands_for = f"""if(trial = {unshuffled}, array_except(array({unshuffled}, {shuffles}), changed),
+                        array(trial))"""
     values = (
-        f"dealt[if(place = {place}, repeat, {BASELINE})].{quoted(name)} AS {quoted(name)}"
-        for place, name in enumerate(model.features)
+        f"dealt[if(trial.place = {place}, trial.repeat, {BASELINE})].vector[{place}] AS {quoted(name)}"
+        for name, place in places.items()
     )
-    variations = dealt.selectExpr("dealt", f"inline(array({', '.join(trials)}))").selectExpr(
-        "place", "repeat", f"dealt[{BASELINE}].{quoted(label)} AS {quoted(label)}", *values
+    variations = (
+        dealt.selectExpr("dealt", f"filter(array({shuffles}), {differs}) AS changed")
+        .selectExpr("*", f"explode(array_prepend(changed, {unshuffled})) AS trial")
+        .selectExpr(f"{stands_for} AS stands_for", f"dealt[{BASELINE}].label AS {quoted(label)}", *values)
     )
-    measured = model.transform(variations).groupBy("place", "repeat").agg(metric.alias("metric"))
-    return measured.withColumn("feature", F.get(F.lit(list(model.features)), "place"))
+    scored = model.transform(variations).select("*", F.inline("stands_for"))
+    measured = scored.groupBy("place", "repeat").agg(metric.alias("metric"))
+    return measured.withColumn("feature", F.get(F.lit(list(features)), "place"))
 
 
 def permutation_importance(
@@ -78,15 +87,14 @@ def permutation_importance(
     All models, features and repeats share one set of permutations and are scored in one job.
     The columns are variant, feature, baseline, shuffled (one value per repeat) and importance.
     """
-    features = dict.fromkeys(name for model in models.values() for name in model.features)
-    dealt = deal_rows(test, [label, *features], repeats, seed, id_col)
+    features = list(dict.fromkeys(name for model in models.values() for name in model.features))
+    vector = F.array(*map(quoted, features)).cast("array<double>").alias("vector")
+    rows = test.select(id_col, F.col(label).alias("label"), vector)
+    dealt = deal_rows(rows, ["label", "vector"], repeats, seed, id_col)
     metric = f1_of(label, "is_anomaly") if metric is None else metric
-    trials = reduce(
-        DataFrame.unionByName,
-        (
-            _trial_metrics(dealt, model, label, repeats, metric).withColumn("variant", F.lit(name))
-            for name, model in models.items()
-        ),
+    trials = union_labelled(
+        {name: _trial_metrics(dealt, features, model, label, repeats, metric) for name, model in models.items()},
+        "variant",
     )
 
     unshuffled = F.expr(f"max(if(repeat = {BASELINE}, metric, NULL))")

@@ -1,6 +1,7 @@
 """Changes of shape that many reports share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ def stack_columns(
     )
 
 
+def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Tables of one schema as one, with a first column `label` that says which each row is from."""
+    labelled = (part.select(F.lit(name).alias(label), "*") for name, part in parts.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def with_all_keys(
     report: DataFrame, keys: Sequence[tuple], schema: str, zeros: Sequence[str] = ()
 ) -> DataFrame:

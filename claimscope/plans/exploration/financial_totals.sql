@@ -4,7 +4,7 @@ SELECT
     count(*) AS claim_count,
     round(coalesce(fsum(invoice_amount), 0), 2) AS total_invoiced,
     round(coalesce(fsum(settled_amount), 0), 2) AS total_settled,
-    round(total_invoiced - total_settled, 2) AS total_variance,
+    round(coalesce(fsum(invoice_amount), 0) - coalesce(fsum(settled_amount), 0), 2) AS total_variance,
     total_variance / nullif(total_invoiced, 0) AS variance_share,
     count(*) FILTER (settled_amount < invoice_amount) AS underpaid_count
 FROM typed_export AS claims

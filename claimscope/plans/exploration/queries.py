@@ -14,6 +14,7 @@ from claimscope.operators.duplicates import distinct_values
 from claimscope.operators.histograms import histogram
 from claimscope.operators.ordering import preview
 from claimscope.operators.quantiles import approximate_quantiles, capped_quantile
+from claimscope.operators.reshape import union_labelled
 from claimscope.operators.sampling import DEFAULT_SEED, sample_rows
 from claimscope.plans.inputs import parsed_export, raw_export
 from claimscope.schemas import CORE_FEATURES, DATE_FIELDS, LABEL, MONEY_FIELDS
@@ -48,9 +49,8 @@ def explore_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_claims(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first and last rows of the export, anonymised."""
     raw = raw_export(spark, data_dir)
-    head = preview(raw, count, "row_id").select(F.lit("head").alias("edge"), "*")
-    tail = preview(raw, count, "row_id", last=True).select(F.lit("tail").alias("edge"), "*")
-    return anonymize(head.unionByName(tail))
+    edges = {"head": preview(raw, count, "row_id"), "tail": preview(raw, count, "row_id", last=True)}
+    return anonymize(union_labelled(edges, "edge"))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,9 +177,9 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of suspicious claims before and after cleaning, and the contamination it implies."""
-    labelled = add_suspicious(_amounts(spark, data_dir, BILLED_AND_SETTLED))
-    raw, cleaned = (
-        reports.label_prevalence(claims, "is_suspicious").select(F.lit(stage).alias("stage"), "*")
-        for stage, claims in [("raw", labelled), ("cleaned", clean_claims(raw_export(spark, data_dir)))]
-    )
-    return raw.unionByName(cleaned)
+    stages = {
+        "raw": add_suspicious(_amounts(spark, data_dir, BILLED_AND_SETTLED)),
+        "cleaned": clean_claims(raw_export(spark, data_dir)),
+    }
+    rates = {stage: reports.label_prevalence(claims, "is_suspicious") for stage, claims in stages.items()}
+    return union_labelled(rates, "stage")

@@ -1,14 +1,12 @@
 """The review queue, its decisions, and exports of the flag store."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimscope.detection import review
 from claimscope.detection.exports import risk_badges
 from claimscope.detection.flags import Assessor, inherit_flags, upsert_flags
 from claimscope.jobs import flagging
+from claimscope.operators.reshape import union_labelled
 from claimscope.sources.scratch import scratch_path
 from claimscope.sources.tables import load_table
 
@@ -27,11 +25,8 @@ def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims on each of the `QUEUE_PAGES`, newest first, with their place in the queue."""
     flags = _flags(spark, data_dir).select("claim_id", "overall_risk_level", "anomaly_score", "created_at")
-    pages = (
-        review.review_queue(flags, **page).select(F.lit(name).alias("request_name"), "*")
-        for name, page in QUEUE_PAGES.items()
-    )
-    return reduce(DataFrame.unionByName, pages)
+    pages = {name: review.review_queue(flags, **page) for name, page in QUEUE_PAGES.items()}
+    return union_labelled(pages, "request_name")
 
 
 def lookup_flags(spark: SparkSession, data_dir: str) -> DataFrame:

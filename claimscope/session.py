@@ -8,6 +8,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Speed settings only: no result depends on them.
 RUNTIME_DEFAULTS = {
     # The JVM never compiles a method above 8000 bytes, and cleaning thirty columns in one fused
@@ -15,6 +17,7 @@ RUNTIME_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Parsing and scoring cost far more per byte than reading, so spread small inputs too.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split oversized join partitions even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -28,6 +31,11 @@ STARTUP_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set, and name, those of `defaults` that the session's owner has not chosen a value for."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
@@ -39,6 +47,8 @@ def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]
 def tune(spark: SparkSession) -> SparkSession:
     """Apply the `RUNTIME_DEFAULTS` to a running session, leaving alone what its owner has set."""
     _set_defaults(spark, RUNTIME_DEFAULTS)
+    if is_local(spark):
+        _set_defaults(spark, {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
@@ -63,7 +73,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -72,15 +72,11 @@ class CommitLog:
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return next(self._live(), None) is None
-
-    def last_batch_id(self) -> int:
-        """The last stream batch that was committed."""
-        return next((commit.batch_id for commit in self._live()), NO_BATCH)
+        return next(self._live(self._attempts()), None) is None
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current rows. `restrict` picks keys before the fold, so only those are shuffled."""
-        live = list(self._live())
+        live = list(self._live(self._attempts()))
         schema = f"{self.schema}, {COMMIT_NO} bigint"
         if live:
             rows = self.spark.read.schema(schema).parquet(*map(self._path_of, live))
@@ -94,12 +90,8 @@ class CommitLog:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Commit rows, at most one per key. A `batch_id` that is already in is skipped."""
-        if batch_id is not None and batch_id <= self.last_batch_id():
-            # A replayed batch must still run, or the stream's state would not be saved.
-            rows.write.format("noop").mode("append").save()
-            return
         self._commit(rows, "change", batch_id)
-        if self.fold and sum(1 for _ in self._live()) > self.compact_after:
+        if self.fold and len(list(self._live(self._attempts()))) > self.compact_after:
             self.compact()
 
     def merge(self, rows: DataFrame) -> None:
@@ -118,23 +110,31 @@ class CommitLog:
 
     def superseded(self) -> list[str]:
         """Folders from before the latest snapshot, which no new reader will open."""
-        oldest_live = min((commit.number for commit in self._live()), default=0)
-        return [self._path_of(commit) for commit in self._attempts() if commit.number < oldest_live]
+        attempts = self._attempts()
+        oldest_live = min((commit.number for commit in self._live(attempts)), default=0)
+        return [self._path_of(commit) for commit in attempts if commit.number < oldest_live]
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        number = 1 + max((commit.number for commit in self._attempts()), default=0)
-        batch_id = self.last_batch_id() if batch_id is None else batch_id
-        commit = Commit(number, kind, batch_id, uuid4().hex[:8])
+        attempts = self._attempts()
+        last_batch_id = next((commit.batch_id for commit in self._live(attempts)), NO_BATCH)
+        if batch_id is None:
+            batch_id = last_batch_id
+        elif batch_id <= last_batch_id:
+            # A replayed batch must still run, or the stream's state would not be saved.
+            rows.write.format("noop").mode("append").save()
+            return
+        number = attempts[-1].number + 1 if attempts else 1
         writer = rows.withColumn(COMMIT_NO, F.lit(number).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path_of(commit))
+        writer.parquet(self._path_of(Commit(number, kind, batch_id, uuid4().hex[:8])))
 
     def _attempts(self) -> list[Commit]:
+        """Every write that was begun, oldest first."""
         return [Commit.of(name) for name in list_names(self.spark, self.path) if name[0].isdigit()]
 
-    def _live(self) -> Iterator[Commit]:
-        """Finished commits, from the newest back to the latest snapshot."""
-        for commit in reversed(self._attempts()):
+    def _live(self, attempts: list[Commit]) -> Iterator[Commit]:
+        """The finished ones, from the newest back to the latest snapshot."""
+        for commit in reversed(attempts):
             if exists(self.spark, f"{self._path_of(commit)}/_SUCCESS"):
                 yield commit
                 if commit.kind == "snapshot":

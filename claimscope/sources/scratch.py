@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimscope.session import is_local
 from claimscope.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="claimscope-"))
     return context.getCheckpointDir()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.schemas import TABLE_SCHEMAS
-from claimscope.session import temporary_defaults, tune
+from claimscope.session import shuffle_partitions, temporary_defaults, tune
 from claimscope.sources.scratch import scratch_path, scratch_scope
 
 # State grows with the history, so keep it on disk and checkpoint only what a batch changed.
@@ -79,5 +79,6 @@ def backfill(
     for low, high in pairwise([None, *cuts, None]):
         delivery = rows if low is None else rows.where(position >= low)
         delivery = delivery if high is None else delivery.where(position < high)
-        delivery.write.mode("append").parquet(inbox)
+        # A range of a table in arrival order lies in few files; the job should get many.
+        delivery.repartition(shuffle_partitions(spark)).write.mode("append").parquet(inbox)
         start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()

@@ -91,7 +91,6 @@ def test_commits_update_compact_and_skip_replays(table, log):
     for batch_id in [0, 1, 2, 3, 4, 4, 2]:
         log.append(table(log.schema, [(0, batch_id), (batch_id + 1, 1)]), batch_id)
     assert dict(log.read().collect()) == {0: 4, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
-    assert log.last_batch_id() == 4
     assert len(log.superseded()) == 4
 
     log.merge(table(log.schema, [(0, -1), (9, 9)]))
