@@ -106,10 +106,11 @@ def add_icd_is_vague(claims: DataFrame) -> DataFrame:
     return claims.withColumn("icd_is_vague", in_list_flag("icd_code", VAGUE_ICD_CODES))
 
 
-def add_provider_avg_inflation(claims: DataFrame) -> DataFrame:
-    """Add the provider's mean inflation ratio; without a provider, the table's median ratio."""
+def add_provider_avg_inflation(claims: DataFrame, median: float | None = None) -> DataFrame:
+    """Add the provider's mean inflation ratio; without a provider, the table's `median` ratio."""
     name = "provider_avg_inflation"
-    median = column_quantile(claims, [RATIO], 0.5)[RATIO]
+    if median is None:
+        median = column_quantile(claims, [RATIO], 0.5)[RATIO]
     return attach_group_stat(claims, "provider_name", {name: stable_mean(RATIO)}, {name: median})
 
 

@@ -10,7 +10,6 @@ from claimscope.claims.profiles import FREQUENT_CLAIMS, OUTLYING_RATIO
 from claimscope.functions.dates import utc_day
 from claimscope.functions.numeric import bucket_number, stable_sum
 from claimscope.ml.contamination import contamination_of
-from claimscope.operators.joins import broadcast_if_small
 from claimscope.operators.profiling import with_total_row
 from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.reshape import stack_columns
@@ -132,7 +131,7 @@ def vague_code_candidates(claims: DataFrame, icd_codes: DataFrame) -> DataFrame:
     worded_vaguely = F.col("description").rlike("(?i)" + "|".join(VAGUE_WORDINGS))
     candidates = icd_codes.where(worded_vaguely).select("icd_code").distinct()
     use = label_rate_by(claims, ["icd_code"], label="is_suspicious")
-    return candidates.join(broadcast_if_small(use), "icd_code", "left").select(
+    return candidates.join(use, "icd_code", "left").select(
         "icd_code",
         F.expr("coalesce(claim_count, 0) AS claim_count"),
         "suspicious_rate",

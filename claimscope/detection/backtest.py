@@ -10,7 +10,6 @@ from claimscope.detection.events import SAVE_VERSION, latest_saves, paid_claim_e
 from claimscope.detection.rules import Rule, apply_rules, builtin_rules
 from claimscope.functions.numeric import ratio_or_zero
 from claimscope.ml.metrics import binary_metrics, compare_detectors
-from claimscope.operators.joins import broadcast_if_small
 from claimscope.schemas import LABEL
 
 
@@ -19,7 +18,7 @@ def settled_flags(flags: DataFrame, saves: DataFrame) -> DataFrame:
     is_settled = F.isnotnull("claimed") & F.isnotnull("approved")
     label = F.when(is_settled, underpaid("claimed", "approved")).alias(LABEL)
     outcomes = latest_saves(saves.select("claim_id", *SAVE_VERSION, label))
-    return outcomes.select("claim_id", LABEL).dropna().join(broadcast_if_small(flags), "claim_id")
+    return outcomes.select("claim_id", LABEL).dropna().join(flags, "claim_id")
 
 
 def detector_metrics(settled: DataFrame) -> DataFrame:

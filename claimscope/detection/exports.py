@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.numeric import finite, round_half_even
-from claimscope.operators.joins import broadcast_if_small
 
 DEFAULT_EXTENSION_BASE = "https://claims.example/fhir/StructureDefinition/"
 
@@ -38,7 +37,7 @@ def export_extensions(
     """The `fraud_extensions` of every claim in either table; none for a claim without a flag."""
     flagged = flags.select("claim_id", fraud_extensions(base_url).alias("extensions"))
     # Only ids are shuffled: the flags themselves go straight from the scan to the output.
-    flagged_ids = broadcast_if_small(flags.select("claim_id"))
+    flagged_ids = flags.select("claim_id")
     unflagged = claims.select("claim_id").distinct().join(flagged_ids, "claim_id", "left_anti")
     return flagged.unionByName(unflagged.withColumn("extensions", F.array()))
 
@@ -54,4 +53,4 @@ def explain_flags(flags: DataFrame) -> DataFrame:
 def risk_badges(claims: DataFrame, flags: DataFrame) -> DataFrame:
     """Each distinct claim's risk level and explanation; nulls if it has no flag."""
     badges = explain_flags(flags).selectExpr("claim_id", "overall_risk_level AS risk_level", "explanation")
-    return claims.select("claim_id").distinct().join(broadcast_if_small(badges), "claim_id", "left")
+    return claims.select("claim_id").distinct().join(badges, "claim_id", "left")

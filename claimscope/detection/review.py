@@ -9,7 +9,7 @@ from claimscope.detection.flags import NEEDS_REVIEW
 from claimscope.detection.serving import serving_features
 from claimscope.functions.numeric import safe_ratio
 from claimscope.operators.duplicates import latest_rows
-from claimscope.operators.joins import broadcast_if_small, lookup
+from claimscope.operators.joins import lookup
 from claimscope.operators.ordering import scan_in_order, top_rows
 from claimscope.schemas import FEATURES
 
@@ -22,7 +22,7 @@ MAX_TOP_ROWS = 10_000
 
 def lookup_flags(flags: DataFrame, claims: DataFrame) -> DataFrame:
     """The flags of the claims that occur in `claims`, each once."""
-    return flags.join(broadcast_if_small(claims.select("claim_id").distinct()), "claim_id", "left_semi")
+    return flags.join(claims.select("claim_id").distinct(), "claim_id", "left_semi")
 
 
 def review_queue(
@@ -111,8 +111,8 @@ def reviewed_claims(
     `is_fraud` marks the rejected ones, and `was_alarm` those that had been rated for review.
     """
     decided = latest_decisions(overrides).where("reviewer_decision IN ('APPROVE', 'REJECT')")
-    decided = decided.join(broadcast_if_small(flags.select("claim_id")), "claim_id", "left_semi")
-    events = to_claim_events(latest_saves(saves).join(broadcast_if_small(decided), "claim_id"), lookups)
+    decided = decided.join(flags.select("claim_id"), "claim_id", "left_semi")
+    events = to_claim_events(latest_saves(saves).join(decided, "claim_id"), lookups)
     return serving_features(events, profiles).select(
         "claim_id",
         "reviewer_decision",
@@ -129,7 +129,7 @@ def rule_override_rates(flags: DataFrame, overrides: DataFrame) -> DataFrame:
     )
     decision = F.col("reviewer_decision")
     return (
-        fired.join(broadcast_if_small(latest_decisions(overrides)), "claim_id", "left")
+        fired.join(latest_decisions(overrides), "claim_id", "left")
         .withColumn("rule_name", F.explode("names"))
         .groupBy("rule_name")
         .agg(
@@ -158,5 +158,5 @@ def facility_scorecard(claims: DataFrame, facilities: DataFrame) -> DataFrame:
         )
         .withColumn("auto_clear_rate", safe_ratio("low_count", "claim_count"))
     )
-    named = totals.join(broadcast_if_small(facilities), "facility_id", "left")
+    named = totals.join(facilities, "facility_id", "left")
     return named.select("facility_id", "facility_name", *totals.columns[1:])

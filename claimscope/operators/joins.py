@@ -1,7 +1,8 @@
 """Joins of many rows to a table with few rows per key, safe against hot and null keys.
 
-A side is broadcast only after its size has been checked. Beyond that size the join shuffles, with
-each hot key salted over as many tasks as its share of the rows calls for.
+A side is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that size
+the join shuffles, with each hot key salted over as many tasks as its share of the rows calls for.
+Joins in which both sides have one row per key need none of this, and are left to Spark.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import quoted
-from claimscope.session import shuffle_partitions
+from claimscope.session import byte_setting, shuffle_partitions
 from claimscope.sources.scratch import materialize
 
-BROADCAST_LIMIT = "spark.claimscope.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
-
 # The column in which a table of group statistics tells how many rows each group has.
 GROUP_ROWS = "_group_rows"
 
@@ -26,16 +24,11 @@ SLICES_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for `table`, taken from its files, is within the limit."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+    """Whether the size of `table`, taken from its files, is within the session's broadcast limit."""
+    limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it fits. Enough for joins whose keys cannot be hot."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a lookup table of any size; `how` is left, inner, left_semi or left_anti.
 

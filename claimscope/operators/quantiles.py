@@ -43,14 +43,17 @@ def values_at_ranks(rows: DataFrame, value: str, by: Sequence[str], ranks: Colum
         .select("*", F.posexplode(ranks).alias("slot", "place"), F.lit(None).alias("above"))
     )
     targets = pin(_cells_holding_place(cells, by))
-    keep = pin if targets.isLocal() else materialize
 
     part = F.expr(
         f"""if(size <= {SORTABLE_VALUES}, double(value - low),
                rint(try_divide(value - low, high - low) * {PARTS_PER_CELL}))"""
     )
     while not targets.where("low < high").isEmpty():
-        inside = lookup(values, targets, by, "inner").where("value BETWEEN low AND high")
+        if targets.isLocal():
+            paired, keep = values.join(F.broadcast(targets), list(by)), pin
+        else:
+            paired, keep = lookup(values, targets, by, "inner"), materialize
+        inside = paired.where("value BETWEEN low AND high")
         cells = _count_cells(inside, *by, "value_count", "slot", "place", "above", part)
         targets = keep(_cells_holding_place(cells, by))
     return targets.selectExpr(

@@ -1,5 +1,6 @@
 """Spark sessions set up for this library's workloads."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -76,6 +77,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A size setting such as '10MB', in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's small stages do not idle the cluster."""
     inheriting = inheritable_thread_target(spark)

@@ -1,10 +1,14 @@
 """Small files and folder listings on whichever file system a path names (HDFS, S3, local)."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+PARQUET_MAGIC = b"PAR1"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop `FileSystem` and `Path` objects of a path."""
@@ -26,16 +30,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one file at or under `path` that Spark would read."""
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file at or under `path` is Parquet; `ValueError` if there is none."""
     system, location = locate(spark, path)
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        name = entry.getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name if entry.isFile() else first_data_file(spark, f"{path}/{name}")
-    return None
+    for file in _data_files(system, system.globStatus(location) or ()):
+        with closing(system.open(file)) as stream:
+            return bytes(stream.readNBytes(len(PARQUET_MAGIC))) == PARQUET_MAGIC
+    raise ValueError(f"there is no data at {path}")
+
+
+def _data_files(system: Any, entries: Iterable) -> Iterator:
+    """The files among and under `entries`, without the hidden ones that Spark skips."""
+    for entry in entries:
+        if entry.isFile():
+            yield entry.getPath()
+        else:
+            inside = system.listStatus(entry.getPath())
+            yield from _data_files(system, (e for e in inside if e.getPath().getName()[0] not in "_."))
 
 
 def require_replaceable(spark: SparkSession, path: str) -> str:
@@ -55,18 +66,12 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small JSON document, replacing an earlier one."""
     text = json.dumps(document, indent=2, default=str)
     system, location = locate(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document written by `write_json`."""
     system, location = locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import as_column, quoted
 from claimscope.functions.dates import coerce_timestamp
 from claimscope.functions.text import missing_as_null
+from claimscope.operators.joins import attach_group_stat
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import TABLE_SCHEMAS
-from claimscope.session import tune
-from claimscope.sources.files import first_data_file, require_replaceable
+from claimscope.session import byte_setting, tune
+from claimscope.sources.csv_records import read_csv_records
+from claimscope.sources.files import is_parquet, require_replaceable
 from claimscope.sources.scratch import materialize
 
 # RFC 4180, with none of the trimming that Spark applies by default.
@@ -68,20 +70,19 @@ def read_claims(
     multi_line: bool = True,
     many_passes: bool = False,
 ) -> DataFrame:
-    """Read a claims table from Parquet, or from CSV if its file names say so.
+    """Read a claims table from Parquet, or from CSV files that share one header.
 
     Column names are normalised. CSV fields are read as text, so identifiers keep their leading
     zeros, and missing markers become null. `types` converts columns by name, `columns` selects
     them, and a table without `row_id` gets one that is unique and rises through each file.
 
-    A CSV file that may hold line breaks cannot be split among tasks. For one huge file, pass
-    `multi_line=False`, or use `claimscope.sources.deliveries`, which splits any export. A job that
-    makes `many_passes` gets a scratch copy of such input, so it is parsed and numbered only once.
+    `multi_line=False` promises that no field holds a line break, which makes large files cheaper
+    to split. A job that makes `many_passes` gets a scratch copy of input that had to be parsed or
+    numbered, so that this happens only once.
     """
-    is_csv = ".csv" in (first_data_file(tune(spark), path) or "").lower()
+    is_csv = not is_parquet(tune(spark), path)
     if is_csv:
-        reader = spark.read.options(**CSV_READ_DIALECT, multiLine=multi_line, enforceSchema=False)
-        rows = null_missing_markers(normalize_names(reader.csv(path)))
+        rows = null_missing_markers(_read_csv(spark, path, multi_line))
     else:
         rows = normalize_names(spark.read.parquet(path))
     lacks_id = "row_id" not in rows.columns
@@ -101,6 +102,27 @@ def read_claims(
     return materialize(rows, "input") if many_passes and (is_csv or lacks_id) else rows
 
 
+def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """Use Spark's reader, unless it would hand a file of more than a partition's size to one task."""
+    reader = spark.read.options(**CSV_READ_DIALECT, multiLine=multi_line, enforceSchema=False)
+    rows = normalize_names(reader.csv(path))
+    partition_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > partition_bytes)
+    if not multi_line or large_files.isEmpty():
+        return rows
+
+    records = attach_group_stat(read_csv_records(spark, path), "file_name", {"header_id": F.min("line_id")})
+    if records.where("line_id = header_id").select("line_text").distinct().count() > 1:
+        raise ValueError(f"the files at {path} have different headers")
+    # The id leads each record, because the parser drops a byte-order mark that starts its input.
+    numbered = F.concat_ws(",", "line_id", "line_text")
+    fields = F.from_csv(numbered, F.lit(f"_line_id bigint, {rows.schema.toDDL()}"), CSV_READ_DIALECT)
+    parsed = records.where("line_id != header_id").select(fields.alias("row")).select("row.*")
+    if "row_id" in rows.columns:
+        return parsed.drop("_line_id")
+    return parsed.withColumnRenamed("_line_id", "row_id")
+
+
 def _convert(name: str, found: str, wanted: str) -> Column:
     if wanted == "timestamp":
         return coerce_timestamp(name, found)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.detection.events import SAVE_VERSION
 from claimscope.operators.duplicates import latest_rows
-from claimscope.operators.joins import GROUP_ROWS, broadcast_if_small, join_back
+from claimscope.operators.joins import GROUP_ROWS, join_back
 from claimscope.operators.rolling import trailing_sum
 from claimscope.sources.commit_log import CommitLog, latest_commit_wins
 from claimscope.sources.scratch import materialize
@@ -27,7 +27,7 @@ class RollingCounts:
         """Apply rows of (key, day, `change`) once, rewriting only the counts that they alter."""
         per_day = changes.dropna().groupBy(self.key, DAY).agg(F.sum("change").alias("change"))
         per_day = materialize(per_day, "changes")
-        touched = broadcast_if_small(per_day.select(self.key))
+        touched = per_day.select(self.key)
         stored = self.table.read(lambda rows: rows.join(touched, self.key, "left_semi"))
 
         # One shuffle by key serves both steps; the calendar bounds the rows of a key.
@@ -99,7 +99,7 @@ class MemberFrequency:
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(self._newest(batch), "saves")
-        touched = broadcast_if_small(arrived.select("claim_id"))
+        touched = arrived.select("claim_id")
         before = self.claims.read(lambda rows: rows.join(touched, "claim_id", "left_semi"))
 
         place, version = f"struct(insuree_id, {DAY})", f"struct({', '.join(SAVE_VERSION)})"

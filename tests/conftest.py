@@ -1,13 +1,13 @@
 """The session and data that the tests share."""
 
 import os
+from contextlib import ExitStack
 from functools import partial
 
 import pytest
 import support
 from odd_tables import write_odd_tables
 
-from claimscope.operators.joins import BROADCAST_LIMIT
 from claimscope.session import build_session
 
 
@@ -51,15 +51,24 @@ def odd_dir(small_dir, tmp_path_factory):
 
 
 @pytest.fixture
-def broadcast_limit(spark):
-    """Sets the size above which joins must shuffle, for one test."""
-    yield lambda size: spark.conf.set(BROADCAST_LIMIT, str(size))
-    spark.conf.unset(BROADCAST_LIMIT)
+def setting(spark):
+    """Changes a Spark setting that the session has left at its default, for one test."""
+    with ExitStack() as changes:
+
+        def change(key, value):
+            spark.conf.set(key, str(value))
+            changes.callback(spark.conf.unset, key)
+
+        yield change
+
+
+@pytest.fixture
+def broadcast_limit(setting):
+    """Sets the size above which joins must shuffle."""
+    return partial(setting, "spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.fixture
-def all_partitions(spark):
+def all_partitions(setting):
     """Keeps Spark from merging small partitions, so that tiny tables spread as large ones do."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -9,6 +9,7 @@ from claimscope.claims import features
 from claimscope.claims.reports import label_prevalence, sanity_check
 from claimscope.jobs.features import build_features, save_features
 from claimscope.ml.contamination import estimate_contamination
+from claimscope.ml.experiment import select_features
 from claimscope.schemas import FEATURE_TYPES, FEATURES, LABEL
 
 SCHEMA = """hash_claim_no string, invoice_amount double, settled_amount double, claim_date string,
@@ -90,6 +91,12 @@ def test_given_labels_and_signals_are_trusted(table):
     assert column(features.backfill_signals(adjustments), "had_pre_audit_adjustment", "id") == [0, 1, 1]
 
 
+def test_the_conservative_variant_omits_what_restates_the_label(featured):
+    assert select_features(featured, "full").columns == list(FEATURES)
+    omitted = set(FEATURES) - set(select_features(featured, "conservative").columns)
+    assert omitted == {"invoice_inflation_ratio", "had_pre_audit_adjustment"}
+
+
 def test_missing_columns_are_named(claims):
     with pytest.raises(ValueError, match="missing required columns: icd_code, hash_claim_no"):
         features.engineer_features(claims.drop("icd_code", "hash_claim_no"))

@@ -36,16 +36,12 @@ def test_a_large_table_is_cut_down_for_few_keys(spark, table, broadcast_limit):
     assert "Exchange hashpartitioning" not in executed_plan(found)
 
 
-def test_no_task_gets_a_hot_or_null_key_whole(spark, skewed, broadcast_limit, all_partitions):
+def test_no_task_gets_a_hot_or_null_key_whole(skewed, broadcast_limit, all_partitions):
     broadcast_limit(0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        counted = attach_group_stat(skewed, "key", {"uses": F.count("*")}, defaults={"uses": 0})
-        per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("uses").alias("rows"))
-        assert max(column(per_task, "rows")) < 9_000 / 4
-        assert dict(counted.groupBy("uses").count().collect()) == {0: 3_000, 1: 2_999, 3_001: 3_001}
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    counted = attach_group_stat(skewed, "key", {"uses": F.count("*")}, defaults={"uses": 0})
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("uses"))
+    assert max(column(per_task, "rows")) < 9_000 / 4
+    assert dict(counted.groupBy("uses").count().collect()) == {0: 3_000, 1: 2_999, 3_001: 3_001}
 
 
 @pytest.mark.parametrize("limit", [0, 10**9])

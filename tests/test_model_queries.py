@@ -100,6 +100,13 @@ def test_variants_are_judged_on_the_held_out_rows(run, trained):
     assert full.roc_auc > 0.7 > variants.roc_auc["conservative"]
 
 
+def test_class_reports_follow_from_the_confusion_matrices(run):
+    suspicious = run("variant_class_report").query("report_line == 'Suspicious'")
+    variants = run("compare_model_variants")
+    assert list(suspicious.recall_score) == list(variants.tp / variants.test_positives)
+    assert list(suspicious.support) == list(variants.test_positives)
+
+
 def test_importances(run):
     importances = run("permutation_importance")
     drops = importances.baseline_f1 - importances.shuffled_f1.map(np.mean)
@@ -155,6 +162,7 @@ def test_retraining_and_activation(run, features):
 def test_feedback_raises_no_more_false_alarms(run):
     approved = run("retrain_with_feedback").query("reviewer_decision == 'APPROVE'")
     assert len(approved) and approved.is_anomaly.sum() <= approved.was_anomaly.sum()
+    assert run("feedback_effect_summary").false_alarms_after.sum() == approved.is_anomaly.sum()
 
 
 def test_the_audit_joins_both_layers(run, stated, trained):

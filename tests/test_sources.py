@@ -27,13 +27,25 @@ def test_csv_is_read_as_text_with_markers_as_null(spark, tmp_path):
         read_claims(spark, str(path), columns=["payee"])
 
 
+def test_large_csv_files_are_numbered_in_order_and_must_share_a_header(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    (tmp_path / "a.txt").write_text("CLAIM NO,NOTES\n" + "".join(f'{n},"x\ny"\n' for n in range(200)))
+    assert column(read_claims(spark, str(tmp_path)), "claim_no", "row_id") == list(map(str, range(200)))
+    (tmp_path / "b.txt").write_text("NOTES,CLAIM NO\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_claims(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="no data at"):
+        read_claims(spark, str(tmp_path / "absent"))
+
+
 def test_whole_numbers_written_as_doubles_are_accepted(spark, tmp_path):
     (tmp_path / "counts.csv").write_text("n,other\n12.0,x\n,x\n")
     assert column(read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id") == [12, None]
 
 
-@pytest.mark.parametrize("file_format", ["csv", "parquet"])
-def test_written_tables_read_back_exactly(spark, table, tmp_path, file_format):
+@pytest.mark.parametrize(("file_format", "split"), [("parquet", "128MB"), ("csv", "128MB"), ("csv", "4k")])
+def test_written_tables_read_back_exactly(spark, table, tmp_path, setting, file_format, split):
+    setting("spark.sql.files.maxPartitionBytes", split)
     generator = random.Random(5)
     pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "\0", "\ufeff", "\U0001f3e5"]
     texts = ["".join(generator.choices(pieces, k=generator.randint(1, 6))) for _ in range(4_000)]
