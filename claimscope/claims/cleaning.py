@@ -144,7 +144,7 @@ def add_adjustment(claims: DataFrame) -> DataFrame:
 
 
 def underpaid(invoiced: str, settled: str, ratio: float = SUSPICIOUS_SETTLEMENT) -> Column:
-    """1 where strictly less than `ratio` of the invoice was settled; 0 also for a missing amount."""
+    """1 where strictly less than `ratio` of the invoice was settled; 0 if an amount is missing."""
     return flag(finite(settled) < finite(invoiced) * ratio)
 
 

@@ -119,7 +119,9 @@ def add_provider_claim_count(claims: DataFrame, claim: str = CLAIM) -> DataFrame
     return attach_group_stat(claims, "provider_name", {"provider_claim_count": F.count(claim)})
 
 
-def add_member_claim_count(claims: DataFrame, member: str = MEMBER, claim: str = CLAIM) -> DataFrame:
+def add_member_claim_count(
+    claims: DataFrame, member: str = MEMBER, claim: str = CLAIM
+) -> DataFrame:
     """Add the number of the member's rows that have a claim number."""
     return attach_group_stat(claims, member, {"member_claim_count": F.count(claim)})
 
@@ -138,7 +140,7 @@ def add_amount_vs_benchmark(claims: DataFrame, medians: DataFrame | None = None)
 
 
 def add_approximate_benchmark(claims: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Add `approx_median`, found in one pass to within n / `accuracy` places, and the ratio to it."""
+    """Add `approx_median`, at most n / `accuracy` places off the exact one, and the ratio to it."""
     estimate = F.percentile_approx("invoice_amount", 0.5, accuracy).alias("approx_median")
     # A sketch depends on the order of its input, so it is fixed before any task may retry.
     medians = pin(claims.groupBy("benefit_code").agg(estimate))
@@ -194,9 +196,8 @@ class ClaimHistory:
 
         values = stack_columns(measured, [RATIO, LAG, "invoice_amount"], keep=["benefit_code"])
         group = F.expr("if(column_name = 'invoice_amount', string(benefit_code), '')")
-        medians = exact_quantiles(
-            values.withColumn("benefit_code", group), "value", ["column_name", "benefit_code"], [0.5]
-        )
+        grouped = values.withColumn("benefit_code", group)
+        medians = exact_quantiles(grouped, "value", ["column_name", "benefit_code"], [0.5])
         per_benefit = F.col("column_name") == "invoice_amount"
         overall = dict(medians.where(~per_benefit).select("column_name", "quantile").collect())
 
@@ -215,8 +216,7 @@ class ClaimHistory:
         providers = group_stats(self.claims, ["provider_name"], *per_provider)
         members = group_stats(self.claims, [member], F.count(claim).alias("member_claim_count"))
 
-        rows = self.claims.drop("provider_avg_inflation", "provider_claim_count", "member_claim_count")
-        rows = add_amount_vs_benchmark(rows, self.benefit_medians)
+        rows = add_amount_vs_benchmark(self.claims, self.benefit_medians)
         rows = join_back(join_back(rows, providers, ["provider_name"]), members, [member])
         typical = F.coalesce("provider_avg_inflation", F.lit(self.median_ratio))
         others = [quoted(name) for name in rows.columns if name not in (*FEATURES, LABEL)]

@@ -101,7 +101,10 @@ class Profiles:
 
     def save(self, folder: str) -> None:
         """Write the three tables into `folder`, replacing earlier ones."""
-        writes = [partial(write_claims, getattr(self, name), f"{folder}/{name}") for name in PROFILE_SCHEMAS]
+        writes = [
+            partial(write_claims, getattr(self, name), f"{folder}/{name}")
+            for name in PROFILE_SCHEMAS
+        ]
         side_by_side(self.providers.sparkSession, *writes)
 
     @classmethod

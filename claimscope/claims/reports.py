@@ -120,7 +120,9 @@ def sanity_check(features: DataFrame) -> DataFrame:
         for feature, (_, buckets) in FEATURE_BUCKETS.items()
         for place, bucket in enumerate(buckets, start=1)
     ]
-    names = local_table(features.sparkSession, names, "feature string, bucket_no int, bucket string")
+    names = local_table(
+        features.sparkSession, names, "feature string, bucket_no int, bucket string"
+    )
     return rates.join(F.broadcast(names), ["feature", "bucket_no"]).select(
         "feature", "bucket", "bucket_no", "claim_count", "suspicious_count", "suspicious_rate"
     )

@@ -16,7 +16,7 @@ from claimscope.sources.tables import write_claims
 def query(
     spark: SparkSession, name: str, data_dir: str, *, output: str | None = None, show: int = 20
 ) -> JobResult:
-    """Run a named query on a data folder, and write its result as Parquet or show its first rows."""
+    """Run a named query on a data folder; write its result as Parquet or show its first rows."""
     if name not in named_queries():
         raise ValueError(f"there is no query {name!r}; the command 'queries' lists them")
     result = named_queries()[name](spark, data_dir)
@@ -77,7 +77,9 @@ def _add_job(commands, job: Callable[..., JobResult]) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """One command for each of the `JOBS`, and one that lists the named queries."""
-    parser = argparse.ArgumentParser(prog="claimscope", description="Audit insurance claims on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="claimscope", description="Audit insurance claims on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
         _add_job(commands, job)

@@ -10,7 +10,7 @@ from claimscope.functions.dates import utc_day
 from claimscope.functions.text import missing_as_null, sha_hash
 from claimscope.operators.duplicates import latest_rows
 from claimscope.operators.joins import lookup
-from claimscope.sources.tables import load_table
+from claimscope.sources.tables import load_tables
 
 # What orders the saves of a claim.
 SAVE_VERSION = ("saved_at", "save_id")
@@ -43,7 +43,7 @@ class Lookups(NamedTuple):
     def load(cls, spark: SparkSession, data_dir: str, codes_only: bool = False) -> "Lookups":
         """Read the lookup tables of a data folder."""
         names = cls._fields[:1] if codes_only else cls._fields
-        return cls(*(load_table(spark, data_dir, name) for name in names))
+        return cls(*load_tables(spark, data_dir, *names))
 
 
 def distinct_saves(saves: DataFrame) -> DataFrame:
@@ -63,7 +63,10 @@ def _amount_or_zero(name: str) -> Column:
 def to_claim_events(saves: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the event fields to platform saves. An id that is null or unlisted resolves to null."""
     events = saves.withColumns(
-        {"claimed_amount": _amount_or_zero("claimed"), "approved_amount": _amount_or_zero("approved")}
+        {
+            "claimed_amount": _amount_or_zero("claimed"),
+            "approved_amount": _amount_or_zero("approved"),
+        }
     )
     if lookups.insurees is not None:
         pseudonym = sha_hash(missing_as_null("membership_no"), missing=None).alias(MEMBER)

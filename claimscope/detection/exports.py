@@ -52,5 +52,7 @@ def explain_flags(flags: DataFrame) -> DataFrame:
 
 def risk_badges(claims: DataFrame, flags: DataFrame) -> DataFrame:
     """Each distinct claim's risk level and explanation; nulls if it has no flag."""
-    badges = explain_flags(flags).selectExpr("claim_id", "overall_risk_level AS risk_level", "explanation")
+    badges = explain_flags(flags).selectExpr(
+        "claim_id", "overall_risk_level AS risk_level", "explanation"
+    )
     return claims.select("claim_id").distinct().join(badges, "claim_id", "left")

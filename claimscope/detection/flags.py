@@ -112,12 +112,13 @@ def fold_flags(rows: DataFrame, *keep: str) -> DataFrame:
     written = COMMIT_NO if COMMIT_NO in rows.columns else "0"
     verdict = "struct(is_rule_flagged, rule_flag_reasons, overall_risk_level, updated_at, save_id)"
     score = "struct(anomaly_score, is_ml_anomaly, score_version)"
+    inherited_creation = "min(created_at) FILTER (WHERE is_inherited)"
     folded = (
         rows.groupBy("claim_id")
         .agg(
             F.expr(f"max_by({verdict}, struct({VERSION}, {written})) AS verdict"),
             F.expr(f"max_by({score}, struct(score_version, {written})) AS score"),
-            F.expr("coalesce(min(created_at) FILTER (WHERE is_inherited), min(created_at)) AS created_at"),
+            F.expr(f"coalesce({inherited_creation}, min(created_at)) AS created_at"),
             F.expr("bool_or(is_inherited) AS is_inherited"),
             *(F.expr(f"max_by({name}, nvl2(save_id, {VERSION}, NULL)) AS {name}") for name in keep),
         )

@@ -153,7 +153,10 @@ def facility_scorecard(claims: DataFrame, facilities: DataFrame) -> DataFrame:
         .groupBy("facility_id")
         .agg(
             F.count("*").alias("claim_count"),
-            *(F.count_if(level == name).alias(f"{name.lower()}_count") for name in (*NEEDS_REVIEW, "LOW")),
+            *(
+                F.count_if(level == name).alias(f"{name.lower()}_count")
+                for name in (*NEEDS_REVIEW, "LOW")
+            ),
             F.coalesce(in_review, F.lit(0)).cast("decimal(28,2)").alias("claimed_in_review"),
         )
         .withColumn("auto_clear_rate", safe_ratio("low_count", "claim_count"))

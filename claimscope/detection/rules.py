@@ -130,17 +130,8 @@ def apply_rule_table(events: DataFrame, configs: DataFrame) -> DataFrame:
     executed. A rule with an unknown field or operator, or no usable threshold, matches nothing.
     """
     # A numeric rule joins on its field alone, a list rule once for each value it lists.
-    terms = configs.select(
-        "rule_id",
-        "rule_name",
-        "description",
-        "field_name",
-        "rule_operator",
-        "threshold",
-        F.expr("explode(if(rule_operator = 'in_list', array_distinct(threshold_list), array('')))").alias(
-            "term"
-        ),
-    )
+    listed = F.expr("if(rule_operator = 'in_list', array_distinct(threshold_list), array(''))")
+    terms = configs.withColumn("term", F.explode(listed)).drop("threshold_list")
     facts = [f"'{field}', 'greater_than', '', {column}" for field, column in NUMERIC_FIELDS.items()]
     facts += [f"'{field}', 'in_list', {column}, NULL" for field, column in TEXT_FIELDS.items()]
     stacked = events.selectExpr(
@@ -156,7 +147,7 @@ def apply_rule_table(events: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def decision_history(checked: DataFrame) -> DataFrame:
-    """From `apply_rules` of distinct saves: each claim's first save and those that changed its rules."""
+    """Of distinct saves with `rule_names`: each claim's first, and those that changed its rules."""
     ordered = scan_in_order(
         checked.select("claim_id", *SAVE_VERSION, "rule_names"),
         SAVE_VERSION,

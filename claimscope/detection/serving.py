@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.claims.features import LAG, MEMBER, RATIO, RATIO_CAP, add_icd_is_vague, benchmark_ratio
+from claimscope.claims.features import (
+    LAG,
+    MEMBER,
+    RATIO,
+    RATIO_CAP,
+    add_icd_is_vague,
+    benchmark_ratio,
+)
 from claimscope.claims.profiles import Profiles
 from claimscope.ml.model import AnomalyModel
 from claimscope.operators.joins import fits_broadcast, lookup
@@ -11,7 +18,11 @@ from claimscope.schemas import FEATURES, SIGNAL_FEATURES
 from claimscope.sources.scratch import materialize
 
 # What a provider or member without history is taken to have.
-NEUTRAL_HISTORY = {"provider_avg_inflation": 1.0, "provider_claim_count": 1, "member_claim_count": 1}
+NEUTRAL_HISTORY = {
+    "provider_avg_inflation": 1.0,
+    "provider_claim_count": 1,
+    "member_claim_count": 1,
+}
 
 
 def _event_inflation() -> Column:

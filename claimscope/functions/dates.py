@@ -25,7 +25,9 @@ def _as_utc(clock_time: Column) -> Column:
 def parse_day_first(text: ColumnOrName) -> Column:
     """Read 'd-M-yyyy' or 'd/M/yyyy' with an optional ' H:mm[:ss]'; anything else is null."""
     # One regex pass checks the text and reorders it. Other text leaves only the two dashes.
-    reordered = F.regexp_replace(text, rf"(?s)^(?:{PADDING}{DAY_FIRST}{PADDING}\z|.*)", "$4-$3-$1$5")
+    reordered = F.regexp_replace(
+        text, rf"(?s)^(?:{PADDING}{DAY_FIRST}{PADDING}\z|.*)", "$4-$3-$1$5"
+    )
     return _as_utc(null_if(reordered, "--"))
 
 

@@ -41,7 +41,14 @@ class StagedAudit:
     read, and rerunning a stage makes all later ones due again.
     """
 
-    def __init__(self, spark: SparkSession, source: str, folder: str, trees: int = DEFAULT_TREES, seed: int = DEFAULT_SEED):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        folder: str,
+        trees: int = DEFAULT_TREES,
+        seed: int = DEFAULT_SEED,
+    ):
         self.spark, self.source, self.folder = spark, source, folder
         self.model_settings = {"trees": trees, "seed": seed}
         self.stages: dict[str, Callable[[str], None]] = {

@@ -11,7 +11,7 @@ from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.commit_log import CommitLog
 from claimscope.sources.files import require_replaceable
 from claimscope.sources.scratch import materialize, scratch_scope
-from claimscope.sources.tables import load_table, write_claims
+from claimscope.sources.tables import load_table, load_tables, write_claims
 
 OVERRIDE_LOG_SCHEMA = f"{TABLE_SCHEMAS['reviewer_overrides']}, request_id bigint"
 REFUSAL_SCHEMA = f"{TABLE_SCHEMAS['reviewer_decisions']}, outcome string"
@@ -64,16 +64,21 @@ def record_decisions(spark: SparkSession, data_dir: str, output: str) -> JobResu
 
 def collect_false_alarms(spark: SparkSession, data_dir: str, output: str) -> JobResult:
     """Write the approvals of claims that were rated for review, and report their number."""
-    overrides, flags = (load_table(spark, data_dir, name) for name in ("reviewer_overrides", "fraud_flags"))
+    overrides, flags = load_tables(spark, data_dir, "reviewer_overrides", "fraud_flags")
     written = write_claims(false_positives(overrides, flags), output)
     return JobResult(written, {"false_alarms": written.count(), "output": output})
 
 
 def export_extensions(
-    spark: SparkSession, data_dir: str, output: str, *, base_url: str = exports.DEFAULT_EXTENSION_BASE
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    *,
+    base_url: str = exports.DEFAULT_EXTENSION_BASE,
 ) -> JobResult:
     """Write each claim's FHIR extensions as one JSON document per line, without null fields."""
-    saves, flags = (load_table(spark, data_dir, name) for name in ("claim_saves", "fraud_flags"))
+    saves, flags = load_tables(spark, data_dir, "claim_saves", "fraud_flags")
     documents = exports.export_extensions(saves, flags, base_url)
-    documents.write.json(require_replaceable(spark, output), mode="overwrite", ignoreNullFields=True)
+    require_replaceable(spark, output)
+    documents.write.json(output, mode="overwrite", ignoreNullFields=True)
     return JobResult(spark.read.json(output, documents.schema), {"output": output})

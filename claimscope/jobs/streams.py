@@ -21,7 +21,9 @@ MEASURES = {
 }
 
 
-def stream_clean(spark: SparkSession, inbox: str, output: str, *, every: str | None = None) -> JobResult:
+def stream_clean(
+    spark: SparkSession, inbox: str, output: str, *, every: str | None = None
+) -> JobResult:
     """Clean export rows as they arrive, keeping the table at `output` free of repeats."""
     start_cleaning(read_feed(spark, inbox, "raw_claims"), output, every).awaitTermination()
     return JobResult(cleaned_table(spark, output).read(), {"output": output})
@@ -40,7 +42,8 @@ def stream_flags(
     """Assess saves as they arrive, by the rules or by rules and model, into the flag store."""
     assessor = Assessor.load(spark, data_dir, model_dir, profiles_dir)
     flags = flag_store(spark, store, earlier=load_table(spark, data_dir, "fraud_flags"))
-    write_flag_stream(read_feed(spark, inbox, "claim_saves"), assessor, flags, every).awaitTermination()
+    saves = read_feed(spark, inbox, "claim_saves")
+    write_flag_stream(saves, assessor, flags, every).awaitTermination()
     return JobResult(flag_summary(flags.read()), {"store": store})
 
 

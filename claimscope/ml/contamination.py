@@ -29,7 +29,9 @@ def contamination_thresholds(flags: DataFrame, per_milles: Sequence[int]) -> Dat
     """For each contamination, the cut-off on the stored scores and the claims below it."""
     scored = flags.where(all_finite(["anomaly_score"]))
     shares = [per_mille / 1000 for per_mille in per_milles]
-    found = exact_quantiles(stack_columns(scored, ["anomaly_score"]), "value", ["column_name"], shares)
+    found = exact_quantiles(
+        stack_columns(scored, ["anomaly_score"]), "value", ["column_name"], shares
+    )
     cutoffs = {row.probability: (row.quantile, row.ceiling) for row in found.collect()}
 
     def workload(per_mille: int) -> Column:

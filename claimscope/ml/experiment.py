@@ -75,15 +75,16 @@ def held_out(fitted: Fitted) -> DataFrame:
 def evaluate_variants(variants: Mapping[str, Fitted]) -> DataFrame:
     """One row per variant: its settings, test confusion matrix, and metrics to four places."""
     test = union_labelled({name: held_out(fitted) for name, fitted in variants.items()}, "variant")
-    measured = dict.fromkeys(variants, (0, 0, 0, 0, None)) | {
-        row.variant: row[1:] for row in score_metrics(test, LABEL, "anomaly_score", ["variant"]).collect()
-    }
+    per_variant = score_metrics(test, LABEL, "anomaly_score", by=["variant"])
+    measured = {row.variant: row[1:] for row in per_variant.collect()}
+
+    def summary(name: str, model: AnomalyModel) -> tuple:
+        settings = (name, model.features, model.scaler.row_count or 0, model.contamination)
+        return settings + measured.get(name, (0, 0, 0, 0, None))
+
     results = local_table(
         test.sparkSession,
-        [
-            (name, model.features, model.scaler.row_count or 0, model.contamination, *measured[name])
-            for name, (model, _) in variants.items()
-        ],
+        [summary(name, fitted.model) for name, fitted in variants.items()],
         """variant string, feature_cols array<string>, train_rows bigint, contamination double,
            tn bigint, fp bigint, fn bigint, tp bigint, roc_auc double""",
     )
@@ -109,10 +110,9 @@ def variant_importances(variants: Mapping[str, Fitted], seed: int = DEFAULT_SEED
 
 def evaluation_report(evaluation: DataFrame, importances: DataFrame) -> DataFrame:
     """`evaluate_variants` in its published form: nested matrix, and importances by feature."""
+    entries = F.sort_array(F.collect_list(F.struct("feature", "importance")))
     by_feature = importances.groupBy("variant").agg(
-        F.expr("map_from_entries(sort_array(collect_list(struct(feature, importance))))").alias(
-            "permutation_importance"
-        )
+        F.map_from_entries(entries).alias("permutation_importance")
     )
     return evaluation.join(F.broadcast(by_feature), "variant").selectExpr(
         "variant",
@@ -130,7 +130,10 @@ def probe_check(model: AnomalyModel, features: DataFrame) -> DataFrame:
     open_features = [name for name, *values in zip(FEATURES, *PROBES.values()) if None in values]
     medians = column_quantile(features, open_features, 0.5)
     rows = [
-        (probe, *(medians[name] if value is None else value for name, value in zip(FEATURES, values)))
+        (
+            probe,
+            *(medians[name] if value is None else value for name, value in zip(FEATURES, values)),
+        )
         for probe, values in PROBES.items()
     ]
     schema = ddl({"probe": "string", **dict.fromkeys(FEATURES, "double")})

@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.ml.forest import Forest, draw_tree_samples
+from claimscope.ml.forest import DEFAULT_SAMPLE_SIZE, DEFAULT_TREES, Forest, draw_tree_samples
 from claimscope.ml.model import AnomalyModel, Fitted, IsolationForest
 from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.sampling import DEFAULT_SEED, split
@@ -38,14 +38,16 @@ def learn_from_feedback(
     to flag `kept_recall` times as many of the rejected claims.
     """
     before = previous.transform(reviewed).drop("raw_score")
-    before = before.withColumnsRenamed({"anomaly_score": "previous_score", "is_anomaly": "was_anomaly"})
+    before = before.withColumnsRenamed(
+        {"anomaly_score": "previous_score", "is_anomaly": "was_anomaly"}
+    )
     sides = split(materialize(before, "reviewed"), held_out_share, seed, "is_fraud", "claim_id")
     false_alarms = sides.where("side = 'train' AND NOT is_fraud AND (was_alarm OR was_anomaly)")
     frauds = sides.where("side = 'train' AND is_fraud")
 
-    estimator = IsolationForest(previous.contamination, previous.features, seed=seed)
-    forest = _grow_with(estimator, previous, history, false_alarms, feedback_share)
-    model = estimator.calibrate(history, F.lit(True), previous.scaler, {"next": forest})["next"].model
+    forest = _grow_with(previous, history, false_alarms, feedback_share, seed)
+    estimator = IsolationForest(previous.contamination, previous.features)
+    model, _ = estimator.calibrate(history, F.lit(True), previous.scaler, {"next": forest})["next"]
 
     if recall := frauds.agg(F.avg(F.col("was_anomaly").cast("int"))).first()[0]:
         fraud_scores = materialize(model.transform(frauds).select("raw_score"), "fraud-scores")
@@ -56,18 +58,14 @@ def learn_from_feedback(
 
 
 def _grow_with(
-    estimator: IsolationForest,
-    previous: AnomalyModel,
-    history: DataFrame,
-    false_alarms: DataFrame,
-    share: float,
+    previous: AnomalyModel, history: DataFrame, false_alarms: DataFrame, share: float, seed: int
 ) -> Forest:
     """Grow trees whose samples are `share` false alarms and otherwise history."""
     if not 0 < share < 1:
         raise ValueError(f"feedback_share must lie strictly between 0 and 1, got {share}")
-    features, trees, seed = estimator.features, estimator.trees, estimator.seed
-    seats = math.ceil(estimator.sample_size * share)
-    ordinary = draw_tree_samples(history, features, trees, estimator.sample_size - seats, seed)
+    features, trees = previous.features, previous.forest.tree_count or DEFAULT_TREES
+    seats = math.ceil(DEFAULT_SAMPLE_SIZE * share)
+    ordinary = draw_tree_samples(history, features, trees, DEFAULT_SAMPLE_SIZE - seats, seed)
     forgiven = draw_tree_samples(false_alarms, features, trees, seats, seed, "claim_id")
     return Forest.grow(previous.scaler.transform(ordinary.unionByName(forgiven)), features, seed)
 

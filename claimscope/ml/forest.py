@@ -18,7 +18,9 @@ from claimscope.sources.scratch import local_table
 # Executors then need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(trees)
 
-NODE_SCHEMA = "tree_no int, node_no int, depth int, row_count bigint, feature string, threshold double"
+NODE_SCHEMA = (
+    "tree_no int, node_no int, depth int, row_count bigint, feature string, threshold double"
+)
 
 DEFAULT_TREES = 200
 DEFAULT_SAMPLE_SIZE = 256
@@ -45,7 +47,7 @@ def draw_tree_samples(
     beyond which of them coincide, so the table is scanned once, for as many random rows as there
     are distinct picks. `population`, the number of rows, is counted if not given.
     """
-    if not 0 < tree_count * sample_size <= MAX_SAMPLE_ROWS or tree_count < 0:
+    if min(tree_count, sample_size) < 1 or tree_count * sample_size > MAX_SAMPLE_ROWS:
         raise ValueError(f"trees times sample size must lie between 1 and {MAX_SAMPLE_ROWS}")
     if population is None:
         population = rows.count()
@@ -104,6 +106,11 @@ class Forest:
             raise ValueError(f"the forest splits on unknown features: {sorted(unknown)}")
         return cls(tuple(features), table)
 
+    @property
+    def tree_count(self) -> int:
+        """The number of trees."""
+        return len(self.nodes["tree_no"].unique())
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The nodes as a DataFrame."""
         return spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1)
@@ -113,14 +120,18 @@ class Forest:
 
         A forest grown from no rows finds everything ordinary.
         """
-        return self._apply(values, "double", lambda index, columns: pa.array(index.raw_scores(columns)))
+
+        def per_row(index: trees.LeafIndex, columns: list[np.ndarray]) -> pa.Array:
+            return pa.array(index.raw_scores(columns))
+
+        return self._apply(values, "double", per_row)
 
     def contributions(self, values: Sequence[Column]) -> Column:
         """An array of what each feature did to isolate the row. It sums to 1 + log2(-raw score)."""
 
         def per_feature(index: trees.LeafIndex, columns: list[np.ndarray]) -> pa.Array:
             shares = pa.array(index.contributions(columns).ravel())
-            return pa.FixedSizeListArray.from_arrays(shares, len(columns)).cast(pa.list_(pa.float64()))
+            return pa.ListArray.from_arrays(range(0, len(shares) + 1, len(columns)), shares)
 
         return self._apply(values, "array<double>", per_feature)
 

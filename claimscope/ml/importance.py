@@ -1,6 +1,7 @@
-"""Which features matter: to a model as a whole, and to each claim it flags."""
+"""Permutation importance: how much a model's skill rests on each feature."""
 
 from collections.abc import Mapping, Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,34 +42,33 @@ def deal_rows(
     )
 
 
-def _trial_metrics(
-    dealt: DataFrame, features: Sequence[str], model: AnomalyModel, label: str, repeats: int, metric: Column
+def _variations(
+    dealt: DataFrame, places: Mapping[str, int], label: str, repeats: int
 ) -> DataFrame:
-    """The metric with nothing shuffled, and with each feature taken from each repeat's partner.
+    """Each dealt row as it is, and with each feature taken from each of its partners in turn.
 
-    Nearly half of all partners have the row's own value. Such trials are not scored again: the
-    unshuffled row stands for them.
+    A trial is a feature's place in the vector and a repeat. Nearly half of all partners have the
+    row's own value; such trials get no row, and are listed in the unshuffled row's `trials`.
     """
-    places = {name: features.index(name) for name in model.features}
     unshuffled = f"(-1 AS place, {BASELINE} AS repeat)"
-    shuffles = ", ".join(
-        f"({place} AS place, {repeat + 1} AS repeat)" for place in places.values() for repeat in range(repeats)
-    )
+    pairs = product(places.values(), range(1, repeats + 1))
+    shuffles = ", ".join(f"({place} AS place, {repeat} AS repeat)" for place, repeat in pairs)
     differs = f"t -> NOT dealt[t.repeat].vector[t.place] <=> dealt[{BASELINE}].vector[t.place]"
-    stands_for = f"""if(trial = {unshuffled}, array_except(array({unshuffled}, {shuffles}), changed),
-                        array(trial))"""
-    values = (
-        f"dealt[if(trial.place = {place}, trial.repeat, {BASELINE})].vector[{place}] AS {quoted(name)}"
-        for name, place in places.items()
-    )
-    variations = (
+    unchanged = f"array_except(array({unshuffled}, {shuffles}), changed)"
+
+    def value(name: str, place: int) -> str:
+        source = f"if(trial.place = {place}, trial.repeat, {BASELINE})"
+        return f"dealt[{source}].vector[{place}] AS {quoted(name)}"
+
+    return (
         dealt.selectExpr("dealt", f"filter(array({shuffles}), {differs}) AS changed")
         .selectExpr("*", f"explode(array_prepend(changed, {unshuffled})) AS trial")
-        .selectExpr(f"{stands_for} AS stands_for", f"dealt[{BASELINE}].label AS {quoted(label)}", *values)
+        .selectExpr(
+            f"if(trial.repeat = {BASELINE}, {unchanged}, array(trial)) AS trials",
+            f"dealt[{BASELINE}].label AS {quoted(label)}",
+            *starmap(value, places.items()),
+        )
     )
-    scored = model.transform(variations).select("*", F.inline("stands_for"))
-    measured = scored.groupBy("place", "repeat").agg(metric.alias("metric"))
-    return measured.withColumn("feature", F.get(F.lit(list(features)), "place"))
 
 
 def permutation_importance(
@@ -92,11 +92,18 @@ def permutation_importance(
     rows = test.select(id_col, F.col(label).alias("label"), vector)
     dealt = deal_rows(rows, ["label", "vector"], repeats, seed, id_col)
     metric = f1_of(label, "is_anomaly") if metric is None else metric
-    trials = union_labelled(
-        {name: _trial_metrics(dealt, features, model, label, repeats, metric) for name, model in models.items()},
-        "variant",
-    )
 
+    def measure(model: AnomalyModel) -> DataFrame:
+        places = {name: features.index(name) for name in model.features}
+        return (
+            model.transform(_variations(dealt, places, label, repeats))
+            .select("*", F.inline("trials"))
+            .groupBy("place", "repeat")
+            .agg(metric.alias("metric"))
+            .withColumn("feature", F.get(F.lit(features), "place"))
+        )
+
+    trials = union_labelled({name: measure(model) for name, model in models.items()}, "variant")
     unshuffled = F.expr(f"max(if(repeat = {BASELINE}, metric, NULL))")
     measured = (
         trials.withColumn("baseline", unshuffled.over(Window.partitionBy("variant")))
@@ -116,31 +123,3 @@ def rank_features(importances: DataFrame) -> DataFrame:
     """Add `rank_no`: each variant's features from the least important to the most."""
     ascending = Window.partitionBy("variant").orderBy("importance", "feature")
     return importances.withColumn("rank_no", F.row_number().over(ascending))
-
-
-def explain_anomalies(model: AnomalyModel, scored: DataFrame, reasons: int = 3) -> DataFrame:
-    """Say, for each row with `is_anomaly`, which features set it apart.
-
-    Every split on the row's way to a leaf is credited to its feature with the splits it saved,
-    compared with an ordinary row. `contributions` lists all features by that credit, with each
-    one's value, the training mean, and its `share` of the credit of the features that helped to
-    isolate the row. `main_feature` is the first, and `explanation` words the first `reasons`.
-    """
-    entries = ", ".join(
-        f"""(credits[{place}] AS contribution, '{name}' AS feature, double({quoted(name)}) AS value,
-             double('{mean!r}') AS typical_value,
-             coalesce(try_divide(greatest(credits[{place}], 0), isolation), 0) AS share)"""
-        for place, (name, mean) in enumerate(zip(model.features, model.scaler.means))
-    )
-    wording = """c -> format_string('%s is %.2f against a typical %.2f (%.0f%% of the evidence)',
-                                    c.feature, c.value, c.typical_value, c.share * 100)"""
-    strongest = f"filter(slice(contributions, 1, {reasons}), (c, i) -> i = 0 OR c.share > 0)"
-    return (
-        scored.where("is_anomaly")
-        .withColumn("credits", model.forest.contributions(model.scaler.scaled()))
-        .withColumn("isolation", F.expr("aggregate(credits, 0d, (sum, c) -> sum + greatest(c, 0))"))
-        .withColumn("contributions", F.expr(f"sort_array(array({entries}), false)"))
-        .withColumn("main_feature", F.expr("contributions[0].feature"))
-        .withColumn("explanation", F.expr(f"array_join(transform({strongest}, {wording}), '; ')"))
-        .drop("credits", "isolation")
-    )

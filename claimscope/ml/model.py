@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import quoted
 from claimscope.functions.numeric import all_finite
 from claimscope.ml.contamination import MAX_CONTAMINATION
-from claimscope.ml.forest import DEFAULT_SAMPLE_SIZE, DEFAULT_TREES, NODE_SCHEMA, Forest, draw_tree_samples
+from claimscope.ml.forest import (
+    DEFAULT_SAMPLE_SIZE,
+    DEFAULT_TREES,
+    NODE_SCHEMA,
+    Forest,
+    draw_tree_samples,
+)
 from claimscope.ml.scaler import Scaler
 from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.sampling import DEFAULT_SEED
@@ -119,7 +125,9 @@ class IsolationForest(Estimator):
     ):
         super().__init__()
         if not 0 < contamination <= MAX_CONTAMINATION:
-            raise ValueError(f"contamination must lie in (0, {MAX_CONTAMINATION}], got {contamination}")
+            raise ValueError(
+                f"contamination must lie in (0, {MAX_CONTAMINATION}], got {contamination}"
+            )
         self.contamination = contamination
         self.features = tuple(features)
         self.trees = trees
@@ -130,7 +138,8 @@ class IsolationForest(Estimator):
 
     def _fit(self, dataset: DataFrame) -> AnomalyModel:
         needed = [self.id_col, *self.features]
-        return self.fit_and_score(require_columns(dataset, needed).select(*map(quoted, needed))).model
+        narrow = require_columns(dataset, needed).select(*map(quoted, needed))
+        return self.fit_and_score(narrow).model
 
     def fit_and_score(self, rows: DataFrame, is_training: Column | None = None) -> Fitted:
         """Fit on the complete rows for which `is_training` holds, and score all rows."""
@@ -168,17 +177,20 @@ class IsolationForest(Estimator):
     def calibrate(
         self, rows: DataFrame, trains: Column, scaler: Scaler, forests: Mapping[str, Forest]
     ) -> dict[str, Fitted]:
-        """Score `rows` with each forest, and set its threshold on those for which `trains` holds."""
+        """Score `rows` with each forest, and set its threshold on those where `trains` holds."""
         scalers = {name: scaler.only(forest.features) for name, forest in forests.items()}
         scores = {
-            f"_raw_{name}": forest.raw_score(scalers[name].scaled()) for name, forest in forests.items()
+            f"_raw_{name}": forest.raw_score(scalers[name].scaled())
+            for name, forest in forests.items()
         }
         scored = materialize(rows.withColumns(scores), "raw-scores")
         thresholds = column_quantile(scored.where(trains), list(scores), self.contamination)
 
         fitted = {}
         for (name, forest), (column, threshold) in zip(forests.items(), thresholds.items()):
-            model = AnomalyModel(scalers[name], forest, threshold or ORDINARY_SCORE, self.contamination)
+            model = AnomalyModel(
+                scalers[name], forest, threshold or ORDINARY_SCORE, self.contamination
+            )
             own = scored.withColumn("raw_score", F.col(column)).drop(*scores)
             fitted[name] = Fitted(model, model.decide(own))
         return fitted

@@ -18,7 +18,7 @@ def activate_version(
     name: str = "retrained",
     metrics: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """The registry with the model in `model_dir` added under the next id, as its only active row."""
+    """The registry with the model in `model_dir` added under the next id, and alone active."""
     added = versions.agg(F.expr("coalesce(max(version_id), 0) + 1 AS version_id")).withColumns(
         {
             "version_name": F.lit(name),
@@ -40,7 +40,7 @@ def model_registry(spark: SparkSession, path: str) -> CommitLog:
 def register(
     registry: CommitLog, model_dir: str, name: str = "retrained", earlier: DataFrame | None = None
 ) -> int:
-    """Activate a saved model in one commit and return its id. A new registry starts as `earlier`."""
+    """Activate a saved model in one commit; return its id. A new registry starts as `earlier`."""
     versions = earlier if earlier is not None and registry.is_new() else registry.read()
     registry.replace(activate_version(versions, model_dir, name))
     return registry.read().where("is_active").first()["version_id"]

@@ -64,7 +64,9 @@ class Scaler:
         """The scaled features, in order."""
         return [
             F.expr(f"(double({quoted(name)}) - double('{mean!r}')) / double('{deviation!r}')")
-            for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
+            for name, mean, deviation in zip(
+                self.features, self.means, self.deviations, strict=True
+            )
         ]
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def drop_exact_duplicates(
     return grouped.select(*map(quoted, rows.columns), *([copies] if copies else []))
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], version: Sequence[str], *also: Column) -> DataFrame:
+def latest_rows(
+    rows: DataFrame, key: Sequence[str], version: Sequence[str], *also: Column
+) -> DataFrame:
     """The row with the greatest `version` for each `key`, plus the aggregates in `also`."""
     payload = F.struct(*(quoted(name) for name in rows.columns if name not in key))
     latest = F.max_by(payload, F.struct(*version)).alias("_latest")

@@ -24,7 +24,7 @@ SLICES_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the size of `table`, taken from its files, is within the session's broadcast limit."""
+    """Whether the size of `table`, taken from its files, is within the broadcast limit."""
     limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
@@ -54,10 +54,14 @@ def group_stats(rows: DataFrame, on: Sequence[str], *aggregates: Column) -> Data
 
 
 def join_back(rows: DataFrame, stats: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `group_stats` back to their rows. Their counts reveal the hot keys at no extra cost."""
+    """Join `group_stats` back to their rows, in place of any columns of the same names.
+
+    Unlike `lookup`, this needs no pass to find the hot keys: the statistics have counted them.
+    """
     if not fits_broadcast(stats):
         stats = materialize(stats, "group-stats")
     values = stats.drop(GROUP_ROWS)
+    rows = rows.drop(*(name for name in values.columns if name not in on))
     if fits_broadcast(stats):
         return _join(rows, F.broadcast(values), on, how)
     return _salted_join(rows, values, on, how, usage=stats)
@@ -74,7 +78,7 @@ def attach_group_stat(
     This is a window over whole groups that never brings a group's rows into one task.
     """
     stats = group_stats(rows, [key], *(value.alias(name) for name, value in aggregates.items()))
-    joined = join_back(rows.drop(*aggregates), stats, [key])
+    joined = join_back(rows, stats, [key])
     return joined.withColumns(
         {name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items()}
     )
@@ -103,8 +107,10 @@ def _salted_join(
     """Shuffle both sides, scattering hot and null keys and copying only the hot table rows."""
     hot = _hot_keys(usage, on)
     slices = F.coalesce("_slices", F.lit(1))
-    # Salts come from row content, so a retried task sends each row where it went before.
-    scatter = F.xxhash64(*(quoted(name) for name, kind in rows.dtypes if "map<" not in kind))
+    # A row's content tells it from others, and its partition from its copies elsewhere. Neither
+    # depends on the order of rows, so a retried task sends each row where it went before.
+    content = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+    scatter = F.xxhash64(F.spark_partition_id(), *content)
     has_null_key = reduce(or_, map(F.isnull, on))
     salt = F.when(has_null_key, scatter).otherwise(F.pmod(scatter, slices))
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), slices - 1))

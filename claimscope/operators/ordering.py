@@ -71,7 +71,9 @@ def _carried_into_slices(
         if carried and all(carried[-1][key] == tail[key] for key in keys):
             entry |= {name: tail[name] + carried[-1][name] for name in summed}
         carried.append(entry)
-    table = local_table(scanned.sparkSession, [tuple(row.values()) for row in carried], tails.schema)
+    table = local_table(
+        scanned.sparkSession, [tuple(row.values()) for row in carried], tails.schema
+    )
     return table.toDF(*(f"_carried_{name}" for name in table.columns))
 
 

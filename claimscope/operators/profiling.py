@@ -78,7 +78,7 @@ def describe(
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each value of each column occurs, null included: (column_name, value, row_count)."""
+    """How often each value of the columns occurs, null too: (column_name, value, row_count)."""
     values = stack_columns(rows, columns, sql_type="string")
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 

@@ -151,7 +151,7 @@ def capped_quantile(
 def approximate_quantiles(
     rows: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
-    """Single-pass estimates, each a value of its column within n / `accuracy` places of the truth."""
+    """Single-pass estimates: values of each column, at most n / `accuracy` places off."""
     probabilities = [percent / 100 for percent in percents]
     sketched = (
         stack_columns(rows, columns)

@@ -6,7 +6,16 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-TOPICS = ("intake", "quality", "exploration", "features", "models", "detection", "review", "streams")
+TOPICS = (
+    "intake",
+    "quality",
+    "exploration",
+    "features",
+    "models",
+    "detection",
+    "review",
+    "streams",
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -15,6 +24,6 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -29,7 +29,7 @@ def _settled_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_claims_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every paid claim's fired rules, anomaly score and risk level, straight from the raw export."""
+    """Every paid claim's fired rules, anomaly score and risk level, from the raw export."""
     return audit(spark, table_path(data_dir, "raw_claims"), scratch_path(spark, "audit")).table
 
 
@@ -60,7 +60,9 @@ def rule_decision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features of each save, from saved profiles of the paid claims."""
     profiles = Profiles.load(spark, inputs.saved_profiles(inputs.claim_history(spark, data_dir)))
-    return serving.serving_features(_events(spark, data_dir), profiles).select("save_id", "claim_id", *FEATURES)
+    return serving.serving_features(_events(spark, data_dir), profiles).select(
+        "save_id", "claim_id", *FEATURES
+    )
 
 
 def upsert_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +89,13 @@ def stored_flag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_flag_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the stored model flags for each class, with their averages."""
-    return classification_report(confusion_matrix(_settled_flags(spark, data_dir), LABEL, "is_ml_anomaly"))
+    return classification_report(
+        confusion_matrix(_settled_flags(spark, data_dir), LABEL, "is_ml_anomaly")
+    )
 
 
 def stored_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the stored scores rank short settlements first: the exact area under the ROC curve."""
+    """How well the stored scores rank short settlements first: the exact ROC area."""
     return roc_auc(_settled_flags(spark, data_dir), LABEL, "anomaly_score")
 
 
@@ -99,4 +103,6 @@ def contamination_thresholds(
     spark: SparkSession, data_dir: str, per_milles: tuple[int, ...] = (10, 50, 80, 104, 500)
 ) -> DataFrame:
     """The score cut-off and review workload that each contamination setting would bring."""
-    return contamination.contamination_thresholds(load_table(spark, data_dir, "fraud_flags"), per_milles)
+    return contamination.contamination_thresholds(
+        load_table(spark, data_dir, "fraud_flags"), per_milles
+    )

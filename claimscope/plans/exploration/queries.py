@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.claims import features, reports
-from claimscope.claims.cleaning import add_suspicious, anonymize, clean_claims, parse_amounts, parse_dates
+from claimscope.claims.cleaning import (
+    add_suspicious,
+    anonymize,
+    clean_claims,
+    parse_amounts,
+    parse_dates,
+)
 from claimscope.functions.dates import parse_day_first, utc_day
 from claimscope.functions.numeric import log_scale, safe_ratio
 from claimscope.functions.text import parse_money
@@ -26,7 +32,9 @@ BILLED_AND_SETTLED = ("invoice_amount", "settled_amount")
 EXPLORED_COLUMNS = ("row_id", "member_hash", "claim_no", *features.INPUT_COLUMNS)
 
 
-def _amounts(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = MONEY_FIELDS) -> DataFrame:
+def _amounts(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = MONEY_FIELDS
+) -> DataFrame:
     return parse_amounts(raw_export(spark, data_dir).select("row_id", *columns), columns)
 
 
@@ -49,24 +57,29 @@ def explore_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_claims(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first and last rows of the export, anonymised."""
     raw = raw_export(spark, data_dir)
-    edges = {"head": preview(raw, count, "row_id"), "tail": preview(raw, count, "row_id", last=True)}
+    edges = {
+        "head": preview(raw, count, "row_id"),
+        "tail": preview(raw, count, "row_id", last=True),
+    }
     return anonymize(union_labelled(edges, "edge"))
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each status, claim type, currency and older diagnosis code occurs; '' is missing."""
-    counts = profiling.value_counts(null_missing_markers(raw_export(spark, data_dir)), CATEGORY_FIELDS)
+    """How often each value of the `CATEGORY_FIELDS` occurs; '' stands for a missing one."""
+    counts = profiling.value_counts(
+        null_missing_markers(raw_export(spark, data_dir)), CATEGORY_FIELDS
+    )
     return counts.selectExpr("column_name", "coalesce(value, '') AS category", "row_count")
 
 
 def cleaned_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category values that survive cleaning, null included, to confirm what was filtered out."""
+    """The category values that survive cleaning, null included, to confirm its filters."""
     values = distinct_values(clean_claims(raw_export(spark, data_dir)), CATEGORY_FIELDS)
     return values.withColumnRenamed("value", "category")
 
 
 def cleaned_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period that each date of the cleaned claims covers, which a model trained on them knows."""
+    """The period that each date of the cleaned claims covers: what a model is trained on."""
     return profiling.date_range(clean_claims(raw_export(spark, data_dir)), DATE_FIELDS)
 
 
@@ -93,16 +106,17 @@ def approx_entity_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame
     return profiling.approximate_cardinalities(claims, entities, by="claim_month")
 
 
-def top_codes(spark: SparkSession, data_dir: str, benefits: int = 10, diagnoses: int = 20) -> DataFrame:
+def top_codes(
+    spark: SparkSession, data_dir: str, benefits: int = 10, diagnoses: int = 20
+) -> DataFrame:
     """The most used benefit and diagnosis codes, with the vague diagnoses marked."""
     claims = null_missing_markers(raw_export(spark, data_dir))
     top = profiling.top_values(claims, "benefit_code", benefits).unionByName(
         profiling.top_values(claims, "icd_code", diagnoses)
     )
     is_vague = (F.col("column_name") == "icd_code") & F.col("value").isin(*features.VAGUE_ICD_CODES)
-    return top.select(
-        "column_name", "rank_no", F.col("value").alias("code"), "row_count", is_vague.alias("is_vague")
-    )
+    code = F.col("value").alias("code")
+    return top.select("column_name", "rank_no", code, "row_count", is_vague.alias("is_vague"))
 
 
 def describe_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +137,12 @@ def financial_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export in one row: size, period, entities, money and warning signs."""
-    claims = features.add_ratio_and_lag(_explored(spark, data_dir, "member_hash", *features.INPUT_COLUMNS))
-    return reports.dataset_summary(features.add_proxy_label(features.add_icd_is_vague(claims)), "member_hash")
+    claims = features.add_ratio_and_lag(
+        _explored(spark, data_dir, "member_hash", *features.INPUT_COLUMNS)
+    )
+    return reports.dataset_summary(
+        features.add_proxy_label(features.add_icd_is_vague(claims)), "member_hash"
+    )
 
 
 def lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +156,23 @@ def inflation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = _amounts(spark, data_dir, BILLED_AND_SETTLED).select(
         safe_ratio(*BILLED_AND_SETTLED).alias("ratio")
     )
-    described = profiling.describe(materialize(ratios, "ratios"), ["ratio"], {"over_3_count": "value > 3"})
+    described = profiling.describe(
+        materialize(ratios, "ratios"), ["ratio"], {"over_3_count": "value > 3"}
+    )
     return described.drop("column_name")
 
 
 def invoice_histogram(spark: SparkSession, data_dir: str, bins: int = 60) -> DataFrame:
     """The distribution of positive invoices on a base-10 logarithmic scale."""
-    sizes = raw_export(spark, data_dir).select(log_scale(parse_money("invoice_amount")).alias("size"))
+    sizes = raw_export(spark, data_dir).select(
+        log_scale(parse_money("invoice_amount")).alias("size")
+    )
     return histogram(materialize(sizes, "invoice-sizes"), "size", bins)
 
 
-def lag_histogram(spark: SparkSession, data_dir: str, bins: int = 80, max_days: int = 400) -> DataFrame:
+def lag_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 80, max_days: int = 400
+) -> DataFrame:
     """The distribution of filing delays, without the few so long that they would flatten it."""
     return histogram(_lags(spark, data_dir).where(F.col("lag") <= max_days), "lag", bins)
 
@@ -165,7 +189,9 @@ def invoice_settled_sample(
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common vague codes, frequent claimants and prices far above the benchmark are."""
-    claims = _explored(spark, data_dir, "member_hash", "claim_no", "icd_code", "benefit_code", "invoice_amount")
+    claims = _explored(
+        spark, data_dir, "member_hash", "claim_no", "icd_code", "benefit_code", "invoice_amount"
+    )
     featured = (
         claims.transform(features.add_amount_vs_benchmark)
         .transform(features.add_member_claim_count, "member_hash", "claim_no")
@@ -176,10 +202,12 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of suspicious claims before and after cleaning, and the contamination it implies."""
+    """The suspicious share before and after cleaning, and the contamination it implies."""
     stages = {
         "raw": add_suspicious(_amounts(spark, data_dir, BILLED_AND_SETTLED)),
         "cleaned": clean_claims(raw_export(spark, data_dir)),
     }
-    rates = {stage: reports.label_prevalence(claims, "is_suspicious") for stage, claims in stages.items()}
+    rates = {
+        stage: reports.label_prevalence(claims, "is_suspicious") for stage, claims in stages.items()
+    }
     return union_labelled(rates, "stage")

@@ -50,7 +50,9 @@ def provider_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved claim count of each member, with frequent claimants marked."""
-    return write_claims(profiles.member_profiles(_cleaned(spark, data_dir)), scratch_path(spark, "members"))
+    return write_claims(
+        profiles.member_profiles(_cleaned(spark, data_dir)), scratch_path(spark, "members")
+    )
 
 
 def benefit_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +69,16 @@ def approx_benefit_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_overbilling_providers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The providers whose invoices most exceed their settlements, on average."""
-    return profiles.top_providers(profiles.provider_profiles(_with_inflation(spark, data_dir, CLAIM)), count)
+    return profiles.top_providers(
+        profiles.provider_profiles(_with_inflation(spark, data_dir, CLAIM)), count
+    )
 
 
 def provider_monthly_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's volume and overbilling by month, which shows who overbills persistently."""
-    return profiles.provider_monthly_billing(_with_inflation(spark, data_dir, "claim_date", "is_suspicious"))
+    return profiles.provider_monthly_billing(
+        _with_inflation(spark, data_dir, "claim_date", "is_suspicious")
+    )
 
 
 def member_claim_frequency(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
@@ -82,14 +88,16 @@ def member_claim_frequency(spark: SparkSession, data_dir: str, days: int = 90) -
 
 
 def provider_rolling_volume(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """For each claim, how many its provider filed in the period up to that day, to reveal bursts."""
+    """For each claim, how many its provider filed in the period up to that day: shows bursts."""
     claims = inputs.cleaned_columns(spark, data_dir, "row_id", "provider_name", "claim_date")
     return features.provider_rolling_volume(claims, days).drop("claim_date")
 
 
 def vague_code_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis codes with non-specific wording, as candidates for the list of vague codes."""
-    return reports.vague_code_candidates(_cleaned(spark, data_dir), load_table(spark, data_dir, "icd_codes"))
+    return reports.vague_code_candidates(
+        _cleaned(spark, data_dir), load_table(spark, data_dir, "icd_codes")
+    )
 
 
 def feature_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ from claimscope.sources.tables import table_path
 
 def ingest_claim_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record as thirty text fields, or with the reason it was quarantined."""
-    return intake.ingest(spark, table_path(data_dir, "export_lines"), scratch_path(spark, "intake")).table
+    source = table_path(data_dir, "export_lines")
+    return intake.ingest(spark, source, scratch_path(spark, "intake")).table
 
 
 def anonymise_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ def anonymise_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned claims table: pseudonymised, typed, free of repeats and in one currency."""
-    return intake.clean(spark, table_path(data_dir, "raw_claims"), scratch_path(spark, "cleaned")).table
+    source = table_path(data_dir, "raw_claims")
+    return intake.clean(spark, source, scratch_path(spark, "cleaned")).table
 
 
 def clean_delivered_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def clean_delivered_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_claim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's three dates, and whether its audit date was recovered from a spreadsheet serial."""
+    """Each row's three dates, and whether its audit date came from a spreadsheet serial."""
     from_serial = from_excel_serial("claim_audit_date").isNotNull()
     marked = raw_export(spark, data_dir).withColumn("audit_from_serial", from_serial)
     return parse_dates(marked).select("row_id", *DATE_FIELDS, "audit_from_serial")

@@ -6,9 +6,9 @@ from claimscope.claims.cleaning import clean_claims
 from claimscope.claims.features import engineer_features
 from claimscope.jobs import training
 from claimscope.ml import experiment
+from claimscope.ml.explanation import explain_anomalies
 from claimscope.ml.feedback import feedback_effect
 from claimscope.ml.forest import Forest, draw_tree_samples
-from claimscope.ml.importance import explain_anomalies
 from claimscope.ml.metrics import CELLS, classification_report
 from claimscope.ml.model import SCORE_COLUMNS
 from claimscope.ml.scaler import Scaler
@@ -27,7 +27,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete feature rows at mean 0 and deviation 1, by a scaler that is saved and reloaded."""
+    """The complete feature rows at mean 0 and deviation 1, by a saved and reloaded scaler."""
     rows = experiment.complete_rows(inputs.stored_features(spark, data_dir)).drop(LABEL)
     path = scratch_path(spark, "scaler")
     Scaler.fit(rows, FEATURES).save(spark, path)
@@ -37,7 +37,8 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def grow_isolation_trees(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A saved forest over the standardised features, as one row per node, open to inspection."""
     samples = draw_tree_samples(standardize_features(spark, data_dir), FEATURES, seed=seed)
-    return write_claims(Forest.grow(samples, FEATURES, seed).to_table(spark), scratch_path(spark, "forest"))
+    forest = Forest.grow(samples, FEATURES, seed)
+    return write_claims(forest.to_table(spark), scratch_path(spark, "forest"))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -47,19 +48,24 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return trained.table.select("row_id", "side", LABEL, *SCORE_COLUMNS)
 
 
-def compare_model_variants(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_model_variants(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The test metrics of the full and the conservative model; their gap exposes label leakage."""
     features = inputs.saved_features(spark, data_dir)
-    return training.compare_variants(spark, features, scratch_path(spark, "models"), seed=seed).table
+    model_dir = scratch_path(spark, "models")
+    return training.compare_variants(spark, features, model_dir, seed=seed).table
 
 
 def variant_class_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each variant's test precision, recall and F1 for normal and suspicious claims, with averages."""
+    """Each variant's test precision, recall and F1 for each class of claim, with averages."""
     variants = experiment.train_variants(inputs.stored_features(spark, data_dir), seed=seed)
     return classification_report(experiment.evaluate_variants(variants).select("variant", *CELLS))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Each variant's features, ranked by the test F1 that is lost when they are shuffled."""
     variants = experiment.train_variants(inputs.stored_features(spark, data_dir), seed=seed)
     return experiment.variant_importances(variants, seed)
@@ -86,13 +92,17 @@ def score_affiliate_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir, features = side_by_side(
         spark,
         lambda: inputs.saved_model(inputs.stored_features(spark, data_dir)),
-        lambda: inputs.saved_table(engineer_features(claims).select(*FEATURE_TABLE_TYPES), "features"),
+        lambda: inputs.saved_table(
+            engineer_features(claims).select(*FEATURE_TABLE_TYPES), "features"
+        ),
     )
     scored = training.score(spark, features, model_dir, scratch_path(spark, "scored"))
     return scored.table.select("row_id", LABEL, "is_scored", *SCORE_COLUMNS)
 
 
-def frequency_anomaly_screen(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def frequency_anomaly_screen(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Every cleaned claim's scores under the light model that watches member frequency."""
     claims = clean_claims(inputs.raw_export(spark, data_dir)).select(*inputs.FEATURE_INPUTS)
     cleaned = inputs.saved_table(claims, "cleaned")
@@ -103,20 +113,21 @@ def frequency_anomaly_screen(spark: SparkSession, data_dir: str, seed: int = DEF
 def retrain_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every claim's scores under a seven-feature model that is refitted, saved and activated."""
     features = inputs.saved_features(spark, data_dir)
-    return training.retrain(spark, features, data_dir, scratch_path(spark, "store"), seed=seed).table
+    store = scratch_path(spark, "store")
+    return training.retrain(spark, features, data_dir, store, seed=seed).table
 
 
 def activate_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after a model has been trained, saved and made its only active version."""
     model_dir = inputs.saved_model(inputs.stored_features(spark, data_dir))
-    earlier = table_path(data_dir, "model_versions")
-    return training.activate(spark, model_dir, scratch_path(spark, "registry"), earlier_registry=earlier).table
+    registry, earlier = scratch_path(spark, "registry"), table_path(data_dir, "model_versions")
+    return training.activate(spark, model_dir, registry, earlier_registry=earlier).table
 
 
 def _rescored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     features, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)
-    output = scratch_path(spark, "feedback")
-    return training.retrain_with_feedback(spark, features, data_dir, model_dir, profiles_dir, output).table
+    paths = (features, data_dir, model_dir, profiles_dir, scratch_path(spark, "feedback"))
+    return training.retrain_with_feedback(spark, *paths).table
 
 
 def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,5 +147,5 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the retrained model deserves activation: false alarms and catches, before and after."""
+    """Whether retraining was worth it: false alarms and frauds caught, before and after."""
     return feedback_effect(_rescored_reviews(spark, data_dir))

@@ -26,7 +26,9 @@ def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = raw_export(spark, data_dir).select("row_id", "claim_no", "provider_name", "invoice_amount")
+    lines = raw_export(spark, data_dir).select(
+        "row_id", "claim_no", "provider_name", "invoice_amount"
+    )
     return parse_amounts(null_missing_markers(lines), ["invoice_amount"])
 
 
@@ -46,7 +48,7 @@ def date_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_date_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date texts that cannot be read, such as impossible leap days, for tracing entry errors."""
+    """The date texts that cannot be read, such as impossible leap days, to trace entry errors."""
     return audits.parse_failures(raw_export(spark, data_dir))
 
 
@@ -59,7 +61,10 @@ def column_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the two currency and the two invoice columns say the same, so that one could go."""
     return profiling.column_agreement(
         _deduplicated(spark, data_dir),
-        pairs={"currency": ("prod_currency", "inv_currency"), "invoice": ("invoice_amount", "inv_amount")},
+        pairs={
+            "currency": ("prod_currency", "inv_currency"),
+            "invoice": ("invoice_amount", "inv_amount"),
+        },
         stages={"deduplicated": F.lit(True), "kes_only": in_currency()},
     )
 
@@ -71,7 +76,9 @@ def adjustment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_adjustments(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The claims whose invoice most exceeds its corrected amount."""
-    return audits.largest_adjustments(prepare_claims(filter_currency(raw_export(spark, data_dir))), count)
+    return audits.largest_adjustments(
+        prepare_claims(filter_currency(raw_export(spark, data_dir))), count
+    )
 
 
 def nulls_after_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +110,5 @@ def rows_sharing_claim_number(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonym_collision_audit(
     spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (6, 8, 12)
 ) -> DataFrame:
-    """Whether pseudonyms of each length would merge different members, invoices, claims or policies."""
+    """Whether pseudonyms of each length would merge different identifiers."""
     return audits.pseudonym_collisions(raw_export(spark, data_dir), list(PSEUDONYMS), lengths)

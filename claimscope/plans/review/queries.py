@@ -24,14 +24,18 @@ def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims on each of the `QUEUE_PAGES`, newest first, with their place in the queue."""
-    flags = _flags(spark, data_dir).select("claim_id", "overall_risk_level", "anomaly_score", "created_at")
+    flags = _flags(spark, data_dir).select(
+        "claim_id", "overall_risk_level", "anomaly_score", "created_at"
+    )
     pages = {name: review.review_queue(flags, **page) for name, page in QUEUE_PAGES.items()}
     return union_labelled(pages, "request_name")
 
 
 def lookup_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored assessment of every claim that an override request mentions."""
-    return review.lookup_flags(_flags(spark, data_dir), load_table(spark, data_dir, "reviewer_decisions"))
+    return review.lookup_flags(
+        _flags(spark, data_dir), load_table(spark, data_dir, "reviewer_decisions")
+    )
 
 
 def claim_risk_badges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,9 @@ def false_positive_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_override_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored rule, how often the claims it flagged were approved all the same."""
-    return review.rule_override_rates(_flags(spark, data_dir), load_table(spark, data_dir, "reviewer_overrides"))
+    return review.rule_override_rates(
+        _flags(spark, data_dir), load_table(spark, data_dir, "reviewer_overrides")
+    )
 
 
 def facility_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ from claimscope.streaming.volumes import FacilityActivity, FacilityVolume, Membe
 
 
 def _streamed_flags(spark: SparkSession, data_dir: str, assessor: Assessor) -> DataFrame:
-    store = flag_store(spark, scratch_path(spark, "flags"), load_table(spark, data_dir, "fraud_flags"))
+    store = flag_store(
+        spark, scratch_path(spark, "flags"), load_table(spark, data_dir, "fraud_flags")
+    )
     saves = load_table(spark, data_dir, "claim_saves")
     backfill(saves, "received_at", lambda feed: write_flag_stream(feed, assessor, store))
     return flag_summary(store.read())

@@ -79,7 +79,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def byte_setting(spark: SparkSession, key: str) -> int:
     """A size setting such as '10MB', in bytes."""
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 

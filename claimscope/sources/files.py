@@ -46,11 +46,12 @@ def _data_files(system: Any, entries: Iterable) -> Iterator:
             yield entry.getPath()
         else:
             inside = system.listStatus(entry.getPath())
-            yield from _data_files(system, (e for e in inside if e.getPath().getName()[0] not in "_."))
+            visible = (child for child in inside if child.getPath().getName()[0] not in "_.")
+            yield from _data_files(system, visible)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> str:
-    """Return `path` if it is free or holds only an earlier job's output; else raise `ValueError`.
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise `ValueError` unless `path` is free or holds only an earlier job's output.
 
     Spark empties the folder it overwrites, so a mistyped output path must not get that far.
     """
@@ -58,8 +59,9 @@ def require_replaceable(spark: SparkSession, path: str) -> str:
     if system.exists(location):
         _, written_by_spark = locate(spark, path + "/{part-*,_SUCCESS,_temporary,_model.json}")
         if len(system.listStatus(location)) > len(system.globStatus(written_by_spark) or ()):
-            raise ValueError(f"{path} holds files that are not earlier output, so it is not replaced")
-    return path
+            raise ValueError(
+                f"{path} holds files that are not earlier output, so it is not replaced"
+            )
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

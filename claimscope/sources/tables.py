@@ -46,6 +46,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables from a data folder."""
+    return [load_table(spark, data_dir, name) for name in names]
+
+
 def normalize_names(rows: DataFrame) -> DataFrame:
     """Turn headers such as 'CLAIM AUDIT DATE' into names such as `claim_audit_date`."""
     names = [name.lstrip("\ufeff").strip().lower().replace(" ", "_") for name in rows.columns]
@@ -103,20 +108,24 @@ def read_claims(
 
 
 def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """Use Spark's reader, unless it would hand a file of more than a partition's size to one task."""
+    """Use Spark's reader, unless it would hand one task a file larger than a partition."""
     reader = spark.read.options(**CSV_READ_DIALECT, multiLine=multi_line, enforceSchema=False)
     rows = normalize_names(reader.csv(path))
     partition_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    large_files = spark.read.format("binaryFile").load(path).where(F.col("length") > partition_bytes)
-    if not multi_line or large_files.isEmpty():
+    files = spark.read.format("binaryFile").load(path)
+    if not multi_line or files.where(F.col("length") > partition_bytes).isEmpty():
         return rows
 
-    records = attach_group_stat(read_csv_records(spark, path), "file_name", {"header_id": F.min("line_id")})
+    records = attach_group_stat(
+        read_csv_records(spark, path), "file_name", {"header_id": F.min("line_id")}
+    )
     if records.where("line_id = header_id").select("line_text").distinct().count() > 1:
         raise ValueError(f"the files at {path} have different headers")
     # The id leads each record, because the parser drops a byte-order mark that starts its input.
     numbered = F.concat_ws(",", "line_id", "line_text")
-    fields = F.from_csv(numbered, F.lit(f"_line_id bigint, {rows.schema.toDDL()}"), CSV_READ_DIALECT)
+    fields = F.from_csv(
+        numbered, F.lit(f"_line_id bigint, {rows.schema.toDDL()}"), CSV_READ_DIALECT
+    )
     parsed = records.where("line_id != header_id").select(fields.alias("row")).select("row.*")
     if "row_id" in rows.columns:
         return parsed.drop("_line_id")
@@ -144,4 +153,5 @@ def write_claims(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
         return reader.parquet(path)
     writer.options(**CSV_DIALECT).csv(path)
     # A null marker that no field holds makes the reader tell empty text ("") from null.
-    return reader.options(**CSV_READ_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid4().hex).csv(path)
+    reader = reader.options(**CSV_READ_DIALECT, nullValue=uuid4().hex)
+    return reader.csv(path, multiLine=True, lineSep="\n")

@@ -35,7 +35,8 @@ def start_cleaning(raw: DataFrame, path: str, every: str | None = None) -> Strea
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         judged = batch.groupBy("row_id").agg(
-            F.first("claim", ignorenulls=True).alias("claim"), F.bool_or("is_original").alias("keep")
+            F.first("claim", ignorenulls=True).alias("claim"),
+            F.bool_or("is_original").alias("keep"),
         )
         table.append(finish_claims(judged.where("keep").select("row_id", "claim.*")), batch_id)
 

@@ -20,7 +20,9 @@ STATE_DEFAULTS = {
 }
 
 
-def read_feed(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, inbox: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """Stream the Parquet files that arrive in `inbox`, with the declared schema of `table`."""
     reader = tune(spark).readStream.schema(TABLE_SCHEMAS[table])
     if max_files:
@@ -75,10 +77,11 @@ def backfill(
     shares = [number / deliveries for number in range(deliveries)]
     starts = rows.agg(F.percentile_approx(position.cast("bigint"), shares, 100)).first()[0] or []
     cuts = [F.lit(cut).cast(rows.schema[arrival].dataType) for cut in starts[1:]]
-    inbox = scratch_path(spark, "inbox")
-    for low, high in pairwise([None, *cuts, None]):
-        delivery = rows if low is None else rows.where(position >= low)
-        delivery = delivery if high is None else delivery.where(position < high)
-        # A range of a table in arrival order lies in few files; the job should get many.
-        delivery.repartition(shuffle_partitions(spark)).write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    with scratch_scope(spark):
+        inbox = scratch_path(spark, "inbox")
+        for low, high in pairwise([None, *cuts, None]):
+            delivery = rows if low is None else rows.where(position >= low)
+            delivery = delivery if high is None else delivery.where(position < high)
+            # A range of a table in arrival order lies in few files; the job should get many.
+            delivery.repartition(shuffle_partitions(spark)).write.mode("append").parquet(inbox)
+            start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()

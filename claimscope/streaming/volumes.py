@@ -142,7 +142,9 @@ def claim_volume_stream(
         .dropDuplicates(save)
         .groupBy(key, F.window("saved_at", f"{days} days", "1 day"))
         .count()
-        .selectExpr(key, "window.start AS window_start", "window.end AS window_end", "count AS save_count")
+        .selectExpr(
+            key, "window.start AS window_start", "window.end AS window_end", "count AS save_count"
+        )
     )
 
 
@@ -153,7 +155,9 @@ class FacilityActivity:
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, lateness: str = "2 days"):
         self.days, self.lateness = days, lateness
-        self.table = CommitLog(spark, path, self.SCHEMA, latest_commit_wins("facility_id", "window_start"))
+        self.table = CommitLog(
+            spark, path, self.SCHEMA, latest_commit_wins("facility_id", "window_start")
+        )
 
     def start(self, saves: DataFrame, every: str | None = None) -> StreamingQuery:
         """Write the counts of a stream of saves as they change."""

@@ -36,7 +36,9 @@ def export_row(row_id: int, **changes) -> dict:
         "claim_date": "03-03-2025",
         "claim_audit_date": "05-03-2025",
         **dict.fromkeys(["prod_currency", "inv_currency"], "KES"),
-        **dict.fromkeys(["invoice_amount", "settled_amount", "inv_amount", "payable_amount"], "1000"),
+        **dict.fromkeys(
+            ["invoice_amount", "settled_amount", "inv_amount", "payable_amount"], "1000"
+        ),
     } | changes
 
 
@@ -68,7 +70,9 @@ def stored_flag(claim_id: int, *names: str | None, **changes) -> dict:
     } | changes
 
 
-def request(request_id: int, claim_id: int | None, decision: str | None = "APPROVE", **changes) -> dict:
+def request(
+    request_id: int, claim_id: int | None, decision: str | None = "APPROVE", **changes
+) -> dict:
     """An override request."""
     return {
         "request_id": request_id,
@@ -81,7 +85,11 @@ def request(request_id: int, claim_id: int | None, decision: str | None = "APPRO
 
 EXPORT_CHANGES = [
     {},
-    {"patient_name": "Spelled Otherwise", "invoice_amount": "KES 1,000.00", "claim_date": "3/3/2025 0:00"},
+    {
+        "patient_name": "Spelled Otherwise",
+        "invoice_amount": "KES 1,000.00",
+        "claim_date": "3/3/2025 0:00",
+    },
     {"doctor": "Only Difference"},
     {"notes": "N/A"},
     {"notes": " "},
@@ -134,9 +142,24 @@ def _added_rows() -> dict[str, list[dict]]:
         ],
         "affiliate_claims": [
             {"row_id": -1},
-            {"row_id": -2, "invoice_amount": math.inf, "settled_amount": 1.0, "amount_adjustment": math.nan},
-            {"row_id": -3, "claim_date": "2025-1-5", "service_date": "2025-01-01", "provider_name": "Solo"},
-            {"row_id": -4, "claim_date": "2025-02-30", "service_date": " 2025-01-01", "benefit_code": ""},
+            {
+                "row_id": -2,
+                "invoice_amount": math.inf,
+                "settled_amount": 1.0,
+                "amount_adjustment": math.nan,
+            },
+            {
+                "row_id": -3,
+                "claim_date": "2025-1-5",
+                "service_date": "2025-01-01",
+                "provider_name": "Solo",
+            },
+            {
+                "row_id": -4,
+                "claim_date": "2025-02-30",
+                "service_date": " 2025-01-01",
+                "benefit_code": "",
+            },
             {"row_id": -5, "invoice_amount": 7.0, "settled_amount": math.nan, "benefit_code": ""},
         ],
         "claim_saves": [
@@ -144,7 +167,14 @@ def _added_rows() -> dict[str, list[dict]]:
             save(-3, -2, "2025-07-02", icd_id=-1, icd_1_id=-2, claimed=Decimal("20000.01")),
             save(-2, -2, "2025-07-02", insuree_id=-1, facility_id=-77),
             save(-2, -2, "2025-07-02", insuree_id=-1, facility_id=-77),
-            save(-4, -20, "2025-08-01", claimed=Decimal(-40), approved=Decimal(-10), benefit_code="FREE"),
+            save(
+                -4,
+                -20,
+                "2025-08-01",
+                claimed=Decimal(-40),
+                approved=Decimal(-10),
+                benefit_code="FREE",
+            ),
             save(-5, -20, "2025-07-05", received_at=utc("2025-12-30"), claimed=None, approved=None),
             *(save(claim_id - 10, claim_id, "2025-05-01") for claim_id in range(-8, -2)),
         ],
@@ -166,7 +196,11 @@ def _added_rows() -> dict[str, list[dict]]:
             request(-4, -1, reviewer_id=None),
         ],
         "reviewer_overrides": [
-            override | {"override_id": number, "reviewer_decision": word, "created_at": utc("2025-06-02")}
+            override | {
+                "override_id": number,
+                "reviewer_decision": word,
+                "created_at": utc("2025-06-02"),
+            }
             for number, word in [(-2, "APPROVE"), (-1, "reject")]
         ],
         "insurees": [{"insuree_id": -1, "membership_no": "N/A"}],

@@ -39,9 +39,15 @@ def independent_scores(training: np.ndarray, scored: np.ndarray, trees: int = 20
             paths[reached] += depth + average_path(len(sample))
             return
         feature = generator.choice(varying)
-        cut = generator.uniform(sample[:, feature].min(), np.nextafter(sample[:, feature].max(), -np.inf))
+        cut = generator.uniform(
+            sample[:, feature].min(), np.nextafter(sample[:, feature].max(), -np.inf)
+        )
         for side in (np.less_equal, np.greater):
-            isolate(sample[side(sample[:, feature], cut)], reached[side(scored[reached, feature], cut)], depth + 1)
+            isolate(
+                sample[side(sample[:, feature], cut)],
+                reached[side(scored[reached, feature], cut)],
+                depth + 1,
+            )
 
     for _ in range(trees):
         isolate(training[generator.sample(range(len(training)), size)], np.arange(len(scored)), 0)

@@ -2,6 +2,8 @@
 
 import io
 import math
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimscope.plans.catalog import named_queries
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.scratch import local_table
 from claimscope.sources.tables import table_path
@@ -69,19 +72,36 @@ def _close(left, right) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require equal columns and rows, in any row order, with doubles equal to ten digits."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names,
+        expected.column_names,
+    )
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
 
     def in_order(result: pa.Table) -> list[list]:
         rows = map(_plain, result.to_pylist())
-        return sorted(rows, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)]))
+        return sorted(
+            rows, key=lambda row: repr([cell for cell in row if not isinstance(cell, float)])
+        )
 
     for got, wanted in zip(in_order(actual), in_order(expected)):
         cells = zip(actual.column_names, got, wanted)
-        differences = {name: (left, right) for name, left, right in cells if not _close(left, right)}
+        differences = {
+            name: (left, right) for name, left, right in cells if not _close(left, right)
+        }
         assert not differences, f"in the row that starts {got[:2]}: {differences}"
 
 
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run named queries a few at a time, since small ones spend most of their time planning."""
+    queries = named_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name])
+            for name in names
+        }
+
+
 def executed_plan(frame: DataFrame) -> str:
     """The physical plan of a DataFrame, as text."""
     with redirect_stdout(io.StringIO()) as shown:

@@ -22,8 +22,14 @@ def clean(table):
 
 
 def test_spellings_of_one_claim_are_one_claim(clean):
-    respelled = {"patient_name": "Other", "invoice_amount": "KES 1,000.0", "claim_audit_date": "45721"}
-    kept = clean({}, respelled, {"notes": "n/a"}, {"doctor": "Invented"}, {"provider_name": "hill clinic"})
+    respelled = {
+        "patient_name": "Other",
+        "invoice_amount": "KES 1,000.0",
+        "claim_audit_date": "45721",
+    }
+    kept = clean(
+        {}, respelled, {"notes": "n/a"}, {"doctor": "Invented"}, {"provider_name": "hill clinic"}
+    )
     assert [row["row_id"] for row in kept] == [1, 4, 5]
 
 
@@ -34,7 +40,12 @@ def test_an_unreadable_service_date_is_repaired_but_remembered(clean):
 
 
 def test_other_currencies_and_unknown_benefits_are_dropped(clean):
-    assert not clean({"prod_currency": "USD"}, {"inv_currency": None}, {"inv_currency": "KES "}, {"benefit_code": "NA"})
+    assert not clean(
+        {"prod_currency": "USD"},
+        {"inv_currency": None},
+        {"inv_currency": "KES "},
+        {"benefit_code": "NA"},
+    )
 
 
 def test_signals_at_their_boundaries(clean):
@@ -43,13 +54,23 @@ def test_signals_at_their_boundaries(clean):
         {"settled_amount": "799.99", "inv_amount": "900"},
         {"invoice_amount": None, "inv_amount": None, "icd_code": ""},
     )
-    names = ["is_suspicious", "amount_adjustment", "had_pre_audit_adjustment", "icd_code_missing", "icd_code"]
+    names = [
+        "is_suspicious",
+        "amount_adjustment",
+        "had_pre_audit_adjustment",
+        "icd_code_missing",
+        "icd_code",
+    ]
     assert [[row[name] for name in names] for row in rows] == [
         [0, 0, 0, 0, "J06.9"],
         [1, 100, 1, 0, "J06.9"],
         [0, None, 1, 1, "UNKNOWN"],
     ]
-    assert [rows[0][name] for name in ("group_name", "notes", "diagnosis_code")] == ["INDIVIDUAL", "", "OTHERS"]
+    assert [rows[0][name] for name in ("group_name", "notes", "diagnosis_code")] == [
+        "INDIVIDUAL",
+        "",
+        "OTHERS",
+    ]
 
 
 def test_headers_typed_columns_and_extra_columns_are_accepted(table):
@@ -73,7 +94,8 @@ def test_cleaning_is_one_projection_and_one_shuffle_and_never_reads_names(spark,
     plan = executed_plan(cleaning.clean_claims(load_table(spark, small_dir, "raw_claims")))
     before_shuffle = plan.split("Exchange")[1:]
     assert len(before_shuffle) == 1 and before_shuffle[0].count("Project") == 1
-    assert "patient_name" not in plan and "EqualTo(prod_currency,KES)" in plan and "Python" not in plan
+    assert "patient_name" not in plan and "EqualTo(prod_currency,KES)" in plan
+    assert "Python" not in plan
 
 
 def test_the_job_reports_its_stages_and_gaps(spark, table, tmp_path):
@@ -86,15 +108,16 @@ def test_the_job_reports_its_stages_and_gaps(spark, table, tmp_path):
     table("raw_claims", rows).write.parquet(str(tmp_path / "raw"))
     report = intake.clean(spark, str(tmp_path / "raw"), str(tmp_path / "cleaned")).report
     assert report["rows"] == {"loaded": 4, "deduplicated": 3, "kes_only": 2, "saved": 1}
-    assert report["remaining_nulls"] == dict.fromkeys(["claim_type", "payment_from", "service", "claim_sub_type"], 1)
+    assert report["remaining_nulls"] == dict.fromkeys(
+        ["claim_type", "payment_from", "service", "claim_sub_type"], 1
+    )
 
 
 def test_anonymised_files_hold_no_name_or_identifier(spark, table, tmp_path, monkeypatch):
     monkeypatch.setenv("MADE_UP_SALT", "made up for the test")
     table("raw_claims", [export_row(1)]).write.parquet(str(tmp_path / "raw"))
-    shared = intake.anonymise(
-        spark, str(tmp_path / "raw"), str(tmp_path / "out"), hash_length=16, salt_variable="MADE_UP_SALT"
-    )
+    paths = str(tmp_path / "raw"), str(tmp_path / "out")
+    shared = intake.anonymise(spark, *paths, hash_length=16, salt_variable="MADE_UP_SALT")
     written = "".join(path.read_text() for path in (tmp_path / "out").glob("*.csv"))
     assert "Hill Clinic" in written
     assert not any(secret in written for secret in ["Invented", "M001", "7591493c4f2a"])

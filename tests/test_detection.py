@@ -63,18 +63,24 @@ RULE_CASES = [
 
 @pytest.fixture(scope="module")
 def events(table):
-    return table(EVENT_SCHEMA, [ORDINARY | change | {"id": n} for n, (change, _) in enumerate(RULE_CASES)])
+    return table(
+        EVENT_SCHEMA, [ORDINARY | change | {"id": n} for n, (change, _) in enumerate(RULE_CASES)]
+    )
 
 
 @pytest.fixture(scope="module")
 def lookups(table):
-    return Lookups(table("icd_codes", [(1, "Z51.9", None)]), table("facilities", []), table("insurees", []))
+    return Lookups(
+        table("icd_codes", [(1, "Z51.9", None)]), table("facilities", []), table("insurees", [])
+    )
 
 
 def one_split_model(table, feature: str) -> AnomalyModel:
     """A model that flags exactly the rows whose `feature` is above 2."""
     nodes = [(1, 1, 0, 256, feature, 2.0), (1, 2, 1, 255, None, None), (1, 3, 1, 1, None, None)]
-    return AnomalyModel(Scaler.identity([feature]), Forest.of(table(NODE_SCHEMA, nodes), [feature]), -0.6, 0.1)
+    return AnomalyModel(
+        Scaler.identity([feature]), Forest.of(table(NODE_SCHEMA, nodes), [feature]), -0.6, 0.1
+    )
 
 
 def test_builtin_rules_at_their_boundaries(events):
@@ -105,7 +111,9 @@ def test_risk_levels(table):
         (False, False, None, "LOW"),
     ]
     rows = table("by_rules boolean, by_model boolean, score double, expected string", cases)
-    assert rows.where(compute_risk_level("by_rules", "by_model", "score") == F.col("expected")).count() == 6
+    assert rows.where(
+        compute_risk_level("by_rules", "by_model", "score") == F.col("expected")
+    ).count() == 6
 
 
 def test_which_save_is_applied(table, lookups):
@@ -127,7 +135,9 @@ def test_which_save_is_applied(table, lookups):
     ]
 
 
-def test_the_store_ends_the_same_for_any_order_of_rule_and_model_updates(spark, table, lookups, tmp_path):
+def test_the_store_ends_the_same_for_any_order_of_rule_and_model_updates(
+    spark, table, lookups, tmp_path
+):
     generator = random.Random(9)
     profiles = Profiles(*(table(schema, []) for schema in PROFILE_SCHEMAS.values()))
     scorer = Assessor(lookups, one_split_model(table, "invoice_inflation_ratio"), profiles)
@@ -170,7 +180,9 @@ def test_queue_pages(table, monkeypatch, top_rows):
     flags = table("fraud_flags", [stored_flag(2), stored_flag(1), stored_flag(3, "Rule"), newest])
 
     def page(**settings):
-        return dict(review.review_queue(flags, **settings).select("queue_position", "claim_id").collect())
+        return dict(
+            review.review_queue(flags, **settings).select("queue_position", "claim_id").collect()
+        )
 
     assert page(skip=1, first=2) == {2: 1, 3: 2}
     assert page(risk_level="MEDIUM") == {1: 9, 2: 3}
@@ -178,11 +190,21 @@ def test_queue_pages(table, monkeypatch, top_rows):
 
 
 def test_requests_are_refused_for_the_first_reason_that_applies(table):
-    requests = [request(1, 1), request(2, 7, "approve"), request(3, None), request(4, 1, "approve"), request(5, 1)]
-    checked = review.check_requests(table("reviewer_decisions", requests), table("fraud_flags", [stored_flag(1)]))
+    requests = [
+        request(1, 1),
+        request(2, 7, "approve"),
+        request(3, None),
+        request(4, 1, "approve"),
+        request(5, 1),
+    ]
+    checked = review.check_requests(
+        table("reviewer_decisions", requests), table("fraud_flags", [stored_flag(1)])
+    )
     outcomes = column(checked, "outcome", "request_id")
     assert outcomes == ["recorded", "unknown_claim", "unknown_claim", "invalid", "recorded"]
-    assert dict(review.record_overrides(checked, 40).select("request_id", "override_id").collect()) == {1: 41, 5: 42}
+    assert dict(
+        review.record_overrides(checked, 40).select("request_id", "override_id").collect()
+    ) == {1: 41, 5: 42}
 
 
 def test_explanations_and_extensions(table):
@@ -190,9 +212,15 @@ def test_explanations_and_extensions(table):
     flags = [stored_flag(number, anomaly_score=score) for number, score in enumerate(scores)]
     flags = table("fraud_flags", [*flags, stored_flag(5, "A", None, "A", anomaly_score=0.03125)])
     worded = [f"Anomaly score: {text}" for text in ("0.050", "-0.000", "0.000", "0.063")]
-    assert column(exports.explain_flags(flags), "explanation", "claim_id") == [*worded, None, "A; A"]
+    assert column(exports.explain_flags(flags), "explanation", "claim_id") == [
+        *worded,
+        None,
+        "A; A",
+    ]
 
-    exported = exports.export_extensions(table("claim_id bigint", [(5,), (6,), (6,)]), flags, "urn:")
+    exported = exports.export_extensions(
+        table("claim_id bigint", [(5,), (6,), (6,)]), flags, "urn:"
+    )
     *_, flagged, unflagged = column(exported, "extensions", "claim_id")
     assert [tuple(entry.values()) for entry in flagged] == [
         ("urn:fraud-score", 0.0312, None),

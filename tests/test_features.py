@@ -13,7 +13,8 @@ from claimscope.ml.experiment import select_features
 from claimscope.schemas import FEATURE_TYPES, FEATURES, LABEL
 
 SCHEMA = """hash_claim_no string, invoice_amount double, settled_amount double, claim_date string,
-    service_date string, icd_code string, provider_name string, hash_membership_no string, benefit_code string"""
+    service_date string, icd_code string, provider_name string, hash_membership_no string,
+    benefit_code string"""
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,9 @@ def featured(claims):
 def test_all_features_by_hand(claims, featured):
     assert featured.columns == [*claims.columns, *FEATURES, LABEL]
     assert featured.select(*FEATURES).dtypes == list(FEATURE_TYPES.items())
-    assert [[row[name] for name in (*FEATURES, LABEL)] for row in records(featured, "hash_claim_no")] == [
+    assert [
+        [row[name] for name in (*FEATURES, LABEL)] for row in records(featured, "hash_claim_no")
+    ] == [
         [1.0, 2, 0, 1.75, 2, 2, 1 / 3, 0, 0, 0],
         [2.5, 151, 1, 1.75, 2, 2, 5 / 3, 0, 0, 1],
         [1.0, 4, 0, 1.0, 2, 1, 1.0, 0, 0, 0],
@@ -66,29 +69,60 @@ def test_features_can_be_rebuilt_on_their_own_output(featured):
 
 def test_ratios_are_capped_before_their_median_fills_gaps(table):
     amounts = [(1.0, 1.0), (2.0, 1.0), (30.0, 1.0), (10_000.0, 10.0), (5.0, 0.0), (math.nan, 1.0)]
-    rows = table("id int, invoice_amount double, settled_amount double", [(n, *a) for n, a in enumerate(amounts)])
-    assert column(features.add_invoice_inflation_ratio(rows), features.RATIO, "id") == [1, 2, 10, 10, 6, 6]
+    rows = table(
+        "id int, invoice_amount double, settled_amount double",
+        [(n, *a) for n, a in enumerate(amounts)],
+    )
+    assert column(features.add_invoice_inflation_ratio(rows), features.RATIO, "id") == [
+        1,
+        2,
+        10,
+        10,
+        6,
+        6,
+    ]
 
 
 def test_lags_are_floored_before_their_median_fills_gaps(table):
-    dates = [(1, "2025-01-01", "2025-01-15"), (2, "2025-01-04", "2025-01-01"), (3, "never", "2025-01-01")]
+    dates = [
+        (1, "2025-01-01", "2025-01-15"),
+        (2, "2025-01-04", "2025-01-01"),
+        (3, "never", "2025-01-01"),
+    ]
     rows = table("id int, claim_date string, service_date string", dates)
     assert column(features.add_claim_lag_days(rows), features.LAG, "id") == [0, 3, 1.5]
 
 
 def test_benchmarks_of_zero_and_unknown_medians(table):
-    prices = [("X", 100), ("X", 100), ("X", 100_000), ("Z", -5), ("Z", 0), ("Z", 5), ("Z", None), (None, 9)]
-    rows = table("id int, benefit_code string, invoice_amount double", [(n, *p) for n, p in enumerate(prices)])
+    prices = [
+        ("X", 100),
+        ("X", 100),
+        ("X", 100_000),
+        ("Z", -5),
+        ("Z", 0),
+        ("Z", 5),
+        ("Z", None),
+        (None, 9),
+    ]
+    rows = table(
+        "id int, benefit_code string, invoice_amount double",
+        [(n, *p) for n, p in enumerate(prices)],
+    )
     ratios = column(features.add_amount_vs_benchmark(rows), "amount_vs_benchmark", "id")
     assert ratios == [1, 1, 10, -math.inf, 1, 10, 1, 1]
 
 
 def test_given_labels_and_signals_are_trusted(table):
-    given = table("invoice_amount int, settled_amount int, is_suspicious int, icd_code_missing int", [(9, 9, 1, 1)])
+    given = table(
+        "invoice_amount int, settled_amount int, is_suspicious int, icd_code_missing int",
+        [(9, 9, 1, 1)],
+    )
     row = features.backfill_signals(features.add_proxy_label(given)).first()
     assert (row[LABEL], row.icd_code_missing, row.had_pre_audit_adjustment) == (1, 1, 0)
     adjustments = table("id int, amount_adjustment double", [(1, 0.0), (2, -1.0), (3, None)])
-    assert column(features.backfill_signals(adjustments), "had_pre_audit_adjustment", "id") == [0, 1, 1]
+    assert column(
+        features.backfill_signals(adjustments), "had_pre_audit_adjustment", "id"
+    ) == [0, 1, 1]
 
 
 def test_the_conservative_variant_omits_what_restates_the_label(featured):
@@ -107,10 +141,14 @@ def test_empty_buckets_are_left_out(featured):
     assert dict(lags.select("bucket", "suspicious_rate").collect()) == {"0-7d": 1 / 3, "91-180d": 1}
 
 
-@pytest.mark.parametrize(("suspicious", "expected"), [(0, 0.01), (209, 0.104), (211, 0.106), (1_500, 0.5)])
+@pytest.mark.parametrize(
+    ("suspicious", "expected"), [(0, 0.01), (209, 0.104), (211, 0.106), (1_500, 0.5)]
+)
 def test_contamination_takes_halves_to_even_and_stays_usable(spark, suspicious, expected):
     rows = spark.range(2_000).selectExpr(f"int(id < {suspicious}) AS {LABEL}")
-    assert label_prevalence(rows).first().contamination == estimate_contamination(suspicious, 2_000) == expected
+    assert label_prevalence(rows).first().contamination == estimate_contamination(
+        suspicious, 2_000
+    ) == expected
 
 
 def test_both_tables_are_saved(spark, featured, tmp_path):

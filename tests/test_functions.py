@@ -38,7 +38,9 @@ def check(evaluate):
 
 
 def test_pseudonyms_are_stable_and_exact(check):
-    expected = {x: hashlib.sha256(x.encode()).hexdigest()[:12] for x in ["m001", "M001 ", "007", "\xe9"]}
+    expected = {
+        x: hashlib.sha256(x.encode()).hexdigest()[:12] for x in ["m001", "M001 ", "007", "\xe9"]
+    }
     check(text.sha_hash("x"), {"M001": "7591493c4f2a", None: "unknown", **expected})
 
 
@@ -53,9 +55,30 @@ def test_only_exact_markers_are_missing(check):
 
 
 def test_money(check):
-    numbers = {" KES 1,200.50 ": 1200.5, "1.20E+04": 12000, "-300": -300, ".5": 0.5, "5.": 5, "+1": 1}
+    numbers = {
+        " KES 1,200.50 ": 1200.5,
+        "1.20E+04": 12000,
+        "-300": -300,
+        ".5": 0.5,
+        "5.": 5,
+        "+1": 1,
+    }
     padded = {"KES\xa03,200.00\t": 3200, "7\n": 7, "K,ES2": 2}
-    junk = ["nan", "inf", "12d", "12f", "kes 5", "(5.00)", "", ".", "1 2", "0x1p3", "1e999", "\u0661", None]
+    junk = [
+        "nan",
+        "inf",
+        "12d",
+        "12f",
+        "kes 5",
+        "(5.00)",
+        "",
+        ".",
+        "1 2",
+        "0x1p3",
+        "1e999",
+        "\u0661",
+        None,
+    ]
     check(text.parse_money("x"), numbers | padded | dict.fromkeys(junk))
 
 
@@ -67,9 +90,28 @@ def test_day_first_dates(check):
         "28-09-2025 2:30": utc("2025-09-28 02:30"),
         "10-10-1582": utc("1582-10-10"),
     }
-    impossible = ["29-02-2022", "00-01-2025", "01-13-2025", "01-01-0000", "1-1-2025 24:00", "1-1-2025 1:00:60"]
-    malformed = ["45870", "2025-04-03", "03-04/2025", "03-04-25", "1-1-2025  1:00", "1-1-2025 1:0", "", None]
-    check(dates.parse_day_first("x"), readable | dict.fromkeys([*impossible, *malformed, "x\n1-1-2025"]))
+    impossible = [
+        "29-02-2022",
+        "00-01-2025",
+        "01-13-2025",
+        "01-01-0000",
+        "1-1-2025 24:00",
+        "1-1-2025 1:00:60",
+    ]
+    malformed = [
+        "45870",
+        "2025-04-03",
+        "03-04/2025",
+        "03-04-25",
+        "1-1-2025  1:00",
+        "1-1-2025 1:0",
+        "",
+        None,
+    ]
+    check(
+        dates.parse_day_first("x"),
+        readable | dict.fromkeys([*impossible, *malformed, "x\n1-1-2025"]),
+    )
 
 
 def test_spreadsheet_serials(check):
@@ -87,7 +129,14 @@ def test_spreadsheet_serials(check):
 
 def test_iso_dates_are_read_strictly(check):
     readable = {"2025-01-10": utc("2025-01-10"), "2025-01-10 08:09:10": utc("2025-01-10 08:09:10")}
-    refused = ["2025-1-10", "2025-02-30", "2025-01-10 08:09", " 2025-01-10", "2025-01-10\n", "45870"]
+    refused = [
+        "2025-1-10",
+        "2025-02-30",
+        "2025-01-10 08:09",
+        " 2025-01-10",
+        "2025-01-10\n",
+        "45870",
+    ]
     check(dates.coerce_timestamp("x"), readable | dict.fromkeys(refused))
     check(dates.coerce_timestamp("x", "date"), {date(2025, 1, 10): utc("2025-01-10")}, "date")
 
@@ -105,7 +154,11 @@ def test_arithmetic_on_nulls_and_zeros(check):
     check(numeric.clip("x", 0, 10), {-1.0: 0, 5.0: 5, 11.0: 10, None: None}, "double")
     check(numeric.safe_ratio(F.lit(6.0), "x"), {3.0: 2, 0.0: None, None: None}, "double")
     check(numeric.finite("x"), {1.0: 1, math.nan: None, -math.inf: None}, "double")
-    check(numeric.all_finite(["x"]), {1.0: True, math.nan: False, math.inf: False, None: False}, "double")
+    check(
+        numeric.all_finite(["x"]),
+        {1.0: True, math.nan: False, math.inf: False, None: False},
+        "double",
+    )
     check(numeric.log_scale("x"), {1000.0: 3, 0.0: None, -1.0: None}, "double")
     check(numeric.round_half_even("x", 2), {0.125: 0.12, 0.375: 0.38}, "double")
     check(numeric.in_list_flag("x", ["A"]), {"A": 1, "a": 0, None: 0})
@@ -113,7 +166,11 @@ def test_arithmetic_on_nulls_and_zeros(check):
 
 def test_buckets_include_their_upper_edge(check):
     bucket = numeric.bucketize("x", [0, 7, 30], ["week", "month"])
-    check(bucket, {0.0: "week", 7.0: "week", 7.5: "month", 31.0: None, -1.0: None, None: None}, "double")
+    check(
+        bucket,
+        {0.0: "week", 7.0: "week", 7.5: "month", 31.0: None, -1.0: None, None: None},
+        "double",
+    )
     with pytest.raises(ValueError, match="labels"):
         numeric.bucketize("x", [0, 7, 30], ["week"])
 
@@ -136,14 +193,20 @@ def test_stable_sum_of_extremes(table, values):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.text('a ,"\r\n\\\xe9'), min_size=1, max_size=5), min_size=25, max_size=25))
+@given(
+    st.lists(st.lists(st.text('a ,"\r\n\\\xe9'), min_size=1, max_size=5), min_size=25, max_size=25)
+)
 def test_csv_fields_undo_a_csv_writer(evaluate, records):
     def written(fields, quoting):
         buffer = io.StringIO()
         csv.writer(buffer, quoting=quoting).writerow(fields)
         return buffer.getvalue().removesuffix("\r\n")
 
-    lines = [written(fields, quoting) for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL) for fields in records]
+    lines = [
+        written(fields, quoting)
+        for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
+        for fields in records
+    ]
     assert evaluate(text.csv_fields("x"), lines) == records * 2
 
 
@@ -153,7 +216,13 @@ def test_csv_fields_refuse_bad_quoting_and_survive_long_text(check):
 
 
 def test_row_digests_tell_shifted_values_apart(table):
-    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("1:a", None, 0.0), ("a", None, -0.0)]
+    rows = [
+        ("a", None, 0.0),
+        (None, "a", 0.0),
+        ("a", "", 0.0),
+        ("1:a", None, 0.0),
+        ("a", None, -0.0),
+    ]
     frame = table("a string, b string, c double", rows)
     digests = column(frame.select(text.row_digest(dict(frame.dtypes)).alias("digest")), "digest")
     assert len(set(digests[:4])) == 4 and digests[4] == digests[0]

@@ -30,7 +30,9 @@ def command(spark, capsys):
 def test_from_an_export_to_an_active_model_by_csv(spark, command, small_dir, tmp_path):
     cleaned, features, models = tmp_path / "cleaned", tmp_path / "out/features", tmp_path / "models"
     command("clean", table_path(small_dir, "raw_claims"), cleaned, "--file-format", "csv")
-    command("build-features", cleaned, tmp_path / "out", "--file-format", "csv", "--allow-incomplete")
+    command(
+        "build-features", cleaned, tmp_path / "out", "--file-format", "csv", "--allow-incomplete"
+    )
     compared = command("compare-variants", features, models, "--trees", 50)["variants"]
 
     report = json.loads((models / "report.json").read_text())
@@ -51,8 +53,11 @@ def test_from_an_export_to_an_active_model_by_csv(spark, command, small_dir, tmp
 def test_unusable_input_ends_a_command_with_a_message(spark, small_dir, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         cli.main(["clean", table_path(small_dir, "insurees"), str(tmp_path / "out")])
-    assert stopped.value.code == 2 and "missing required columns: policy_code" in capsys.readouterr().err
-    assert cli.main(["build-features", table_path(small_dir, "affiliate_claims"), str(tmp_path / "out")]) == 1
+    assert stopped.value.code == 2
+    assert "missing required columns: policy_code" in capsys.readouterr().err
+    assert cli.main(
+        ["build-features", table_path(small_dir, "affiliate_claims"), str(tmp_path / "out")]
+    ) == 1
     assert not (tmp_path / "out").exists()
 
 
@@ -87,22 +92,38 @@ def test_a_stopped_audit_resumes_with_the_same_result(spark, small_dir, tmp_path
 
 def test_flagging_twice_changes_nothing(spark, odd_dir, tmp_path):
     first = records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id")
-    assert repr(records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id")) == repr(first)
+    assert repr(
+        records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id")
+    ) == repr(first)
 
 
 def test_recording_twice_appends_nothing_and_keeps_old_rows(spark, odd_dir, tmp_path):
     first = flagging.record_decisions(spark, odd_dir, str(tmp_path)).table.toArrow()
-    assert_same_rows(flagging.record_decisions(spark, odd_dir, str(tmp_path)).table.toArrow(), first)
+    assert_same_rows(
+        flagging.record_decisions(spark, odd_dir, str(tmp_path)).table.toArrow(), first
+    )
 
     log = CommitLog(spark, str(tmp_path / "overrides"), flagging.OVERRIDE_LOG_SCHEMA).read()
     old = load_table(spark, odd_dir, "reviewer_overrides")
     assert_same_rows(log.where("request_id IS NULL").drop("request_id").toArrow(), old.toArrow())
-    assert len(set(column(log, "override_id"))) == old.count() + len(first["override_id"].drop_null())
+    assert len(set(column(log, "override_id"))) == old.count() + len(
+        first["override_id"].drop_null()
+    )
 
 
 def test_extension_documents_leave_out_null_fields(command, odd_dir, tmp_path):
     command("export-extensions", odd_dir, tmp_path / "fhir")
-    lines = [line for path in (tmp_path / "fhir").glob("*.json") for line in path.read_text().splitlines()]
-    documents = {document["claim_id"]: document["extensions"] for document in map(json.loads, lines)}
-    assert [list(entry) for entry in documents[-3]] == [["url"], ["url", "valueString"], ["url", "valueString"]]
+    lines = [
+        line
+        for path in (tmp_path / "fhir").glob("*.json")
+        for line in path.read_text().splitlines()
+    ]
+    documents = {
+        document["claim_id"]: document["extensions"] for document in map(json.loads, lines)
+    }
+    assert [list(entry) for entry in documents[-3]] == [
+        ["url"],
+        ["url", "valueString"],
+        ["url", "valueString"],
+    ]
     assert documents[-20] == []

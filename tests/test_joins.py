@@ -1,4 +1,4 @@
-"""Lookups give the rows of a plain join by every strategy, and spread hot keys when they shuffle."""
+"""Lookups give the rows of a plain join by every strategy, and spread hot keys."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from claimscope.operators.rolling import add_rolling_count
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows share one key, and another third have none."""
-    return spark.range(9_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    return spark.range(9_000).selectExpr(
+        "id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +27,9 @@ def test_lookup_equals_a_plain_join(skewed, names, broadcast_limit, how, limit):
     broadcast_limit(limit)
     found = lookup(skewed, names, ["key"], how)
     assert found.columns[:2] == ["id", "key"]
-    assert_same_rows(found.toArrow(), skewed.join(names, "key", how).select(found.columns).toArrow())
+    assert_same_rows(
+        found.toArrow(), skewed.join(names, "key", how).select(found.columns).toArrow()
+    )
 
 
 def test_a_large_table_is_cut_down_for_few_keys(spark, table, broadcast_limit):
@@ -39,7 +43,9 @@ def test_a_large_table_is_cut_down_for_few_keys(spark, table, broadcast_limit):
 def test_no_task_gets_a_hot_or_null_key_whole(skewed, broadcast_limit, all_partitions):
     broadcast_limit(0)
     counted = attach_group_stat(skewed, "key", {"uses": F.count("*")}, defaults={"uses": 0})
-    per_task = counted.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("uses"))
+    per_task = counted.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.max("uses")
+    )
     assert max(column(per_task, "rows")) < 9_000 / 4
     assert dict(counted.groupBy("uses").count().collect()) == {0: 3_000, 1: 2_999, 3_001: 3_001}
 
@@ -56,7 +62,9 @@ def test_rolling_counts_equal_counting_by_hand(spark, broadcast_limit, limit):
     usable = [row for row in counted if row.key and row.day]
     for row in counted:
         if row in usable:
-            in_period = (other.key == row.key and 0 <= (row.day - other.day).days < 10 for other in usable)
+            in_period = (
+                other.key == row.key and 0 <= (row.day - other.day).days < 10 for other in usable
+            )
             assert row.recent == sum(in_period)
         else:
             assert row.recent is None

@@ -26,7 +26,9 @@ def test_precision_recall_and_f1(table, matrix, expected):
 
 
 def test_confusion_matrix_and_report(table):
-    rows = table("label int, flagged boolean", [(0, False)] * 6 + [(0, True)] * 2 + [(1, False), (1, True)])
+    rows = table(
+        "label int, flagged boolean", [(0, False)] * 6 + [(0, True)] * 2 + [(1, False), (1, True)]
+    )
     matrix = metrics.confusion_matrix(rows, "label", "flagged")
     assert tuple(matrix.first()) == (6, 2, 1, 1)
     assert {row[0]: row[1:] for row in metrics.classification_report(matrix).collect()} == {
@@ -40,21 +42,34 @@ def test_confusion_matrix_and_report(table):
 
 def test_roc_area_counts_every_pair(table, all_partitions):
     generator = random.Random(6)
-    rows = [(group, label, generator.randint(0, 60) - 9.0 * label) for group in "ab" for label in [0, 0, 1] * 90]
-    frame = table("name string, label int, score double", [*rows, ("a", 1, None), ("a", 1, math.nan)])
+    rows = [
+        (group, label, generator.randint(0, 60) - 9.0 * label)
+        for group in "ab"
+        for label in [0, 0, 1] * 90
+    ]
+    frame = table(
+        "name string, label int, score double", [*rows, ("a", 1, None), ("a", 1, math.nan)]
+    )
     for found in metrics.roc_auc(frame, "label", "score", by=["name"]).collect():
-        negatives, positives = ([row[2] for row in rows if row[:2] == (found.name, label)] for label in (0, 1))
+        negatives, positives = (
+            [row[2] for row in rows if row[:2] == (found.name, label)] for label in (0, 1)
+        )
         wins = sum((p < n) + (p == n) / 2 for p in positives for n in negatives)
         assert found[1:] == (90, 180, wins / (90 * 180))
 
 
-@pytest.mark.parametrize(("rows", "area"), [([(0, 1.0), (1, 1.0)], 0.5), ([(1, 1.0), (1, 2.0)], None), ([], None)])
+@pytest.mark.parametrize(
+    ("rows", "area"), [([(0, 1.0), (1, 1.0)], 0.5), ([(1, 1.0), (1, 2.0)], None), ([], None)]
+)
 def test_roc_area_of_ties_and_single_classes(table, rows, area):
-    assert metrics.roc_auc(table("label int, score double", rows), "label", "score").first().roc_auc == area
+    frame = table("label int, score double", rows)
+    assert metrics.roc_auc(frame, "label", "score").first().roc_auc == area
 
 
 def test_scores_tied_with_a_threshold_are_not_flagged(table):
     scores = [1.0, math.nextafter(1, 2), 3.0, 3.0, 3.0]
-    flags = table("anomaly_score double, is_rule_flagged boolean", [(score, True) for score in scores])
+    flags = table(
+        "anomaly_score double, is_rule_flagged boolean", [(score, True) for score in scores]
+    )
     found = records(contamination_thresholds(flags, [0, 10, 500, 900]), "per_mille")
     assert [row["flagged_count"] for row in found] == [0, 1, 2, 2]

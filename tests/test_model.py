@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from support import column, executed_plan, records
 
 from claimscope.ml import trees
+from claimscope.ml.explanation import explain_anomalies
 from claimscope.ml.feedback import feedback_effect, learn_from_feedback
 from claimscope.ml.forest import NODE_SCHEMA, Forest, draw_tree_samples
-from claimscope.ml.importance import deal_rows, explain_anomalies, permutation_importance, rank_features
+from claimscope.ml.importance import deal_rows, permutation_importance, rank_features
 from claimscope.ml.model import AnomalyModel, IsolationForest
 from claimscope.ml.scaler import Scaler
 
 NAMES = ("size", "delay", "noise", "constant")
-SCHEMA = "row_id bigint, label int, size double, delay double, noise double, constant double"
+VALUES = ", ".join(f"{name} double" for name in NAMES)
+SCHEMA = f"row_id bigint, label int, {VALUES}"
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,13 @@ def test_a_hand_built_tree(table):
     values = table("id int, x double", list(enumerate([5.0, 5.1, None, math.nan, math.inf])))
     c3, c4 = plain_forest.average_path(3), plain_forest.average_path(4)
     scores = column(values.withColumn("score", forest.raw_score([F.col("x")])), "score", "id")
-    assert scores == [pytest.approx(-(2 ** (-(1 + c3) / c4))), pytest.approx(-(2 ** (-1 / c4))), None, None, None]
+    assert scores == [
+        pytest.approx(-(2 ** (-(1 + c3) / c4))),
+        pytest.approx(-(2 ** (-1 / c4))),
+        None,
+        None,
+        None,
+    ]
     with pytest.raises(ValueError, match="takes 1 features, got 2"):
         forest.raw_score([F.col("x"), F.col("x")])
 
@@ -69,13 +77,19 @@ def test_scores_equal_a_walk_down_every_tree(fitted):
     leaves = Counter(node["tree_no"] for node in nodes if node["feature"] is None)
     assert max(leaves.values()) > trees.WORD_BITS
     some = records(model.scaler.transform(scored.where("row_id BETWEEN 30 AND 180")))
-    assert [row["raw_score"] for row in some] == pytest.approx(plain_forest.walk(nodes, some), rel=1e-12)
+    assert [row["raw_score"] for row in some] == pytest.approx(
+        plain_forest.walk(nodes, some), rel=1e-12
+    )
 
 
 def test_a_forest_may_span_several_index_blocks(rows):
-    forest = Forest.grow(draw_tree_samples(rows, NAMES, 2 * trees.BLOCK_WORDS + 1, 8), NAMES, seed=1)
+    forest = Forest.grow(
+        draw_tree_samples(rows, NAMES, 2 * trees.BLOCK_WORDS + 1, 8), NAMES, seed=1
+    )
     some = records(rows.limit(20).withColumn("score", forest.raw_score(list(map(F.col, NAMES)))))
-    assert [row["score"] for row in some] == pytest.approx(plain_forest.walk(forest.nodes.to_pylist(), some))
+    assert [row["score"] for row in some] == pytest.approx(
+        plain_forest.walk(forest.nodes.to_pylist(), some)
+    )
 
 
 def test_scores_agree_with_an_independent_forest(fitted, points):
@@ -98,7 +112,9 @@ def test_tree_samples_are_separate_uniform_draws(rows):
 
 
 def test_one_seed_gives_one_model_however_rows_are_spread(rows, fitted):
-    pipeline = Pipeline(stages=[IsolationForest(0.05, NAMES)]).fit(rows.orderBy("noise").repartition(3))
+    pipeline = Pipeline(stages=[IsolationForest(0.05, NAMES)]).fit(
+        rows.orderBy("noise").repartition(3)
+    )
     again = pipeline.stages[0]
     assert (again.scaler, again.threshold) == (fitted.model.scaler, fitted.model.threshold)
     assert again.forest.nodes.equals(fitted.model.forest.nodes)
@@ -113,8 +129,12 @@ def test_too_few_rows_to_learn_from_flag_nothing(rows, size):
 def test_a_reloaded_model_scores_alike_without_a_shuffle(spark, rows, fitted, tmp_path):
     fitted.model.save(spark, str(tmp_path))
     scored = AnomalyModel.load(spark, str(tmp_path)).transform(rows.select(*reversed(rows.columns)))
-    assert column(scored, "anomaly_score", "row_id") == column(fitted.scored, "anomaly_score", "row_id")
-    assert "Exchange" not in executed_plan(scored) and executed_plan(scored).count("ArrowEvalPython") == 1
+    assert column(scored, "anomaly_score", "row_id") == column(
+        fitted.scored, "anomaly_score", "row_id"
+    )
+    assert "Exchange" not in executed_plan(scored) and executed_plan(scored).count(
+        "ArrowEvalPython"
+    ) == 1
 
 
 def test_mismatched_parts_and_inputs_are_refused(spark, rows, fitted, tmp_path):
@@ -128,28 +148,41 @@ def test_mismatched_parts_and_inputs_are_refused(spark, rows, fitted, tmp_path):
 
 
 def test_every_repeat_is_a_permutation_of_all_rows(rows, all_partitions):
-    hands = np.array(column(deal_rows(rows, ["row_id"], 3, seed=1).selectExpr("dealt.row_id"), "row_id"))
+    hands = np.array(
+        column(deal_rows(rows, ["row_id"], 3, seed=1).selectExpr("dealt.row_id"), "row_id")
+    )
     assert all(sorted(repeat) == list(range(2_000)) for repeat in hands.T)
     assert np.abs(np.corrcoef(hands.T) - np.eye(4)).max() < 0.08
 
 
 def test_importances_equal_shuffling_by_hand(table, rows, points, fitted):
-    importances = rank_features(permutation_importance({"m": fitted.model}, rows, label="label", repeats=2))
+    importances = rank_features(
+        permutation_importance({"m": fitted.model}, rows, label="label", repeats=2)
+    )
     found = {row.feature: row for row in importances.collect()}
     assert found["constant"].importance == 0 and abs(found["noise"].importance) < 0.05
     assert {found["size"].rank_no, found["delay"].rank_no} == {3, 4}
 
-    hands = np.array(column(deal_rows(rows, ["row_id"], 2, seed=42).selectExpr("dealt.row_id"), "row_id"))
-    shuffled = [(own, int(own < 100), points[partner, 0], *points[own, 1:]) for own, _, partner in hands.tolist()]
-    cells = Counter(fitted.model.transform(table(SCHEMA, shuffled)).select("label", "is_anomaly").collect())
+    hands = np.array(
+        column(deal_rows(rows, ["row_id"], 2, seed=42).selectExpr("dealt.row_id"), "row_id")
+    )
+    shuffled = [
+        (own, int(own < 100), points[partner, 0], *points[own, 1:])
+        for own, _, partner in hands.tolist()
+    ]
+    cells = Counter(
+        fitted.model.transform(table(SCHEMA, shuffled)).select("label", "is_anomaly").collect()
+    )
     f1 = 2 * cells[1, True] / (2 * cells[1, True] + cells[0, True] + cells[1, False])
     assert found["size"].shuffled[1] == pytest.approx(f1)
 
 
 def test_importance_takes_any_aggregate_as_its_metric(rows, fitted):
     recall = F.avg(F.when(F.col("label") == 1, F.col("is_anomaly").cast("int")))
-    importances = permutation_importance({"m": fitted.model}, rows, label="label", repeats=1, metric=recall)
-    assert dict(importances.select("feature", "importance").collect())["size"] == pytest.approx(0.5, abs=0.06)
+    importances = permutation_importance(
+        {"m": fitted.model}, rows, label="label", repeats=1, metric=recall
+    )
+    assert importances.where("feature = 'size'").first().importance == pytest.approx(0.5, abs=0.06)
 
 
 def test_explanations_name_the_planted_feature_and_add_up(fitted):
@@ -157,16 +190,24 @@ def test_explanations_name_the_planted_feature_and_add_up(fitted):
     assert len(explained) >= 95
     for row in explained:
         assert row.main_feature == ("size" if row.row_id < 50 else "delay")
-        assert row.explanation.startswith(f"{row.main_feature} is {row[row.main_feature]:.2f} against")
-        assert sum(part.contribution for part in row.contributions) == pytest.approx(1 + math.log2(-row.raw_score))
+        assert row.explanation.startswith(
+            f"{row.main_feature} is {row[row.main_feature]:.2f} against"
+        )
+        assert sum(part.contribution for part in row.contributions) == pytest.approx(
+            1 + math.log2(-row.raw_score)
+        )
         assert sum(part.share for part in row.contributions) == pytest.approx(1)
 
 
 def test_feedback_clears_approved_outliers_and_keeps_rejected_ones(table, rows, fitted):
     random = np.random.default_rng(4)
-    approved = [(n, False, True, random.uniform(14, 16), *random.random(2), 0.1) for n in range(300)]
-    rejected = [(-n, True, True, random.random(), random.uniform(8, 30), 0.5, 0.1) for n in range(1, 301)]
-    schema = "claim_id bigint, is_fraud boolean, was_alarm boolean, " + SCHEMA.split("label int, ")[1]
+    approved = [
+        (n, False, True, random.uniform(14, 16), *random.random(2), 0.1) for n in range(300)
+    ]
+    rejected = [
+        (-n, True, True, random.random(), random.uniform(8, 30), 0.5, 0.1) for n in range(1, 301)
+    ]
+    schema = f"claim_id bigint, is_fraud boolean, was_alarm boolean, {VALUES}"
     model, rescored = learn_from_feedback(fitted.model, rows, table(schema, approved + rejected))
 
     held_out = feedback_effect(rescored).where("side = 'test'").first()

@@ -1,13 +1,12 @@
-"""The named queries that rest on a forest: against a plain forest, by hand, and against each other."""
+"""The named queries that rest on a forest: against a plain forest and each other."""
 
 import math
-from functools import cache
 
 import numpy as np
 import pandas as pd
 import plain_forest
 import pytest
-from support import duck
+from support import duck, run_queries
 
 from claimscope.ml.experiment import VARIANTS
 from claimscope.plans import cross_check
@@ -15,6 +14,12 @@ from claimscope.plans.catalog import named_queries
 from claimscope.schemas import CORE_FEATURES, FEATURES, LABEL
 
 NINE = list(FEATURES)
+MODEL_QUERIES = [
+    *(name for name, query in named_queries().items() if ".models." in query.__module__),
+    "audit_claims_end_to_end",
+    "score_claim_saves",
+    "stream_score_claims",
+]
 
 
 def by_first_column(result) -> pd.DataFrame:
@@ -23,12 +28,15 @@ def by_first_column(result) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def run(spark, odd_dir):
-    return cache(lambda name: by_first_column(named_queries()[name](spark, odd_dir).toArrow()))
+    results = run_queries(spark, odd_dir, MODEL_QUERIES)
+    return lambda name: by_first_column(results[name].result())
 
 
 @pytest.fixture(scope="module")
 def stated(odd_dir):
-    return lambda name: by_first_column(duck(odd_dir).sql(cross_check.statement(name)).to_arrow_table())
+    return lambda name: by_first_column(
+        duck(odd_dir).sql(cross_check.statement(name)).to_arrow_table()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +55,9 @@ def training(features, trained):
 
 
 def assert_like_a_plain_forest(scores: pd.Series, training: pd.DataFrame, scored: pd.DataFrame):
-    plain = plain_forest.independent_scores(training.to_numpy(float), scored.loc[scores.index].to_numpy(float))
+    plain = plain_forest.independent_scores(
+        training.to_numpy(float), scored.loc[scores.index].to_numpy(float)
+    )
     assert np.abs(scores - plain).mean() < 0.03 and np.corrcoef(scores, plain)[0, 1] > 0.95
 
 
@@ -61,7 +71,9 @@ def threshold_of(trained: pd.DataFrame) -> float:
 
 
 def levels(by_rules: pd.Series, by_model: pd.Series) -> list[str]:
-    return [("LOW", "MEDIUM", "HIGH")[int(rule) + int(model)] for rule, model in zip(by_rules, by_model)]
+    return [
+        ("LOW", "MEDIUM", "HIGH")[int(rule) + int(model)] for rule, model in zip(by_rules, by_model)
+    ]
 
 
 def test_the_split_is_exact_and_shared(run, features, trained):
@@ -84,17 +96,24 @@ def test_trees_are_well_formed(run):
     nodes = run("grow_isolation_trees").set_index("node_no", append=True)
     assert nodes.xs(1, level="node_no").row_count.to_dict() == dict.fromkeys(range(1, 201), 256)
     assert nodes.depth.max() == 8 and nodes.row_count.min() >= 1
-    assert nodes.feature.isna().equals(nodes.threshold.isna()) and set(nodes.feature.dropna()) == set(FEATURES)
+    assert nodes.feature.isna().equals(nodes.threshold.isna()) and set(
+        nodes.feature.dropna()
+    ) == set(FEATURES)
     sizes, splits = nodes.row_count.to_dict(), nodes.dropna().index
     assert len(nodes) == 200 + 2 * len(splits)
-    assert all(sizes[tree, node] == sizes[tree, 2 * node] + sizes[tree, 2 * node + 1] for tree, node in splits)
+    assert all(
+        sizes[tree, node] == sizes[tree, 2 * node] + sizes[tree, 2 * node + 1]
+        for tree, node in splits
+    )
 
 
 def test_variants_are_judged_on_the_held_out_rows(run, trained):
     variants = run("compare_model_variants")
     full, test = variants.loc["full"], trained[trained.side == "test"]
     assert [full.tn, full.fp, full.fn, full.tp] == list(test.groupby([LABEL, "is_anomaly"]).size())
-    gaps = np.subtract.outer(*(test.anomaly_score[test[LABEL] == label].to_numpy() for label in (0, 1)))
+    gaps = np.subtract.outer(
+        *(test.anomaly_score[test[LABEL] == label].to_numpy() for label in (0, 1))
+    )
     assert full.roc_auc == round((np.sign(gaps).mean() + 1) / 2, 4)
     assert variants.feature_cols.map(tuple).to_dict() == VARIANTS
     assert full.roc_auc > 0.7 > variants.roc_auc["conservative"]
@@ -121,22 +140,35 @@ def test_the_model_passes_its_probes(run, features):
     probes, medians = run("model_probe_check"), features.median()
     typical = [medians.provider_claim_count, medians.member_claim_count]
     assert list(probes.features["fraudulent"]) == [8, 240, 1, 5, *typical, 6, 1, 0]
-    assert list(probes.features["clean"]) == [1, 2, 0, 1.02, *typical, medians.amount_vs_benchmark, 0, 0]
-    assert probes.passed.all() and probes.anomaly_score["fraudulent"] < 0 < probes.anomaly_score["clean"]
+    assert list(probes.features["clean"]) == [
+        1,
+        2,
+        0,
+        1.02,
+        *typical,
+        medians.amount_vs_benchmark,
+        0,
+        0,
+    ]
+    assert probes.passed.all()
+    assert probes.anomaly_score["fraudulent"] < 0 < probes.anomaly_score["clean"]
 
 
 def test_every_anomaly_is_explained_by_an_unusual_value(run, features, trained):
     explained = run("explain_anomaly_scores")
     assert explained.anomaly_score.equals(trained.anomaly_score[trained.is_anomaly])
     places = features.rank(pct=True)
-    extremity = [abs(places.at[row_id, name] - 0.5) for row_id, name in explained.main_feature.items()]
+    extremity = [
+        abs(places.at[row_id, name] - 0.5) for row_id, name in explained.main_feature.items()
+    ]
     assert np.median(extremity) > 0.45
 
 
 def test_another_scheme_is_scored_by_the_same_model(run, stated, trained, training):
     scored, theirs = run("score_affiliate_claims"), stated("engineer_affiliate_features")[NINE]
     assert scored.is_scored.equals(np.isfinite(theirs).all(axis=1)) and not scored.is_scored.all()
-    assert scored.raw_score.notna().equals(scored.is_scored) and not scored.is_anomaly[~scored.is_scored].any()
+    assert scored.raw_score.notna().equals(scored.is_scored)
+    assert not scored.is_anomaly[~scored.is_scored].any()
     assert_thresholded(scored[scored.is_scored], threshold_of(trained))
     assert_like_a_plain_forest(scored.raw_score.dropna(), training, theirs)
 
@@ -156,7 +188,9 @@ def test_retraining_and_activation(run, features):
     assert retrained.index.equals(inputs.index)
     assert_thresholded(retrained, retrained.raw_score.quantile(0.08))
     assert_like_a_plain_forest(retrained.raw_score, inputs, inputs)
-    assert list(registry.index[registry.is_active]) == [registry.index[-2] + 1] == list(set(retrained.version_id))
+    assert list(registry.index[registry.is_active]) == [registry.index[-2] + 1] == list(
+        set(retrained.version_id)
+    )
 
 
 def test_feedback_raises_no_more_false_alarms(run):
@@ -182,6 +216,8 @@ def test_saves_are_scored_by_the_same_model_in_batch_and_stream(run, stated, tra
     pd.testing.assert_frame_equal(flags[~applied], by_rules[~applied])
 
     scored = flags[applied].set_index(flags.save_id[applied].astype(int))
-    assert list(scored.overall_risk_level) == levels(scored.is_rule_flagged, scored.anomaly_score < 0)
+    assert list(scored.overall_risk_level) == levels(
+        scored.is_rule_flagged, scored.anomaly_score < 0
+    )
     raw_scores = scored.anomaly_score + threshold_of(trained)
     assert_like_a_plain_forest(raw_scores, training, stated("serving_features")[NINE])

@@ -4,7 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pytest
-from support import assert_same_rows, duck, records
+from support import assert_same_rows, duck, records, run_queries
 
 from claimscope.plans import cross_check
 from claimscope.plans.catalog import named_queries
@@ -36,9 +36,18 @@ def run(spark, odd_dir):
     return lambda name, **settings: QUERIES[name](spark, odd_dir, **settings)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The results of those queries whose comparison with SQL was selected for this run."""
+    selected = (
+        item for item in request.session.items if item.function is test_query_equals_its_sql
+    )
+    return run_queries(spark, odd_dir, (item.callspec.params["name"] for item in selected))
+
+
 @pytest.mark.parametrize("name", list(filter(cross_check.has_statement, QUERIES)))
-def test_query_equals_its_sql(run, stated, name):
-    assert_same_rows(run(name).toArrow(), stated(name))
+def test_query_equals_its_sql(results, stated, name):
+    assert_same_rows(results[name].result(), stated(name))
 
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)
@@ -68,18 +77,26 @@ def test_estimated_benchmarks(run, stated):
     for _, claims in found.groupby("benefit_code"):
         ascending, (median,) = sorted(claims.invoice_amount.dropna()), claims.approx_median.unique()
         assert is_near_place(ascending, median, 0.5, 0.005) if ascending else np.isnan(median)
-        assert claims.amount_vs_benchmark.equals((claims.invoice_amount / (median + 0.0)).clip(upper=10).fillna(1))
+        assert claims.amount_vs_benchmark.equals(
+            (claims.invoice_amount / (median + 0.0)).clip(upper=10).fillna(1)
+        )
 
 
 def test_estimated_cardinalities(run, stated):
     claims = stated("typed_export").to_pylist()
     found = run("approx_entity_cardinalities").collect()
-    assert {row.claim_month for row in found} == {"all"} | {str(c["claim_date"])[:7] for c in claims if c["claim_date"]}
+    assert {row.claim_month for row in found} == {"all"} | {
+        str(c["claim_date"])[:7] for c in claims if c["claim_date"]
+    }
     for month, row_count, *estimates in found:
         own = [claim for claim in claims if month in ("all", str(claim["claim_date"])[:7])]
         assert row_count == len(own)
-        for name, estimate in zip(["hash_membership_no", "hash_claim_no", "provider_name", "icd_code"], estimates):
-            assert estimate == pytest.approx(len({claim[name] for claim in own} - {None}), rel=0.05, abs=2)
+        for name, estimate in zip(
+            ["hash_membership_no", "hash_claim_no", "provider_name", "icd_code"], estimates
+        ):
+            assert estimate == pytest.approx(
+                len({claim[name] for claim in own} - {None}), rel=0.05, abs=2
+            )
 
 
 def test_scatter_sample(run, stated):
@@ -88,14 +105,20 @@ def test_scatter_sample(run, stated):
     assert len({row.row_id for row in sample}) == 300
     limit = min(500_000, np.quantile([row.invoice_amount for row in sample], 0.99))
     for row_id, invoice, settled, is_suspicious, axis_limit in sample:
-        assert (invoice, settled) == (amounts[row_id]["invoice_amount"], amounts[row_id]["settled_amount"])
+        assert (invoice, settled) == (
+            amounts[row_id]["invoice_amount"],
+            amounts[row_id]["settled_amount"],
+        )
         assert is_suspicious == (settled < invoice * 0.8) and axis_limit == pytest.approx(limit)
 
 
 def test_data_dictionary(run, stated):
     cleaned = stated("clean_claims")
-    assert [list(row.values())[1:] for row in records(run("cleaned_table_profile"), "column_no")] == [
-        [name, sql_type, len(cleaned), len(cleaned[name].drop_null())] for name, sql_type in CLEANED_TYPES.items()
+    assert [
+        list(row.values())[1:] for row in records(run("cleaned_table_profile"), "column_no")
+    ] == [
+        [name, sql_type, len(cleaned), len(cleaned[name].drop_null())]
+        for name, sql_type in CLEANED_TYPES.items()
     ]
 
 
@@ -104,6 +127,12 @@ def test_windowed_saves_lose_only_late_ones(run, stated):
         (row["facility_id"], row["window_start"].date()): row["save_count"]
         for row in records(run("stream_windowed_saves"))
     }
-    bounds = {(row["facility_id"], row["first_day"]): row for row in stated("windowed_save_bounds").to_pylist()}
+    bounds = {
+        (row["facility_id"], row["first_day"]): row
+        for row in stated("windowed_save_bounds").to_pylist()
+    }
     assert found.keys() <= bounds.keys()
-    assert all(row["punctual_saves"] <= found.get(key, 0) <= row["all_saves"] for key, row in bounds.items())
+    assert all(
+        row["punctual_saves"] <= found.get(key, 0) <= row["all_saves"]
+        for key, row in bounds.items()
+    )

@@ -29,7 +29,9 @@ def test_scan_equals_a_window(spark, all_partitions, groups, size):
             "before": F.lag("tags").over(window),
         }
     )
-    scanned = scan_in_order(rows, order, groups, totals={"so_far": "weight"}, previous={"before": "tags"})
+    scanned = scan_in_order(
+        rows, order, groups, totals={"so_far": "weight"}, previous={"before": "tags"}
+    )
     assert_same_rows(scanned.toArrow(), expected.toArrow())
 
 
@@ -49,7 +51,9 @@ def test_samples_are_exact_uniform_and_repeatable(spark):
     rows = spark.range(50_000).toDF("row_id")
     sample = column(sample_rows(rows, 4_000), "row_id", "row_id")
     assert len(set(sample)) == 4_000
-    assert all(700 < count < 900 for count in Counter(row_id // 10_000 for row_id in sample).values())
+    assert all(
+        700 < count < 900 for count in Counter(row_id // 10_000 for row_id in sample).values()
+    )
     assert column(sample_rows(rows.repartition(5), 4_000), "row_id", "row_id") == sample
     assert column(sample_rows(rows, 4_000, seed=1), "row_id", "row_id") != sample
     assert sample_rows(rows.limit(7), 4_000).count() == 7
@@ -57,7 +61,12 @@ def test_samples_are_exact_uniform_and_repeatable(spark):
 
 @pytest.mark.parametrize(
     ("size", "positives", "test"),
-    [(418_912, 43_625, {0: 75_058, 1: 8_725}), (1, 0, {0: 1}), (2, 1, {0: 1, 1: 0}), (12, 6, {0: 2, 1: 1})],
+    [
+        (418_912, 43_625, {0: 75_058, 1: 8_725}),
+        (1, 0, {0: 1}),
+        (2, 1, {0: 1, 1: 0}),
+        (12, 6, {0: 2, 1: 1}),
+    ],
 )
 def test_test_rows_are_shared_by_largest_remainder(spark, size, positives, test):
     rows = spark.range(size).selectExpr(f"int(id < {positives}) AS label")

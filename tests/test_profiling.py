@@ -11,9 +11,25 @@ from claimscope.operators.histograms import grouped_histograms, histogram
 
 
 def test_describe(table):
-    rows = table("`a b` double, one int, none double", [(1.0, 7, None), *[(x, None, None) for x in (2, 3, 10)]])
-    many, none, one = records(profiling.describe(rows, rows.columns, {"large": "value > 2"}), "column_name")
-    assert list(many.values()) == ["a b", 4, 4, pytest.approx(math.sqrt(50 / 3)), 1, 1.75, 2.5, 4.75, 10, 2]
+    rows = table(
+        "`a b` double, one int, none double",
+        [(1.0, 7, None), *[(x, None, None) for x in (2, 3, 10)]],
+    )
+    many, none, one = records(
+        profiling.describe(rows, rows.columns, {"large": "value > 2"}), "column_name"
+    )
+    assert list(many.values()) == [
+        "a b",
+        4,
+        4,
+        pytest.approx(math.sqrt(50 / 3)),
+        1,
+        1.75,
+        2.5,
+        4.75,
+        10,
+        2,
+    ]
     assert list(one.values()) == ["one", 1, 7, None, 7, 7, 7, 7, 7, 1]
     assert list(none.values()) == ["none", 0, *[None] * 7, 0]
 
@@ -38,16 +54,28 @@ def test_table_and_null_profiles(table):
 def test_an_edge_belongs_to_the_bin_above_but_the_maximum_to_the_last(table):
     rows = table("x double", [(0.0,), (2.0,), (8.0,), (None,), (math.inf,)])
     bins = records(histogram(rows, "x", 4), "bin_no")
-    assert [tuple(row.values()) for row in bins] == [(1, 0, 2, 1), (2, 2, 4, 1), (3, 4, 6, 0), (4, 6, 8, 1)]
+    assert [tuple(row.values()) for row in bins] == [
+        (1, 0, 2, 1),
+        (2, 2, 4, 1),
+        (3, 4, 6, 0),
+        (4, 6, 8, 1),
+    ]
 
 
 def test_a_constant_gets_a_range_of_width_one(table):
-    counts = grouped_histograms(table("x double, label int", [(3.0, 0), (3.0, 1)]), ["x"], "label", 2)
-    assert {(row.label, row.lower_edge, row.upper_edge) for row in counts.collect()} == {(0, 3, 3.5), (1, 3, 3.5)}
+    counts = grouped_histograms(
+        table("x double, label int", [(3.0, 0), (3.0, 1)]), ["x"], "label", 2
+    )
+    assert {(row.label, row.lower_edge, row.upper_edge) for row in counts.collect()} == {
+        (0, 3, 3.5),
+        (1, 3, 3.5),
+    }
 
 
 def test_correlation_tolerates_constants_and_gaps(table):
-    rows = table("falls double, flat double, y int", [(9.0, 0.1, 0), (3.0, 0.1, 1), (-math.inf, 0.1, 1)])
+    rows = table(
+        "falls double, flat double, y int", [(9.0, 0.1, 0), (3.0, 0.1, 1), (-math.inf, 0.1, 1)]
+    )
     found = records(profiling.correlations(rows, ["falls", "flat"], "y"), "column_name")
     assert [(row["value_count"], row["correlation"]) for row in found] == [(2, -1), (3, None)]
 
@@ -56,7 +84,10 @@ def test_nulls_never_agree(table):
     rows = table("a int, b int", [(1, 1), (1, 2), (None, 1), (None, None)])
     stages = {"all": F.lit(True), "none": F.lit(False)}
     found = records(profiling.column_agreement(rows, {"pair": ("a", "b")}, stages), "stage")
-    assert [(row["mismatch_share"], row["all_match"]) for row in found] == [(0.75, False), (None, True)]
+    assert [(row["mismatch_share"], row["all_match"]) for row in found] == [
+        (0.75, False),
+        (None, True),
+    ]
 
 
 def test_duplicates(table):
@@ -64,7 +95,9 @@ def test_duplicates(table):
     rows = table("id int, key string, amount int", lines)
     kept = duplicates.drop_exact_duplicates(rows, "id", copies="copies")
     assert dict(kept.select("id", "copies").collect()) == {1: 2, 2: 1, 4: 1, 5: 1, 6: 1}
-    assert column(duplicates.rows_sharing_key(rows, "key"), "rows_with_key", "id") == [3, 3, 3, 2, 2]
+    assert column(
+        duplicates.rows_sharing_key(rows, "key"), "rows_with_key", "id"
+    ) == [3, 3, 3, 2, 2]
     assert tuple(duplicates.duplicate_key_audit(rows, "key", "amount").first()) == (5, 1, 1)
     assert set(column(duplicates.distinct_values(rows, ["key"]), "value")) == {"a", "", None}
     assert column(duplicates.latest_rows(rows, ["key"], ["amount", "id"]), "id", "id") == [2, 5, 6]

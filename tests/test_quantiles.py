@@ -17,9 +17,13 @@ def distributions() -> dict[str, np.ndarray]:
     random = np.random.default_rng(3)
     return {
         "wide": random.normal(size=2_001) * 10.0 ** random.integers(-30, 30, 2_001),
-        "mostly one value": np.where(random.random(3_000) < 0.8, 1.0, random.uniform(0.99, 1.01, 3_000)),
+        "mostly one value": np.where(
+            random.random(3_000) < 0.8, 1.0, random.uniform(0.99, 1.01, 3_000)
+        ),
         "neighbouring doubles": 1 + np.arange(500) * 2.0**-52,
-        "nested clusters": 1 + np.concatenate([random.random(200) * 10.0**-k for k in (2, 6, 10, 14)]),
+        "nested clusters": 1 + np.concatenate(
+            [random.random(200) * 10.0**-k for k in (2, 6, 10, 14)]
+        ),
         "two far values": np.array([-1e300, 1e300]),
         "one value": np.array([4.0]),
         "zeros": np.array([0.0, -0.0, 0.0, 5e-324]),
@@ -32,23 +36,31 @@ def test_quantiles_equal_numpy_however_many_passes_they_take(table, monkeypatch,
     groups = distributions()
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     rows += [("wide", None), ("wide", math.nan), (None, 1.0), ("only nulls", None)]
-    found = quantiles.exact_quantiles(table("name string, x double", rows), "x", ["name"], PROBABILITIES)
+    found = quantiles.exact_quantiles(
+        table("name string, x double", rows), "x", ["name"], PROBABILITIES
+    )
 
     results = found.collect()
     assert len(results) == len(groups) * len(PROBABILITIES)
     for row in results:
         values = groups[row.name]
         assert row.value_count == len(values)
-        assert row.quantile == pytest.approx(np.quantile(values, row.probability), rel=1e-12, abs=1e-320)
+        assert row.quantile == pytest.approx(
+            np.quantile(values, row.probability), rel=1e-12, abs=1e-320
+        )
         assert row.ceiling == np.quantile(values, row.probability, method="higher")
 
 
 def test_groups_too_many_to_pin_or_broadcast(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(scratch, "MAX_PINNED_ROWS", 10)
     broadcast_limit(0)
-    rows = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "sqrt(id * 7 % 1013) AS x")
+    rows = spark.range(6_000).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS key", "sqrt(id * 7 % 1013) AS x"
+    )
     found = quantiles.group_medians(rows, "x", "key", "median")
-    assert dict(found.collect()) == pytest.approx(dict(rows.groupBy("key").agg(F.median("x")).collect()))
+    assert dict(found.collect()) == pytest.approx(
+        dict(rows.groupBy("key").agg(F.median("x")).collect())
+    )
 
 
 def test_large_integers_keep_every_digit(table):
@@ -60,7 +72,9 @@ def test_large_integers_keep_every_digit(table):
 
 
 def test_infinities_are_values(table):
-    rows = table("a double, b double, c double", [(-math.inf, 1.0, None), (-math.inf, math.inf, None)])
+    rows = table(
+        "a double, b double, c double", [(-math.inf, 1.0, None), (-math.inf, math.inf, None)]
+    )
     medians = quantiles.column_quantile(rows, ["a", "b", "c"], 0.5)
     assert medians == {"a": -math.inf, "b": math.inf, "c": None}
 

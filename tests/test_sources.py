@@ -17,7 +17,9 @@ from claimscope.sources.tables import normalize_names, read_claims, write_claims
 
 def test_csv_is_read_as_text_with_markers_as_null(spark, tmp_path):
     path = tmp_path / "export.csv"
-    path.write_bytes('\ufeff CLAIM NO ,Notes,FILED\r\n007,"a ""b""\nc",2025-01-10\r\nN/A, x ,junk\r\n'.encode())
+    path.write_bytes(
+        '\ufeff CLAIM NO ,Notes,FILED\r\n007,"a ""b""\nc",2025-01-10\r\nN/A, x ,junk\r\n'.encode()
+    )
     assert records(read_claims(spark, str(path), types={"filed": "timestamp"}), "row_id") == [
         {"row_id": 1, "claim_no": "007", "notes": 'a "b"\nc', "filed": utc("2025-01-10")},
         {"row_id": 2, "claim_no": None, "notes": " x ", "filed": None},
@@ -29,8 +31,12 @@ def test_csv_is_read_as_text_with_markers_as_null(spark, tmp_path):
 
 def test_large_csv_files_are_numbered_in_order_and_must_share_a_header(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "500")
-    (tmp_path / "a.txt").write_text("CLAIM NO,NOTES\n" + "".join(f'{n},"x\ny"\n' for n in range(200)))
-    assert column(read_claims(spark, str(tmp_path)), "claim_no", "row_id") == list(map(str, range(200)))
+    (tmp_path / "a.txt").write_text(
+        "CLAIM NO,NOTES\n" + "".join(f'{n},"x\ny"\n' for n in range(200))
+    )
+    assert column(read_claims(spark, str(tmp_path)), "claim_no", "row_id") == list(
+        map(str, range(200))
+    )
     (tmp_path / "b.txt").write_text("NOTES,CLAIM NO\n")
     with pytest.raises(ValueError, match="different headers"):
         read_claims(spark, str(tmp_path))
@@ -40,16 +46,22 @@ def test_large_csv_files_are_numbered_in_order_and_must_share_a_header(spark, tm
 
 def test_whole_numbers_written_as_doubles_are_accepted(spark, tmp_path):
     (tmp_path / "counts.csv").write_text("n,other\n12.0,x\n,x\n")
-    assert column(read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id") == [12, None]
+    assert column(
+        read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id"
+    ) == [12, None]
 
 
-@pytest.mark.parametrize(("file_format", "split"), [("parquet", "128MB"), ("csv", "128MB"), ("csv", "4k")])
+@pytest.mark.parametrize(
+    ("file_format", "split"), [("parquet", "128MB"), ("csv", "128MB"), ("csv", "4k")]
+)
 def test_written_tables_read_back_exactly(spark, table, tmp_path, setting, file_format, split):
     setting("spark.sql.files.maxPartitionBytes", split)
     generator = random.Random(5)
     pieces = ["a", " ", "\t", ",", '"', "\\", "\n", "\r", "\r\n", "#", "\0", "\ufeff", "\U0001f3e5"]
     texts = ["".join(generator.choices(pieces, k=generator.randint(1, 6))) for _ in range(4_000)]
-    lines = [(first, number, last) for number, (first, last) in enumerate(zip(texts, [None, *texts]))]
+    lines = [
+        (first, number, last) for number, (first, last) in enumerate(zip(texts, [None, *texts]))
+    ]
     rows = table("first string, row_id bigint, last string", lines)
 
     write_claims(rows.limit(3), str(tmp_path / "out"), file_format)
@@ -95,7 +107,9 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def log(spark, tmp_path):
-    return CommitLog(spark, str(tmp_path / "log"), "key int, x int", latest_commit_wins("key"), compact_after=3)
+    return CommitLog(
+        spark, str(tmp_path / "log"), "key int, x int", latest_commit_wins("key"), compact_after=3
+    )
 
 
 def test_commits_update_compact_and_skip_replays(table, log):
@@ -106,7 +120,11 @@ def test_commits_update_compact_and_skip_replays(table, log):
     assert len(log.superseded()) == 4
 
     log.merge(table(log.schema, [(0, -1), (9, 9)]))
-    assert dict(log.read(lambda rows: rows.where("key IN (0, 5, 9)")).collect()) == {0: -1, 5: 1, 9: 9}
+    assert dict(log.read(lambda rows: rows.where("key IN (0, 5, 9)")).collect()) == {
+        0: -1,
+        5: 1,
+        9: 9,
+    }
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, log):
@@ -114,7 +132,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, log):
     with pytest.raises(PySparkException):
         log.replace(log.read().withColumn("x", F.raise_error("executor lost").cast("int")))
     # A write that put all its files in place but was stopped before it could mark them.
-    unmarked = table(log.schema, [(1, 2)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked = table(log.schema, [(1, 2)]).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    )
     unmarked.parquet(f"{log.path}/000000000007_snapshot_-1_stopped")
     assert dict(log.read().collect()) == {1: 1}
 

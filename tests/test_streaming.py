@@ -1,4 +1,4 @@
-"""Streams against their batch forms, through late rows, redeliveries and crashes. Rows are made up."""
+"""Streams of made-up rows against their batch forms, through lateness, redelivery and crashes."""
 
 import random
 from collections import Counter
@@ -11,7 +11,13 @@ from support import assert_same_rows, records, utc
 
 from claimscope.claims.cleaning import clean_claims
 from claimscope.detection.events import Lookups
-from claimscope.detection.flags import Assessor, flag_store, flag_summary, inherit_flags, upsert_flags
+from claimscope.detection.flags import (
+    Assessor,
+    flag_store,
+    flag_summary,
+    inherit_flags,
+    upsert_flags,
+)
 from claimscope.sources.commit_log import CommitLog
 from claimscope.streaming.cleaning import cleaned_table, start_cleaning
 from claimscope.streaming.feeds import read_feed
@@ -36,7 +42,9 @@ def deliver(spark, table, tmp_path, monkeypatch):
         for number, rows in enumerate(deliveries):
             table(name, rows).coalesce(2).write.mode("append").parquet(inbox)
             for crash in [crash_before, crash_after] if number == 1 else []:
-                with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+                with monkeypatch.context() as patched, pytest.raises(
+                    StreamingQueryException, match="stopped"
+                ):
                     patched.setattr(CommitLog, "append", crash)
                     start(read_feed(spark, inbox, name)).awaitTermination()
             query = start(read_feed(spark, inbox, name))
@@ -72,7 +80,12 @@ def overlapping(rows: list) -> list[list]:
 def test_cleaning_drops_repeats_across_deliveries(spark, table, deliver, tmp_path):
     deliveries = [
         [export_row(3), export_row(1, invoice_amount="1,000"), export_row(2, claim_date="junk")],
-        [export_row(4), export_row(6, claim_no="C2"), export_row(5, claim_no="C2"), export_row(5, claim_no="C2")],
+        [
+            export_row(4),
+            export_row(6, claim_no="C2"),
+            export_row(5, claim_no="C2"),
+            export_row(5, claim_no="C2"),
+        ],
         [export_row(5, claim_no="C2"), export_row(7, claim_date=None), export_row(8, notes="new")],
     ]
     path = tmp_path / "cleaned"
@@ -80,24 +93,35 @@ def test_cleaning_drops_repeats_across_deliveries(spark, table, deliver, tmp_pat
 
     streamed = cleaned_table(spark, str(path)).read()
     assert [row["row_id"] for row in records(streamed, "row_id")] == [1, 2, 5, 8]
-    assert_same_rows(streamed.toArrow(), clean_claims(table("raw_claims", sum(deliveries, []))).toArrow())
+    assert_same_rows(
+        streamed.toArrow(), clean_claims(table("raw_claims", sum(deliveries, []))).toArrow()
+    )
     stored = b"".join(file.read_bytes() for file in path.rglob("*") if file.is_file())
     assert b"Invented" not in stored and b"M001" not in stored
 
 
 def test_flags_equal_one_batch_merge(spark, table, deliver, saves, tmp_path):
     assessor = Assessor(Lookups(table("icd_codes", [(1, "Z51.9", None)])))
-    earlier = table("fraud_flags", [stored_flag(claim_id, "Old rule") for claim_id in range(30, 50)])
+    earlier = table(
+        "fraud_flags", [stored_flag(claim_id, "Old rule") for claim_id in range(30, 50)]
+    )
     store = flag_store(spark, str(tmp_path / "flags"), earlier)
-    deliver("claim_saves", overlapping(saves), lambda feed: write_flag_stream(feed, assessor, store))
+    deliver(
+        "claim_saves", overlapping(saves), lambda feed: write_flag_stream(feed, assessor, store)
+    )
 
     at_once = upsert_flags(inherit_flags(earlier), assessor.assess(table("claim_saves", saves)))
     assert_same_rows(flag_summary(store.read()).toArrow(), flag_summary(at_once).toArrow())
 
-    every_save = score_stream(read_feed(spark, str(tmp_path / "inbox"), "claim_saves", max_files=4), assessor)
-    writer = every_save.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "c"))
+    every_save = score_stream(
+        read_feed(spark, str(tmp_path / "inbox"), "claim_saves", max_files=4), assessor
+    )
+    writer = every_save.writeStream.trigger(availableNow=True).option(
+        "checkpointLocation", str(tmp_path / "c")
+    )
     writer.start(str(tmp_path / "scored")).awaitTermination()
-    assert spark.read.parquet(str(tmp_path / "scored")).select("save_id").distinct().count() == len(saves)
+    scored = spark.read.parquet(str(tmp_path / "scored"))
+    assert scored.select("save_id").distinct().count() == len(saves)
 
 
 def test_facility_volume_equals_counting_by_hand(spark, deliver, saves, tmp_path):
@@ -113,7 +137,9 @@ def test_facility_volume_equals_counting_by_hand(spark, deliver, saves, tmp_path
 
 
 @pytest.mark.parametrize("limit", [0, 10**9])
-def test_member_frequency_follows_corrections(spark, deliver, saves, tmp_path, broadcast_limit, limit):
+def test_member_frequency_follows_corrections(
+    spark, deliver, saves, tmp_path, broadcast_limit, limit
+):
     broadcast_limit(limit)
     frequency = MemberFrequency(spark, str(tmp_path / "frequency"))
     deliver("claim_saves", overlapping(saves), frequency.start)
@@ -123,9 +149,13 @@ def test_member_frequency_follows_corrections(spark, deliver, saves, tmp_path, b
     daily = Counter(current.values())
 
     def recent(member, day):
-        return sum(daily[member, day - timedelta(back)] for back in range(90)) if member and day else None
+        if member is None or day is None:
+            return None
+        return sum(daily[member, day - timedelta(back)] for back in range(90))
 
-    assert set(frequency.read().collect()) == {(claim, *place, recent(*place)) for claim, place in current.items()}
+    assert set(frequency.read().collect()) == {
+        (claim, *place, recent(*place)) for claim, place in current.items()
+    }
 
 
 def test_windows_count_saves_once_and_forget_closed_periods(spark, deliver, tmp_path):
@@ -136,7 +166,11 @@ def test_windows_count_saves_once_and_forget_closed_periods(spark, deliver, tmp_
     activity = FacilityActivity(spark, str(tmp_path / "activity"))
     query = deliver("claim_saves", deliveries, activity.start)
 
-    expected = Counter(utc(day) - timedelta(back) for day in ("2025-07-10", "2025-07-08", "2025-09-01") for back in range(7))
+    expected = Counter(
+        utc(day) - timedelta(back)
+        for day in ("2025-07-10", "2025-07-08", "2025-09-01")
+        for back in range(7)
+    )
     found = records(activity.read())
     assert {row["window_start"]: row["save_count"] for row in found} == expected
     assert {row["window_end"] - row["window_start"] for row in found} == {timedelta(7)}
