@@ -3,7 +3,7 @@
 An isolation forest takes no labels, but it calls normal whatever it sees often. So claims that
 were flagged and then approved get a fixed share of every tree's sample, which lengthens the paths
 of claims like them. Rejected claims are never sampled. They hold the threshold in place instead:
-it is tightened only as far as keeps most of the confirmed frauds flagged.
+it is tightened only where that clears more false alarms than it loses frauds.
 """
 
 import math
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.ml.forest import DEFAULT_SAMPLE_SIZE, DEFAULT_TREES, Forest, draw_tree_samples
+from claimscope.ml.metrics import roc_points
 from claimscope.ml.model import AnomalyModel, Fitted, IsolationForest
 from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.sampling import DEFAULT_SEED, split
@@ -34,8 +35,8 @@ def learn_from_feedback(
     `claim_id`, `is_fraud` (rejected rather than approved) and `was_alarm` (rated for review at
     the time). Its 'test' side is not learned from, so it shows what the feedback is worth.
 
-    The successor never flags more of the history than `previous` did. Within that limit it aims
-    to flag `kept_recall` times as many of the rejected claims.
+    The successor flags between half and all of the share of the history that `previous` was told
+    to. Within that range it aims to keep at least `kept_recall` of the frauds that were caught.
     """
     before = previous.transform(reviewed).drop("raw_score")
     before = before.withColumnsRenamed(
@@ -43,18 +44,39 @@ def learn_from_feedback(
     )
     sides = split(materialize(before, "reviewed"), held_out_share, seed, "is_fraud", "claim_id")
     false_alarms = sides.where("side = 'train' AND NOT is_fraud AND (was_alarm OR was_anomaly)")
-    frauds = sides.where("side = 'train' AND is_fraud")
 
     forest = _grow_with(previous, history, false_alarms, feedback_share, seed)
     estimator = IsolationForest(previous.contamination, previous.features)
-    model, _ = estimator.calibrate(history, F.lit(True), previous.scaler, {"next": forest})["next"]
-
-    if recall := frauds.agg(F.avg(F.col("was_anomaly").cast("int"))).first()[0]:
-        fraud_scores = materialize(model.transform(frauds).select("raw_score"), "fraud-scores")
-        last_kept = column_quantile(fraud_scores, ["raw_score"], round(recall * kept_recall, 6))
-        threshold = min(model.threshold, math.nextafter(last_kept["raw_score"], 0))
-        model = AnomalyModel(model.scaler, model.forest, threshold, model.contamination)
-    return Fitted(model, model.transform(sides))
+    calibrated = estimator.calibrate(history, F.lit(True), previous.scaler, {"successor": forest})
+    model, scored = calibrated["successor"]
+
+    strictest = column_quantile(scored, ["raw_score"], model.contamination / 2)["raw_score"]
+    rescored = materialize(model.transform(sides), "rescored")
+    threshold = _best_threshold(
+        rescored.where("side = 'train'"), strictest, model.threshold, kept_recall
+    )
+    model = AnomalyModel(model.scaler, forest, threshold, model.contamination)
+    return Fitted(model, model.decide(rescored))
+
+
+def _best_threshold(
+    decided: DataFrame, strictest: float | None, loosest: float, kept_recall: float
+) -> float:
+    """The threshold in a range that best fits the decisions; `loosest` if none lies in it."""
+    caught, false_alarms = decided.selectExpr(
+        "count_if(was_anomaly AND is_fraud)", "count_if(was_anomaly AND NOT is_fraud)"
+    ).first()
+    score, hits, alarms = map(F.col, ("raw_score", "positives_so_far", "negatives_so_far"))
+    preferences = (
+        alarms < false_alarms,
+        F.least(hits, F.lit(math.ceil(caught * kept_recall))),
+        hits - alarms,
+        score,
+    )
+    points = roc_points(decided, "is_fraud", "raw_score")
+    in_range = points.where((score >= F.lit(strictest)) & (score < loosest))
+    last_flagged = in_range.agg(F.max_by(score, F.struct(*preferences))).first()[0]
+    return loosest if last_flagged is None else math.nextafter(last_flagged, 0)
 
 
 def _grow_with(

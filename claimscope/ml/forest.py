@@ -1,5 +1,6 @@
 """An isolation forest as a small table of nodes: grown by Spark tasks, applied as a column."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -7,13 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import quoted
 from claimscope.ml import trees
-from claimscope.operators.sampling import DEFAULT_SEED, sample_rows
-from claimscope.sources.scratch import local_table
+from claimscope.operators.sampling import DEFAULT_SEED, draw, shortlist_share, uniform
 
 # Executors then need NumPy and PyArrow, but not this package.
 cloudpickle.register_pickle_by_value(trees)
@@ -28,8 +28,6 @@ DEFAULT_SAMPLE_SIZE = 256
 # A forest has fewer than twice as many nodes as its trees have sample rows, whatever the size of
 # the data. This limit is what makes it safe to hold in memory and send to every task.
 MAX_SAMPLE_ROWS = 1_000_000
-# A tree grows in milliseconds, so more tasks than this would only add scheduling.
-GROWING_TASKS = 16
 
 
 def draw_tree_samples(
@@ -43,27 +41,29 @@ def draw_tree_samples(
 ) -> DataFrame:
     """Give each tree its own uniform sample, without replacement: (tree_no, features...).
 
-    Each tree picks positions in a random order of the table. Which positions does not matter
-    beyond which of them coincide, so the table is scanned once, for as many random rows as there
-    are distinct picks. `population`, the number of rows, is counted if not given.
+    One scan shortlists every row for every tree with the same small chance, and each tree keeps
+    `sample_size` of its few hundred candidates. `population`, the number of rows, is counted if
+    not given.
     """
     if min(tree_count, sample_size) < 1 or tree_count * sample_size > MAX_SAMPLE_ROWS:
         raise ValueError(f"trees times sample size must lie between 1 and {MAX_SAMPLE_ROWS}")
-    if population is None:
-        population = rows.count()
-    random = np.random.default_rng(seed)
-    size = min(sample_size, population)
-    picks = np.stack([random.choice(population, size, replace=False) for _ in range(tree_count)])
-    distinct, places = np.unique(picks, return_inverse=True)
-
-    seats = local_table(
-        rows.sparkSession,
-        list(enumerate((places.reshape(picks.shape) + 1).tolist(), start=1)),
-        "tree_no int, picks array<int>",
-    ).selectExpr("tree_no", "explode(picks) AS sample_no")
-    values = [f"double({quoted(name)}) AS {quoted(name)}" for name in features]
-    pool = sample_rows(rows.selectExpr(id_col, *values), len(distinct), seed, id_col, population)
-    return pool.join(F.broadcast(seats), "sample_no").select("tree_no", *map(quoted, features))
+    share = shortlist_share(sample_size, rows.count() if population is None else population)
+    # The number of trees that pass a row over before one takes it is geometric. Drawing that
+    # number directly dismisses nearly every row of a large table at the cost of one hash.
+    passed_over = F.lit(0)
+    if share < 1:
+        passed_over = F.floor(F.log1p(-uniform(seed, "first-tree", id_col)) / math.log1p(-share))
+    first_tree, tree_no = (passed_over + 1).cast("int"), F.col("tree_no")
+    from_first_tree_on = F.posexplode(F.sequence(first_tree, F.lit(tree_count)))
+    by_lottery = Window.partitionBy(tree_no).orderBy(draw(seed, "seat", tree_no, id_col), id_col)
+    return (
+        rows.where(passed_over < tree_count)
+        .select("*", from_first_tree_on.alias("_later", "tree_no"))
+        .where((F.col("_later") == 0) | (uniform(seed, "later-tree", tree_no, id_col) < share))
+        .withColumn("_seat", F.row_number().over(by_lottery))
+        .where(F.col("_seat") <= sample_size)
+        .selectExpr("tree_no", *(f"double({quoted(name)}) AS {quoted(name)}" for name in features))
+    )
 
 
 @dataclass(frozen=True)
@@ -94,9 +94,7 @@ class Forest:
                 }
             )
 
-        tasks = min(samples.sparkSession.sparkContext.defaultParallelism, GROWING_TASKS)
-        per_tree = samples.repartition(tasks, "tree_no").groupBy("tree_no")
-        return cls.of(per_tree.applyInArrow(grow_one, NODE_SCHEMA), features)
+        return cls.of(samples.groupBy("tree_no").applyInArrow(grow_one, NODE_SCHEMA), features)
 
     @classmethod
     def of(cls, nodes: DataFrame, features: Sequence[str]) -> "Forest":

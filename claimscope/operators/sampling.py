@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import ColumnOrName
-from claimscope.operators.ordering import top_rows
 from claimscope.operators.quantiles import values_at_ranks
 from claimscope.operators.reshape import stack_columns
 
@@ -21,26 +20,27 @@ def draw(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *identity)
 
 
-def sample_rows(
-    rows: DataFrame,
-    count: int,
-    seed: int = DEFAULT_SEED,
-    id_col: str = "row_id",
-    population: int | None = None,
-) -> DataFrame:
-    """Exactly `count` rows drawn without replacement, or all of them, with their `sample_no`.
+def uniform(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
+    """A `draw` as a number in [0, 1)."""
+    return F.shiftrightunsigned(draw(seed, purpose, *identity), 11) / 2.0**53
+
 
-    Pass `population` if the number of rows is already known, to save counting them.
+def shortlist_share(count: int, population: int) -> float:
+    """The chance with which to shortlist each row, so that at least `count` are shortlisted.
+
+    The margin is ten standard deviations: falling short is less likely than 1e-20.
     """
-    if population is None:
-        population = rows.count()
-    lottery = draw(seed, "sample", id_col)
-    # Only draws that can win leave their task. The margin is ten standard deviations, so the
-    # chance that too few remain is below 1e-20.
-    share = Fraction(count + 10 * math.isqrt(count) + 100, max(population, 1))
-    if share < 1:
-        rows = rows.where(lottery <= int(share * 2**64) - 2**63)
-    return top_rows(rows, count, [lottery, id_col], rank="sample_no")
+    return min((count + 10 * math.sqrt(count) + 100) / max(population, 1), 1.0)
+
+
+def sample_rows(
+    rows: DataFrame, count: int, seed: int = DEFAULT_SEED, id_col: str = "row_id"
+) -> DataFrame:
+    """Exactly `count` rows drawn without replacement, or all of them if there are fewer."""
+    lottery = uniform(seed, "sample", id_col)
+    # Without the shortlist, every task would send its own `count` rows to the last one.
+    shortlist = rows.where(lottery < shortlist_share(count, rows.count()))
+    return shortlist.orderBy(lottery, id_col).limit(count)
 
 
 class SplitPlan(NamedTuple):

@@ -182,7 +182,7 @@ def invoice_settled_sample(
 ) -> DataFrame:
     """A repeatable sample of invoices and settlements for a scatter plot, with its axis limit."""
     pairs = materialize(_amounts(spark, data_dir, BILLED_AND_SETTLED), "amounts").dropna()
-    sample = materialize(sample_rows(pairs, count, seed).drop("sample_no"), "sample")
+    sample = materialize(sample_rows(pairs, count, seed), "sample")
     axis_limit = F.lit(capped_quantile(sample, "invoice_amount")).cast("double")
     return add_suspicious(sample).withColumn("axis_limit", axis_limit)
 
