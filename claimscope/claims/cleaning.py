@@ -80,6 +80,7 @@ def parse_dates(
     rows: DataFrame,
     columns: Sequence[str] = DATE_FIELDS,
     serial_columns: Sequence[str] = SERIAL_DATE_FIELDS,
+    formats: Sequence[str] = (),
 ) -> DataFrame:
     """Read day-first date columns; `serial_columns` may hold spreadsheet serials instead."""
     types = dict(rows.dtypes)
@@ -88,8 +89,8 @@ def parse_dates(
         if types[name].startswith(("timestamp", "date")):
             return coerce_timestamp(name, types[name])
         if name in serial_columns:
-            return F.coalesce(parse_day_first(name), from_excel_serial(name))
-        return parse_day_first(name)
+            return F.coalesce(parse_day_first(name, formats), from_excel_serial(name))
+        return parse_day_first(name, formats)
 
     return rows.withColumns({name: parsed(name) for name in columns})
 

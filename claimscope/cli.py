@@ -44,6 +44,7 @@ JOBS = (
     training.activate,
     audit.audit,
     flagging.flag_saves,
+    flagging.queue,
     flagging.record_decisions,
     flagging.collect_false_alarms,
     flagging.export_extensions,

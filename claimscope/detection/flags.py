@@ -11,6 +11,7 @@ from claimscope.detection.rules import apply_rules
 from claimscope.detection.serving import require_servable, score_claims
 from claimscope.functions.columns import ColumnOrName, as_column
 from claimscope.ml.model import AnomalyModel
+from claimscope.ml.registry import load_model
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.commit_log import COMMIT_NO, CommitLog
 
@@ -61,7 +62,7 @@ class Assessor:
         """Read the lookup tables of a data folder and, if named, a saved model and profiles."""
         return cls(
             Lookups.load(spark, data_dir, codes_only=model_dir is None),
-            AnomalyModel.load(spark, model_dir) if model_dir else None,
+            load_model(spark, model_dir) if model_dir else None,
             Profiles.load(spark, profiles_dir) if profiles_dir else None,
         )
 
@@ -137,7 +138,9 @@ def upsert_flags(current: DataFrame, updates: DataFrame) -> DataFrame:
 def flag_store(spark: SparkSession, path: str, earlier: DataFrame | None = None) -> CommitLog:
     """Open the flag store at `path`. A new one starts as a copy of the `earlier` flags."""
     store = CommitLog(spark, path, STORE_SCHEMA, fold_flags)
-    if earlier is not None and store.is_new():
+    if store.is_new():
+        if earlier is None:
+            raise ValueError(f"there is no flag store at {path}")
         store.replace(inherit_flags(earlier))
     return store
 

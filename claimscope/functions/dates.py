@@ -1,5 +1,7 @@
 """Dates and times. Everything is read and counted in UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +24,18 @@ def _as_utc(clock_time: Column) -> Column:
     return F.timestamp_seconds(elapsed.cast("bigint"))
 
 
-def parse_day_first(text: ColumnOrName) -> Column:
-    """Read 'd-M-yyyy' or 'd/M/yyyy' with an optional ' H:mm[:ss]'; anything else is null."""
+def parse_day_first(text: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Read 'd-M-yyyy' or 'd/M/yyyy' with an optional ' H:mm[:ss]'; anything else is null.
+
+    `formats` are further Spark date patterns to try, such as 'd.M.yyyy' or 'd-MMM-yy'.
+    """
     # One regex pass checks the text and reorders it. Other text leaves only the two dashes.
-    reordered = F.regexp_replace(
-        text, rf"(?s)^(?:{PADDING}{DAY_FIRST}{PADDING}\z|.*)", "$4-$3-$1$5"
-    )
-    return _as_utc(null_if(reordered, "--"))
+    date_or_junk = rf"(?s)^(?:{PADDING}{DAY_FIRST}{PADDING}\z|.*)"
+    usual = _as_utc(null_if(F.regexp_replace(text, date_or_junk, "$4-$3-$1$5"), "--"))
+    if not formats:
+        return usual
+    zoned = F.concat(F.trim(text), F.lit(" Z"))
+    return F.coalesce(usual, *(F.try_to_timestamp(zoned, F.lit(f"{each} X")) for each in formats))
 
 
 def from_excel_serial(serial: ColumnOrName) -> Column:

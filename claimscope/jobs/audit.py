@@ -11,6 +11,7 @@ from claimscope.detection.events import paid_claim_events
 from claimscope.detection.flags import compute_risk_level
 from claimscope.detection.rules import apply_rules
 from claimscope.jobs import JobResult
+from claimscope.jobs.intake import read_export
 from claimscope.jobs.training import read_features
 from claimscope.ml.experiment import train_model
 from claimscope.ml.forest import DEFAULT_TREES
@@ -109,7 +110,7 @@ class StagedAudit:
             return {}
 
     def _clean(self, output: str) -> None:
-        write_claims(clean_claims(read_claims(self.spark, self.source)), output)
+        write_claims(clean_claims(read_export(self.spark, self.source)), output)
 
     def _build_features(self, output: str) -> None:
         cleaned = read_claims(self.spark, self.path("cleaned"), columns=CARRIED_COLUMNS)
@@ -117,10 +118,10 @@ class StagedAudit:
 
     def _train(self, output: str) -> None:
         features = read_features(self.spark, self.path("features"))
-        train_model(features, **self.model_settings).model.save(self.spark, output)
+        train_model(features, **self.model_settings).model.save(output)
 
     def _score(self, output: str) -> None:
-        model = AnomalyModel.load(self.spark, self.path("model"))
+        model = AnomalyModel.load(self.path("model"))
         claims = read_claims(self.spark, self.path("features"))
         risk_level = compute_risk_level("is_rule_flagged", "is_anomaly", "anomaly_score")
         assessed = apply_rules(paid_claim_events(model.transform(claims))).select(

@@ -1,22 +1,48 @@
-"""Jobs on the flag store and the override log. `data_dir` is a folder of the platform's tables."""
+"""Jobs on the flag store and the override log.
+
+`data_dir` is a folder of the platform's tables. Its flags and overrides are the starting point;
+once these jobs keep a `store` and a `log` of their own, pass those to read the current ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.detection import exports
 from claimscope.detection.flags import Assessor, flag_store, flag_summary
-from claimscope.detection.review import check_requests, false_positives, record_overrides
+from claimscope.detection.review import (
+    check_requests,
+    false_positives,
+    record_overrides,
+    review_queue,
+)
 from claimscope.jobs import JobResult
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.commit_log import CommitLog
 from claimscope.sources.files import require_replaceable
 from claimscope.sources.scratch import materialize, scratch_scope
-from claimscope.sources.tables import load_table, load_tables, write_claims
+from claimscope.sources.tables import load_table, write_claims
 
 OVERRIDE_LOG_SCHEMA = f"{TABLE_SCHEMAS['reviewer_overrides']}, request_id bigint"
 REFUSAL_SCHEMA = f"{TABLE_SCHEMAS['reviewer_decisions']}, outcome string"
 
 
+def override_log(spark: SparkSession, log: str) -> CommitLog:
+    """Open the overrides that `record_decisions` keeps in the folder `log`."""
+    return CommitLog(spark, f"{log}/overrides", OVERRIDE_LOG_SCHEMA)
+
+
+def current_flags(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame:
+    """The flags in `store`, or else the platform's."""
+    return flag_store(spark, store).read() if store else load_table(spark, data_dir, "fraud_flags")
+
+
+def current_overrides(spark: SparkSession, data_dir: str, log: str | None) -> DataFrame:
+    """The overrides in `log`, or else the platform's."""
+    if log:
+        return override_log(spark, log).read()
+    return load_table(spark, data_dir, "reviewer_overrides")
+
+
 def flag_saves(
     spark: SparkSession,
     data_dir: str,
@@ -37,36 +63,66 @@ def flag_saves(
     return JobResult(flag_summary(flags.read()), {"store": store})
 
 
-def record_decisions(spark: SparkSession, data_dir: str, output: str) -> JobResult:
-    """Append valid override requests to `output`/overrides, and the others to `output`/refused.
+def queue(
+    spark: SparkSession,
+    store: str,
+    output: str,
+    *,
+    risk_level: str | None = None,
+    first: int = 0,
+    skip: int = 0,
+) -> JobResult:
+    """Write the review queue, or one page of it: newest first, each claim with its reason."""
+    page = review_queue(flag_store(spark, store).read(), risk_level, first, skip)
+    shown = exports.explain_flags(page).select(
+        "queue_position", "claim_id", "overall_risk_level", "explanation", "created_at"
+    )
+    return JobResult(write_claims(shown, output), {"output": output})
+
+
+def record_decisions(
+    spark: SparkSession, data_dir: str, log: str, *, store: str | None = None
+) -> JobResult:
+    """Append valid override requests to `log`/overrides, and the others to `log`/refused.
 
     A new log starts as a copy of the recorded overrides. Each request is dealt with once, however
     often it is sent or the job is run. The result lists all requests with their outcome.
     """
-    log = CommitLog(spark, f"{output}/overrides", OVERRIDE_LOG_SCHEMA)
-    refused = CommitLog(spark, f"{output}/refused", REFUSAL_SCHEMA)
-    if log.is_new():
-        log.replace(load_table(spark, data_dir, "reviewer_overrides"))
+    flags = current_flags(spark, data_dir, store)
+    overrides = override_log(spark, log)
+    refused = CommitLog(spark, f"{log}/refused", REFUSAL_SCHEMA)
+    if overrides.is_new():
+        overrides.replace(load_table(spark, data_dir, "reviewer_overrides"))
 
     def handled() -> DataFrame:
-        recorded = log.read().dropna(subset="request_id").withColumn("outcome", F.lit("recorded"))
+        recorded = overrides.read().dropna(subset="request_id")
+        details = recorded.drop("request_id").columns
+        recorded = recorded.withColumn("outcome", F.lit("recorded"))
         both = recorded.unionByName(refused.read(), allowMissingColumns=True)
-        return both.select("request_id", "outcome", *recorded.columns[:-2])
+        return both.select("request_id", "outcome", *details)
 
     with scratch_scope(spark):
         requests = load_table(spark, data_dir, "reviewer_decisions").distinct()
         waiting = requests.join(handled(), "request_id", "left_anti")
-        checked = materialize(check_requests(waiting, load_table(spark, data_dir, "fraud_flags")))
-        log.append(record_overrides(checked, log.read().agg(F.max("override_id")).first()[0] or 0))
+        checked = materialize(check_requests(waiting, flags), "requests")
+        last_override_id = overrides.read().agg(F.max("override_id")).first()[0] or 0
+        overrides.append(record_overrides(checked, last_override_id))
         refused.append(checked.where("outcome != 'recorded'").drop("original_risk_level"))
-    return JobResult(handled(), {"overrides": log.path, "refused": refused.path})
+    return JobResult(handled(), {"overrides": overrides.path, "refused": refused.path})
 
 
-def collect_false_alarms(spark: SparkSession, data_dir: str, output: str) -> JobResult:
+def collect_false_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    *,
+    store: str | None = None,
+    log: str | None = None,
+) -> JobResult:
     """Write the approvals of claims that were rated for review, and report their number."""
-    overrides, flags = load_tables(spark, data_dir, "reviewer_overrides", "fraud_flags")
-    written = write_claims(false_positives(overrides, flags), output)
-    return JobResult(written, {"false_alarms": written.count(), "output": output})
+    overrides = current_overrides(spark, data_dir, log)
+    alarms = write_claims(false_positives(overrides, current_flags(spark, data_dir, store)), output)
+    return JobResult(alarms, {"false_alarms": alarms.count(), "output": output})
 
 
 def export_extensions(
@@ -74,10 +130,11 @@ def export_extensions(
     data_dir: str,
     output: str,
     *,
+    store: str | None = None,
     base_url: str = exports.DEFAULT_EXTENSION_BASE,
 ) -> JobResult:
     """Write each claim's FHIR extensions as one JSON document per line, without null fields."""
-    saves, flags = load_tables(spark, data_dir, "claim_saves", "fraud_flags")
+    saves, flags = load_table(spark, data_dir, "claim_saves"), current_flags(spark, data_dir, store)
     documents = exports.export_extensions(saves, flags, base_url)
     require_replaceable(spark, output)
     documents.write.json(output, mode="overwrite", ignoreNullFields=True)

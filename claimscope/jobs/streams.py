@@ -1,7 +1,7 @@
 """Streaming jobs over an inbox of Parquet files.
 
 With `every`, such as '1 minute', a job runs until it is stopped. Without, it works through what
-has arrived and ends, and the next run goes on from there.
+has arrived and ends, and the next run goes on from there. `max_files` limits the size of a batch.
 """
 
 from pyspark.sql import SparkSession
@@ -22,10 +22,11 @@ MEASURES = {
 
 
 def stream_clean(
-    spark: SparkSession, inbox: str, output: str, *, every: str | None = None
+    spark: SparkSession, inbox: str, output: str, *, every: str | None = None, max_files: int = 0
 ) -> JobResult:
     """Clean export rows as they arrive, keeping the table at `output` free of repeats."""
-    start_cleaning(read_feed(spark, inbox, "raw_claims"), output, every).awaitTermination()
+    raw = read_feed(spark, inbox, "raw_claims", max_files)
+    start_cleaning(raw, output, every).awaitTermination()
     return JobResult(cleaned_table(spark, output).read(), {"output": output})
 
 
@@ -38,21 +39,28 @@ def stream_flags(
     model_dir: str | None = None,
     profiles_dir: str | None = None,
     every: str | None = None,
+    max_files: int = 0,
 ) -> JobResult:
     """Assess saves as they arrive, by the rules or by rules and model, into the flag store."""
     assessor = Assessor.load(spark, data_dir, model_dir, profiles_dir)
     flags = flag_store(spark, store, earlier=load_table(spark, data_dir, "fraud_flags"))
-    saves = read_feed(spark, inbox, "claim_saves")
+    saves = read_feed(spark, inbox, "claim_saves", max_files)
     write_flag_stream(saves, assessor, flags, every).awaitTermination()
     return JobResult(flag_summary(flags.read()), {"store": store})
 
 
 def stream_counts(
-    spark: SparkSession, measure: str, inbox: str, output: str, *, every: str | None = None
+    spark: SparkSession,
+    measure: str,
+    inbox: str,
+    output: str,
+    *,
+    every: str | None = None,
+    max_files: int = 0,
 ) -> JobResult:
     """Keep 'facility-volume', 'member-frequency' or 'facility-activity' current from saves."""
     if measure not in MEASURES:
         raise ValueError(f"measure must be one of {', '.join(MEASURES)}, got {measure!r}")
     counts = MEASURES[measure](spark, output)
-    counts.start(read_feed(spark, inbox, "claim_saves"), every).awaitTermination()
+    counts.start(read_feed(spark, inbox, "claim_saves", max_files), every).awaitTermination()
     return JobResult(counts.read(), {"output": output})

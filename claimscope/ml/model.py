@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import quoted
@@ -22,7 +23,7 @@ from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.sampling import DEFAULT_SEED
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import FEATURES
-from claimscope.sources.files import read_json, write_json
+from claimscope.sources.files import exists, read_json, write_json
 from claimscope.sources.scratch import materialize
 from claimscope.sources.tables import write_claims
 
@@ -31,7 +32,7 @@ ORDINARY_SCORE = -0.5
 SCORE_COLUMNS = ("raw_score", "anomaly_score", "is_anomaly")
 
 
-class AnomalyModel(Model):
+class AnomalyModel(Model, MLWritable, MLReadable):
     """A scaler, a forest, and the raw score below which a row is an anomaly.
 
     `transform` finds the features by name and adds `raw_score`, `anomaly_score` (raw score minus
@@ -62,29 +63,55 @@ class AnomalyModel(Model):
         is_anomaly = F.coalesce(margin < 0, F.lit(False))
         return rows.withColumns({"anomaly_score": margin, "is_anomaly": is_anomaly})
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the node table, the scaler and, last, the file that makes them a loadable model.
+    def save(self, path: str) -> None:
+        """Save the model in a folder, in place of one that is already there."""
+        self.write().saveImpl(path)
 
-        That file lies in the node table's folder, so a save that replaces the nodes and is then
-        cut short leaves no model, rather than a mixture of two.
-        """
-        write_claims(self.forest.to_table(spark), forest_path(folder))
-        self.scaler.save(spark, scaler_path(folder))
+    def write(self) -> MLWriter:
+        """The writer through which a `PipelineModel` saves this stage."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """The reader behind `load`, which checks that scaler, forest and feature order agree."""
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, model: AnomalyModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        spark, model = self.sparkSession, self.model
+        write_claims(model.forest.to_table(spark), forest_path(path))
+        model.scaler.save(spark, scaler_path(path))
+        stage = {"class": f"{__name__}.{type(model).__name__}"}
+        write_json(spark, f"{path}/metadata/stage.json", stage, indent=None)
+        # The settings go last and beside the nodes, so a save that is cut short leaves no model
+        # rather than a mixture of two.
         settings = {
-            "features": self.features,
-            "threshold": self.threshold,
-            "contamination": self.contamination,
+            "features": model.features,
+            "threshold": model.threshold,
+            "contamination": model.contamination,
         }
-        write_json(spark, f"{forest_path(folder)}/_model.json", settings)
+        write_json(spark, _settings_path(path), settings)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "AnomalyModel":
-        """Read a saved model, checking that scaler, forest and feature order agree."""
-        settings = read_json(spark, f"{forest_path(folder)}/_model.json")
-        nodes = spark.read.schema(NODE_SCHEMA).parquet(forest_path(folder))
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> AnomalyModel:
+        spark = self.sparkSession
+        if not exists(spark, _settings_path(path)):
+            raise ValueError(f"there is no complete model at {path}")
+        settings = read_json(spark, _settings_path(path))
+        nodes = spark.read.schema(NODE_SCHEMA).parquet(forest_path(path))
         forest = Forest.of(nodes, settings["features"])
-        scaler = Scaler.load(spark, scaler_path(folder))
-        return cls(scaler, forest, settings["threshold"], settings["contamination"])
+        scaler = Scaler.load(spark, scaler_path(path))
+        return AnomalyModel(scaler, forest, settings["threshold"], settings["contamination"])
+
+
+def _settings_path(folder: str) -> str:
+    return f"{forest_path(folder)}/_model.json"
 
 
 def forest_path(folder: str) -> str:

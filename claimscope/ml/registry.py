@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.ml.metrics import METRICS
-from claimscope.ml.model import forest_path, scaler_path
+from claimscope.ml.model import AnomalyModel, forest_path, scaler_path
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.commit_log import CommitLog
 
@@ -46,9 +46,10 @@ def register(
     return registry.read().where("is_active").first()["version_id"]
 
 
-def active_model_dir(registry: CommitLog) -> str:
-    """The folder of the newest active model."""
+def load_model(spark: SparkSession, path: str) -> AnomalyModel:
+    """Load the model saved at `path` or, if that is a registry, its newest active model."""
+    registry = model_registry(spark, path)
+    if registry.is_new():
+        return AnomalyModel.load(path)
     active = registry.read().where("is_active").orderBy(F.desc("version_id")).first()
-    if active is None:
-        raise LookupError(f"the registry at {registry.path} has no active model")
-    return active["model_file_path"].removesuffix(forest_path(""))
+    return AnomalyModel.load(active["model_file_path"].removesuffix(forest_path("")))

@@ -62,7 +62,7 @@ def saved_features(spark: SparkSession, data_dir: str) -> str:
 def saved_model(features: DataFrame) -> str:
     """Train the full model on stored features and return the folder it is saved in."""
     folder = scratch_path(features.sparkSession, "model")
-    train_model(features).model.save(features.sparkSession, folder)
+    train_model(features).model.save(folder)
     return folder
 
 

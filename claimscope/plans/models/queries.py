@@ -113,8 +113,8 @@ def frequency_anomaly_screen(
 def retrain_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every claim's scores under a seven-feature model that is refitted, saved and activated."""
     features = inputs.saved_features(spark, data_dir)
-    store = scratch_path(spark, "store")
-    return training.retrain(spark, features, data_dir, store, seed=seed).table
+    folder = scratch_path(spark, "retrained")
+    return training.retrain(spark, features, data_dir, folder, seed=seed).table
 
 
 def activate_model_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators.duplicates import latest_rows
-from claimscope.sources.files import exists, list_names
+from claimscope.sources.files import exists, matching_names
 from claimscope.sources.scratch import local_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -31,10 +31,9 @@ class Commit(NamedTuple):
     batch_id: int
     attempt: str
 
-    @property
-    def folder(self) -> str:
-        """The name of the folder that holds the write."""
-        return f"{self.number:012d}_{self.kind}_{self.batch_id}_{self.attempt}"
+    def folder(self, table_path: str) -> str:
+        """The folder that holds the write."""
+        return f"{table_path}/{self.number:012d}_{self.kind}_{self.batch_id}_{self.attempt}"
 
     @classmethod
     def of(cls, folder: str) -> "Commit":
@@ -43,6 +42,25 @@ class Commit(NamedTuple):
         return cls(int(number), kind, int(batch_id), attempt)
 
 
+def _attempts(spark: SparkSession, path: str) -> list[Commit]:
+    """Every write to a table that was begun, oldest first."""
+    return list(map(Commit.of, matching_names(spark, path + "/[0-9]*_{change,snapshot}_*_*")))
+
+
+def _live(spark: SparkSession, path: str, attempts: list[Commit]) -> Iterator[Commit]:
+    """The finished ones, from the newest back to the latest snapshot."""
+    for commit in reversed(attempts):
+        if exists(spark, f"{commit.folder(path)}/_SUCCESS"):
+            yield commit
+            if commit.kind == "snapshot":
+                return
+
+
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table at `path`; none if it is new or not such a table."""
+    return [commit.folder(path) for commit in _live(spark, path, _attempts(spark, path))]
+
+
 def latest_commit_wins(*key: str) -> Transform:
     """The fold of a table in which writing a key again replaces its row."""
     return lambda rows: latest_rows(rows, key, [COMMIT_NO])
@@ -72,14 +90,14 @@ class CommitLog:
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return next(self._live(self._attempts()), None) is None
+        return not committed_folders(self.spark, self.path)
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current rows. `restrict` picks keys before the fold, so only those are shuffled."""
-        live = list(self._live(self._attempts()))
+        live = committed_folders(self.spark, self.path)
         schema = f"{self.schema}, {COMMIT_NO} bigint"
         if live:
-            rows = self.spark.read.schema(schema).parquet(*map(self._path_of, live))
+            rows = self.spark.read.schema(schema).parquet(*live)
         else:
             rows = local_table(self.spark, [], schema)
         if restrict:
@@ -91,7 +109,7 @@ class CommitLog:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Commit rows, at most one per key. A `batch_id` that is already in is skipped."""
         self._commit(rows, "change", batch_id)
-        if self.fold and len(list(self._live(self._attempts()))) > self.compact_after:
+        if self.fold and len(committed_folders(self.spark, self.path)) > self.compact_after:
             self.compact()
 
     def merge(self, rows: DataFrame) -> None:
@@ -110,13 +128,15 @@ class CommitLog:
 
     def superseded(self) -> list[str]:
         """Folders from before the latest snapshot, which no new reader will open."""
-        attempts = self._attempts()
-        oldest_live = min((commit.number for commit in self._live(attempts)), default=0)
-        return [self._path_of(commit) for commit in attempts if commit.number < oldest_live]
+        attempts = _attempts(self.spark, self.path)
+        live = _live(self.spark, self.path, attempts)
+        oldest_live = min((commit.number for commit in live), default=0)
+        return [commit.folder(self.path) for commit in attempts if commit.number < oldest_live]
 
     def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        attempts = self._attempts()
-        last_batch_id = next((commit.batch_id for commit in self._live(attempts)), NO_BATCH)
+        attempts = _attempts(self.spark, self.path)
+        newest = next(_live(self.spark, self.path, attempts), None)
+        last_batch_id = newest.batch_id if newest else NO_BATCH
         if batch_id is None:
             batch_id = last_batch_id
         elif batch_id <= last_batch_id:
@@ -126,19 +146,4 @@ class CommitLog:
         number = attempts[-1].number + 1 if attempts else 1
         writer = rows.withColumn(COMMIT_NO, F.lit(number).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path_of(Commit(number, kind, batch_id, uuid4().hex[:8])))
-
-    def _attempts(self) -> list[Commit]:
-        """Every write that was begun, oldest first."""
-        return [Commit.of(name) for name in list_names(self.spark, self.path) if name[0].isdigit()]
-
-    def _live(self, attempts: list[Commit]) -> Iterator[Commit]:
-        """The finished ones, from the newest back to the latest snapshot."""
-        for commit in reversed(attempts):
-            if exists(self.spark, f"{self._path_of(commit)}/_SUCCESS"):
-                yield commit
-                if commit.kind == "snapshot":
-                    return
-
-    def _path_of(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.folder}"
+        writer.parquet(Commit(number, kind, batch_id, uuid4().hex[:8]).folder(self.path))

@@ -22,12 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    system, location = locate(spark, pattern)
+    return sorted(entry.getPath().getName() for entry in system.globStatus(location) or ())
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -57,16 +55,16 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     """
     system, location = locate(spark, path)
     if system.exists(location):
-        _, written_by_spark = locate(spark, path + "/{part-*,_SUCCESS,_temporary,_model.json}")
+        _, written_by_spark = locate(spark, path + "/{part-*,_*}")
         if len(system.listStatus(location)) > len(system.globStatus(written_by_spark) or ()):
             raise ValueError(
                 f"{path} holds files that are not earlier output, so it is not replaced"
             )
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
     """Write one small JSON document, replacing an earlier one."""
-    text = json.dumps(document, indent=2, default=str)
+    text = json.dumps(document, indent=indent, default=str)
     system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(text.encode())

@@ -14,6 +14,7 @@ from claimscope.operators.joins import attach_group_stat
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.session import byte_setting, tune
+from claimscope.sources.commit_log import COMMIT_NO, committed_folders
 from claimscope.sources.csv_records import read_csv_records
 from claimscope.sources.files import is_parquet, require_replaceable
 from claimscope.sources.scratch import materialize
@@ -75,7 +76,7 @@ def read_claims(
     multi_line: bool = True,
     many_passes: bool = False,
 ) -> DataFrame:
-    """Read a claims table from Parquet, or from CSV files that share one header.
+    """Read claims from Parquet, from a `CommitLog` that only grows, or from CSV with one header.
 
     Column names are normalised. CSV fields are read as text, so identifiers keep their leading
     zeros, and missing markers become null. `types` converts columns by name, `columns` selects
@@ -85,8 +86,11 @@ def read_claims(
     to split. A job that makes `many_passes` gets a scratch copy of input that had to be parsed or
     numbered, so that this happens only once.
     """
-    is_csv = not is_parquet(tune(spark), path)
-    if is_csv:
+    commits = committed_folders(tune(spark), path)
+    is_csv = not commits and not is_parquet(spark, path)
+    if commits:
+        rows = spark.read.parquet(*commits).drop(COMMIT_NO)
+    elif is_csv:
         rows = null_missing_markers(_read_csv(spark, path, multi_line))
     else:
         rows = normalize_names(spark.read.parquet(path))

@@ -114,6 +114,11 @@ def test_day_first_dates(check):
     )
 
 
+def test_further_date_formats(check):
+    april = dict.fromkeys(["3-4-2025", "03.04.2025 ", "3-Apr-25"], utc("2025-04-03"))
+    check(dates.parse_day_first("x", ["d.M.yyyy", "d-MMM-yy"]), april | {"31.04.2025": None})
+
+
 def test_spreadsheet_serials(check):
     readable = {
         "45870.5": utc("2025-08-01 12:00"),

@@ -6,13 +6,12 @@ import pytest
 from support import assert_same_rows, column, records
 
 from claimscope import cli
+from claimscope.detection.flags import flag_store
 from claimscope.jobs import flagging
 from claimscope.jobs.audit import StagedAudit, audit
 from claimscope.ml.experiment import VARIANTS
-from claimscope.ml.model import AnomalyModel
-from claimscope.ml.registry import active_model_dir, model_registry
+from claimscope.ml.registry import load_model, model_registry
 from claimscope.schemas import CORE_FEATURES
-from claimscope.sources.commit_log import CommitLog
 from claimscope.sources.tables import load_table, table_path
 
 
@@ -47,7 +46,31 @@ def test_from_an_export_to_an_active_model_by_csv(spark, command, small_dir, tmp
     registry = model_registry(spark, str(tmp_path / "store/registry"))
     assert (first["version_id"], second["version_id"]) == (1, 2)
     assert column(registry.read(), "is_active", "version_id") == [False, True]
-    assert AnomalyModel.load(spark, active_model_dir(registry)).features == CORE_FEATURES
+    assert load_model(spark, registry.path).features == CORE_FEATURES
+
+    command("build-profiles", cleaned, tmp_path / "profiles")
+    scoring = ["--model-dir", registry.path, "--profiles-dir", tmp_path / "profiles"]
+    command("flag-saves", small_dir, tmp_path / "flags", *scoring)
+    saved_again = flag_store(spark, str(tmp_path / "flags")).read().where("save_id IS NOT NULL")
+    assert None not in column(saved_again, "anomaly_score")
+
+
+def test_the_claims_desk_works_on_the_streamed_store(spark, command, small_dir, tmp_path):
+    inbox, store, log = (tmp_path / name for name in ("inbox", "store", "log"))
+    load_table(spark, small_dir, "claim_saves").repartition(2).write.parquet(str(inbox))
+    command("stream-flags", inbox, small_dir, store, "--max-files", 1)
+
+    command("queue", store, tmp_path / "page", "--risk-level", "MEDIUM", "--first", 5)
+    page = records(spark.read.parquet(str(tmp_path / "page")))
+    stored_before = column(load_table(spark, small_dir, "fraud_flags"), "claim_id")
+    assert len(page) == 5
+    assert all(row["explanation"] and row["claim_id"] not in stored_before for row in page)
+
+    before = command("collect-false-alarms", small_dir, tmp_path / "alarms")
+    command("record-decisions", small_dir, log, "--store", store)
+    current = ["--store", store, "--log", log]
+    after = command("collect-false-alarms", small_dir, tmp_path / "alarms", *current)
+    assert after["false_alarms"] > before["false_alarms"]
 
 
 def test_unusable_input_ends_a_command_with_a_message(spark, small_dir, tmp_path, capsys):
@@ -103,7 +126,7 @@ def test_recording_twice_appends_nothing_and_keeps_old_rows(spark, odd_dir, tmp_
         flagging.record_decisions(spark, odd_dir, str(tmp_path)).table.toArrow(), first
     )
 
-    log = CommitLog(spark, str(tmp_path / "overrides"), flagging.OVERRIDE_LOG_SCHEMA).read()
+    log = flagging.override_log(spark, str(tmp_path)).read()
     old = load_table(spark, odd_dir, "reviewer_overrides")
     assert_same_rows(log.where("request_id IS NULL").drop("request_id").toArrow(), old.toArrow())
     assert len(set(column(log, "override_id"))) == old.count() + len(

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import plain_forest
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 from support import column, executed_plan, records
 
@@ -111,11 +111,10 @@ def test_tree_samples_are_separate_uniform_draws(rows):
     assert uses.var() == pytest.approx(200 * 0.128 * 0.872, rel=0.15)
 
 
-def test_one_seed_gives_one_model_however_rows_are_spread(rows, fitted):
-    pipeline = Pipeline(stages=[IsolationForest(0.05, NAMES)]).fit(
-        rows.orderBy("noise").repartition(3)
-    )
-    again = pipeline.stages[0]
+def test_one_seed_gives_one_model_however_rows_are_spread(rows, fitted, tmp_path):
+    pipeline = Pipeline(stages=[IsolationForest(0.05, NAMES)])
+    pipeline.fit(rows.orderBy("noise").repartition(3)).save(str(tmp_path / "pipeline"))
+    again = PipelineModel.load(str(tmp_path / "pipeline")).stages[0]
     assert (again.scaler, again.threshold) == (fitted.model.scaler, fitted.model.threshold)
     assert again.forest.nodes.equals(fitted.model.forest.nodes)
 
@@ -127,8 +126,8 @@ def test_too_few_rows_to_learn_from_flag_nothing(rows, size):
 
 
 def test_a_reloaded_model_scores_alike_without_a_shuffle(spark, rows, fitted, tmp_path):
-    fitted.model.save(spark, str(tmp_path))
-    scored = AnomalyModel.load(spark, str(tmp_path)).transform(rows.select(*reversed(rows.columns)))
+    fitted.model.save(str(tmp_path))
+    scored = AnomalyModel.load(str(tmp_path)).transform(rows.select(*reversed(rows.columns)))
     assert column(scored, "anomaly_score", "row_id") == column(
         fitted.scored, "anomaly_score", "row_id"
     )
@@ -140,11 +139,11 @@ def test_a_reloaded_model_scores_alike_without_a_shuffle(spark, rows, fitted, tm
 def test_mismatched_parts_and_inputs_are_refused(spark, rows, fitted, tmp_path):
     with pytest.raises(ValueError, match="missing required columns: delay"):
         fitted.model.transform(rows.drop("delay"))
-    fitted.model.save(spark, str(tmp_path))
+    fitted.model.save(str(tmp_path))
     assert json.loads((tmp_path / "scaler.json").read_text())["features"] == list(NAMES)
     fitted.model.scaler.only(NAMES[::-1]).save(spark, str(tmp_path / "scaler.json"))
     with pytest.raises(ValueError, match="not the forest's"):
-        AnomalyModel.load(spark, str(tmp_path))
+        AnomalyModel.load(str(tmp_path))
 
 
 def test_every_repeat_is_a_permutation_of_all_rows(rows, all_partitions):
