@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import ColumnOrName, as_column, quoted
 
+# Billions of numbers of this many bits can be added in a double without any rounding.
+SLICE_BITS = 20
+
 
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, with NaN and the infinities turned into null."""
@@ -80,21 +84,26 @@ def round_half_even(value: ColumnOrName, places: int) -> Column:
     return F.bround(value, places)
 
 
-def stable_sum(name: str) -> Column:
+def stable_sum(name: str, total_bits: int = 53) -> Column:
     """Aggregate: the sum of a double column, whatever the order of its rows; 0 without values.
 
     A plain sum changes in its last bits with the partitioning, which is enough to grow a different
-    tree from the same seed. Here each value is cut into its whole part and slices of 20 binary
-    places. Slices of one scale add up without rounding, so their order is irrelevant.
+    tree from the same seed. Here each value is cut into slices of 20 binary places. Slices of one
+    scale add up without rounding, so their order is irrelevant while the total stays below
+    2 ** `total_bits`. Beyond that the result is as good as a plain sum.
     """
     value = quoted(name)
-    whole, coarse, fine = (f"rint({value} * {2**bits}d) * {2**-bits}d" for bits in (0, 20, 40))
-    sliced = f"sum({value} - {fine}) + sum({fine} - {coarse}) + sum({coarse} - {whole})"
-    # Slices overflow only for values so large that they have no fraction.
-    fraction = f"if(abs({sliced}) < double('infinity'), {sliced}, 0d)"
-    return F.expr(f"coalesce({fraction} + sum({whole}), 0d)")
-
-
-def stable_mean(name: str) -> Column:
+    coarsest = math.ceil((total_bits - 53) / SLICE_BITS) * SLICE_BITS
+    units = (2.0**bits for bits in range(-2 * SLICE_BITS, coarsest + 1, SLICE_BITS))
+    rounded = [f"rint({value} * {1 / unit}d) * {unit}d" for unit in units]
+    slices = " + ".join(
+        f"sum({finer} - {coarser})" for finer, coarser in pairwise([value, *rounded])
+    )
+    # The fine slices overflow only beside values so large that they would not count anyway.
+    detail = f"if(abs({slices}) < double('infinity'), {slices}, 0d)"
+    return F.expr(f"coalesce({detail} + sum({rounded[-1]}), 0d)")
+
+
+def stable_mean(name: str, total_bits: int = 53) -> Column:
     """Aggregate: the mean built on `stable_sum`; null without values."""
-    return safe_ratio(stable_sum(name), F.count(as_column(name)))
+    return safe_ratio(stable_sum(name, total_bits), F.count(as_column(name)))

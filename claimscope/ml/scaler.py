@@ -14,6 +14,9 @@ from claimscope.operators.reshape import stack_columns
 from claimscope.operators.validation import require_columns
 from claimscope.sources.files import read_json, write_json
 
+# Some features are row counts, so over a hundred billion rows their sums grow this large.
+SUM_BITS, SUM_OF_SQUARES_BITS = 73, 110
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -105,12 +108,12 @@ class _Moments(NamedTuple):
 def _moments(rows: DataFrame, features: Sequence[str]) -> list[_Moments]:
     """The moments of each feature, in order, from one pass; none for an empty table."""
     spread = F.max("value") - F.min("value")
-    mean = F.when(spread > 0, stable_mean("value")).otherwise(F.min("value"))
+    mean = F.when(spread > 0, stable_mean("value", SUM_BITS)).otherwise(F.min("value"))
     measured = (
         stack_columns(rows, features)
         .withColumn("square", F.expr("value * value"))
         .groupBy("column_name")
-        .agg(F.count("*"), spread, mean, stable_mean("square"))
+        .agg(F.count("*"), spread, mean, stable_mean("square", SUM_OF_SQUARES_BITS))
     )
     by_name = {row[0]: _Moments(*row[1:]) for row in measured.collect()}
     return [by_name[name] for name in features if by_name]

@@ -180,14 +180,15 @@ def test_buckets_include_their_upper_edge(check):
         numeric.bucketize("x", [0, 7, 30], ["week"])
 
 
-def test_stable_sum_ignores_order(table):
+@pytest.mark.parametrize(("digits", "total_bits"), [(9, 53), (25, 110)])
+def test_stable_sum_ignores_order(table, digits, total_bits):
     generator = random.Random(1)
-    values = [generator.uniform(-1, 1) * 10 ** generator.randint(-1, 9) for _ in range(5_000)]
+    values = [generator.uniform(-1, 1) * 10 ** generator.randint(-1, digits) for _ in range(5_000)]
     totals = set()
     for partitions in (1, 3, 7):
         generator.shuffle(values)
         rows = table("x double", [(value,) for value in values]).repartition(partitions)
-        totals.add(rows.agg(numeric.stable_sum("x")).first()[0])
+        totals.add(rows.agg(numeric.stable_sum("x", total_bits)).first()[0])
     assert totals == {math.fsum(values)}
 
 
