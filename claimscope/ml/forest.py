@@ -144,10 +144,12 @@ class Forest:
             for batch in batches:
                 index = index or trees.LeafIndex(nodes, feature_count)
                 arrays = batch if isinstance(batch, tuple) else (batch,)
-                columns = [array.to_numpy(zero_copy_only=False) for array in arrays]
+                columns = np.stack([array.to_numpy(zero_copy_only=False) for array in arrays])
                 usable = np.isfinite(columns).all(axis=0)
-                results = evaluate(index, [column[usable] for column in columns])
-                yield results.take(pa.array(np.cumsum(usable) - 1, mask=~usable))
+                # A row equal to the one before, as many shuffled rows are, shares its result.
+                fresh = usable & np.insert((columns[:, 1:] != columns[:, :-1]).any(axis=0), 0, True)
+                results = evaluate(index, [column[fresh] for column in columns])
+                yield results.take(pa.array(np.cumsum(fresh) - 1, mask=~usable))
 
         return F.arrow_udf(isolation_forest, sql_type)(*values)
 

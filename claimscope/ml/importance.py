@@ -1,7 +1,7 @@
 """Permutation importance: how much a model's skill rests on each feature."""
 
 from collections.abc import Mapping, Sequence
-from itertools import product, starmap
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,29 +45,15 @@ def deal_rows(
 def _variations(
     dealt: DataFrame, places: Mapping[str, int], label: str, repeats: int
 ) -> DataFrame:
-    """Each dealt row as it is, and with each feature taken from each of its partners in turn.
-
-    A trial is a feature's place in the vector and a repeat. Nearly half of all partners have the
-    row's own value; such trials get no row, and are listed in the unshuffled row's `trials`.
-    """
-    unshuffled = f"(-1 AS place, {BASELINE} AS repeat)"
-    pairs = product(places.values(), range(1, repeats + 1))
-    shuffles = ", ".join(f"({place} AS place, {repeat} AS repeat)" for place, repeat in pairs)
-    differs = f"t -> NOT dealt[t.repeat].vector[t.place] <=> dealt[{BASELINE}].vector[t.place]"
-    unchanged = f"array_except(array({unshuffled}, {shuffles}), changed)"
-
-    def value(name: str, place: int) -> str:
-        source = f"if(trial.place = {place}, trial.repeat, {BASELINE})"
-        return f"dealt[{source}].vector[{place}] AS {quoted(name)}"
-
-    return (
-        dealt.selectExpr("dealt", f"filter(array({shuffles}), {differs}) AS changed")
-        .selectExpr("*", f"explode(array_prepend(changed, {unshuffled})) AS trial")
-        .selectExpr(
-            f"if(trial.repeat = {BASELINE}, {unchanged}, array(trial)) AS trials",
-            f"dealt[{BASELINE}].label AS {quoted(label)}",
-            *starmap(value, places.items()),
-        )
+    """Each dealt row as it is, and with the feature at each `place` taken from each partner."""
+    pairs = [(-1, BASELINE), *product(places.values(), range(1, repeats + 1))]
+    trials = ", ".join(f"({place} AS place, {repeat} AS repeat)" for place, repeat in pairs)
+    values = (
+        f"dealt[if(place = {place}, repeat, {BASELINE})].vector[{place}] AS {quoted(name)}"
+        for name, place in places.items()
+    )
+    return dealt.selectExpr("dealt", f"inline(array({trials}))").selectExpr(
+        "place", "repeat", f"dealt[{BASELINE}].label AS {quoted(label)}", *values
     )
 
 
@@ -97,7 +83,6 @@ def permutation_importance(
         places = {name: features.index(name) for name in model.features}
         return (
             model.transform(_variations(dealt, places, label, repeats))
-            .select("*", F.inline("trials"))
             .groupBy("place", "repeat")
             .agg(metric.alias("metric"))
             .withColumn("feature", F.get(F.lit(features), "place"))

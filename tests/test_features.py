@@ -22,10 +22,10 @@ def claims(table):
     return table(
         SCHEMA,
         [
-            ("c1", 1000.0, 1000.0, "2025-01-10", "2025-01-08", "A01", "Hill", "m1", "OUTP"),
-            ("c2", 5000.0, 2000.0, "2025-06-01", "2025-01-01", "Z51.9", "Hill", "m1", "OUTP"),
-            ("c3", 2000.0, 2000.0, "2025-01-05", "2025-01-01", "B02", "Lake", "m2", "INP"),
-            ("c4", 3000.0, 0.0, "2025-02-01", "2025-01-30", "Z00.0", "Lake", "m3", "OUTP"),
+            ("c1", 1000.0, 1000.0, "2025-01-10", "2025-01-08", "A01", "Hosp A", "m1", "OUTP"),
+            ("c2", 5000.0, 2000.0, "2025-06-01", "2025-01-01", "Z51.9", "Hosp A", "m1", "OUTP"),
+            ("c3", 2000.0, 2000.0, "2025-01-05", "2025-01-01", "B02", "Hosp B", "m2", "INP"),
+            ("c4", 3000.0, 0.0, "2025-02-01", "2025-01-30", "Z00.0", "Hosp B", "m3", "OUTP"),
         ],
     )
 
@@ -158,7 +158,7 @@ def test_both_tables_are_saved(spark, featured, tmp_path):
 
 
 def test_a_claim_without_a_provider_stops_the_save(spark, claims, tmp_path):
-    claims.replace("Lake", None).write.parquet(str(tmp_path / "cleaned"))
+    claims.replace("Hosp B", None).write.parquet(str(tmp_path / "cleaned"))
     result = build_features(spark, str(tmp_path / "cleaned"), str(tmp_path / "out"))
     assert not result.ok and result.report["unusable_values"] == {"provider_claim_count": 2}
     assert not (tmp_path / "out").exists()
