@@ -136,6 +136,6 @@ def export_extensions(
     """Write each claim's FHIR extensions as one JSON document per line, without null fields."""
     saves, flags = load_table(spark, data_dir, "claim_saves"), current_flags(spark, data_dir, store)
     documents = exports.export_extensions(saves, flags, base_url)
-    require_replaceable(spark, output)
+    require_replaceable(output, documents)
     documents.write.json(output, mode="overwrite", ignoreNullFields=True)
     return JobResult(spark.read.json(output, documents.schema), {"output": output})

@@ -64,6 +64,8 @@ def train_variants(
 
 def train_model(features: DataFrame, variant: str = "full", **settings) -> Fitted:
     """`train_variants` for one of the `VARIANTS`."""
+    if variant not in VARIANTS:
+        raise ValueError(f"variant must be one of {', '.join(VARIANTS)}, got {variant!r}")
     return train_variants(features, {variant: VARIANTS[variant]}, **settings)[variant]
 
 

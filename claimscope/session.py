@@ -14,8 +14,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Speed settings only: no result depends on them.
 RUNTIME_DEFAULTS = {
     # The JVM never compiles a method above 8000 bytes, and cleaning thirty columns in one fused
-    # method goes well past that. With this limit Spark splits the code and runs 3x faster.
+    # method goes well past that. With these limits Spark splits the code and runs 3x faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.maxFields": "24",
     # Parsing and scoring cost far more per byte than reading, so spread small inputs too.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PARQUET_MAGIC = b"PAR1"
 
@@ -48,18 +48,19 @@ def _data_files(system: Any, entries: Iterable) -> Iterator:
             yield from _data_files(system, visible)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Raise `ValueError` unless `path` is free or holds only an earlier job's output.
+def require_replaceable(path: str, rows: DataFrame) -> None:
+    """Raise `ValueError` unless `path` is free, or holds earlier output that `rows` do not read.
 
     Spark empties the folder it overwrites, so a mistyped output path must not get that far.
     """
-    system, location = locate(spark, path)
-    if system.exists(location):
-        _, written_by_spark = locate(spark, path + "/{part-*,_*}")
-        if len(system.listStatus(location)) > len(system.globStatus(written_by_spark) or ()):
-            raise ValueError(
-                f"{path} holds files that are not earlier output, so it is not replaced"
-            )
+    system, location = locate(rows.sparkSession, path)
+    if not system.exists(location):
+        return
+    earlier_output = set(matching_names(rows.sparkSession, path + "/{part-*,_*}"))
+    if len(system.listStatus(location)) > len(earlier_output):
+        raise ValueError(f"{path} holds files that are not earlier output, so it is not replaced")
+    if any(file.rpartition("/")[2] in earlier_output for file in rows.inputFiles()):
+        raise ValueError(f"{path} is also an input, so it is not replaced")
 
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:

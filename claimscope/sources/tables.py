@@ -130,7 +130,8 @@ def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     fields = F.from_csv(
         numbered, F.lit(f"_line_id bigint, {rows.schema.toDDL()}"), CSV_READ_DIALECT
     )
-    parsed = records.where("line_id != header_id").select(fields.alias("row")).select("row.*")
+    body = records.where("line_id != header_id AND line_text != ''")
+    parsed = body.select(fields.alias("row")).select("row.*")
     if "row_id" in rows.columns:
         return parsed.drop("_line_id")
     return parsed.withColumnRenamed("_line_id", "row_id")
@@ -149,7 +150,7 @@ def write_claims(rows: DataFrame, path: str, file_format: str = "parquet") -> Da
     """Write a table as 'parquet' or 'csv', replacing earlier output, and return a scan of it."""
     if file_format not in ("parquet", "csv"):
         raise ValueError(f"file_format must be 'parquet' or 'csv', got {file_format!r}")
-    require_replaceable(rows.sparkSession, path)
+    require_replaceable(path, rows)
     writer = rows.write.mode("overwrite")
     reader = rows.sparkSession.read.schema(rows.schema)
     if file_format == "parquet":

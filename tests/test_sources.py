@@ -83,6 +83,13 @@ def test_only_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "export.csv").read_text() == "a\n1\n"
 
 
+def test_an_input_is_not_replaced_by_its_own_result(spark, tmp_path):
+    written = write_claims(spark.range(3), str(tmp_path))
+    with pytest.raises(ValueError, match="also an input"):
+        write_claims(written.where("id > 0"), str(tmp_path))
+    assert written.count() == 3
+
+
 def test_defaults_leave_chosen_settings_alone(spark):
     defaults = {"spark.sql.shuffle.partitions": "999", "spark.claimscope.example": "on"}
     with temporary_defaults(spark, defaults):
