@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from odd_tables import export_row, save, stored_flag
 from pyspark.errors import StreamingQueryException
-from support import assert_same_rows, records, utc
+from support import assert_same_rows, column, records, utc
 
 from claimscope.claims.cleaning import clean_claims
 from claimscope.detection.events import Lookups
@@ -136,6 +136,22 @@ def test_facility_volume_equals_counting_by_hand(spark, deliver, saves, tmp_path
     }
 
 
+def test_a_running_stream_revises_later_days_for_a_late_claim(spark, table, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    volume = FacilityVolume(spark, str(tmp_path / "volume"))
+    query = volume.start(read_feed(spark, str(inbox), "claim_saves"), every="100 milliseconds")
+    try:
+        for claim_id, day, totals in [(1, 20, [1]), (1, 20, [1]), (2, 10, [1, 2])]:
+            filed = {"facility_id": 1, "date_claimed": date(2025, 7, day)}
+            arrival = table("claim_saves", [save(claim_id, claim_id, "2025-08-01", **filed)])
+            arrival.write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert column(volume.read(), "claims_30d", "date_claimed") == totals
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("limit", [0, 10**9])
 def test_member_frequency_follows_corrections(
     spark, deliver, saves, tmp_path, broadcast_limit, limit
