@@ -107,7 +107,7 @@ class CommitLog:
         return rows.drop(COMMIT_NO)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Commit rows, at most one per key. A `batch_id` that is already in is skipped."""
+        """Commit rows, at most one per key. A replay of the last `batch_id` is skipped."""
         self._commit(rows, "change", batch_id)
         if self.fold and len(committed_folders(self.spark, self.path)) > self.compact_after:
             self.compact()
@@ -139,7 +139,12 @@ class CommitLog:
         last_batch_id = newest.batch_id if newest else NO_BATCH
         if batch_id is None:
             batch_id = last_batch_id
-        elif batch_id <= last_batch_id:
+        elif batch_id < last_batch_id:
+            raise ValueError(
+                f"{self.path} already holds batch {last_batch_id}, so batch {batch_id} is no "
+                "replay; the stream has lost its checkpoint"
+            )
+        elif batch_id == last_batch_id:
             # A replayed batch must still run, or the stream's state would not be saved.
             rows.write.format("noop").mode("append").save()
             return

@@ -120,9 +120,8 @@ def test_given_labels_and_signals_are_trusted(table):
     row = features.backfill_signals(features.add_proxy_label(given)).first()
     assert (row[LABEL], row.icd_code_missing, row.had_pre_audit_adjustment) == (1, 1, 0)
     adjustments = table("id int, amount_adjustment double", [(1, 0.0), (2, -1.0), (3, None)])
-    assert column(
-        features.backfill_signals(adjustments), "had_pre_audit_adjustment", "id"
-    ) == [0, 1, 1]
+    actual = column(features.backfill_signals(adjustments), "had_pre_audit_adjustment", "id")
+    assert actual == [0, 1, 1]
 
 
 def test_the_conservative_variant_omits_what_restates_the_label(featured):

@@ -115,9 +115,8 @@ def test_a_stopped_audit_resumes_with_the_same_result(spark, small_dir, tmp_path
 
 def test_flagging_twice_changes_nothing(spark, odd_dir, tmp_path):
     first = records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id")
-    assert repr(
-        records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id")
-    ) == repr(first)
+    actual = repr(records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id"))
+    assert actual == repr(first)
 
 
 def test_recording_twice_appends_nothing_and_keeps_old_rows(spark, odd_dir, tmp_path):

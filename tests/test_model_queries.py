@@ -96,9 +96,8 @@ def test_trees_are_well_formed(run):
     nodes = run("grow_isolation_trees").set_index("node_no", append=True)
     assert nodes.xs(1, level="node_no").row_count.to_dict() == dict.fromkeys(range(1, 201), 256)
     assert nodes.depth.max() == 8 and nodes.row_count.min() >= 1
-    assert nodes.feature.isna().equals(nodes.threshold.isna()) and set(
-        nodes.feature.dropna()
-    ) == set(FEATURES)
+    assert nodes.feature.isna().equals(nodes.threshold.isna())
+    assert set(nodes.feature.dropna()) == set(FEATURES)
     sizes, splits = nodes.row_count.to_dict(), nodes.dropna().index
     assert len(nodes) == 200 + 2 * len(splits)
     assert all(

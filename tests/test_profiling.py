@@ -95,9 +95,8 @@ def test_duplicates(table):
     rows = table("id int, key string, amount int", lines)
     kept = duplicates.drop_exact_duplicates(rows, "id", copies="copies")
     assert dict(kept.select("id", "copies").collect()) == {1: 2, 2: 1, 4: 1, 5: 1, 6: 1}
-    assert column(
-        duplicates.rows_sharing_key(rows, "key"), "rows_with_key", "id"
-    ) == [3, 3, 3, 2, 2]
+    actual = column(duplicates.rows_sharing_key(rows, "key"), "rows_with_key", "id")
+    assert actual == [3, 3, 3, 2, 2]
     assert tuple(duplicates.duplicate_key_audit(rows, "key", "amount").first()) == (5, 1, 1)
     assert set(column(duplicates.distinct_values(rows, ["key"]), "value")) == {"a", "", None}
     assert column(duplicates.latest_rows(rows, ["key"], ["amount", "id"]), "id", "id") == [2, 5, 6]

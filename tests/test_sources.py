@@ -46,9 +46,8 @@ def test_large_csv_files_are_numbered_in_order_and_must_share_a_header(spark, tm
 
 def test_whole_numbers_written_as_doubles_are_accepted(spark, tmp_path):
     (tmp_path / "counts.csv").write_text("n,other\n12.0,x\n,x\n")
-    assert column(
-        read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id"
-    ) == [12, None]
+    actual = column(read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id")
+    assert actual == [12, None]
 
 
 @pytest.mark.parametrize(
@@ -121,8 +120,11 @@ def log(spark, tmp_path):
 
 def test_commits_update_compact_and_skip_replays(table, log):
     assert log.is_new() and log.read().isEmpty()
-    for batch_id in [0, 1, 2, 3, 4, 4, 2]:
+    for batch_id in range(5):
         log.append(table(log.schema, [(0, batch_id), (batch_id + 1, 1)]), batch_id)
+    log.append(table(log.schema, [(0, 99)]), batch_id=4)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        log.append(table(log.schema, [(0, 99)]), batch_id=2)
     assert dict(log.read().collect()) == {0: 4, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     assert len(log.superseded()) == 4
 
