@@ -22,6 +22,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split oversized join partitions even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long texts would otherwise reach each Python worker 64 MB at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 STARTUP_DEFAULTS = {
@@ -34,8 +36,8 @@ STARTUP_DEFAULTS = {
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:

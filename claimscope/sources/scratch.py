@@ -8,7 +8,7 @@ Each Python process works in a folder of its own there, which is removed when Sp
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimscope.session import is_local
+from claimscope.session import is_local, temporary_defaults
 from claimscope.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_PINNED_ROWS = 2_000
 
 _own_folders: dict[str, str] = {}
@@ -67,13 +68,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
-    """Compute `rows` once into the shared folder and return a scan of the result."""
-    path = scratch_path(rows.sparkSession, label)
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a path that is still free, and return a scan of them."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
+    """Compute `rows` once into the shared folder and return a scan of the result."""
+    return write_new(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A `scratch_scope` for bulky steps, which also frees each shuffle when its query ends.
+
+    It yields a stand-in for `materialize`, for the results that must outlive the block.
+    """
+    results = scratch_path(spark, "results")
+    with scratch_scope(spark), temporary_defaults(spark, {SHUFFLE_CLEANUP: "true"}):
+        yield lambda rows, label: write_new(rows, f"{results}/{label}-{uuid4().hex}")
+
+
 def pin(rows: DataFrame, label: str = "table") -> DataFrame:
     """Like `materialize`, for a result that is usually tiny: a few rows are kept in the plan."""
     head = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
