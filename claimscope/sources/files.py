@@ -63,12 +63,16 @@ def require_replaceable(path: str, rows: DataFrame) -> None:
         raise ValueError(f"{path} is also an input, so it is not replaced")
 
 
-def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
-    """Write one small JSON document, replacing an earlier one."""
-    text = json.dumps(document, indent=indent, default=str)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
+    """Write one small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=indent, default=str).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -39,20 +39,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession) -> str:
+def own_folder(spark: SparkSession) -> str:
+    """This process's part of the shared folder, as a full URI."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
         folder = f"{shared}/claimscope-{uuid4().hex}"
         system, location = locate(spark, folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        _own_folders[shared] = folder
+        _own_folders[shared] = system.makeQualified(location).toString()
     return _own_folders[shared]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope_folder.get() or own_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
