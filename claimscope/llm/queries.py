@@ -108,7 +108,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its repetition measures, the rules it fails, and whether it is kept."""
-    return judge_quality(corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
+    judged = judge_quality(corpus_table(spark, data_dir).select("doc_id", "text")).drop("text")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
