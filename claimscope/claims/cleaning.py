@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.columns import quoted
 from claimscope.functions.dates import coerce_timestamp, from_excel_serial, parse_day_first
 from claimscope.functions.numeric import finite, flag
-from claimscope.functions.text import parse_money, sha_hash
+from claimscope.functions.text import parse_money, row_digest, sha_hash
 from claimscope.operators.duplicates import drop_exact_duplicates
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import (
@@ -52,6 +52,9 @@ FILL_VALUES = {
     "diagnosis_code": "OTHERS",
 }
 
+# The text columns that cleaning still reads after repeats are removed.
+DECIDING_TEXT = ("prod_currency", "inv_currency", "benefit_code", "icd_code")
+
 NEEDED_FIELDS = tuple(name for name in EXPORT_FIELDS if name not in (*NAME_COLUMNS, "doctor"))
 
 
@@ -202,3 +205,14 @@ def clean_claims(
     # Copies share their currency, so this filter may run first, where it reaches the scan.
     export = filter_currency(require_columns(normalize_names(raw), NEEDED_FIELDS), currency)
     return finish_claims(deduplicate_claims(prepare_claims(export, currency, hasher)), currency)
+
+
+def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of `clean_claims`. The other texts cross the shuffle as one digest per row."""
+    export = filter_currency(require_columns(normalize_names(raw), NEEDED_FIELDS))
+    prepared = prepare_claims(export)
+    others = prepared.drop(*columns, *DECIDING_TEXT).dtypes
+    unused = {name: sql_type for name, sql_type in others if sql_type == "string"}
+    blanks = dict.fromkeys(unused, F.lit(None).cast("string"))
+    narrow = prepared.withColumns({"_digest": row_digest(unused), **blanks})
+    return finish_claims(deduplicate_claims(narrow)).select(*columns)

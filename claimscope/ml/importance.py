@@ -33,7 +33,8 @@ def deal_rows(
         F.explode(F.sequence(F.lit(BASELINE), F.lit(repeats))).alias("repeat"),
         id_col,
     ).withColumn("ticket", draw(seed, "shuffle", "repeat", id_col))
-    ordered = scan_in_order(copies, ["ticket", id_col], ["repeat"], number="position")
+    ordered = scan_in_order(copies, ["repeat", "ticket", id_col])
+    ordered = ordered.withColumn("position", F.col("row_no") % max(rows.count(), 1))
     # Each of these small rows will be scored dozens of times, so keep all tasks in use.
     return (
         ordered.repartition(shuffle_partitions(rows.sparkSession), "position")

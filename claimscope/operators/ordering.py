@@ -12,6 +12,9 @@ from claimscope.sources.scratch import local_table, materialize
 
 SLICE = "_slice"
 
+# `monotonically_increasing_id` counts a partition's rows up from a multiple of this.
+IDS_PER_PARTITION = 2**33
+
 
 def scan_in_order(
     rows: DataFrame,
@@ -33,19 +36,25 @@ def scan_in_order(
     corrected by what it had reached there.
     """
     totals, previous = dict(totals or {}), dict(previous or {})
-    window = Window.partitionBy(SLICE, *partition_by).orderBy(*order_by)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = materialize(
-        rows.repartitionByRange(*partition_by, *order_by)
-        .withColumn(SLICE, F.spark_partition_id())
-        .repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
-        .withColumns(
-            {number: F.count("*").over(so_far)}
-            | {name: F.sum(source).over(so_far) for name, source in totals.items()}
-            | {name: F.lag(source).over(window) for name, source in previous.items()}
-        ),
-        "sorted-slices",
-    )
+    sliced = rows.repartitionByRange(*partition_by, *order_by)
+    if partition_by or totals or previous:
+        window = Window.partitionBy(SLICE, *partition_by).orderBy(*order_by)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        scanned = (
+            sliced.withColumn(SLICE, F.spark_partition_id())
+            .repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
+            .withColumns(
+                {number: F.count("*").over(so_far)}
+                | {name: F.sum(source).over(so_far) for name, source in totals.items()}
+                | {name: F.lag(source).over(window) for name, source in previous.items()}
+            )
+        )
+    else:
+        # Plain numbering needs no window, which saves the window's shuffle.
+        place = F.monotonically_increasing_id() % IDS_PER_PARTITION + 1
+        in_order = sliced.sortWithinPartitions(*order_by)
+        scanned = in_order.withColumns({SLICE: F.spark_partition_id(), number: place})
+    scanned = materialize(scanned, "sorted-slices")
 
     summed = [number, *totals]
     carried = _carried_into_slices(scanned, partition_by, summed, previous)
