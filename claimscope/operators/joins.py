@@ -22,6 +22,10 @@ GROUP_ROWS = "_group_rows"
 # A salted slice of a hot key holds about a quarter of an average task's rows.
 SLICES_PER_TASK = 4
 
+# A pushed-down filter has at most so many key ranges, and keeps none apart by a smaller gap.
+KEY_RANGES = 512
+MIN_RANGE_GAP = 1024
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size of `table`, taken from its files, is within the broadcast limit."""
@@ -47,6 +51,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return _salted_join(rows, table, on, how, usage)
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A semi join on an integer key that lets a scan of sorted files skip what it does not need.
+
+    The wanted keys are covered by at most `KEY_RANGES` ranges, which are pushed down as a filter.
+    """
+    keys = wanted.select(key).dropna()
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return rows.limit(0)
+    width = max(MIN_RANGE_GAP, (high - low) // (KEY_RANGES - 1) + 1)
+    cells = keys.groupBy(F.expr(f"{quoted(key)} DIV {width}")).agg(F.min(key), F.max(key))
+    ranges: list[list[int]] = []
+    for _, first, last in sorted(cells.collect()):
+        if ranges and first - ranges[-1][1] < MIN_RANGE_GAP:
+            ranges[-1][1] = last
+        else:
+            ranges.append([first, last])
+    return rows.where(_in_ranges(quoted(key), ranges)).join(keys, key, "left_semi")
+
+
+def _in_ranges(key: str, ranges: Sequence[Sequence[int]]) -> str:
+    """A condition nested like a binary search, so that a row takes few comparisons."""
+    whole = f"{key} >= {ranges[0][0]} AND {key} <= {ranges[-1][1]}"
+    if len(ranges) == 1:
+        return whole
+    half = len(ranges) // 2
+    return f"{whole} AND ({_in_ranges(key, ranges[:half])} OR {_in_ranges(key, ranges[half:])})"
+
+
 def group_stats(rows: DataFrame, on: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by key, adding `GROUP_ROWS`. A row with a null key belongs to no group."""
     keyed = rows.dropna(subset=list(on))

@@ -5,7 +5,9 @@ has marked it `_SUCCESS`. Readers take the latest snapshot and the changes after
 overwritten or deleted; `superseded` lists the folders that a retention job may remove.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators.duplicates import latest_rows
+from claimscope.operators.joins import fits_broadcast
 from claimscope.sources.files import exists, matching_names
 from claimscope.sources.scratch import local_table
 
@@ -20,45 +23,80 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # The column in which a fold finds the number of the commit that wrote each row.
 COMMIT_NO = "commit_no"
-NO_BATCH = -1
+
+# Commits beyond the first so many go to subfolders of as many, so that listings stay short.
+COMMITS_PER_PAGE = 1000
+
+
+class Batch(NamedTuple):
+    """A numbered write of one stream. A stream gets a new id when it loses its checkpoint."""
+
+    number: int
+    stream_id: str = ""
+
+
+NO_BATCH = Batch(-1)
 
 
 class Commit(NamedTuple):
-    """One write. `batch_id` is the last stream batch that the table held after it."""
+    """One write, with the last batch that the table held after it.
+
+    A change of a `level` above 0 holds, and replaces, the changes from number `first` on.
+    """
 
     number: int
     kind: str
-    batch_id: int
-    attempt: str
-
-    def folder(self, table_path: str) -> str:
-        """The folder that holds the write."""
-        return f"{table_path}/{self.number:012d}_{self.kind}_{self.batch_id}_{self.attempt}"
+    batch: Batch
+    first: int
+    level: int
+    folder: str
 
     @classmethod
-    def of(cls, folder: str) -> "Commit":
-        """The commit that a folder name stands for."""
-        number, kind, batch_id, attempt = folder.split("_")
-        return cls(int(number), kind, int(batch_id), attempt)
+    def at(cls, folder: str) -> "Commit":
+        """The commit that a folder's name stands for."""
+        number, kind, batch, _attempt = folder.rpartition("/")[2].split("_")
+        kind, *merged = kind.split("-")
+        batch_number, _, stream_id = batch.partition("@")
+        first, level = map(int, merged or (number, 0))
+        return cls(int(number), kind, Batch(int(batch_number), stream_id), first, level, folder)
 
 
-def _attempts(spark: SparkSession, path: str) -> list[Commit]:
-    """Every write to a table that was begun, oldest first."""
-    return list(map(Commit.of, matching_names(spark, path + "/[0-9]*_{change,snapshot}_*_*")))
+def _page(path: str, number: int) -> str:
+    start = number - number % COMMITS_PER_PAGE
+    return f"{path}/from-{start:012d}" if start else path
 
 
-def _live(spark: SparkSession, path: str, attempts: list[Commit]) -> Iterator[Commit]:
-    """The finished ones, from the newest back to the latest snapshot."""
-    for commit in reversed(attempts):
-        if exists(spark, f"{commit.folder(path)}/_SUCCESS"):
-            yield commit
-            if commit.kind == "snapshot":
-                return
+def _page_starts(spark: SparkSession, path: str) -> list[int]:
+    names = matching_names(spark, f"{path}/from-[0-9]*")
+    return [*(int(name.removeprefix("from-")) for name in reversed(names)), 0]
+
+
+def _attempts_on(spark: SparkSession, page: str) -> list[Commit]:
+    names = matching_names(spark, page + "/[0-9]*_{change,snapshot}*_*_*")
+    return [Commit.at(f"{page}/{name}") for name in reversed(names)]
+
+
+def _attempts(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """Every write to a table that was begun, newest first."""
+    for start in _page_starts(spark, path):
+        yield from _attempts_on(spark, _page(path, start))
+
+
+def _live(spark: SparkSession, path: str) -> Iterator[Commit]:
+    """The finished writes that no later one has replaced, newest first."""
+    replaced_from = math.inf
+    for start in _page_starts(spark, path):
+        if start >= replaced_from:
+            continue
+        for commit in _attempts_on(spark, _page(path, start)):
+            if commit.number < replaced_from and exists(spark, f"{commit.folder}/_SUCCESS"):
+                yield commit
+                replaced_from = 0 if commit.kind == "snapshot" else commit.first
 
 
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that make up the table at `path`; none if it is new or not such a table."""
-    return [commit.folder(path) for commit in _live(spark, path, _attempts(spark, path))]
+    return [commit.folder for commit in _live(spark, path)]
 
 
 def latest_commit_wins(*key: str) -> Transform:
@@ -70,8 +108,13 @@ class CommitLog:
     """A table with one writer at a time.
 
     `fold` reduces all rows written for a key to its current row; without one, rows only
-    accumulate. A folded table is compacted after every `compact_after` changes, so a small update
-    costs a small write while a read opens a bounded number of folders.
+    accumulate. Whenever `merge_after` changes of one level have gathered, they are merged into one
+    of the next. So a read opens few folders, and an update never rewrites the snapshot; only
+    `merge` and `compact` do.
+
+    `key` is a column that is equal in all rows that fold together. With it, reading folds only the
+    keys that have changes. If the table is `clustered`, each folder is also sorted by that column,
+    so that a filter on it skips most of the data.
     """
 
     def __init__(
@@ -80,37 +123,55 @@ class CommitLog:
         path: str,
         schema: str,
         fold: Transform | None = None,
-        compact_after: int = 64,
+        *,
+        key: str | None = None,
+        clustered: bool = False,
+        merge_after: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.fold = fold
-        self.compact_after = compact_after
+        self.key = key
+        self.clustered = clustered
+        self.merge_after = merge_after
 
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not committed_folders(self.spark, self.path)
+        return next(_live(self.spark, self.path), None) is None
+
+    def last_batch(self) -> Batch:
+        """The last batch that was appended, or `NO_BATCH`."""
+        return next((commit.batch for commit in _live(self.spark, self.path)), NO_BATCH)
 
     def read(self, restrict: Transform | None = None) -> DataFrame:
         """The current rows. `restrict` picks keys before the fold, so only those are shuffled."""
-        live = committed_folders(self.spark, self.path)
-        schema = f"{self.schema}, {COMMIT_NO} bigint"
-        if live:
-            rows = self.spark.read.schema(schema).parquet(*live)
+        live = list(_live(self.spark, self.path))
+        rows = restrict(self._scan(live)) if restrict and live else self._scan(live)
+        if not self.fold or len(live) < 2:
+            return rows.drop(COMMIT_NO)
+        changes, base = self._scan(live[:-1]), self._scan(live[-1:])
+        if restrict or not self.key or not fits_broadcast(changes):
+            return self.fold(rows).drop(COMMIT_NO)
+        changed = F.broadcast(changes.select(self.key))
+        folded = self.fold(base.join(changed, self.key, "left_semi").unionByName(changes))
+        untouched = base.join(changed, self.key, "left_anti")
+        return folded.drop(COMMIT_NO).unionByName(untouched.drop(COMMIT_NO))
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Commit rows, at most one per key. A replay of the last `batch` is skipped."""
+        last = self.last_batch()
+        if batch and (batch.number < last.number or last.stream_id not in ("", batch.stream_id)):
+            raise ValueError(
+                f"{self.path} holds batches up to {last}, which {batch} does not follow; "
+                "the stream has lost its checkpoint"
+            )
+        if batch and batch.number == last.number:
+            # A replayed batch must still run, or the stream's state would not be saved.
+            rows.write.format("noop").mode("append").save()
         else:
-            rows = local_table(self.spark, [], schema)
-        if restrict:
-            rows = restrict(rows)
-        if self.fold and len(live) > 1:
-            rows = self.fold(rows)
-        return rows.drop(COMMIT_NO)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Commit rows, at most one per key. A replay of the last `batch_id` is skipped."""
-        self._commit(rows, "change", batch_id)
-        if self.fold and len(committed_folders(self.spark, self.path)) > self.compact_after:
-            self.compact()
+            self._commit(rows, "change", batch or last)
+        self._merge_changes()
 
     def merge(self, rows: DataFrame) -> None:
         """Fold any number of rows per key straight into a new snapshot: the way for bulk loads."""
@@ -120,35 +181,40 @@ class CommitLog:
 
     def replace(self, rows: DataFrame) -> None:
         """Commit `rows` as the whole table."""
-        self._commit(rows, "snapshot", None)
+        self._commit(rows, "snapshot", self.last_batch())
 
     def compact(self) -> None:
         """Rewrite the table as one snapshot."""
         self.replace(self.read())
 
     def superseded(self) -> list[str]:
-        """Folders from before the latest snapshot, which no new reader will open."""
-        attempts = _attempts(self.spark, self.path)
-        live = _live(self.spark, self.path, attempts)
-        oldest_live = min((commit.number for commit in live), default=0)
-        return [commit.folder(self.path) for commit in attempts if commit.number < oldest_live]
-
-    def _commit(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
-        attempts = _attempts(self.spark, self.path)
-        newest = next(_live(self.spark, self.path, attempts), None)
-        last_batch_id = newest.batch_id if newest else NO_BATCH
-        if batch_id is None:
-            batch_id = last_batch_id
-        elif batch_id < last_batch_id:
-            raise ValueError(
-                f"{self.path} already holds batch {last_batch_id}, so batch {batch_id} is no "
-                "replay; the stream has lost its checkpoint"
-            )
-        elif batch_id == last_batch_id:
-            # A replayed batch must still run, or the stream's state would not be saved.
-            rows.write.format("noop").mode("append").save()
-            return
-        number = attempts[-1].number + 1 if attempts else 1
+        """The folders of replaced or abandoned writes, which no new reader will open."""
+        live = list(_live(self.spark, self.path))
+        earlier = (c for c in _attempts(self.spark, self.path) if live and c < live[0])
+        return [commit.folder for commit in earlier if commit not in live]
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = f"{self.schema}, {COMMIT_NO} bigint"
+        if not commits:
+            return local_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
+
+    def _merge_changes(self) -> None:
+        while True:
+            changes = [commit for commit in _live(self.spark, self.path) if commit.kind == "change"]
+            peers = list(takewhile(lambda commit: commit.level == changes[0].level, changes))
+            if len(peers) < self.merge_after:
+                return
+            rows, kind = self._scan(peers), f"change-{peers[-1].first}-{peers[0].level + 1}"
+            self._commit(self.fold(rows) if self.fold else rows, kind, peers[0].batch)
+
+    def _commit(self, rows: DataFrame, kind: str, batch: Batch) -> None:
+        number = next((commit.number for commit in _attempts(self.spark, self.path)), 0) + 1
+        if self.clustered:
+            # A single change is small, and not worth a shuffle of its own.
+            rows = rows if kind == "change" else rows.repartitionByRange(self.key)
+            rows = rows.sortWithinPartitions(self.key)
         writer = rows.withColumn(COMMIT_NO, F.lit(number).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(Commit(number, kind, batch_id, uuid4().hex[:8]).folder(self.path))
+        name = f"{number:012d}_{kind}_{batch.number}@{batch.stream_id}_{uuid4().hex[:8]}"
+        writer.parquet(f"{_page(self.path, number)}/{name}")

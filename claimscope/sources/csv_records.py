@@ -4,96 +4,144 @@ Spark gives a whole file to one task if its fields may hold line breaks. Here fi
 tasks by physical line, and the lines inside a quoted field are then joined again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.text import CSV_FIELD, CSV_QUOTED_TEXT
-from claimscope.operators.joins import GROUP_ROWS, attach_group_stat, group_stats, join_back, lookup
+from claimscope.operators.joins import GROUP_ROWS, attach_group_stat, join_back
 from claimscope.operators.ordering import scan_in_order
 from claimscope.session import tune
-from claimscope.sources.scratch import materialize
+from claimscope.sources.scratch import local_table, materialize
 
-# A quote left open for longer than this is taken for a cut-off record.
-MAX_RECORD_LINES = 10_000
+SPLIT = ("file_name", "file_block_start")
 
 # How a physical line can take part in a record that spans lines.
 OPENS_QUOTE = rf'^(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT}\z'
 STAYS_IN_QUOTE = rf'^{CSV_QUOTED_TEXT}(?:",(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT})?\z'
 CLOSES_QUOTE = rf'^{CSV_QUOTED_TEXT}"(?:,{CSV_FIELD})*+\r?\z'
+# A whole record, a carriage return, and more on the same line.
+UNBROKEN_RECORDS = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\r++[^\r]"
 
 
-def without_files(rows: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The rows whose `file_name` does not occur in `known`."""
-    if known is None:
-        return rows
-    return lookup(rows, known.select("file_name").distinct(), ["file_name"], "left_anti")
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The `path`, `length` and `modified` time of each data file at or under `paths`."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path", "length", "modificationTime AS modified")
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, first_line_id: int = 1, skip: DataFrame | None = None
+    spark: SparkSession, paths: str | Sequence[str], first_line_id: int = 1
 ) -> DataFrame:
-    """The record table of a CSV file, or of the files in one folder that are not named in `skip`.
+    """The record table of the CSV files at or under `paths`; `file_name` is the full URI.
 
-    Ids rise from `first_line_id`, by file name and then position. A quote that is never properly
-    closed spoils its own line only.
+    A record's id is the number of its first line, counted from `first_line_id` through all files in
+    the order of their paths. Neither ids nor records depend on how files are split. A record may
+    have any length. A quote that is never properly closed spoils its own line only, and a file
+    whose lines end in a bare carriage return is refused.
     """
-    scan = tune(spark).read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name",
+    scan = tune(spark).read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    text = F.col("value")
+    # An edge is a line that cannot lie wholly inside a quoted field.
+    opens, closes = text.rlike(OPENS_QUOTE), text.rlike(CLOSES_QUOTE)
+    edge = F.struct(opens.alias("opens"), closes.alias("closes"))
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("file_name"),
         "_metadata.file_block_start",
-        "monotonically_increasing_id() AS scan_id",
-        "value AS line_text",
-    )
-    lines = _numbered_lines(materialize(without_files(scan, skip), "lines"), first_line_id)
-    members = _multi_line_spans(lines).selectExpr("first_id", "explode(span) AS line_id")
-    members = materialize(members, "record-lines")
-
-    in_order = F.array_sort(F.collect_list(F.struct("line_id", "line_text")))
-    joined = (
-        lines.join(members, "line_id")
-        .groupBy(F.col("first_id"), "file_name")
-        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
-        .withColumnRenamed("first_id", "line_id")
+        F.monotonically_increasing_id().alias("scan_id"),
+        text.alias("line_text"),
+        F.when(text.contains('"') & ~text.rlike(STAYS_IN_QUOTE), edge).alias("edge"),
     )
-    records = lines.join(members, "line_id", "left_anti").unionByName(joined)
+    lines = materialize(lines, "lines")
+    splits = _describe_splits(lines)
+    lines = _numbered_lines(lines, splits, first_line_id)
+    records = lines.select("line_id", "file_name", "line_text")
+    if any(split.opens for split in splits):
+        spans = _quoted_spans(lines)
+        spans = _unchain(spans) if any(split.closes_and_opens for split in splits) else spans
+        records = _join_spans(records, spans)
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
-def _numbered_lines(lines: DataFrame, first_line_id: int) -> DataFrame:
-    """Physical lines with consecutive ids. Only the counts of each file split are sorted."""
-    split = ["file_name", "file_block_start"]
-    splits = group_stats(lines, split, F.max("scan_id").alias("last_scan_id"))
-    splits = scan_in_order(splits, split, totals={"lines_so_far": GROUP_ROWS})
-    return join_back(lines, splits, split, "inner").selectExpr(
-        f"lines_so_far - (last_scan_id - scan_id) + {first_line_id - 1} AS line_id",
-        "file_name",
-        "line_text",
+def _describe_splits(lines: DataFrame) -> list[Row]:
+    """One row for each file split, in order: no more than Spark itself holds to plan the scan."""
+    text = F.col("line_text")
+    is_unbroken = F.rtrim(text, F.lit("\r")).contains("\r") & text.rlike(UNBROKEN_RECORDS)
+    splits = lines.groupBy(*SPLIT).agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("min(scan_id) AS first_scan_id"),
+        F.expr("max(nvl2(edge, scan_id, NULL)) AS last_edge"),
+        F.expr("max(if(edge.opens, scan_id, NULL)) AS last_opening"),
+        F.expr("bool_or(edge.opens) AS opens"),
+        F.expr("bool_or(edge.opens AND edge.closes) AS closes_and_opens"),
+        F.min(F.when(is_unbroken, F.col("scan_id"))).alias("first_unbroken"),
     )
+    splits = sorted(splits.collect(), key=itemgetter(*SPLIT))
+    for split in splits:
+        if split.file_block_start == 0 and split.first_unbroken == split.first_scan_id:
+            raise ValueError(f"the lines of {split.file_name} end in a bare carriage return")
+    return splits
 
 
-def _multi_line_spans(lines: DataFrame) -> DataFrame:
-    """The `first_id` and `span` of line ids of each record that covers several lines.
+def _numbered_lines(lines: DataFrame, splits: list[Row], first_line_id: int) -> DataFrame:
+    """Add consecutive ids, and the id of a line that left a quote open before the line's split.
+
+    `scan_id` only gives a line's place within its split.
+    """
+    starts, line_id = [], first_line_id
+    for _, of_file in groupby(splits, itemgetter("file_name")):
+        open_since = None
+        for split in of_file:
+            shift = line_id - split.first_scan_id
+            starts.append((*itemgetter(*SPLIT)(split), split.n_lines, shift, open_since))
+            line_id += split.n_lines
+            if split.last_edge is not None:
+                ends_open = split.last_edge == split.last_opening
+                open_since = split.last_edge + shift if ends_open else None
+    schema = f"""file_name string, file_block_start bigint, {GROUP_ROWS} bigint,
+        shift bigint, open_since bigint"""
+    placed = join_back(lines, local_table(lines.sparkSession, starts, schema), SPLIT, "inner")
+    return placed.withColumn("line_id", F.col("scan_id") + F.col("shift"))
+
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The `first_id` and `last_id` of the lines of each record that covers several.
 
     Such a record opens a quote, stays inside it for any number of lines, and closes it. So among
-    the lines that cannot lie inside a quote, its first and last line are neighbours.
+    the edges, its first and last line are neighbours.
     """
-    text = F.col("line_text")
-    edges = lines.where(~text.rlike(STAYS_IN_QUOTE)).select(
-        "file_name",
-        "line_id",
-        F.when(text.rlike(OPENS_QUOTE), F.col("line_id")).alias("opening_id"),
-        text.rlike(CLOSES_QUOTE).alias("closes"),
-    )
-    pairs = scan_in_order(
-        edges, ["line_id"], ["file_name"], number="edge_no", previous={"first_id": "opening_id"}
-    ).where(f"closes AND line_id - first_id < {MAX_RECORD_LINES}")
-
-    # A line such as `",x` can both close and open, which chains candidate pairs together.
-    # Reading from the top, every second pair of a chain is a real record.
-    chained = scan_in_order(pairs, ["line_id"], ["file_name"], number="pair_no").withColumn(
-        "chain", F.expr("struct(file_name, edge_no - pair_no AS gap)")
+    edges = lines.where("edge IS NOT NULL")
+    opening = F.struct(F.expr("if(edge.opens, line_id, NULL) AS id"))
+    before = F.lag(opening).over(Window.partitionBy(*SPLIT).orderBy("line_id"))
+    first_id = F.coalesce(before, F.struct(F.col("open_since").alias("id")))["id"]
+    pairs = edges.withColumn("first_id", first_id).where("edge.closes AND first_id IS NOT NULL")
+    return pairs.selectExpr("first_id", "line_id AS last_id")
+
+
+def _unchain(spans: DataFrame) -> DataFrame:
+    """Every second span of each chain, as reading from the top would find them.
+
+    A line such as `",x` can both close and open a quote, so one span ends where another starts.
+    """
+    ordered = scan_in_order(spans, ["last_id"], previous={"end_before": "last_id"}).selectExpr(
+        "first_id", "last_id", "int(NOT first_id <=> end_before) AS starts_chain"
     )
-    return (
-        attach_group_stat(chained, "chain", {"chain_start": F.min("pair_no")})
-        .where("(pair_no - chain_start) & 1 = 0")
-        .selectExpr("first_id", "sequence(first_id, line_id) AS span")
+    chained = scan_in_order(ordered, ["last_id"], totals={"chain": "starts_chain"})
+    placed = attach_group_stat(chained, "chain", {"chain_start": F.min("row_no")})
+    return placed.where("(row_no - chain_start) & 1 = 0")
+
+
+def _join_spans(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    members = spans.selectExpr("first_id", "explode(sequence(first_id, last_id)) AS line_id")
+    members = materialize(members, "record-lines")
+    in_order = F.array_sort(F.collect_list(F.struct("line_id", "line_text")))
+    joined = (
+        lines.join(members, "line_id")
+        .groupBy(F.col("first_id"), "file_name")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        .withColumnRenamed("first_id", "line_id")
     )
+    return lines.join(members, "line_id", "left_anti").unionByName(joined)

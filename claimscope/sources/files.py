@@ -1,6 +1,7 @@
 """Small files and folder listings on whichever file system a path names (HDFS, S3, local)."""
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import closing
 from typing import Any
@@ -22,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal_path(path: str) -> str:
+    """A path with its glob characters escaped, so that Spark's readers take it as it is."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob pattern."""
     system, location = locate(spark, pattern)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.columns import as_column, quoted
 from claimscope.functions.dates import coerce_timestamp
-from claimscope.functions.text import missing_as_null
-from claimscope.operators.joins import attach_group_stat
+from claimscope.functions.text import csv_fields, header_name, missing_as_null
+from claimscope.operators.joins import group_stats, join_back
+from claimscope.operators.ordering import scan_in_order
 from claimscope.operators.validation import require_columns
 from claimscope.schemas import TABLE_SCHEMAS
-from claimscope.session import byte_setting, tune
+from claimscope.session import tune
 from claimscope.sources.commit_log import COMMIT_NO, committed_folders
 from claimscope.sources.csv_records import read_csv_records
 from claimscope.sources.files import is_parquet, require_replaceable
-from claimscope.sources.scratch import materialize
+from claimscope.sources.scratch import materialize, pin
 
 # RFC 4180, with none of the trimming that Spark applies by default.
 CSV_DIALECT = {
@@ -73,25 +74,25 @@ def read_claims(
     *,
     columns: Sequence[str] | None = None,
     types: Mapping[str, str] | None = None,
-    multi_line: bool = True,
     many_passes: bool = False,
 ) -> DataFrame:
     """Read claims from Parquet, from a `CommitLog` that only grows, or from CSV with one header.
 
     Column names are normalised. CSV fields are read as text, so identifiers keep their leading
     zeros, and missing markers become null. `types` converts columns by name, `columns` selects
-    them, and a table without `row_id` gets one that is unique and rises through each file.
+    them, and a table without `row_id` gets one. For CSV that is the record's number, counted from
+    1 through all files in the order of their paths.
 
-    `multi_line=False` promises that no field holds a line break, which makes large files cheaper
-    to split. A job that makes `many_passes` gets a scratch copy of input that had to be parsed or
-    numbered, so that this happens only once.
+    CSV of any size goes through one parser. Blank lines are skipped and short records padded with
+    nulls; invalid quoting or a record with too many fields raises `ValueError`. A job that makes
+    `many_passes` gets a scratch copy of input that had to be converted or numbered.
     """
     commits = committed_folders(tune(spark), path)
     is_csv = not commits and not is_parquet(spark, path)
     if commits:
         rows = spark.read.parquet(*commits).drop(COMMIT_NO)
     elif is_csv:
-        rows = null_missing_markers(_read_csv(spark, path, multi_line))
+        rows = null_missing_markers(_read_csv(spark, path))
     else:
         rows = normalize_names(spark.read.parquet(path))
     lacks_id = "row_id" not in rows.columns
@@ -111,30 +112,31 @@ def read_claims(
     return materialize(rows, "input") if many_passes and (is_csv or lacks_id) else rows
 
 
-def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    """Use Spark's reader, unless it would hand one task a file larger than a partition."""
-    reader = spark.read.options(**CSV_READ_DIALECT, multiLine=multi_line, enforceSchema=False)
-    rows = normalize_names(reader.csv(path))
-    partition_bytes = byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    files = spark.read.format("binaryFile").load(path)
-    if not multi_line or files.where(F.col("length") > partition_bytes).isEmpty():
-        return rows
-
-    records = attach_group_stat(
-        read_csv_records(spark, path), "file_name", {"header_id": F.min("line_id")}
-    )
-    if records.where("line_id = header_id").select("line_text").distinct().count() > 1:
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of all records as text, checked in full before anything is returned."""
+    records = read_csv_records(spark, path).where("line_text != ''")
+    records = records.select("line_id", "file_name", csv_fields("line_text").alias("fields"))
+    records = materialize(records, "records")
+    bounds = F.min("line_id").alias("header_id"), F.min_by("fields", "line_id").alias("header")
+    files = pin(group_stats(records, ["file_name"], *bounds), "headers")
+    headers = files.select(F.transform("header", header_name)).distinct().limit(2).collect()
+    if len(headers) > 1:
         raise ValueError(f"the files at {path} have different headers")
-    # The id leads each record, because the parser drops a byte-order mark that starts its input.
-    numbered = F.concat_ws(",", "line_id", "line_text")
-    fields = F.from_csv(
-        numbered, F.lit(f"_line_id bigint, {rows.schema.toDDL()}"), CSV_READ_DIALECT
-    )
-    body = records.where("line_id != header_id AND line_text != ''")
-    parsed = body.select(fields.alias("row")).select("row.*")
-    if "row_id" in rows.columns:
-        return parsed.drop("_line_id")
-    return parsed.withColumnRenamed("_line_id", "row_id")
+    if not headers or (names := headers[0][0]) is None:
+        raise ValueError(f"the files at {path} have no readable header")
+
+    body = join_back(records, files.drop("header"), ["file_name"]).where("line_id != header_id")
+    unreadable = body.where(f"fields IS NULL OR size(fields) > {len(names)}").orderBy("line_id")
+    if fault := unreadable.selectExpr("file_name", "line_id - header_id AS lines").first():
+        raise ValueError(
+            f"{fault.file_name} has invalid quoting or too many fields, "
+            f"in line {fault.lines} after its header"
+        )
+    values = [F.get("fields", at).alias(name or f"_c{at}") for at, name in enumerate(names)]
+    if "row_id" not in names:
+        body = scan_in_order(body.select("line_id", "fields"), ["line_id"], number="row_id")
+        values.insert(0, F.col("row_id"))
+    return normalize_names(body.select(*values))
 
 
 def _convert(name: str, found: str, wanted: str) -> Column:

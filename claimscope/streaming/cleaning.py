@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.claims.cleaning import filter_currency, finish_claims, prepare_claims
+from claimscope.claims.pseudonyms import Pseudonyms
 from claimscope.functions.text import row_digest
 from claimscope.schemas import CLEANED_TYPES, ddl
-from claimscope.sources.commit_log import CommitLog
+from claimscope.sources.commit_log import Batch, CommitLog
 from claimscope.streaming.feeds import first_sightings, start_stream
 
 
@@ -16,7 +17,9 @@ def cleaned_table(spark: SparkSession, path: str) -> CommitLog:
     return CommitLog(spark, path, ddl(CLEANED_TYPES))
 
 
-def start_cleaning(raw: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_cleaning(
+    raw: DataFrame, path: str, every: str | None = None, pseudonyms: Pseudonyms = Pseudonyms()
+) -> StreamingQuery:
     """Add each batch's cleaned claims to the table at `path`, leaving out repeats of any age.
 
     A claim can be repeated months later, so there is no watermark. The state holds one digest of
@@ -24,7 +27,8 @@ def start_cleaning(raw: DataFrame, path: str, every: str | None = None) -> Strea
     history is. `row_id` must identify a row across the whole feed.
     """
     table = cleaned_table(raw.sparkSession, path)
-    prepared = prepare_claims(filter_currency(raw))
+    pseudonyms.require_for(raw.sparkSession, path).save(raw.sparkSession, path)
+    prepared = prepare_claims(filter_currency(raw), hasher=pseudonyms)
     compared = {name: sql_type for name, sql_type in prepared.dtypes if name != "row_id"}
     digests = prepared.select("row_id", row_digest(compared).alias("digest"))
     originals = first_sightings(digests, ["digest"], F.min("row_id").alias("row_id"))
@@ -33,12 +37,12 @@ def start_cleaning(raw: DataFrame, path: str, every: str | None = None) -> Strea
     verdicts = originals.select("row_id", F.lit(True).alias("is_original"))
     claims = prepared.select("row_id", F.struct(*compared).alias("claim"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = batch.groupBy("row_id").agg(
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        judged = rows.groupBy("row_id").agg(
             F.first("claim", ignorenulls=True).alias("claim"),
             F.bool_or("is_original").alias("keep"),
         )
-        table.append(finish_claims(judged.where("keep").select("row_id", "claim.*")), batch_id)
+        table.append(finish_claims(judged.where("keep").select("row_id", "claim.*")), batch)
 
     both = claims.unionByName(verdicts, allowMissingColumns=True)
     return start_stream(both, write_batch, f"{path}/_checkpoint", every)

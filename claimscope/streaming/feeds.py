@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.session import shuffle_partitions, temporary_defaults, tune
+from claimscope.sources.commit_log import Batch
+from claimscope.sources.files import read_json
 from claimscope.sources.scratch import scratch_path, scratch_scope
 
 # State grows with the history, so keep it on disk and checkpoint only what a batch changed.
@@ -32,7 +34,7 @@ def read_feed(
 
 def start_stream(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -42,9 +44,10 @@ def start_stream(
     what has arrived and ends.
     """
 
-    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            write_batch(batch, batch_id)
+    def write_and_tidy(rows: DataFrame, number: int) -> None:
+        stream_id = read_json(rows.sparkSession, f"{checkpoint}/metadata")["id"]
+        with scratch_scope(rows.sparkSession):
+            write_batch(rows, Batch(number, stream_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.detection.flags import Assessor, flag_summary
-from claimscope.sources.commit_log import CommitLog
+from claimscope.sources.commit_log import Batch, CommitLog
 from claimscope.streaming.feeds import start_stream
 
 
@@ -23,7 +23,7 @@ def write_flag_stream(
     stream itself keeps no state.
     """
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        store.append(assessor.assess_latest(batch))
+    def write_batch(rows: DataFrame, _: Batch) -> None:
+        store.append(assessor.assess_latest(rows))
 
     return start_stream(saves, write_batch, f"{store.path}/_checkpoint", every)

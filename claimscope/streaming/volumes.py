@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimscope.detection.events import SAVE_VERSION
 from claimscope.operators.duplicates import latest_rows
-from claimscope.operators.joins import GROUP_ROWS, join_back
+from claimscope.operators.joins import GROUP_ROWS, join_back, with_keys
 from claimscope.operators.rolling import trailing_sum
-from claimscope.sources.commit_log import CommitLog, latest_commit_wins
+from claimscope.sources.commit_log import Batch, CommitLog, latest_commit_wins
 from claimscope.sources.scratch import materialize
 from claimscope.streaming.feeds import first_sightings, start_stream
 
@@ -21,14 +21,14 @@ class RollingCounts:
     def __init__(self, spark: SparkSession, path: str, key: str, days: int):
         self.key, self.days, self.total = key, days, f"claims_{days}d"
         schema = f"{key} bigint, {DAY} date, day_claims bigint, {self.total} bigint"
-        self.table = CommitLog(spark, path, schema, latest_commit_wins(key, DAY))
+        fold = latest_commit_wins(key, DAY)
+        self.table = CommitLog(spark, path, schema, fold, key=key, clustered=True)
 
-    def add(self, changes: DataFrame, batch_id: int) -> None:
+    def add(self, changes: DataFrame, batch: Batch) -> None:
         """Apply rows of (key, day, `change`) once, rewriting only the counts that they alter."""
         per_day = changes.dropna().groupBy(self.key, DAY).agg(F.sum("change").alias("change"))
         per_day = materialize(per_day, "changes")
-        touched = per_day.select(self.key)
-        stored = self.table.read(lambda rows: rows.join(touched, self.key, "left_semi"))
+        stored = self.table.read(lambda rows: with_keys(rows, per_day, self.key))
 
         # One shuffle by key serves both steps; the calendar bounds the rows of a key.
         revised = (
@@ -43,7 +43,7 @@ class RollingCounts:
             .withColumn(self.total, trailing_sum("day_claims", self.key, DAY, self.days))
             .where(f"change != 0 OR {self.total} != old_total")
         )
-        self.table.append(revised.drop("change", "old_total"), batch_id)
+        self.table.append(revised.drop("change", "old_total"), batch)
 
     def read(self) -> DataFrame:
         """The current counts of the days that have claims."""
@@ -85,7 +85,9 @@ class MemberFrequency:
 
     def __init__(self, spark: SparkSession, path: str, days: int = 90):
         self.path = path
-        self.claims = CommitLog(spark, f"{path}/claims", self.SCHEMA, self._newest)
+        self.claims = CommitLog(
+            spark, f"{path}/claims", self.SCHEMA, self._newest, key="claim_id", clustered=True
+        )
         self.counts = RollingCounts(spark, f"{path}/counts", "insuree_id", days)
 
     @staticmethod
@@ -97,10 +99,9 @@ class MemberFrequency:
         needed = saves.select("claim_id", "insuree_id", DAY, *SAVE_VERSION)
         return start_stream(needed, self._write_batch, f"{self.path}/_checkpoint", every)
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(self._newest(batch), "saves")
-        touched = arrived.select("claim_id")
-        before = self.claims.read(lambda rows: rows.join(touched, "claim_id", "left_semi"))
+    def _write_batch(self, saves: DataFrame, batch: Batch) -> None:
+        arrived = materialize(self._newest(saves), "saves")
+        before = self.claims.read(lambda rows: with_keys(rows, arrived, "claim_id"))
 
         place, version = f"struct(insuree_id, {DAY})", f"struct({', '.join(SAVE_VERSION)})"
         moves = (
@@ -114,8 +115,8 @@ class MemberFrequency:
             .selectExpr("stack(2, old, -1, new, 1) AS (place, change)")
         )
         # Counts go first: they are derived from the claims as they stood before this batch.
-        self.counts.add(moves.select("place.*", "change"), batch_id)
-        self.claims.append(arrived, batch_id)
+        self.counts.add(moves.select("place.*", "change"), batch)
+        self.claims.append(arrived, batch)
 
     def read(self) -> DataFrame:
         """One row per claim. Its count is null if it lacks a member or a filing day."""
@@ -155,9 +156,8 @@ class FacilityActivity:
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, lateness: str = "2 days"):
         self.days, self.lateness = days, lateness
-        self.table = CommitLog(
-            spark, path, self.SCHEMA, latest_commit_wins("facility_id", "window_start")
-        )
+        fold = latest_commit_wins("facility_id", "window_start")
+        self.table = CommitLog(spark, path, self.SCHEMA, fold, key="window_start")
 
     def start(self, saves: DataFrame, every: str | None = None) -> StreamingQuery:
         """Write the counts of a stream of saves as they change."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from support import column, records, utc
 
 from claimscope.session import temporary_defaults
-from claimscope.sources import scratch
-from claimscope.sources.commit_log import CommitLog, latest_commit_wins
+from claimscope.sources import commit_log, scratch
+from claimscope.sources.commit_log import Batch, CommitLog, latest_commit_wins
 from claimscope.sources.tables import normalize_names, read_claims, write_claims
 
 
@@ -44,6 +44,31 @@ def test_large_csv_files_are_numbered_in_order_and_must_share_a_header(spark, tm
         read_claims(spark, str(tmp_path / "absent"))
 
 
+@pytest.mark.parametrize("split", [1, 8])
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        ('a,b\n1,x\n2,"y\nz"\n3\n', [(1, "1", "x"), (2, "2", "y\nz"), (3, "3", None)]),
+        ('\r\na,b\r\n1,"y\r\nz"\r\n\r\n2,x', [(1, "1", "y\r\nz"), (2, "2", "x")]),
+        ('a,b\n1,"open\n2,x\n3,y\n', "invalid quoting .* line 1 after"),
+        ('a,b\n0,x\n5" pipe,"y\nz"\n', "invalid quoting .* line 2 after"),
+        ("a,b\n1,2,3\n", "too many fields"),
+        ("a,b\r1,x\r2,y\r", "bare carriage return"),
+    ],
+)
+def test_csv_gives_the_same_rows_or_refusal_however_it_is_split(
+    spark, tmp_path, setting, split, content, expected
+):
+    setting("spark.sql.files.openCostInBytes", 0)
+    setting("spark.sql.files.minPartitionNum", split)
+    (tmp_path / "export.csv").write_bytes(content.encode())
+    if isinstance(expected, str):
+        with pytest.raises(ValueError, match=expected):
+            read_claims(spark, str(tmp_path))
+    else:
+        assert sorted(read_claims(spark, str(tmp_path)).collect()) == expected
+
+
 def test_whole_numbers_written_as_doubles_are_accepted(spark, tmp_path):
     (tmp_path / "counts.csv").write_text("n,other\n12.0,x\n,x\n")
     actual = column(read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id")
@@ -113,20 +138,20 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def log(spark, tmp_path):
-    return CommitLog(
-        spark, str(tmp_path / "log"), "key int, x int", latest_commit_wins("key"), compact_after=3
-    )
+    path, fold = str(tmp_path / "log"), latest_commit_wins("key")
+    return CommitLog(spark, path, "key int, x int", fold, key="key", merge_after=3)
 
 
-def test_commits_update_compact_and_skip_replays(table, log):
+def test_commits_update_merge_and_skip_replays(table, log):
     assert log.is_new() and log.read().isEmpty()
-    for batch_id in range(5):
-        log.append(table(log.schema, [(0, batch_id), (batch_id + 1, 1)]), batch_id)
-    log.append(table(log.schema, [(0, 99)]), batch_id=4)
-    with pytest.raises(ValueError, match="lost its checkpoint"):
-        log.append(table(log.schema, [(0, 99)]), batch_id=2)
+    for number in range(5):
+        log.append(table(log.schema, [(0, number), (number + 1, 1)]), Batch(number, "first"))
+    log.append(table(log.schema, [(0, 99)]), Batch(4, "first"))
+    for stray in (Batch(2, "first"), Batch(4, "second"), Batch(5, "second")):
+        with pytest.raises(ValueError, match="lost its checkpoint"):
+            log.append(table(log.schema, [(0, 99)]), stray)
     assert dict(log.read().collect()) == {0: 4, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
-    assert len(log.superseded()) == 4
+    assert len(log.superseded()) == 3
 
     log.merge(table(log.schema, [(0, -1), (9, 9)]))
     assert dict(log.read(lambda rows: rows.where("key IN (0, 5, 9)")).collect()) == {
@@ -136,6 +161,24 @@ def test_commits_update_compact_and_skip_replays(table, log):
     }
 
 
+@pytest.mark.parametrize("folds", [True, False])
+def test_many_small_updates_leave_few_folders_and_the_snapshot_untouched(
+    spark, table, log, monkeypatch, folds
+):
+    monkeypatch.setattr(commit_log, "COMMITS_PER_PAGE", 4)
+    log.fold = log.fold if folds else None
+    rows = [(key, -1) for key in range(10)]
+    log.replace(table(log.schema, rows))
+    (snapshot,) = commit_log.committed_folders(spark, log.path)
+    for number in range(13):
+        rows.append((number % 5, number))
+        log.append(table(log.schema, rows[-1:]))
+
+    live = commit_log.committed_folders(spark, log.path)
+    assert len(live) == 4 and live[-1] == snapshot
+    assert sorted(log.read().collect()) == sorted(dict(rows).items() if folds else rows)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, log):
     log.replace(table(log.schema, [(1, 1)]))
     with pytest.raises(PySparkException):

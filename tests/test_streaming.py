@@ -18,6 +18,7 @@ from claimscope.detection.flags import (
     inherit_flags,
     upsert_flags,
 )
+from claimscope.operators.joins import with_keys
 from claimscope.sources.commit_log import CommitLog
 from claimscope.streaming.cleaning import cleaned_table, start_cleaning
 from claimscope.streaming.feeds import read_feed
@@ -100,6 +101,32 @@ def test_cleaning_drops_repeats_across_deliveries(spark, table, deliver, tmp_pat
     assert b"Invented" not in stored and b"M001" not in stored
 
 
+def test_a_stream_that_lost_its_checkpoint_after_one_batch_is_stopped(spark, table, tmp_path):
+    inbox, volume = str(tmp_path / "inbox"), FacilityVolume(spark, str(tmp_path / "volume"))
+    filed = {"facility_id": 1, "date_claimed": date(2025, 7, 1)}
+    table("claim_saves", [save(1, 1, "2025-08-01", **filed)]).write.parquet(inbox)
+    volume.start(read_feed(spark, inbox, "claim_saves")).awaitTermination()
+
+    table("claim_saves", [save(2, 2, "2025-08-01", **filed)]).write.mode("append").parquet(inbox)
+    volume.path = str(tmp_path / "no-checkpoint-here")
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        volume.start(read_feed(spark, inbox, "claim_saves")).awaitTermination()
+
+
+def test_a_batch_reads_no_more_of_a_tenfold_history(spark, table, tmp_path, setting):
+    def rows_scanned(history: int) -> int:
+        log = CommitLog(spark, str(tmp_path / str(history)), "id bigint", key="id", clustered=True)
+        log.replace(spark.range(history).selectExpr(f"id * 7919 % {history} AS id"))
+        touched = table("id bigint", [(5,), (history // 2,), (history - 1,), (None,)])
+        found = log.read(lambda rows: with_keys(rows, touched, "id"))
+        assert len(found.collect()) == 3
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    setting("spark.sql.adaptive.enabled", "false")
+    assert 0 < rows_scanned(4_000_000) <= 1.5 * rows_scanned(400_000) < 100_000
+
+
 def test_flags_equal_one_batch_merge(spark, table, deliver, saves, tmp_path):
     assessor = Assessor(Lookups(table("icd_codes", [(1, "Z51.9", None)])))
     earlier = table(
