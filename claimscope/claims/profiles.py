@@ -14,6 +14,7 @@ from claimscope.claims.features import (
     benchmark_ratio,
     provider_aggregates,
 )
+from claimscope.claims.pseudonyms import Pseudonyms
 from claimscope.functions.dates import utc_month
 from claimscope.functions.numeric import stable_mean, stable_sum
 from claimscope.operators.joins import lookup
@@ -89,14 +90,16 @@ class Profiles:
     providers: DataFrame
     members: DataFrame
     benefits: DataFrame
+    pseudonyms: Pseudonyms = Pseudonyms()
 
     @classmethod
-    def of(cls, history: ClaimHistory) -> "Profiles":
-        """Profile the claims of a history."""
+    def of(cls, history: ClaimHistory, pseudonyms: Pseudonyms = Pseudonyms()) -> "Profiles":
+        """Profile the claims of a history whose members were hashed by `pseudonyms`."""
         return cls(
             provider_profiles(history.claims),
             member_profiles(history.claims),
             benefit_benchmarks(history.claims, history.benefit_medians),
+            pseudonyms,
         )
 
     def save(self, folder: str) -> None:
@@ -106,13 +109,13 @@ class Profiles:
             for name in PROFILE_SCHEMAS
         ]
         side_by_side(self.providers.sparkSession, *writes)
+        self.pseudonyms.save(self.providers.sparkSession, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Profiles":
-        """Read what `save` wrote."""
-        return cls(
-            **{
-                name: spark.read.schema(schema).parquet(f"{folder}/{name}")
-                for name, schema in PROFILE_SCHEMAS.items()
-            }
-        )
+        """Read what `save` wrote; `ValueError` if the salt of its pseudonyms is not at hand."""
+        tables = {
+            name: spark.read.schema(schema).parquet(f"{folder}/{name}")
+            for name, schema in PROFILE_SCHEMAS.items()
+        }
+        return cls(**tables, pseudonyms=Pseudonyms.load(spark, folder))

@@ -35,16 +35,20 @@ JOBS = (
     features.build_features,
     features.build_profiles,
     training.train,
+    training.train_from_exports,
     training.compare_variants,
     training.check_model,
     training.score,
     training.screen,
+    training.release,
     training.retrain,
     training.retrain_with_feedback,
     training.activate,
     audit.audit,
     flagging.flag_saves,
+    flagging.compact_flags,
     flagging.queue,
+    flagging.triage,
     flagging.record_decisions,
     flagging.collect_false_alarms,
     flagging.export_extensions,

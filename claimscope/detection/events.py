@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.claims.features import MEMBER
+from claimscope.claims.pseudonyms import Pseudonyms
 from claimscope.functions.dates import utc_day
-from claimscope.functions.text import missing_as_null, sha_hash
+from claimscope.functions.text import missing_as_null
 from claimscope.operators.duplicates import latest_rows
 from claimscope.operators.joins import lookup
 from claimscope.sources.tables import load_tables
@@ -60,7 +61,9 @@ def _amount_or_zero(name: str) -> Column:
     return F.expr(f"coalesce(double({name}), 0d)")
 
 
-def to_claim_events(saves: DataFrame, lookups: Lookups) -> DataFrame:
+def to_claim_events(
+    saves: DataFrame, lookups: Lookups, pseudonyms: Pseudonyms = Pseudonyms()
+) -> DataFrame:
     """Add the event fields to platform saves. An id that is null or unlisted resolves to null."""
     events = saves.withColumns(
         {
@@ -69,7 +72,7 @@ def to_claim_events(saves: DataFrame, lookups: Lookups) -> DataFrame:
         }
     )
     if lookups.insurees is not None:
-        pseudonym = sha_hash(missing_as_null("membership_no"), missing=None).alias(MEMBER)
+        pseudonym = pseudonyms(missing_as_null("membership_no"), missing=None).alias(MEMBER)
         events = lookup(events, lookups.insurees.select("insuree_id", pseudonym), ["insuree_id"])
     if lookups.facilities is not None:
         names = lookups.facilities.selectExpr("facility_id", "facility_name AS provider_name")

@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 
 from claimscope.claims.profiles import Profiles
 from claimscope.detection.events import Lookups, latest_saves, to_claim_events
-from claimscope.detection.rules import apply_rules
+from claimscope.detection.rules import RuleTable, apply_rules
 from claimscope.detection.serving import require_servable, score_claims
 from claimscope.functions.columns import ColumnOrName, as_column
 from claimscope.ml.model import AnomalyModel
 from claimscope.ml.registry import load_model
 from claimscope.schemas import TABLE_SCHEMAS
 from claimscope.sources.commit_log import COMMIT_NO, CommitLog
+from claimscope.sources.scratch import pin
+from claimscope.sources.tables import load_table
 
 # A score below this earns a second look even if neither layer flags the claim.
 WATCH_SCORE = -0.1
 NEEDS_REVIEW = ("HIGH", "MEDIUM")
 
 # A flag, the save behind it (none if it was taken over from an earlier store), whether its
-# `created_at` was taken over, and the version of the claim that its score belongs to.
+# `created_at` was taken over, the version of the claim that its score belongs to, and the ids
+# of its fired rules if they came from a rule table.
 STORE_SCHEMA = f"""{TABLE_SCHEMAS["fraud_flags"]}, save_id bigint, is_inherited boolean,
-    score_version struct<at:timestamp,inherited:boolean,save_id:bigint>"""
+    score_version struct<at:timestamp,inherited:boolean,save_id:bigint>, rule_ids array<bigint>"""
+NO_RULE_IDS = "CAST(NULL AS array<bigint>) AS rule_ids"
 
 # Orders the assessments of a claim. An inherited flag beats a save of the same instant.
 VERSION = "struct(updated_at AS at, save_id IS NULL AS inherited, save_id)"
@@ -39,11 +43,15 @@ def compute_risk_level(
 
 @dataclass(frozen=True)
 class Assessor:
-    """Turns saves into flag updates, by the rules alone or, given a model, by both layers."""
+    """Turns saves into flag updates, by the rules alone or, given a model, by both layers.
+
+    With a `rule_table`, its rules replace the built-in ones.
+    """
 
     lookups: Lookups
     model: AnomalyModel | None = None
     profiles: Profiles | None = None
+    rule_table: RuleTable | None = None
 
     def __post_init__(self):
         if (self.model is None) != (self.profiles is None):
@@ -58,28 +66,48 @@ class Assessor:
         data_dir: str,
         model_dir: str | None = None,
         profiles_dir: str | None = None,
+        configured_rules: bool = False,
     ) -> "Assessor":
-        """Read the lookup tables of a data folder and, if named, a saved model and profiles."""
+        """Read the lookup tables of a data folder and, if named, a saved model and profiles.
+
+        `configured_rules` takes the folder's `rule_configs` as they stand now.
+        """
+        profiles = Profiles.load(spark, profiles_dir) if profiles_dir else None
+        rule_table = None
+        if configured_rules:
+            if profiles is None:
+                raise ValueError("configured rules need the benchmarks of saved profiles")
+            configs = pin(load_table(spark, data_dir, "rule_configs"), "rules")
+            rule_table = RuleTable(configs, profiles.benefits)
         return cls(
             Lookups.load(spark, data_dir, codes_only=model_dir is None),
             load_model(spark, model_dir) if model_dir else None,
-            Profiles.load(spark, profiles_dir) if profiles_dir else None,
+            None if configured_rules and not model_dir else profiles,
+            rule_table,
         )
 
     def assess(self, saves: DataFrame, *keep: str) -> DataFrame:
-        """Per save, a row of `STORE_SCHEMA` and its `keep` columns. `saves` may be a stream."""
-        events = to_claim_events(saves, self.lookups)
+        """Per save, a row of `STORE_SCHEMA` and its `keep` columns.
+
+        With the built-in rules `saves` may be a stream. A rule table needs distinct saves.
+        """
         if self.model is None:
             unscored = {"anomaly_score": F.lit(None).cast("double"), "is_anomaly": F.lit(False)}
-            events = events.withColumns(unscored)
+            events = to_claim_events(saves, self.lookups).withColumns(unscored)
         else:
+            events = to_claim_events(saves, self.lookups, self.profiles.pseudonyms)
             events = score_claims(events, self.model, self.profiles)
+        if self.rule_table is None:
+            checked = apply_rules(events).selectExpr("*", NO_RULE_IDS)
+        else:
+            checked = self.rule_table.apply(events)
         opened = "first_saved_at" if "first_saved_at" in saves.columns else "saved_at"
         risk_level = compute_risk_level("is_rule_flagged", "is_anomaly", "anomaly_score")
-        flags = apply_rules(events).select(
+        flags = checked.select(
             "claim_id",
             "is_rule_flagged",
             "rule_flag_reasons",
+            "rule_ids",
             "anomaly_score",
             F.col("is_anomaly").alias("is_ml_anomaly"),
             risk_level.alias("overall_risk_level"),
@@ -98,9 +126,8 @@ class Assessor:
 
 def inherit_flags(flags: DataFrame) -> DataFrame:
     """The flags of an earlier store as rows of `STORE_SCHEMA`."""
-    return flags.selectExpr("*", "bigint(NULL) AS save_id", "true AS is_inherited").withColumn(
-        "score_version", F.expr(VERSION)
-    )
+    marked = flags.selectExpr("*", "bigint(NULL) AS save_id", "true AS is_inherited", NO_RULE_IDS)
+    return marked.withColumn("score_version", F.expr(VERSION))
 
 
 def fold_flags(rows: DataFrame, *keep: str) -> DataFrame:
@@ -111,7 +138,8 @@ def fold_flags(rows: DataFrame, *keep: str) -> DataFrame:
     same for any order, batching or repetition of the rows, and each task reduces its own first.
     """
     written = COMMIT_NO if COMMIT_NO in rows.columns else "0"
-    verdict = "struct(is_rule_flagged, rule_flag_reasons, overall_risk_level, updated_at, save_id)"
+    verdict = """struct(
+        is_rule_flagged, rule_flag_reasons, rule_ids, overall_risk_level, updated_at, save_id)"""
     score = "struct(anomaly_score, is_ml_anomaly, score_version)"
     inherited_creation = "min(created_at) FILTER (WHERE is_inherited)"
     folded = (
@@ -137,7 +165,7 @@ def upsert_flags(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def flag_store(spark: SparkSession, path: str, earlier: DataFrame | None = None) -> CommitLog:
     """Open the flag store at `path`. A new one starts as a copy of the `earlier` flags."""
-    store = CommitLog(spark, path, STORE_SCHEMA, fold_flags)
+    store = CommitLog(spark, path, STORE_SCHEMA, fold_flags, key="claim_id")
     if store.is_new():
         if earlier is None:
             raise ValueError(f"there is no flag store at {path}")
@@ -145,12 +173,13 @@ def flag_store(spark: SparkSession, path: str, earlier: DataFrame | None = None)
     return store
 
 
-def flag_summary(flags: DataFrame) -> DataFrame:
+def flag_summary(flags: DataFrame, with_rule_ids: bool = False) -> DataFrame:
     """Store rows without their bookkeeping, and with rule names in place of full reasons."""
     return flags.selectExpr(
         "claim_id",
         "save_id",
         "is_rule_flagged",
+        *(["rule_ids"] if with_rule_ids else []),
         "rule_flag_reasons.name AS rule_names",
         "anomaly_score",
         "is_ml_anomaly",

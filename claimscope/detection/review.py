@@ -12,9 +12,24 @@ from claimscope.operators.duplicates import latest_rows
 from claimscope.operators.joins import lookup
 from claimscope.operators.ordering import scan_in_order, top_rows
 from claimscope.schemas import FEATURES
-
-# The decisions that can be made on a claim, and the name of each one's count.
-DECISIONS = {"APPROVE": "approved_count", "REJECT": "rejected_count", "ESCALATE": "escalated_count"}
+from claimscope.sources.scratch import materialize
+
+# The decisions that can be made on a claim, and the status that each gives it.
+DECISIONS = {"APPROVE": "approved", "REJECT": "rejected", "ESCALATE": "escalated"}
+
+# What a save says about the claim itself.
+CLAIM_FIELDS = (
+    "facility_id",
+    "insuree_id",
+    "benefit_code",
+    "icd_id",
+    "icd_1_id",
+    "date_from",
+    "date_claimed",
+    "audit_date",
+    "claimed",
+    "approved",
+)
 
 # A page that ends later than this is cut from a distributed sort instead of a top-k.
 MAX_TOP_ROWS = 10_000
@@ -84,10 +99,33 @@ def record_overrides(checked: DataFrame, last_override_id: int) -> DataFrame:
 
 
 def latest_decisions(overrides: DataFrame) -> DataFrame:
-    """The decision that stands for each claim, and the risk level it overrode."""
+    """The decision that stands for each claim: the newest, and of those the last one recorded."""
     version = ["created_at", "override_id"]
     needed = overrides.select("claim_id", "reviewer_decision", "original_risk_level", *version)
-    return latest_rows(needed, ["claim_id"], version).drop(*version)
+    return latest_rows(needed, ["claim_id"], version).withColumnRenamed("created_at", "decided_at")
+
+
+def triage_claims(flags: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Each flagged claim's `status`, and the `queue_position` of those that await review.
+
+    A decision stands whatever the risk level. Without one, a low risk is cleared and any other
+    waits: high risks first, then the newest. So only a person ever rejects a claim.
+    """
+    level = F.col("overall_risk_level")
+    decided = (F.when(F.col("reviewer_decision") == word, said) for word, said in DECISIONS.items())
+    undecided = F.when(level == "LOW", "auto_cleared").otherwise("awaiting_review")
+    claims = flags.join(latest_decisions(overrides), "claim_id", "left").select(
+        "claim_id",
+        level,
+        "reviewer_decision",
+        "decided_at",
+        F.coalesce(*decided, undecided).alias("status"),
+        "created_at",
+    )
+    claims, waits = materialize(claims, "triage"), F.col("status") == "awaiting_review"
+    urgent_first = [level != "HIGH", F.desc("created_at"), "claim_id"]
+    queue = scan_in_order(claims.where(waits), urgent_first, number="queue_position")
+    return queue.unionByName(claims.where(~waits), allowMissingColumns=True).drop("created_at")
 
 
 def false_positives(overrides: DataFrame, flags: DataFrame) -> DataFrame:
@@ -103,16 +141,38 @@ def false_positives(overrides: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def reviewed_claims(
-    saves: DataFrame, overrides: DataFrame, flags: DataFrame, lookups: Lookups, profiles: Profiles
+def decided_claims(
+    overrides: DataFrame, saves: DataFrame, snapshots: DataFrame | None = None
 ) -> DataFrame:
-    """Training examples: the features of each flagged claim that stands approved or rejected.
+    """Each claim that stands approved or rejected, with the fields of a save if any are known.
 
-    `is_fraud` marks the rejected ones, and `was_alarm` those that had been rated for review.
+    `known_from` says where those come from: the claim as it stood at the 'decision', which
+    `snapshots` holds by `override_id`; else its 'latest_save'; else 'nothing'.
     """
     decided = latest_decisions(overrides).where("reviewer_decision IN ('APPROVE', 'REJECT')")
-    decided = decided.join(flags.select("claim_id"), "claim_id", "left_semi")
-    events = to_claim_events(latest_saves(saves).join(decided, "claim_id"), lookups)
+    fields = F.struct(*CLAIM_FIELDS)
+    saved = latest_saves(saves).select("claim_id", fields.alias("saved"))
+    decided = decided.join(saved, "claim_id", "left")
+    if snapshots is None:
+        decided = decided.withColumn("seen", F.lit(None))
+    else:
+        seen = snapshots.select("override_id", fields.alias("seen"))
+        decided = decided.join(seen, "override_id", "left")
+    return decided.withColumn("claim", F.coalesce("seen", "saved")).selectExpr(
+        "claim_id",
+        "reviewer_decision",
+        "original_risk_level",
+        "nvl2(seen, 'decision', nvl2(saved, 'latest_save', 'nothing')) AS known_from",
+        "claim.*",
+    )
+
+
+def reviewed_claims(decided: DataFrame, lookups: Lookups, profiles: Profiles) -> DataFrame:
+    """Training examples: the features of the `decided_claims` whose fields are known.
+
+    `is_fraud` marks the rejected ones, and `was_alarm` those that had been rated for review.
+    """
+    events = to_claim_events(decided.where("known_from != 'nothing'"), lookups, profiles.pseudonyms)
     return serving_features(events, profiles).select(
         "claim_id",
         "reviewer_decision",
@@ -135,7 +195,7 @@ def rule_override_rates(flags: DataFrame, overrides: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("flagged_count"),
             F.count(decision).alias("reviewed_count"),
-            *(F.count_if(decision == value).alias(name) for value, name in DECISIONS.items()),
+            *(F.count_if(decision == d).alias(f"{said}_count") for d, said in DECISIONS.items()),
         )
         .withColumn("approval_rate", safe_ratio("approved_count", "reviewed_count"))
     )

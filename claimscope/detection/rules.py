@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from claimscope.claims.features import VAGUE_ICD_CODES
 from claimscope.detection.events import SAVE_VERSION
-from claimscope.functions.columns import as_column
+from claimscope.detection.serving import add_event_features
+from claimscope.functions.columns import as_column, null_on_error
 from claimscope.functions.numeric import safe_ratio
 from claimscope.operators.joins import lookup
 from claimscope.operators.ordering import scan_in_order
+from claimscope.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -90,9 +92,13 @@ def apply_rules(events: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     """Add `rule_flag_reasons`, `rule_names` and `is_rule_flagged`, listing fired rules in order.
 
     A rule that does not fit the events, say because it names an absent column, is logged and
-    never fires.
+    never fires. One that raises an error on an event, say by dividing by zero, does not fire there.
     """
-    rules = builtin_rules() if rules is None else rules
+    if rules is None:
+        rules = builtin_rules()
+    else:
+        spark = events.sparkSession
+        rules = [given._replace(condition=null_on_error(spark, given.condition)) for given in rules]
     try:
         checked = events.withColumn("rule_flag_reasons", _reasons(rules))
     except AnalysisException:
@@ -146,6 +152,26 @@ def apply_rule_table(events: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
+class RuleTable(NamedTuple):
+    """The rules that administrators keep, and the benchmarks that they compare invoices with."""
+
+    configs: DataFrame
+    benchmarks: DataFrame
+
+    def apply(self, events: DataFrame) -> DataFrame:
+        """Add `rule_ids`, `rule_flag_reasons` and `is_rule_flagged` to distinct saves."""
+        events = materialize(add_event_features(events, self.benchmarks), "events")
+        hit = F.struct("rule_id", F.struct("rule_name", "description").alias("reason"))
+        fired = apply_rule_table(events, self.configs).groupBy("save_id")
+        fired = fired.agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+        verdict = {
+            "rule_ids": F.coalesce("hits.rule_id", F.array()),
+            "rule_flag_reasons": F.coalesce(F.col("hits.reason").cast(REASONS_TYPE), F.array()),
+            "is_rule_flagged": F.isnotnull("hits"),
+        }
+        return events.join(fired, "save_id", "left").withColumns(verdict).drop("hits")
+
+
 def decision_history(checked: DataFrame) -> DataFrame:
     """Of distinct saves with `rule_names`: each claim's first, and those that changed its rules."""
     ordered = scan_in_order(

@@ -1,6 +1,6 @@
 """Small building blocks of column expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -26,3 +26,10 @@ def null_if(value: Column, *sentinels: object) -> Column:
     for sentinel in sentinels:
         candidates = F.array_remove(candidates, sentinel)
     return F.get(candidates, 0)
+
+
+def null_on_error(spark: SparkSession, value: Column) -> Column:
+    """The value, or null where computing it raises: what Spark's `try_` functions do for theirs."""
+    sql = spark._jvm.org.apache.spark.sql
+    guarded = sql.catalyst.expressions.TryEval(spark._jsparkSession.expression(value._jc))
+    return Column(sql.classic.ExpressionUtils.column(guarded))

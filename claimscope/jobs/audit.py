@@ -7,17 +7,20 @@ from pyspark.sql import SparkSession
 
 from claimscope.claims.cleaning import clean_claims
 from claimscope.claims.features import CLAIM, INPUT_COLUMNS, MEMBER, engineer_features
+from claimscope.claims.pseudonyms import Pseudonyms
 from claimscope.detection.events import paid_claim_events
 from claimscope.detection.flags import compute_risk_level
 from claimscope.detection.rules import apply_rules
 from claimscope.jobs import JobResult
 from claimscope.jobs.intake import read_export
 from claimscope.jobs.training import read_features
-from claimscope.ml.experiment import train_model
+from claimscope.ml.experiment import fit_model
 from claimscope.ml.forest import DEFAULT_TREES
 from claimscope.ml.model import AnomalyModel
 from claimscope.operators.sampling import DEFAULT_SEED
 from claimscope.schemas import SIGNAL_FEATURES
+from claimscope.sources.commit_log import committed_folders
+from claimscope.sources.csv_records import list_files
 from claimscope.sources.files import exists, read_json, write_json
 from claimscope.sources.scratch import scratch_scope
 from claimscope.sources.tables import read_claims, write_claims
@@ -34,12 +37,19 @@ CARRIED_COLUMNS = (
 )
 
 
+def _fingerprint(spark: SparkSession, source: str) -> str:
+    """A digest of the paths, sizes and times of the files that make up a table."""
+    files = list_files(spark, committed_folders(spark, source) or source)
+    return files.selectExpr("string(sum(CAST(xxhash64(*) AS decimal(38,0))))").first()[0]
+
+
 class StagedAudit:
     """Four stages under one folder, each reading the saved output of those before it.
 
     A stage is finished once it has a receipt that names the very run of the stage before it. The
     receipt is voided before the stage writes and issued after, so half-written output is never
-    read, and rerunning a stage makes all later ones due again.
+    read, and rerunning a stage makes all later ones due again. The first stage's receipt names the
+    source's files with their sizes and times, so a source that has changed is audited anew.
     """
 
     def __init__(
@@ -49,8 +59,11 @@ class StagedAudit:
         folder: str,
         trees: int = DEFAULT_TREES,
         seed: int = DEFAULT_SEED,
+        pseudonyms: Pseudonyms = Pseudonyms(),
     ):
-        self.spark, self.source, self.folder = spark, source, folder
+        self.spark, self.source, self.folder, self.pseudonyms = spark, source, folder, pseudonyms
+        # Taken before the source is read: a file that arrives meanwhile makes the next run due.
+        self.source_state = {"files": _fingerprint(spark, source), **pseudonyms.settings()}
         self.model_settings = {"trees": trees, "seed": seed}
         self.stages: dict[str, Callable[[str], None]] = {
             "cleaned": self._clean,
@@ -95,7 +108,7 @@ class StagedAudit:
 
     def _input_of(self, stage: str) -> dict:
         before = self._stage_before(stage)
-        origin = {"from": self._receipt(before).get("run") if before else self.source}
+        origin = {"from": self._receipt(before).get("run") if before else self.source_state}
         return {**origin, **self.model_settings} if stage == "model" else origin
 
     def _receipt_path(self, stage: str) -> str:
@@ -110,7 +123,9 @@ class StagedAudit:
             return {}
 
     def _clean(self, output: str) -> None:
-        write_claims(clean_claims(read_export(self.spark, self.source)), output)
+        export = read_export(self.spark, self.source)
+        write_claims(clean_claims(export, hasher=self.pseudonyms), output)
+        self.pseudonyms.save(self.spark, output)
 
     def _build_features(self, output: str) -> None:
         cleaned = read_claims(self.spark, self.path("cleaned"), columns=CARRIED_COLUMNS)
@@ -118,7 +133,7 @@ class StagedAudit:
 
     def _train(self, output: str) -> None:
         features = read_features(self.spark, self.path("features"))
-        train_model(features, **self.model_settings).model.save(output)
+        fit_model(features, **self.model_settings).save(output)
 
     def _score(self, output: str) -> None:
         model = AnomalyModel.load(self.path("model"))
@@ -145,12 +160,14 @@ def audit(
     only_stage: str | None = None,
     trees: int = DEFAULT_TREES,
     seed: int = DEFAULT_SEED,
+    hash_length: int = 12,
+    salt_variable: str | None = None,
 ) -> JobResult:
     """Clean, build features, train and score into `output`, reusing the stages that are finished.
 
     `only_stage` reruns one of 'cleaned', 'features', 'model' and 'scored' alone.
     """
-    staged = StagedAudit(spark, source, output, trees, seed)
+    staged = StagedAudit(spark, source, output, trees, seed, Pseudonyms(hash_length, salt_variable))
     if only_stage:
         staged.run_stage(only_stage)
     ran = [only_stage] if only_stage else staged.run()

@@ -14,6 +14,7 @@ from claimscope.detection.review import (
     false_positives,
     record_overrides,
     review_queue,
+    triage_claims,
 )
 from claimscope.jobs import JobResult
 from claimscope.schemas import TABLE_SCHEMAS
@@ -50,17 +51,40 @@ def flag_saves(
     *,
     model_dir: str | None = None,
     profiles_dir: str | None = None,
+    configured_rules: bool = False,
 ) -> JobResult:
     """Assess every claim's newest save, and merge the results into the flag store at `store`.
 
     Without a model only the rules run, and stored scores stay. A new store starts as a copy of
     the stored flags. The merge is one commit, and running it again changes nothing.
+    `configured_rules` runs the folder's `rule_configs` in place of the built-in rules.
     """
-    assessor = Assessor.load(spark, data_dir, model_dir, profiles_dir)
+    assessor = Assessor.load(spark, data_dir, model_dir, profiles_dir, configured_rules)
     flags = flag_store(spark, store, earlier=load_table(spark, data_dir, "fraud_flags"))
     with scratch_scope(spark):
         flags.merge(assessor.assess_latest(load_table(spark, data_dir, "claim_saves")))
-    return JobResult(flag_summary(flags.read()), {"store": store})
+    return JobResult(flag_summary(flags.read(), configured_rules), {"store": store})
+
+
+def compact_flags(spark: SparkSession, store: str) -> JobResult:
+    """Rewrite the flag store as one snapshot, between runs of the job that writes to it."""
+    flags = flag_store(spark, store)
+    flags.compact()
+    return JobResult(flag_summary(flags.read()), {"superseded_folders": len(flags.superseded())})
+
+
+def triage(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    *,
+    store: str | None = None,
+    log: str | None = None,
+) -> JobResult:
+    """Write each claim's status: decided, cleared as a low risk, or its place in the queue."""
+    flags = current_flags(spark, data_dir, store)
+    claims = write_claims(triage_claims(flags, current_overrides(spark, data_dir, log)), output)
+    return JobResult(claims, {**dict(claims.groupBy("status").count().collect()), "output": output})
 
 
 def queue(

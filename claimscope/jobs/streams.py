@@ -6,6 +6,7 @@ has arrived and ends, and the next run goes on from there. `max_files` limits th
 
 from pyspark.sql import SparkSession
 
+from claimscope.claims.pseudonyms import Pseudonyms
 from claimscope.detection.flags import Assessor, flag_store, flag_summary
 from claimscope.jobs import JobResult
 from claimscope.sources.tables import load_table
@@ -22,11 +23,18 @@ MEASURES = {
 
 
 def stream_clean(
-    spark: SparkSession, inbox: str, output: str, *, every: str | None = None, max_files: int = 0
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    *,
+    hash_length: int = 12,
+    salt_variable: str | None = None,
+    every: str | None = None,
+    max_files: int = 0,
 ) -> JobResult:
     """Clean export rows as they arrive, keeping the table at `output` free of repeats."""
     raw = read_feed(spark, inbox, "raw_claims", max_files)
-    start_cleaning(raw, output, every).awaitTermination()
+    start_cleaning(raw, output, every, Pseudonyms(hash_length, salt_variable)).awaitTermination()
     return JobResult(cleaned_table(spark, output).read(), {"output": output})
 
 
@@ -38,15 +46,16 @@ def stream_flags(
     *,
     model_dir: str | None = None,
     profiles_dir: str | None = None,
+    configured_rules: bool = False,
     every: str | None = None,
     max_files: int = 0,
 ) -> JobResult:
     """Assess saves as they arrive, by the rules or by rules and model, into the flag store."""
-    assessor = Assessor.load(spark, data_dir, model_dir, profiles_dir)
+    assessor = Assessor.load(spark, data_dir, model_dir, profiles_dir, configured_rules)
     flags = flag_store(spark, store, earlier=load_table(spark, data_dir, "fraud_flags"))
     saves = read_feed(spark, inbox, "claim_saves", max_files)
     write_flag_stream(saves, assessor, flags, every).awaitTermination()
-    return JobResult(flag_summary(flags.read()), {"store": store})
+    return JobResult(flag_summary(flags.read(), configured_rules), {"store": store})
 
 
 def stream_counts(

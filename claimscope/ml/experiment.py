@@ -53,13 +53,15 @@ def train_variants(
     test_size: float = 0.2,
     trees: int = DEFAULT_TREES,
     seed: int = DEFAULT_SEED,
+    score_test: bool = True,
 ) -> dict[str, Fitted]:
-    """Fit each variant on the training side of one split, and score both sides."""
+    """Fit each variant on the training side of one split, and score that side or both."""
     rows = complete_rows(require_columns(features, [LABEL]))
     plan = plan_split(rows, test_size, stratify=LABEL)
     contamination = estimate_contamination(plan.train.get(1, 0), sum(plan.train.values()))
     forest = IsolationForest(contamination, trees=trees, seed=seed)
-    return forest.fit_variants(split(rows, plan, seed, LABEL), variants, F.col("side") == "train")
+    sides, trains = split(rows, plan, seed, LABEL), F.col("side") == "train"
+    return forest.fit_variants(sides if score_test else sides.where(trains), variants, trains)
 
 
 def train_model(features: DataFrame, variant: str = "full", **settings) -> Fitted:
@@ -69,6 +71,11 @@ def train_model(features: DataFrame, variant: str = "full", **settings) -> Fitte
     return train_variants(features, {variant: VARIANTS[variant]}, **settings)[variant]
 
 
+def fit_model(features: DataFrame, **settings) -> AnomalyModel:
+    """The model of `train_model` alone, for which the test rows need no scores."""
+    return train_model(features, score_test=False, **settings).model
+
+
 def held_out(fitted: Fitted) -> DataFrame:
     """The scored rows that the model did not learn from."""
     return fitted.scored.where("side = 'test'")

@@ -8,12 +8,13 @@ it is tightened only where that clears more false alarms than it loses frauds.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.ml.forest import DEFAULT_SAMPLE_SIZE, DEFAULT_TREES, Forest, draw_tree_samples
 from claimscope.ml.metrics import roc_points
 from claimscope.ml.model import AnomalyModel, Fitted, IsolationForest
+from claimscope.operators.ordering import scan_in_order
 from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.sampling import DEFAULT_SEED, split
 from claimscope.sources.scratch import materialize
@@ -55,7 +56,8 @@ def learn_from_feedback(
     threshold = _best_threshold(
         rescored.where("side = 'train'"), strictest, model.threshold, kept_recall
     )
-    model = AnomalyModel(model.scaler, forest, threshold, model.contamination)
+    flagged_share = scored.agg(F.avg((F.col("raw_score") < threshold).cast("int"))).first()[0]
+    model = AnomalyModel(model.scaler, forest, threshold, flagged_share or model.contamination)
     return Fitted(model, model.decide(rescored))
 
 
@@ -93,12 +95,21 @@ def _grow_with(
 
 
 def feedback_effect(rescored: DataFrame) -> DataFrame:
-    """Per side of `learn_from_feedback`: false alarms and frauds caught, before and after."""
-    return rescored.groupBy("side").agg(
+    """Per side of `learn_from_feedback`: false alarms and frauds caught, before and after.
+
+    Any stricter threshold raises fewer alarms. So the 'control' is the previous model cut to as
+    many alarms as its successor raises, and only a gain over that is owed to learning.
+    """
+    alarms = rescored.groupBy("side").agg(F.count_if("is_anomaly").alias("alarms"))
+    ranked = scan_in_order(rescored, ["previous_score", "claim_id"], ["side"], number="place")
+    verdicts = {"before": "was_anomaly", "after": "is_anomaly", "control": "place <= alarms"}
+
+    def counts(name: str, among: str) -> list[Column]:
+        return [F.expr(f"count_if({among} AND {v}) AS {name}_{by}") for by, v in verdicts.items()]
+
+    return ranked.join(F.broadcast(alarms), "side").groupBy("side").agg(
         F.expr("count_if(NOT is_fraud) AS approved_count"),
-        F.expr("count_if(NOT is_fraud AND was_anomaly) AS false_alarms_before"),
-        F.expr("count_if(NOT is_fraud AND is_anomaly) AS false_alarms_after"),
+        *counts("false_alarms", "NOT is_fraud"),
         F.expr("count_if(is_fraud) AS rejected_count"),
-        F.expr("count_if(is_fraud AND was_anomaly) AS caught_before"),
-        F.expr("count_if(is_fraud AND is_anomaly) AS caught_after"),
+        *counts("caught", "is_fraud"),
     )

@@ -38,11 +38,15 @@ def model_registry(spark: SparkSession, path: str) -> CommitLog:
 
 
 def register(
-    registry: CommitLog, model_dir: str, name: str = "retrained", earlier: DataFrame | None = None
+    registry: CommitLog,
+    model_dir: str,
+    name: str = "retrained",
+    earlier: DataFrame | None = None,
+    metrics: Mapping[str, float] | None = None,
 ) -> int:
     """Activate a saved model in one commit; return its id. A new registry starts as `earlier`."""
     versions = earlier if earlier is not None and registry.is_new() else registry.read()
-    registry.replace(activate_version(versions, model_dir, name))
+    registry.replace(activate_version(versions, model_dir, name, metrics))
     return registry.read().where("is_active").first()["version_id"]
 
 

@@ -10,7 +10,6 @@ from claimscope.jobs.audit import audit
 from claimscope.jobs.flagging import flag_saves
 from claimscope.ml import contamination
 from claimscope.ml.metrics import classification_report, confusion_matrix, roc_auc
-from claimscope.operators.quantiles import group_medians
 from claimscope.plans import inputs
 from claimscope.schemas import FEATURES, LABEL
 from claimscope.sources.scratch import scratch_path
@@ -46,8 +45,7 @@ def apply_claim_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hit of the rules that administrators keep in a table. Broken rules just never fire."""
-    paid = inputs.cleaned_columns(spark, data_dir, "benefit_code", "invoice_amount")
-    benchmarks = group_medians(paid, "invoice_amount", "benefit_code", "median_invoice")
+    benchmarks = inputs.invoice_benchmarks(spark, data_dir)
     events = serving.add_event_features(_events(spark, data_dir, codes_only=True), benchmarks)
     return rules.apply_rule_table(events, load_table(spark, data_dir, "rule_configs"))
 

@@ -4,10 +4,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.claims.cleaning import clean_claims, prepare_claims
+from claimscope.claims.cleaning import clean_columns, prepare_claims
 from claimscope.claims.features import CLAIM, INPUT_COLUMNS, MEMBER, ClaimHistory
 from claimscope.claims.profiles import Profiles
-from claimscope.ml.experiment import train_model
+from claimscope.ml.experiment import fit_model
+from claimscope.operators.quantiles import group_medians
 from claimscope.schemas import FEATURE_TABLE_TYPES, SIGNAL_FEATURES
 from claimscope.session import side_by_side
 from claimscope.sources.scratch import materialize, scratch_path
@@ -29,7 +30,13 @@ def parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the cleaned claims, stored so that they can be scanned again and again."""
-    return materialize(clean_claims(raw_export(spark, data_dir)).select(*columns), "cleaned")
+    return materialize(clean_columns(raw_export(spark, data_dir), columns), "cleaned")
+
+
+def invoice_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median invoice of each benefit among the cleaned claims."""
+    paid = cleaned_columns(spark, data_dir, "benefit_code", "invoice_amount")
+    return group_medians(paid, "invoice_amount", "benefit_code", "median_invoice")
 
 
 def claim_history(spark: SparkSession, data_dir: str) -> ClaimHistory:
@@ -62,7 +69,7 @@ def saved_features(spark: SparkSession, data_dir: str) -> str:
 def saved_model(features: DataFrame) -> str:
     """Train the full model on stored features and return the folder it is saved in."""
     folder = scratch_path(features.sparkSession, "model")
-    train_model(features).model.save(folder)
+    fit_model(features).save(folder)
     return folder
 
 

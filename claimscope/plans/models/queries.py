@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.claims.cleaning import clean_claims
+from claimscope.claims.cleaning import clean_columns
 from claimscope.claims.features import engineer_features
 from claimscope.jobs import training
 from claimscope.ml import experiment
 from claimscope.ml.explanation import explain_anomalies
 from claimscope.ml.feedback import feedback_effect
 from claimscope.ml.forest import Forest, draw_tree_samples
-from claimscope.ml.metrics import CELLS, classification_report
+from claimscope.ml.metrics import CELLS, METRICS, classification_report
 from claimscope.ml.model import SCORE_COLUMNS
+from claimscope.ml.registry import model_registry, register
 from claimscope.ml.scaler import Scaler
 from claimscope.operators.sampling import DEFAULT_SEED, split
 from claimscope.plans import inputs
@@ -104,7 +105,7 @@ def frequency_anomaly_screen(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Every cleaned claim's scores under the light model that watches member frequency."""
-    claims = clean_claims(inputs.raw_export(spark, data_dir)).select(*inputs.FEATURE_INPUTS)
+    claims = clean_columns(inputs.raw_export(spark, data_dir), inputs.FEATURE_INPUTS)
     cleaned = inputs.saved_table(claims, "cleaned")
     screened = training.screen(spark, cleaned, scratch_path(spark, "model"), seed=seed)
     return screened.table.select("row_id", "claims_90d", *SCORE_COLUMNS)
@@ -117,11 +118,30 @@ def retrain_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     return training.retrain(spark, features, data_dir, folder, seed=seed).table
 
 
-def activate_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after a model has been trained, saved and made its only active version."""
-    model_dir = inputs.saved_model(inputs.stored_features(spark, data_dir))
-    registry, earlier = scratch_path(spark, "registry"), table_path(data_dir, "model_versions")
-    return training.activate(spark, model_dir, registry, earlier_registry=earlier).table
+def activate_model_version(
+    spark: SparkSession, data_dir: str, model_dir: str = "models/retrained"
+) -> DataFrame:
+    """A copy of the registry in which the model at `model_dir` is the only active version."""
+    registry = model_registry(spark, scratch_path(spark, "registry"))
+    register(registry, model_dir, earlier=load_table(spark, data_dir, "model_versions"))
+    return registry.read()
+
+
+def release_evaluated_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The registry after the full model is released, with that model's test confusion matrix."""
+    released = training.release(
+        spark,
+        inputs.saved_features(spark, data_dir),
+        scratch_path(spark, "released"),
+        earlier_registry=table_path(data_dir, "model_versions"),
+        seed=seed,
+    )
+    cells = (f"if(is_active, {released.report[cell]}L, NULL) AS {cell}" for cell in CELLS)
+    names = released.table.columns
+    first_metric = names.index(METRICS[0])
+    return released.table.selectExpr(*names[:first_metric], *cells, *names[first_metric:])
 
 
 def _rescored_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +167,5 @@ def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether retraining was worth it: false alarms and frauds caught, before and after."""
+    """Whether retraining was worth it: false alarms and frauds caught, against a control."""
     return feedback_effect(_rescored_reviews(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.detection import review
+from claimscope.detection.events import latest_saves
 from claimscope.detection.exports import risk_badges
 from claimscope.detection.flags import Assessor, inherit_flags, upsert_flags
 from claimscope.jobs import flagging
@@ -22,6 +23,13 @@ def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "fraud_flags")
 
 
+def _current_flags(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The stored flags, brought up to date by the rules from each claim's newest save."""
+    newest = latest_saves(load_table(spark, data_dir, "claim_saves"))
+    updates = Assessor.load(spark, data_dir).assess(newest, *keep)
+    return upsert_flags(inherit_flags(_flags(spark, data_dir)), updates)
+
+
 def review_queue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims on each of the `QUEUE_PAGES`, newest first, with their place in the queue."""
     flags = _flags(spark, data_dir).select(
@@ -53,6 +61,14 @@ def record_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagging.record_decisions(spark, data_dir, scratch_path(spark, "overrides")).table
 
 
+def triage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each claim's status by its current risk and all decisions, and the queue of the undecided."""
+    log = scratch_path(spark, "overrides")
+    flagging.record_decisions(spark, data_dir, log)
+    overrides = flagging.current_overrides(spark, data_dir, log)
+    return review.triage_claims(_current_flags(spark, data_dir), overrides)
+
+
 def false_positive_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The false alarms to learn from: approvals of claims that were rated medium or high."""
     return flagging.collect_false_alarms(spark, data_dir, scratch_path(spark, "false-alarms")).table
@@ -67,7 +83,5 @@ def rule_override_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per facility, the current claims and money that need review, and the share that does not."""
-    assessor = Assessor.load(spark, data_dir)
-    updates = assessor.assess(load_table(spark, data_dir, "claim_saves"), "facility_id", "claimed")
-    claims = upsert_flags(inherit_flags(_flags(spark, data_dir)), updates)
+    claims = _current_flags(spark, data_dir, "facility_id", "claimed")
     return review.facility_scorecard(claims, load_table(spark, data_dir, "facilities"))

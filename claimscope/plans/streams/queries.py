@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimscope.detection.events import Lookups
 from claimscope.detection.flags import Assessor, flag_store, flag_summary
+from claimscope.detection.rules import RuleTable
 from claimscope.plans import inputs
 from claimscope.sources.scratch import scratch_path
 from claimscope.sources.tables import load_table
@@ -18,7 +20,7 @@ def _streamed_flags(spark: SparkSession, data_dir: str, assessor: Assessor) -> D
     )
     saves = load_table(spark, data_dir, "claim_saves")
     backfill(saves, "received_at", lambda feed: write_flag_stream(feed, assessor, store))
-    return flag_summary(store.read())
+    return flag_summary(store.read(), with_rule_ids=assessor.rule_table is not None)
 
 
 def _streamed_counts(spark: SparkSession, data_dir: str, measure: type) -> DataFrame:
@@ -39,6 +41,14 @@ def stream_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed_flags(spark, data_dir, Assessor.load(spark, data_dir))
 
 
+def flag_with_configured_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flag store after the administrators' own rules have run on every save as it arrived."""
+    configs = load_table(spark, data_dir, "rule_configs")
+    rule_table = RuleTable(configs, inputs.invoice_benchmarks(spark, data_dir))
+    lookups = Lookups.load(spark, data_dir, codes_only=True)
+    return _streamed_flags(spark, data_dir, Assessor(lookups, rule_table=rule_table))
+
+
 def stream_score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flag store after rules and model have run on every save as it arrived."""
     _, model_dir, profiles_dir = inputs.scoring_artifacts(spark, data_dir)

@@ -119,6 +119,10 @@ TABLE_SCHEMAS = {
     "reviewer_overrides": """
         override_id bigint, claim_id bigint, original_risk_level string, reviewer_decision string,
         reviewer_id bigint, notes string, created_at timestamp""",
+    "reviewed_claims": """
+        override_id bigint, facility_id bigint, insuree_id bigint, benefit_code string,
+        icd_id bigint, icd_1_id bigint, date_from date, date_claimed date, audit_date date,
+        claimed decimal(18,2), approved decimal(18,2)""",
     "insurees": "insuree_id bigint, membership_no string",
     "facilities": "facility_id bigint, facility_name string",
     "icd_codes": "icd_id bigint, icd_code string, description string",

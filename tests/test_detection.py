@@ -101,6 +101,20 @@ def test_rules_as_data_and_a_broken_rule_among_them(events, caplog):
     assert not any(column(rules.apply_rules(events, []), "is_rule_flagged"))
 
 
+def test_a_rule_that_raises_on_an_event_does_not_fire_there(spark):
+    ratio = F.lit(8) / F.col("id")
+    own = [
+        rules.Rule("ratio", "", F.expr("8 / id > 3")),
+        rules.Rule("band", "", (ratio > 1) & (ratio < 5)),
+        rules.Rule("cast", "", F.expr("int(if(id = 1, 'x', '1')) = 1")),
+    ]
+    assert column(rules.apply_rules(spark.range(3), own), "rule_names", "id") == [
+        ["cast"],
+        ["ratio"],
+        ["ratio", "band", "cast"],
+    ]
+
+
 def test_risk_levels(table):
     cases = [
         (True, True, -0.5, "HIGH"),

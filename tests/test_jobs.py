@@ -3,14 +3,16 @@
 import json
 
 import pytest
-from support import assert_same_rows, column, records
+from support import assert_same_rows, column, duck, records
 
 from claimscope import cli
-from claimscope.detection.flags import flag_store
+from claimscope.detection.flags import Assessor, flag_store
 from claimscope.jobs import flagging
 from claimscope.jobs.audit import StagedAudit, audit
-from claimscope.ml.experiment import VARIANTS
+from claimscope.ml.experiment import VARIANTS, train_model
 from claimscope.ml.registry import load_model, model_registry
+from claimscope.plans import inputs
+from claimscope.plans.cross_check import statement
 from claimscope.schemas import CORE_FEATURES
 from claimscope.sources.tables import load_table, table_path
 
@@ -72,6 +74,60 @@ def test_the_claims_desk_works_on_the_streamed_store(spark, command, small_dir,
     after = command("collect-false-alarms", small_dir, tmp_path / "alarms", *current)
     assert after["false_alarms"] > before["false_alarms"]
 
+    features = inputs.saved_features(spark, small_dir)
+    retrained = command("retrain", features, small_dir, tmp_path / "models", "--trees", 5, *current)
+    assert retrained["false_positive_overrides"] == after["false_alarms"]
+
+    statuses = command("triage", small_dir, tmp_path / "statuses", *current)
+    assert command("compact-flags", store)["superseded_folders"] == 3
+    assert command("triage", small_dir, tmp_path / "statuses", *current) == statuses
+
+
+def test_configured_rules_decide_risk_levels_in_batch_as_in_the_stream(spark, odd_dir, tmp_path):
+    profiles = inputs.saved_profiles(inputs.claim_history(spark, odd_dir))
+    flags = flagging.flag_saves(
+        spark, odd_dir, str(tmp_path), profiles_dir=profiles, configured_rules=True
+    ).table.toArrow()
+    configured, built_in = (
+        duck(odd_dir).sql(f"{statement(name)} ORDER BY claim_id").to_arrow_table()
+        for name in ("flag_with_configured_rules", "upsert_rule_flags")
+    )
+    assert_same_rows(flags, configured)
+    assert configured["overall_risk_level"] != built_in["overall_risk_level"]
+
+
+def test_salted_pseudonyms_reach_scoring_and_a_wrong_salt_is_refused(
+    spark, command, small_dir, tmp_path, monkeypatch
+):
+    _, model_dir, plain_profiles = inputs.scoring_artifacts(spark, small_dir)
+    # The salts are made up for the test.
+    monkeypatch.setenv("CLAIM_SALT", "pepper")
+    salted = ["--hash-length", 16, "--salt-variable", "CLAIM_SALT"]
+    command("clean", table_path(small_dir, "raw_claims"), tmp_path / "cleaned", *salted)
+    command("build-profiles", tmp_path / "cleaned", tmp_path / "profiles")
+    assert "pepper" not in (tmp_path / "profiles/_pseudonyms.json").read_text()
+
+    def scores(profiles_dir):
+        assessor = Assessor.load(spark, small_dir, model_dir, str(profiles_dir))
+        assessed = assessor.assess_latest(load_table(spark, small_dir, "claim_saves"))
+        return column(assessed, "anomaly_score", "claim_id")
+
+    assert scores(tmp_path / "profiles") == scores(plain_profiles)
+    monkeypatch.setenv("CLAIM_SALT", "paprika")
+    with pytest.raises(ValueError, match="another length or salt"):
+        scores(tmp_path / "profiles")
+
+
+def test_a_released_model_is_the_one_that_its_registry_loads(spark, command, small_dir, tmp_path):
+    features = inputs.saved_features(spark, small_dir)
+    first, second = (command("release", features, tmp_path, "--trees", n) for n in (5, 10))
+    assert (first["version_id"], second["version_id"]) == (1, 2)
+    assert load_model(spark, first["model_dir"]).forest.tree_count == 5
+
+    trained = train_model(spark.read.parquet(features), trees=10).scored
+    rescored = load_model(spark, str(tmp_path / "registry")).transform(trained)
+    assert column(rescored, "anomaly_score", "row_id") == column(trained, "anomaly_score", "row_id")
+
 
 def test_unusable_input_ends_a_command_with_a_message(spark, small_dir, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
@@ -113,6 +169,15 @@ def test_a_stopped_audit_resumes_with_the_same_result(spark, small_dir, tmp_path
     assert_same_rows(audit(spark, source, folder, trees=20).table.toArrow(), rows)
 
 
+def test_a_source_that_has_grown_is_audited_anew(spark, small_dir, tmp_path):
+    raw, source = load_table(spark, small_dir, "raw_claims"), str(tmp_path / "export")
+    raw.where("row_id % 2 = 0").write.parquet(source)
+    before = audit(spark, source, str(tmp_path / "audit"), trees=5).table.count()
+    raw.where("row_id % 2 = 1").write.mode("append").parquet(source)
+    again = audit(spark, source, str(tmp_path / "audit"), trees=5)
+    assert len(again.report["ran"]) == 4 and again.table.count() > 1.9 * before
+
+
 def test_flagging_twice_changes_nothing(spark, odd_dir, tmp_path):
     first = records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id")
     actual = repr(records(flagging.flag_saves(spark, odd_dir, str(tmp_path)).table, "claim_id"))

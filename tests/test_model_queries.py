@@ -192,6 +192,30 @@ def test_retraining_and_activation(run, features):
     )
 
 
+def test_a_release_registers_the_metrics_of_the_full_model(run):
+    registry, earlier = run("release_evaluated_model"), run("activate_model_version")[:-1]
+    figures = ["tn", "fp", "fn", "tp", "precision_score", "recall_score", "f1_score"]
+    released = registry.iloc[-1]
+    assert released.is_active and released.version_name == "full"
+    assert list(released[figures]) == list(run("compare_model_variants").loc["full", figures])
+    pd.testing.assert_frame_equal(registry[:-1].dropna(axis=1, how="all"), earlier)
+
+
+def test_feedback_lifts_learned_false_alarms_more_than_a_new_threshold_would(run):
+    learned = run("retrain_with_feedback").query("side == 'train'")
+    lift = learned.anomaly_score - learned.previous_score
+    false_alarms = learned.was_anomaly & (learned.reviewer_decision == "APPROVE")
+    assert lift[false_alarms].mean() > lift[~false_alarms].mean() + 0.005
+
+
+def test_the_control_raises_as_many_alarms_as_the_successor(run):
+    effect = run("feedback_effect_summary")
+    for side, claims in run("retrain_with_feedback").groupby("side"):
+        flagged = claims.nsmallest(claims.is_anomaly.sum(), "previous_score").reviewer_decision
+        expected = [(flagged == "APPROVE").sum(), (flagged == "REJECT").sum()]
+        assert list(effect.loc[side, ["false_alarms_control", "caught_control"]]) == expected
+
+
 def test_feedback_raises_no_more_false_alarms(run):
     approved = run("retrain_with_feedback").query("reviewer_decision == 'APPROVE'")
     assert len(approved) and approved.is_anomaly.sum() <= approved.was_anomaly.sum()
