@@ -217,8 +217,10 @@ def _rounding_cutoffs(rated: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("band") >= 0, F.col("size")).otherwise(0)).alias("optional"),
     )
     source = Window.partitionBy("key")
-    reached = F.sum("certain").over(source) + F.sum("optional").over(source.orderBy("band"))
-    missing = F.col("target") - (reached - F.col("optional"))
+    certain, optional = F.sum("certain").over(source), F.sum("optional").over(source)
+    # Within the tolerance of the rates, a target can lie a hair above all that rounding can add.
+    wanted = F.least(F.col("target") - certain, optional)
+    missing = wanted - (F.sum("optional").over(source.orderBy("band")) - F.col("optional"))
     last_bands = banded.withColumn("missing", missing).where("missing > 0 AND missing <= optional")
     last_bands = last_bands.select("key", "band", "missing", GROUP_ROWS)
 

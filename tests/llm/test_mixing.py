@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 from corpora import ODD_TEXTS, words_of
-from support import executed_plan, records
+from support import column, executed_plan, records
 
 from claimscope.llm.mixing import Mix, apply_mix, plan_mix
 
@@ -98,5 +98,14 @@ def test_named_weights_with_ties_null_ids_and_empty_sources(documents):
     assert taken == {40: 12, 4: 8, 36: 0, 0: 0}
 
 
+def test_rates_a_hair_below_a_whole_number_are_rounded_up(documents):
+    sizes = {f"s{size}": size for size in range(1, 60)}
+    rows = [{"doc_id": size, "text": "w " * size, "source": name} for name, size in sizes.items()]
+    rows.append({"doc_id": 0, "text": "w " * 1000, "source": "unwanted"})
+    total = sum(sizes.values())
+    mix = Mix({name: size / 7 for name, size in sizes.items()}, total / (total + 1000))
+    assert column(plan_mix(documents(rows), mix), "copies", "doc_id") == [0] + [1] * len(sizes)
+
+
 def test_an_empty_table(documents):
     assert plan_mix(documents([]), MIX).count() == 0
