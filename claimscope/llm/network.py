@@ -76,7 +76,8 @@ class Network:
         first, second = _ADAM_DECAYS
         for step in range(1, STEPS + 1):
             rows = random.integers(len(labels), size=BATCH_ROWS)
-            rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - second**step) / (1 - first**step)
+            unbiasing = np.sqrt(1 - second**step) / (1 - first**step)
+            rate = LEARNING_RATE * (1 - step / STEPS) * unbiasing
             gradients = self._gradients(inputs[rows], labels[rows])
             for weight, (mean, square), gradient in zip(weights, moments, gradients):
                 mean += (1 - first) * (gradient - mean)

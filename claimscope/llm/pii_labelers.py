@@ -53,7 +53,8 @@ CUES = {
     "address": "address deliver lives living resides ship".split(),
     "name": "dear dr frau herr madame monsieur mr mrs ms name patient señor señora signed".split(),
 }
-COUNTER_CUES = "build chapter invoice isbn item order part release section serial sku version".split()
+COUNTER_CUES = """build chapter invoice isbn item order part release section serial sku
+    version""".split()
 
 # Loose forms that propose candidates; the last group that matched, if any, is the span.
 _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
@@ -77,7 +78,7 @@ _WITH_DIGITS = {
 
 # The usual way to write each kind.
 _STRICT_FORMS = {
-    "email": re.compile(r"[\w.%+-]+\W.*\W[A-Za-z]{2,6}"),
+    "email": re.compile(r".{3,250}\W[A-Za-z]{2,6}"),
     "ip": re.compile(r"[1-9][0-9]{1,2}(?:\.[0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9]{4}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"),
     "phone": re.compile(r"\+.*|\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9 /]{9,}"),

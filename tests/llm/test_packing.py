@@ -74,9 +74,9 @@ def test_written_sequences_give_back_every_token(documents, vocabulary, plain_en
         bounds = row["cu_seqlens"]
         assert (bounds[0], bounds[-1]) == (0, row["n_tokens"])
         assert (ids[number, bounds[-1] :] == layout["end_id"]).all()
-        for doc_id, offset, start, end in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):
+        for doc_id, at, start, end in zip(row["doc_ids"], row["doc_offsets"], bounds, bounds[1:]):
             assert positions[number, start:end].tolist() == list(range(end - start))
-            segments[doc_id][offset] = ids[number, start:end].tolist()
+            segments[doc_id][at] = ids[number, start:end].tolist()
     for doc_id, text in enumerate(texts):
         tokens = [*plain_encode(text or ""), layout["end_id"]]
         assert segments[doc_id] == {at: tokens[at : at + 128] for at in range(0, len(tokens), 128)}

@@ -65,7 +65,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
     random, reliabilities = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = np.where(random.random((20_000, 1)) < 0.3, 1, -1)
     votes = np.where(random.random((20_000, 4)) < reliabilities, truth, -truth)
-    votes, counts = np.unique(votes * (random.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= random.random(votes.shape) < 0.7
+    votes, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(np.zeros(len(votes), int), votes, counts)
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.03)
     assert model.priors[0] == pytest.approx(0.3, abs=0.03)
@@ -74,7 +75,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
 @pytest.fixture(scope="module")
 def detector(documents):
     lines = [line.format(value) for line, (_, value) in PERSONAL.items()] + HARMLESS
-    return PiiDetector.fit(documents([f"{prose(n, 9)}\n{line}" for n, line in enumerate(lines * 9)]))
+    texts = [f"{prose(seed, 9)}\n{line}" for seed, line in enumerate(lines * 9)]
+    return PiiDetector.fit(documents(texts))
 
 
 def test_learned_spans_cover_what_patterns_miss_and_nothing_harmless(documents, detector):

@@ -23,8 +23,8 @@ def test_held_out_documents_are_classified_from_a_bounded_sample(documents, tabl
     texts = [text_of(number) for number in range(600)]
     labels = [(number, number % 2) for number in range(400)] + [(1, 1), (None, 0), (401, None)]
     model = QualityClassifier.fit(documents(texts), table(LABEL_SCHEMA, labels), max_examples=200)
-    scored = model.score(documents([*texts[400:], *ODD_TEXTS], "doc_id long, text string, score int"))
-    scores = np.array(column(scored, "score", "doc_id"))
+    unseen = documents([*texts[400:], *ODD_TEXTS], "doc_id long, text string, score int")
+    scores = np.array(column(model.score(unseen), "score", "doc_id"))
     assert np.mean((scores[:200] >= 0.5) == np.arange(200) % 2) > 0.97
     assert ((0 <= scores) & (scores <= 1)).all() and scores[200] == pytest.approx(scores[201])
 
