@@ -24,15 +24,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = (F.col(name) for name in links.columns)
     edges = links.select(F.greatest(first, second), F.least(first, second)).toDF("node", "root")
+    edges = materialize(edges, "links")
     while True:
-        by_node = _contract(edges).repartition("node").sortWithinPartitions("node", "root")
+        # The more edges meet in a task, the further they contract.
+        filled = edges.coalesce(edges.count() // _EDGES_AT_ONCE + 1)
+        by_node = _contract(filled).repartition("node").sortWithinPartitions("node", "root")
         edges = materialize(_contract(by_node), "stars")
-        parents = edges.groupBy(F.col("node").alias("child")).agg(
-            F.min("root").alias("parent"), F.count("*").alias("n_parents")
-        )
-        parents = materialize(parents, "parents")
+        parents = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
         jumps = materialize(edges.join(parents, F.col("root") == F.col("child"), "left"), "jumps")
-        if parents.where("n_parents > 1").isEmpty() and jumps.where("parent IS NOT NULL").isEmpty():
+        if jumps.selectExpr("count(parent) = 0 AND count(DISTINCT node) = count(*)").first()[0]:
             return edges
         edges = jumps.select("node", F.coalesce("parent", "root").alias("root"))
 
@@ -47,14 +47,14 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         held = np.hstack([held, [batch["node"].to_numpy(), batch["root"].to_numpy()]])
         if held.shape[1] >= _EDGES_AT_ONCE:
             # The last node may have more edges in the next batch, and must meet them.
-            stars = _stars(held)
-            goes_on = stars[0] == held[0, -1]
-            held = stars[:, goes_on]
-            yield tuple(stars[:, ~goes_on])
-    yield tuple(_stars(held))
+            contracted = stars(held)
+            goes_on = contracted[0] == held[0, -1]
+            held = contracted[:, goes_on]
+            yield tuple(contracted[:, ~goes_on])
+    yield tuple(stars(held))
 
 
-def _stars(edges: np.ndarray) -> np.ndarray:
+def stars(edges: np.ndarray) -> np.ndarray:
     """Edges from every node to the smallest node that these edges connect it with."""
     nodes, ends = np.unique(edges, return_inverse=True)
     parent = np.arange(len(nodes))

@@ -7,18 +7,15 @@ never built: sorting its paths puts every subtree, here called a region, into co
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from math import sqrt
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 
 from claimscope.llm.arrays import mix, offsets, run_bounds
 from claimscope.llm.words import Words
 
 LABEL_BYTES = 2
-# A pair is passed over if its signatures agree this many standard deviations less than they should.
-SCREEN_DEVIATIONS = 5
 
 
 @dataclass(frozen=True)
@@ -44,11 +41,6 @@ class Forest:
         if min(counts) < 1 or self.depth < self.min_depth or not 0 < self.threshold <= 1:
             raise ValueError(f"{self} is not a usable forest")
 
-    @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a fraction, so that a similarity right on it compares exactly."""
-        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
-
     def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text."""
         words = Words(texts, lower=True)
@@ -57,11 +49,15 @@ class Forest:
         by_text = map(np.sort, np.split(hashes, np.searchsorted(places, words.bounds[1:-1])))
         return [shingles[run_bounds(shingles)[:-1]] for shingles in by_text]
 
+    def is_link(self, shared: ArrayLike, size: ArrayLike, other_size: ArrayLike) -> ArrayLike:
+        """Whether sets of these sizes and this overlap reach the threshold, in whole numbers."""
+        part, whole = round(self.threshold * 10**6), 10**6
+        return (shared > 0) & (whole * shared >= part * (size + other_size - shared))
+
     def are_similar(self, first: np.ndarray, second: np.ndarray) -> bool:
         """Whether two whole shingle sets reach the threshold."""
         shared = len(np.intersect1d(first, second, assume_unique=True))
-        part, whole = self.ratio
-        return shared > 0 and whole * shared >= part * (len(first) + len(second) - shared)
+        return self.is_link(shared, len(first), len(second))
 
     def signatures(self, sets: Sequence[np.ndarray]) -> list[bytes | None]:
         """The paths of each set in all trees, one after the other; None for an empty set."""
@@ -108,16 +104,6 @@ class Forest:
         is_overfull = np.bincount(region)[region] > self.region_size
         return np.flatnonzero(is_overfull | (region == 0) | (region == region[-1]))
 
-    def may_match(self, tree: int, one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Which signatures agree enough with `one`, and share no top region before `tree`."""
-        labels = self.trees * self.depth
-        deviation = sqrt(labels * self.threshold * (1 - self.threshold))
-        same = (others == one).reshape(len(others), -1)
-        agreeing = np.bitwise_count(np.packbits(same, axis=1)).sum(axis=1) - self.trees
-        rows = np.flatnonzero(agreeing >= labels * self.threshold - SCREEN_DEVIATIONS * deviation)
-        earlier = same.reshape(others.shape)[rows, :tree, : 1 + self.min_depth]
-        return rows[~earlier.all(axis=2).any(axis=1)]
-
 
 def common_depths(paths: np.ndarray) -> np.ndarray:
     """The longest common prefix of labels of each path and the next; -1 between two trees."""

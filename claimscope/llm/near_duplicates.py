@@ -4,9 +4,10 @@
 2. The paths of all trees are sorted, and neighbours with long common prefixes become candidates.
 3. A few candidates per document are verified on their whole sets. That already connects a large
    group of near copies, so only the candidates that still lie between groups are verified next.
-4. In a crowded region, neighbours are not everyone. There the documents outside the region's
-   largest group are screened against the rest, in tiles, provided that enough of their shingles
-   occur in other groups at all. Documents that merely share boilerplate fail that test.
+4. In a crowded region, neighbours are not everyone. A document there is settled if too few of its
+   shingles occur in other groups, which holds for those that merely share boilerplate. Of the
+   rest, those outside the region's largest group are compared exactly with the others, as bit sets
+   in tiles of bounded size. A tile returns one link per group that it joins to another.
 
 So no link is lost to crowding, and no group of copies is expanded into its pairs.
 """
@@ -16,12 +17,13 @@ from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.llm.arrays import group_sums, offsets, slices
+from claimscope.llm.arrays import offsets, owners, slices
 from claimscope.llm.batches import (
     BATCH_BYTES,
     annotate,
@@ -39,12 +41,13 @@ from claimscope.llm.blocks import (
     shard_count,
     with_replies,
 )
-from claimscope.llm.components import connected_components
+from claimscope.llm.components import connected_components, stars
 from claimscope.llm.lsh_forest import LABEL_BYTES, Forest, common_depths
 from claimscope.sources.scratch import materialize, workspace
 
-# One task screens about this many documents of a crowded region against as many others.
-TILE_ROWS = 1024
+# A side of a tile holds about this many shingles, with some more counted for each document.
+TILE_SHINGLES = 1 << 18
+_SHINGLES_PER_ROW = 128
 
 
 def group_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -114,15 +117,14 @@ def _links(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
         F.min("partner"),
     )
     tried = candidates.groupBy("doc_id").agg(F.array_distinct(picks).alias("picks"))
-    tried = materialize(tried.select("doc_id", F.explode("picks").alias("partner")), "tried")
+    tried = tried.select("doc_id", F.explode("picks").alias("partner"))
     roots = connected_components(_verify(tried, texts, forest))
 
     ends = _with_component(_with_component(candidates, roots), roots, "partner", "other")
     between_groups = ends.where("component_id != other").select("doc_id", "partner")
     crowds = _with_component(found.where("region IS NOT NULL").select("doc_id", "region"), roots)
-    screened = _screen_crowds(materialize(crowds, "crowds"), originals, texts, forest)
-    rest = materialize(between_groups.union(screened).subtract(tried), "rest")
-    return roots.union(_verify(rest, texts, forest))
+    in_crowds = _links_in_crowds(crowds, texts, forest)
+    return roots.union(_verify(between_groups, texts, forest)).union(in_crowds)
 
 
 def _walk_trees(originals: DataFrame, forest: Forest) -> DataFrame:
@@ -162,46 +164,43 @@ def _verify(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     return map_partitions(both, similar_pairs, "doc_id long, partner long")
 
 
-def _screen_crowds(
-    crowds: DataFrame, originals: DataFrame, texts: DataFrame, forest: Forest
-) -> DataFrame:
-    """Pairs from different groups of a crowded region that neither bound nor signature rules out."""
-    members = _in_mixed_regions(crowds).select("doc_id", "component_id").distinct()
-    part, whole = forest.ratio
-    reach = _shingles_in_other_groups(texts.join(members, "doc_id"), forest)
-    reach = materialize(reach.where(whole * F.col("reach") >= part * F.col("size")), "reach")
-    members = _in_mixed_regions(materialize(crowds.join(reach, "doc_id"), "contenders"))
-    members = materialize(members.join(originals, "doc_id"), "members")
-
-    def own(total: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(total) / TILE_ROWS))
-
-    def every(total: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(total) / TILE_ROWS) - 1))
-
-    fields = ["region", "doc_id", "component_id", "size", "reach", "signature"]
-    outsiders = members.where("component_id != largest").select(
-        *fields, own("n_outsiders"), every("n_members"), F.lit(True)
+def _links_in_crowds(crowds: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Links that join all groups of a crowded region between which there is a similar pair."""
+    mixed = crowds.groupBy("region").agg(F.expr("min(component_id) < max(component_id) AS mixed"))
+    members = crowds.join(mixed.where("mixed"), "region").select("doc_id", "component_id")
+    contenders = materialize(_contenders(texts.join(members.distinct(), "doc_id"), forest))
+    weight = (F.length("shingles") / 8 + _SHINGLES_PER_ROW).alias("weight")
+    groups = (
+        crowds.join(contenders.select("doc_id", weight), "doc_id")
+        .groupBy("region", "component_id")
+        .agg(F.sum("weight").alias("weight"))
     )
-    everyone = members.select(*fields, every("n_outsiders"), own("n_members"), F.lit(False))
-    tiles = outsiders.union(everyone).toDF(*fields, "row", "column", "asks")
-    screen = partial(_screen_tile, forest)
-    return map_groups(tiles, ["region", "row", "column"], screen, "doc_id long, partner long")
-
-
-def _in_mixed_regions(crowds: DataFrame) -> DataFrame:
-    """The members of regions with several groups, with the `largest` group and the head counts."""
-    groups = crowds.groupBy("region", "component_id").count()
-    regions = groups.groupBy("region").agg(
-        F.max(F.struct("count", "component_id"))["component_id"].alias("largest"),
-        F.sum("count").alias("n_members"),
-        (F.sum("count") - F.max("count")).alias("n_outsiders"),
+    layouts = groups.groupBy("region").agg(
+        F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
+        F.ceil((F.sum("weight") - F.max("weight")) / TILE_SHINGLES).alias("rows"),
+        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("columns"),
     )
-    return crowds.join(materialize(regions.where("n_outsiders > 0"), "mixed"), "region")
 
+    def own(side: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(side))
+
+    def every(side: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(side) - 1))
+
+    placed = crowds.join(materialize(layouts.where("rows > 0"), "layouts"), "region")
+    fields = ["region", "doc_id", "component_id"]
+    outsiders = placed.where("component_id != largest")
+    seats = outsiders.select(*fields, own("rows"), every("columns"), F.lit(True)).union(
+        placed.select(*fields, every("rows"), own("columns"), F.lit(False))
+    )
+    tiles = seats.toDF(*fields, "row", "column", "asks").join(contenders, "doc_id")
+    # Side by side, the sets of a region compress to a fraction.
+    tiles, compare = tiles.sortWithinPartitions("region"), partial(_compare_in_tile, forest)
+    return map_groups(tiles, ["region", "row", "column"], compare, "doc_id long, partner long")
 
-def _shingles_in_other_groups(members: DataFrame, forest: Forest) -> DataFrame:
-    """Each set's `size`, and its `reach`: the most it can share with a text of another group."""
+
+def _contenders(members: DataFrame, forest: Forest) -> DataFrame:
+    """The members whose `shingles` that occur in other groups are enough of their set's `size`."""
 
     def shingle_block(doc_ids, components, texts):
         parts = slices([len(text) for text in texts], BATCH_BYTES)
@@ -213,32 +212,37 @@ def _shingles_in_other_groups(members: DataFrame, forest: Forest) -> DataFrame:
         shingles, sizes, _, components = block
         return [shingles], [np.repeat(components, sizes)] * 2
 
-    def count_shared(_, block, answer):
+    def shared_parts(_, block, answer):
         shingles, sizes, doc_ids, _ = block
+        if len(shingles) == 0:
+            return None
         lowest, highest = Keys([shingles], shards).spread(answer)
-        return doc_ids, sizes, group_sums(lowest != highest, offsets(sizes))
+        reach = np.bincount(owners(sizes)[lowest != highest], minlength=len(sizes))
+        sets = np.split(shingles[lowest != highest], offsets(reach)[1:-1])
+        rows = np.flatnonzero(forest.is_link(reach, reach, sizes))
+        return doc_ids[rows], sizes[rows], [sets[row].tobytes() for row in rows]
 
     rows = members.select("doc_id", "component_id", "text")
     blocks = materialize(make_blocks(rows, shingle_block, BLOCK_BYTES), "shingles")
     shards = shard_count(blocks)
     replies = aggregate_back(blocks, groups_by_shingle, [np.minimum, np.maximum], shards)
-    schema = "doc_id long, size long, reach long"
-    return with_replies(blocks, [replies], count_shared, schema, shards)
+    schema = "doc_id long, size long, shingles binary"
+    return with_replies(blocks, [replies], shared_parts, schema, shards)
 
 
-def _screen_tile(forest: Forest, tile: pa.Table) -> tuple:
-    ids, components, sizes, reach, asks = (
-        tile[name].to_numpy() for name in ("doc_id", "component_id", "size", "reach", "asks")
-    )
-    signatures = forest.paths(tile["signature"].to_pylist())
-    tree = np.frombuffer(tile["region"][0].as_py(), np.uint16)[0]
-    part, whole = forest.ratio
-    pairs = [np.zeros((2, 0), np.int64)]
+def _compare_in_tile(forest: Forest, tile: pa.Table) -> tuple:
+    components, sizes, asks = (tile[name].to_numpy() for name in ("component_id", "size", "asks"))
+    sets = tile["shingles"].to_pylist()
+    codes, distinct = pd.factorize(np.frombuffer(b"".join(sets), np.uint64))
+    owner = owners(np.array([len(shingles) // 8 for shingles in sets]))
+    bits = np.zeros((len(distinct) // 64 + 1, len(sets)), np.uint64)
+    np.add.at(bits.reshape(-1), (codes >> 6) * len(sets) + owner, 1 << (codes & 63).view(np.uint64))
+
+    others = np.flatnonzero(~asks)
+    their_bits, links = bits.take(others, axis=1), [np.zeros((2, 0), np.int64)]
     for row in np.flatnonzero(asks):
-        most_shared = np.minimum(reach, reach[row])
-        can_reach = whole * most_shared >= part * (sizes + sizes[row] - most_shared)
-        others = np.flatnonzero(~asks & can_reach & (components != components[row]))
-        if len(others):
-            partners = ids[others[forest.may_match(tree, signatures[row], signatures[others])]]
-            pairs.append([np.maximum(partners, ids[row]), np.minimum(partners, ids[row])])
-    return tuple(np.hstack(pairs))
+        used = np.flatnonzero(bits[:, row])
+        shared = np.bitwise_count(their_bits[used] & bits[used, row, None]).sum(0, dtype=np.int64)
+        partners = components[others[forest.is_link(shared, sizes[row], sizes[others])]]
+        links.append([np.full(len(partners), components[row]), partners])
+    return tuple(stars(np.hstack(links)))

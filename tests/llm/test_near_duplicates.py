@@ -8,7 +8,7 @@ import pytest
 from corpora import ODD_TEXTS, edited, prose, windows, words_of
 from support import records
 
-from claimscope.llm import near_duplicates
+from claimscope.llm import components, near_duplicates
 from claimscope.llm.components import connected_components
 from claimscope.llm.lsh_forest import Forest
 from claimscope.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -40,7 +40,7 @@ def plain_roots(nodes, links):
 
 
 def test_groups_equal_those_of_all_pairs(documents, monkeypatch, all_partitions):
-    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 25)
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 8000)
     split = [words_of(text) for text in TEXTS]
     sets = [set(windows(words, min(4, len(words)))) if words else set() for words in split]
     links = [
@@ -55,7 +55,8 @@ def test_groups_equal_those_of_all_pairs(documents, monkeypatch, all_partitions)
     ]
 
 
-def test_components_of_a_long_path_a_hub_and_random_links(table, all_partitions):
+def test_components_of_a_long_path_a_hub_and_random_links(table, all_partitions, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_AT_ONCE", 100)
     random = Random(1)
     path = random.sample(range(300), 300)
     links = [*zip(path, path[1:]), *((999, node) for node in range(400, 700)), (5, 5)]
