@@ -1,6 +1,8 @@
 """Running NumPy kernels over the texts of a DataFrame, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,12 @@ def list_column(values: np.ndarray | pa.Array, sizes: Sequence[int]) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(offsets(sizes), pa.int32()), values)
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded libraries from the garbage collection that follows every Python task."""
+    gc.freeze()
+
+
 def annotate(docs: DataFrame, kernel: Callable[[list[bytes]], Sequence], schema: str) -> DataFrame:
     """Add the columns that `kernel` computes from texts, in place of any of the same names.
 
@@ -55,6 +63,7 @@ def annotate(docs: DataFrame, kernel: Callable[[list[bytes]], Sequence], schema:
 
     @F.arrow_udf(fields)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _settle_worker()
         for batch in batches:
             texts = batch.to_pylist()
             parts = slices([len(text) + ROW_BYTES for text in texts], BATCH_BYTES)
@@ -73,6 +82,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def batches_of_kernel(batches):
+        _settle_worker()
         return (record_batch(columns, arrow_schema) for columns in kernel(batches))
 
     return rows.mapInArrow(batches_of_kernel, schema)
@@ -86,6 +96,7 @@ def map_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def table_of_kernel(group: pa.Table) -> pa.Table:
+        _settle_worker()
         columns = kernel(group) or [[]] * len(arrow_schema)
         return pa.Table.from_batches([record_batch(columns, arrow_schema)])
 

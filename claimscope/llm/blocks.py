@@ -36,25 +36,31 @@ Columns = list[np.ndarray]
 # From a block's address and columns to the key columns and the value columns of its rows.
 KeyedRows = Callable[..., tuple[Columns, Columns]]
 
-# Per packed column: NumPy type code, bytes stored per value, values, compressed bytes.
-_HEADER = "<cBII"
+# Per packed column: NumPy type code, whether zeros are left out, bytes stored per value, values,
+# compressed bytes.
+_HEADER = "<c?BII"
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    """Compress columns byte plane by byte plane, which makes small numbers take little room."""
+    """Compress columns byte plane by byte plane, which makes small numbers take little room.
+
+    Of a column that is mostly zeros, only the other values and a bitmap of their places are kept.
+    """
     compressor, parts = zstandard.ZstdCompressor(level=1), []
     for column in map(np.ascontiguousarray, columns):
-        largest = int(column.view(f"u{column.itemsize}").max(initial=0))
-        width = (largest.bit_length() + 7) // 8
-        stream = compressor.compressobj(width * len(column))
-        planes = column.view(np.uint8).reshape(-1, column.itemsize).T[:width]
-        body = b"".join(
-            stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for plane in map(np.ascontiguousarray, planes)
-        )
+        values, pieces = column.view(f"<u{column.itemsize}"), []
+        if is_sparse := 2 * np.count_nonzero(values) < len(values):
+            is_stored = values != 0
+            values, pieces = values.compress(is_stored), [np.packbits(is_stored)]
+        width = (int(values.max(initial=0)).bit_length() + 7) // 8
+        pieces += [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
+
+        stream = compressor.compressobj(sum(map(len, pieces)))
+        flushed = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+        body = b"".join(stream.compress(piece) + stream.flush(flushed) for piece in pieces)
         body += stream.flush()
         code = column.dtype.char.encode()
-        parts += [struct.pack(_HEADER, code, width, len(column), len(body)), body]
+        parts += [struct.pack(_HEADER, code, is_sparse, width, len(column), len(body)), body]
     return b"".join(parts)
 
 
@@ -62,12 +68,17 @@ def unpack(payload: bytes) -> Columns:
     """The columns that were given to `pack`."""
     decompressor, columns, end = zstandard.ZstdDecompressor(), [], 0
     while end < len(payload):
-        code, width, length, size = struct.unpack_from(_HEADER, payload, end)
+        code, is_sparse, width, length, size = struct.unpack_from(_HEADER, payload, end)
         end += struct.calcsize(_HEADER) + size
-        planes = np.frombuffer(decompressor.decompress(payload[end - size : end]), np.uint8)
-        column = np.zeros(length, code.decode())
-        for byte, plane in enumerate(planes.reshape(width, length)):
-            column.view(np.uint8)[byte :: column.itemsize] = plane
+        content = np.frombuffer(decompressor.decompress(payload[end - size : end]), np.uint8)
+        column = values = np.zeros(length, code.decode())
+        if is_sparse:
+            places = np.flatnonzero(np.unpackbits(content, count=length).view(bool))
+            content, values = content[(length + 7) // 8 :], np.zeros(len(places), column.dtype)
+        for byte, plane in enumerate(content.reshape(width, len(values))):
+            values.view(np.uint8)[byte :: column.itemsize] = plane
+        if is_sparse:
+            column[places] = values
         columns.append(column)
     return columns
 
@@ -162,7 +173,7 @@ def aggregate(
         return [shard], [pack(columns)], [list(tally)]
 
     parcels = _send(blocks, rows_of, reducers, shards, replies)
-    return _deliver([parcels], reduce_shard, BLOCK_SCHEMA, shards)
+    return _deliver([parcels], reduce_shard, BLOCK_SCHEMA)
 
 
 def aggregate_back(
@@ -175,7 +186,7 @@ def aggregate_back(
         distinct = Keys(keys)
         return inboxes[0].replies(shard, distinct.spread(distinct.combine(values, reducers)))
 
-    return _deliver([_send(blocks, rows_of, reducers, shards)], answer, _PARCEL_SCHEMA, shards)
+    return _deliver([_send(blocks, rows_of, reducers, shards)], answer, _PARCEL_SCHEMA)
 
 
 def look_up(
@@ -202,15 +213,11 @@ def look_up(
 
     questions = _send(blocks, lambda _, columns: (keys_of(columns), []), [], shards)
     parcels = [questions, *(table.blocks for table in tables)]
-    return _deliver(parcels, answer, _PARCEL_SCHEMA, shards)
+    return _deliver(parcels, answer, _PARCEL_SCHEMA)
 
 
 def with_replies(
-    blocks: DataFrame,
-    replies: Sequence[DataFrame],
-    kernel: Callable[..., Sequence],
-    schema: str,
-    shards: int,
+    blocks: DataFrame, replies: Sequence[DataFrame], kernel: Callable[..., Sequence], schema: str
 ) -> DataFrame:
     """The rows of `kernel(address, columns, *answers)` for each block.
 
@@ -220,7 +227,7 @@ def with_replies(
     def run(address, inboxes):
         return kernel(address, *(inbox.columns for inbox in inboxes))
 
-    return _deliver([blocks, *replies], run, schema, shards)
+    return _deliver([blocks, *replies], run, schema)
 
 
 class _Inbox:
@@ -266,13 +273,11 @@ def _send(
         return (parcels_of(*block) for block in open_blocks(batches))
 
     if replies:
-        return with_replies(blocks, replies, parcels_of, _PARCEL_SCHEMA, shards)
+        return with_replies(blocks, replies, parcels_of, _PARCEL_SCHEMA)
     return map_partitions(blocks.select("address", "payload"), parcels, _PARCEL_SCHEMA)
 
 
-def _deliver(
-    tables: Sequence[DataFrame], handle: Callable, schema: str, partitions: int
-) -> DataFrame:
+def _deliver(tables: Sequence[DataFrame], handle: Callable, schema: str) -> DataFrame:
     """Shuffle blocks or parcels by address, and handle each address that the first table has."""
     sources = range(len(tables))
     tagged = [
@@ -294,5 +299,6 @@ def _deliver(
         return handle(group["address"][0].as_py(), inboxes)
 
     # Compressed bytes understate the work, so Spark is not left to merge these partitions.
+    partitions = shuffle_partitions(tables[0].sparkSession)
     together = reduce(DataFrame.union, tagged).repartition(partitions, "address")
     return map_groups(together, ["address"], receive, schema)

@@ -19,7 +19,7 @@ from math import log10
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.llm.arrays import group_sums, offsets, ranges, slices
@@ -68,6 +68,23 @@ def good_turing(counts_of_counts: Sequence[int]) -> list[float]:
     return ratios
 
 
+@dataclass(frozen=True)
+class Design:
+    """A model of n-grams of up to `order` words, counted in blocks of `block_bytes` of text.
+
+    N-grams longer than `singleton_order` that occur once are discounted to nothing, as Katz
+    proposes: they count towards all statistics, and their probability goes to backing off.
+    """
+
+    order: int = 3
+    singleton_order: int = 2
+    block_bytes: int = BLOCK_BYTES
+
+    def __post_init__(self):
+        if min(self.order, self.singleton_order) < 1:
+            raise ValueError("order and singleton_order must be at least 1")
+
+
 @dataclass(frozen=True)
 class Summary:
     """The few numbers of a model that are not in its tables."""
@@ -108,42 +125,26 @@ class KatzModel:
     summary: Summary
 
     @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        path: str,
-        order: int = 3,
-        *,
-        singleton_order: int = 2,
-        block_bytes: int = BLOCK_BYTES,
-    ) -> "KatzModel":
+    def fit(cls, docs: DataFrame, path: str, design: Design = Design()) -> "KatzModel":
         """Count all n-grams of all `docs` and store the model at the unused `path`.
 
-        N-grams longer than `singleton_order` that occur once are discounted to nothing, as Katz
-        proposes: they count towards all statistics, and their probability goes to backing off.
         A null text is empty, a repeated row counts again, and without any rows every token is
         the unknown word.
         """
-        if min(order, singleton_order) < 1:
-            raise ValueError("order and singleton_order must be at least 1")
-        spark = docs.sparkSession
-        with workspace(spark):
-            with workspace(spark) as keep:
-                spelled = _spelled_blocks(docs, block_bytes)
-                model = cls(spark, path, Summary(shard_count(spelled)))
-                model._write_vocabulary(spelled)
-                encoded = keep(model._encode(spelled), "token-ids")
-            for n in range(1, order + 1):
-                model = model._with_counts(encoded, n, 1 if n <= singleton_order else 2)
-        for n in range(2, order + 1):
-            with workspace(spark):
-                model._write_weights(n)
-        write_json(spark, f"{path}/summary.json", asdict(model.summary))
-        return model
+        with workspace(docs.sparkSession):
+            return cls._learn(docs, F.lit(True), path, design)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, is_training: Column, path: str, design: Design = Design()
+    ) -> tuple["KatzModel", DataFrame]:
+        """`fit` on the rows where `is_training` holds and `score` all, reading the texts once."""
+        model, encoded = cls._learn(docs, is_training, path, design)
+        return model, model._score_encoded(encoded)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
-        """Open a model that `fit` has completed."""
+        """Open a model whose fitting has completed."""
         return cls(spark, path, Summary(**read_json(spark, f"{path}/summary.json")))
 
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -153,16 +154,40 @@ class KatzModel:
         single-word baseline, and `n_known` the number of its tokens that training has seen. A null
         or empty text is the end token alone. Other columns are ignored.
         """
-        summary, order = self.summary, len(self.summary.discounts)
         with workspace(self.spark) as keep:
-            encoded = keep(self._encode(_spelled_blocks(docs, block_bytes)), "token-ids")
+            spelled = _spelled_blocks(docs, F.lit(False), block_bytes)
+            encoded = keep(self._encode(spelled), "token-ids")
+        return self._score_encoded(encoded)
+
+    @classmethod
+    def _learn(
+        cls, docs: DataFrame, is_training: Column, path: str, design: Design
+    ) -> tuple["KatzModel", DataFrame]:
+        """The stored model, and all of `docs` as blocks of its word ids."""
+        spark = docs.sparkSession
+        with workspace(spark) as keep:
+            spelled = _spelled_blocks(docs, is_training, design.block_bytes)
+            model = cls(spark, path, Summary(shard_count(spelled)))
+            model._write_vocabulary(spelled)
+            encoded = keep(model._encode(spelled), "token-ids")
+        with workspace(spark):
+            for n in range(1, design.order + 1):
+                model = model._with_counts(encoded, n, 1 if n <= design.singleton_order else 2)
+            for n in range(2, design.order + 1):
+                model._write_weights(n)
+        write_json(spark, f"{path}/summary.json", asdict(model.summary))
+        return model, encoded
+
+    def _score_encoded(self, encoded: DataFrame) -> DataFrame:
+        summary, order = self.summary, len(self.summary.discounts)
+        # One order at a time, so that only one order's questions are on disk at once.
         with workspace(self.spark) as keep:
             replies = [keep(self._ask_ngrams(encoded, n), "answers") for n in range(order, 0, -1)]
 
         def scores(_, block, *answers):
             return _score_block(summary, block, answers[::-1])
 
-        return with_replies(encoded, replies, scores, SCORE_SCHEMA, summary.shards)
+        return with_replies(encoded, replies, scores, SCORE_SCHEMA)
 
     def _table(self, name: str, n_values: int) -> ShardedTable:
         blocks = self.spark.read.schema(BLOCK_SCHEMA).parquet(f"{self.path}/{name}")
@@ -178,8 +203,9 @@ class KatzModel:
         shards = self.summary.shards
 
         def word_counts(_, block):
-            hashes, tokens = block[:2]
-            return [hashes], [np.bincount(tokens)]
+            hashes, tokens, lengths, trains = block[:4]
+            counts = np.bincount(tokens[np.repeat(trains, lengths)], minlength=len(hashes))
+            return [hashes[counts > 0]], [counts[counts > 0]]
 
         def number_words(shard, keys, values):
             by_count = np.lexsort((keys[0], -values[0]))
@@ -190,7 +216,7 @@ class KatzModel:
         write_new(vocabulary, f"{self.path}/vocabulary")
 
     def _encode(self, spelled: DataFrame) -> DataFrame:
-        """Blocks of word ids (0 if unknown), tokens per text, document ids and their null marks."""
+        """The blocks with word ids, 0 for an unknown word, in place of hashes and indexes."""
         shards = self.summary.shards
         replies = look_up(spelled, lambda block: block[:1], [self._table("vocabulary", 1)], shards)
 
@@ -200,21 +226,21 @@ class KatzModel:
             ids = ids.astype(np.min_scalar_type(ids.max()))
             return [address], [pack([ids[tokens], *per_text])], [[len(tokens)]]
 
-        return with_replies(spelled, [replies], encode, BLOCK_SCHEMA, shards)
+        return with_replies(spelled, [replies], encode, BLOCK_SCHEMA)
 
     def _with_counts(self, encoded: DataFrame, order: int, least_count: int) -> "KatzModel":
         """Write the counts of one order, and return the model with their discounts."""
         classes = RELIABLE_COUNT + 3
 
         def occurrences(_, block):
-            ends, ngrams = _ngrams(block, order)
+            ends, ngrams = _ngrams(block, order, training_only=True)
             return ngrams, [np.ones(len(ends), np.int64)]
 
         def tally_counts(_, keys, values):
             (counts,) = values
             tally = np.bincount(np.minimum(counts, classes - 1), minlength=classes)
-            kept = counts >= least_count
-            return [column[kept] for column in keys + values], [*tally, counts.sum()]
+            kept = [column[counts >= least_count] for column in keys + values]
+            return _by_first_word(kept), [*tally, counts.sum()]
 
         counted = aggregate(encoded, occurrences, [np.add], self.summary.shards, tally_counts)
         stored = write_new(counted, f"{self.path}/counts/order={order}")
@@ -250,7 +276,7 @@ class KatzModel:
             totals, kept, lower = sums
             added = (kept >= totals).astype(np.uint8)
             freed = (totals + added - kept) / (totals + added)
-            return [*contexts, added, np.log10(freed / (1 - lower))], []
+            return _by_first_word([*contexts, added, np.log10(freed / (1 - lower))]), []
 
         reducers = [np.maximum, np.add, np.add]
         weights = aggregate(ngrams, shares, reducers, shards, normalise, replies)
@@ -263,10 +289,13 @@ class KatzModel:
         return look_up(encoded, lambda block: _ngrams(block, order)[1], tables, self.summary.shards)
 
 
-def _spelled_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Blocks of distinct word hashes, tokens as indexes into those, and the columns per text."""
+def _spelled_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
+    """Blocks of distinct word hashes and of tokens as indexes into those.
 
-    def spell(doc_ids, texts):
+    Four columns per text follow: its tokens, whether it trains, its id, and whether that is null.
+    """
+
+    def spell(doc_ids, trains, texts):
         hashes, lengths = [], []
         for part in slices([len(text) for text in texts], BATCH_BYTES):
             words = Words(texts[part], lower=True)
@@ -277,26 +306,35 @@ def _spelled_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
         tokens = np.argsort(by_count).astype(np.uint32)[codes]
         ids = np.array([doc_id or 0 for doc_id in doc_ids], np.int64)
         is_null = np.array([doc_id is None for doc_id in doc_ids])
-        return [distinct[by_count], tokens, np.concatenate(lengths), ids, is_null], len(tokens)
+        per_text = [np.concatenate(lengths), np.array(trains), ids, is_null]
+        return [distinct[by_count], tokens, *per_text], len(tokens)
 
-    blocks = make_blocks(docs.select(document_id(), text_bytes()), spell, block_bytes)
-    return materialize(blocks, "tokens")
+    rows = docs.select(document_id(), is_training.eqNullSafe(True).alias("trains"), text_bytes())
+    return materialize(make_blocks(rows, spell, block_bytes), "tokens")
 
 
-def _ngrams(block: Columns, order: int) -> tuple[np.ndarray, Columns]:
+def _ngrams(block: Columns, order: int, training_only: bool = False) -> tuple[np.ndarray, Columns]:
     """The last place and the word ids of each n-gram. Place -1 holds an end token, as it must."""
-    tokens, lengths = block[:2]
-    ends = np.flatnonzero(ranges(2, lengths) >= order)
+    tokens, lengths, trains = block[:3]
+    skipped = max(order - 2, 0)
+    per_text = np.maximum(lengths - skipped, 0) * (trains if training_only else 1)
+    ends = ranges(offsets(lengths)[:-1] + skipped, per_text)
     return ends, [np.roll(tokens, back)[ends] for back in reversed(range(order))]
 
 
+def _by_first_word(table: Columns) -> Columns:
+    """The rows of a shard in an order in which their first column compresses to almost nothing."""
+    order = np.argsort(table[0], kind="stable")
+    return [column[order] for column in table]
+
+
 def _contexts_then_suffixes(counted: Columns) -> Columns:
     """The n-grams of a block of counts without their last word, and then without their first."""
     return [np.concatenate(pair) for pair in zip(counted[:-2], counted[1:-1])]
 
 
 def _score_block(summary: Summary, block: Columns, answers: Sequence[Columns]) -> tuple:
-    tokens, lengths, doc_ids, is_null = block
+    tokens, lengths, _, doc_ids, is_null = block
 
     def by_last_place(order: int) -> Columns:
         ends, ngrams = _ngrams(block, order)

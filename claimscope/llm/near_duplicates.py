@@ -226,8 +226,7 @@ def _contenders(members: DataFrame, forest: Forest) -> DataFrame:
     blocks = materialize(make_blocks(rows, shingle_block, BLOCK_BYTES), "shingles")
     shards = shard_count(blocks)
     replies = aggregate_back(blocks, groups_by_shingle, [np.minimum, np.maximum], shards)
-    schema = "doc_id long, size long, shingles binary"
-    return with_replies(blocks, [replies], shared_parts, schema, shards)
+    return with_replies(blocks, [replies], shared_parts, "doc_id long, size long, shingles binary")
 
 
 def _compare_in_tile(forest: Forest, tile: pa.Table) -> tuple:

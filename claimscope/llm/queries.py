@@ -50,8 +50,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a trigram model of nine tenths of them."""
     docs, held_out = corpus_table(spark, data_dir), in_fold(0, 10)
-    model = KatzModel.fit(docs.where(~held_out), scratch_path(spark, "katz-model"))
-    return model.score(docs).select(
+    model, scored = KatzModel.fit_and_score(docs, ~held_out, scratch_path(spark, "katz-model"))
+    return scored.select(
         "doc_id",
         held_out,
         "n_tokens",

@@ -173,7 +173,7 @@ def _route(pieces: DataFrame, window: int, anchor: int, shards: int) -> DataFram
         return places[piece], versions[piece], in_document, texts, homes[heads]
 
     replies = aggregate_back(pieces, anchors, [np.add, np.minimum], shards)
-    return with_replies(pieces, [replies], passages, _PASSAGE_SCHEMA, shards)
+    return with_replies(pieces, [replies], passages, _PASSAGE_SCHEMA)
 
 
 def _anchor_runs(data: np.ndarray, lengths: np.ndarray, window: int, anchor: int) -> Columns:

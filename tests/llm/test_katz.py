@@ -6,9 +6,10 @@ from math import isfinite, log10
 
 import pytest
 from corpora import ODD_TEXTS, prose, words_of
+from pyspark.sql import functions as F
 from support import records
 
-from claimscope.llm.katz import KatzModel, good_turing
+from claimscope.llm.katz import Design, KatzModel, good_turing
 
 END, UNKNOWN = " end", " unknown"
 TRAINING = [prose(seed, 80, vocabulary=900) for seed in range(60)] + ODD_TEXTS + ["p q r"] * 9
@@ -56,11 +57,11 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(
     for context in [(), (END,), ("w1",), ("w1", "w2"), ("p", "q"), (END, "p", "q"), ("x", "w1")]:
         assert sum(plain.chance(context, word) for word in vocabulary) == pytest.approx(1, 1e-12)
 
-    settings = {"singleton_order": singleton_order, "block_bytes": 4000}
-    KatzModel.fit(documents(TRAINING), path, order, **settings)
-    texts = TRAINING + UNSEEN
-    scored = KatzModel.load(spark, path).score(documents(texts), block_bytes=4000)
-    for text, row in zip(texts, records(scored, "doc_id"), strict=True):
+    texts, trains = TRAINING + UNSEEN, F.col("doc_id") < len(TRAINING)
+    design = Design(order, singleton_order, block_bytes=4000)
+    scored = records(KatzModel.fit_and_score(documents(texts), trains, path, design)[1], "doc_id")
+    assert records(KatzModel.load(spark, path).score(documents(texts)), "doc_id") == scored
+    for text, row in zip(texts, scored, strict=True):
         counts = [plain.counts[ngram[-1:]] for ngram in plain.ngrams(text)]
         base = sum(log10((c + 0.1) / (plain.totals[()] + 0.1 * len(vocabulary))) for c in counts)
         score = sum(log10(plain.chance(ngram[:-1], ngram[-1])) for ngram in plain.ngrams(text))
