@@ -3,23 +3,15 @@
 Unlike cutting one long stream into sequences, this splits only documents that fit no sequence.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimscope.llm.arrays import group_sums, offsets, owners, ranges, slices
-from claimscope.llm.batches import (
-    BATCH_BYTES,
-    document_id,
-    list_column,
-    map_partitions,
-    rebatch,
-    text_bytes,
-)
-from claimscope.llm.tokenization import Encoder, Vocabulary
+from claimscope.llm.batches import document_id, list_column, map_partitions, rebatch, text_bytes
+from claimscope.llm.tokenization import Vocabulary
 from claimscope.sources.files import write_json
 from claimscope.sources.scratch import write_new
 
@@ -107,9 +99,10 @@ def pack_documents(
         encode = None
         for doc_ids, texts in rebatch(batches, pool_bytes):
             encode = encode or vocabulary.encoder()
-            tokens, lengths = _tokenize(texts, encode, vocabulary.end_id)
+            tokens, sizes = encode(texts)
+            tokens = np.insert(tokens, offsets(sizes)[1:], vocabulary.end_id)
             ids = pa.array(doc_ids, pa.int64())
-            yield from _pack_pool(ids, tokens, lengths, sequence_length, vocabulary.end_id)
+            yield from _pack_pool(ids, tokens, sizes + 1, sequence_length, vocabulary.end_id)
 
     rows = docs.select(document_id(), text_bytes())
     return map_partitions(rows, pack_partition, _SEQUENCE_SCHEMA)
@@ -144,15 +137,6 @@ def position_dtype(sequence_length: int) -> np.dtype:
     return np.dtype("<u2" if sequence_length <= 1 << 16 else "<u4")
 
 
-def _tokenize(texts: Sequence[bytes], encode: Encoder, end_id: int) -> tuple:
-    tokens, lengths = [], []
-    for part in slices([len(text) for text in texts], 4 * BATCH_BYTES):
-        ids, sizes = encode(texts[part])
-        tokens.append(np.insert(ids, offsets(sizes)[1:], end_id))
-        lengths.append(sizes + 1)
-    return np.concatenate(tokens), np.concatenate(lengths)
-
-
 def _pack_pool(
     doc_ids: pa.Array, tokens: np.ndarray, lengths: np.ndarray, capacity: int, pad_id: int
 ) -> Iterator[tuple]:

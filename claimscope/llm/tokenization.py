@@ -4,16 +4,19 @@ import base64
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
 
-from claimscope.llm.arrays import group_sums, offsets, ranges
+from claimscope.llm.arrays import group_sums, offsets, ranges, slices
+from claimscope.llm.batches import BATCH_BYTES
 from claimscope.llm.words import byte_class
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -26,7 +29,8 @@ END_OF_TEXT = "<|endoftext|>"
 # From texts to all their token ids and the number of them in each text.
 Encoder = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
 
-_CACHED_PIECES = 1 << 18
+# Longer pieces are split here, as a very long run of spaces overflows tiktoken's own splitter.
+_LONG_PIECE = 100_000
 # Unicode has no white space above U+3000.
 _ENDS_WHITE_SPACE = byte_class(chr(c).encode()[-1] for c in range(0x3001) if chr(c).isspace())
 
@@ -74,25 +78,22 @@ class Vocabulary:
     def encoder(self) -> Encoder:
         """Build the tokenizer. The strings of special tokens in a text are ordinary text."""
         if self.kind == ".tiktoken":
-            ranks = _ranks(self.content)
-            model = tiktoken.Encoding(
-                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-            return _by_distinct_pieces(self._to_bytes(model.encode_ordinary), self.dtype)
+            return _RankEncoder(_ranks(self.content), self.dtype)
         if self.kind == ".json":
             model = tokenizers.Tokenizer.from_buffer(self.content)
             model.encode_special_tokens = True
             model.no_truncation()
             model.no_padding()
-            encode = self._to_bytes(lambda text: model.encode(text, add_special_tokens=False).ids)
-        else:
-            model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            encode = self._to_bytes(model.encode)
-        return lambda texts: _encode_each(encode, texts, self.dtype)
+            return self._one_by_one(lambda text: model.encode(text, add_special_tokens=False).ids)
+        model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+        return self._one_by_one(model.encode)
+
+    def _one_by_one(self, encode: Callable[[str], list[int]]) -> Encoder:
+        def encode_texts(texts):
+            ids = [np.array(encode(text.decode(errors="replace")), self.dtype) for text in texts]
+            return np.concatenate(ids), np.array([len(of_text) for of_text in ids])
 
-    def _to_bytes(self, encode: Callable[[str], list[int]]) -> Callable[[bytes], bytes]:
-        dtype = self.dtype
-        return lambda text: np.array(encode(text.decode(errors="replace")), dtype).tobytes()
+        return encode_texts
 
 
 def _ranks(content: bytes) -> dict[bytes, int]:
@@ -100,33 +101,65 @@ def _ranks(content: bytes) -> dict[bytes, int]:
     return dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
 
 
-def _encode_each(encode: Callable, texts: Sequence[bytes], dtype: np.dtype) -> tuple:
-    encoded = list(map(encode, texts))
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // dtype.itemsize
-    return np.frombuffer(b"".join(encoded), dtype), sizes
-
+class _RankEncoder:
+    """Byte-level BPE with tiktoken's results, which merges each distinct word of a batch once.
 
-def _by_distinct_pieces(encode: Callable[[bytes], bytes], dtype: np.dtype) -> Encoder:
-    """An encoder with the same results that merges each distinct word only once.
-
-    `SPLIT_PATTERN` always splits before a space that follows anything but white space, so the
-    pieces between such places can be encoded on their own.
+    `SPLIT_PATTERN` always splits before a space that follows anything but white space. So texts can
+    be cut into pieces at such places, and their distinct pieces be strung together again.
     """
-    cached = lru_cache(_CACHED_PIECES)(encode)
-
-    def encode_texts(texts):
-        data, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = np.frombuffer(data, np.uint8)[1:] == ord(" ")
-        is_cut[1:] &= ~np.frombuffer(data.translate(_ENDS_WHITE_SPACE), bool)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-
-        ids, sizes = _encode_each(cached, pieces.dictionary.to_pylist(), dtype)
-        piece = pieces.indices.to_numpy()
-        per_text = group_sums(sizes[piece], np.searchsorted(cuts, text_bounds))
-        return ids[ranges(offsets(sizes)[piece], sizes[piece])], per_text
-
-    return encode_texts
+
+    def __init__(self, ranks: dict[bytes, int], dtype: np.dtype):
+        self.dtype = dtype
+        self.model = cache(partial(tiktoken.Encoding, "", mergeable_ranks=ranks, special_tokens={}))
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def __call__(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = slices([len(text) for text in texts], BATCH_BYTES)
+        chunks, bounds = zip(*(_cut_into_pieces(texts[part]) for part in parts))
+        chunks = pa.chunked_array(chunks).dictionary_encode().chunks
+        ids, starts, sizes = self._encode_pieces(chunks[-1].dictionary)
+        tokens, per_text = [], []
+        for chunk, text_bounds in zip(chunks, bounds, strict=True):
+            piece = chunk.indices.to_numpy()
+            tokens.append(ids.take(ranges(starts.take(piece), sizes.take(piece))))
+            per_text.append(group_sums(sizes.take(piece), text_bounds))
+        return np.concatenate(tokens), np.concatenate(per_text)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all pieces, and where and how many those of each piece are."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        data, bounds = pieces.buffers()[2].to_pybytes() + b"\n", offsets(lengths)
+        joins = np.frombuffer(data, np.uint8)[bounds[:-1]] == ord(" ")
+        joins &= lengths < _LONG_PIECE
+        joins &= ~np.frombuffer(data.translate(_ENDS_WHITE_SPACE), bool)[bounds[1:] - 1]
+        strung = np.frombuffer(data, np.uint8, bounds[-1])[np.repeat(joins, lengths)].tobytes()
+        together = self.model(pat_str=SPLIT_PATTERN).encode_to_numpy(strung.decode())
+        alone = map(self._encode_alone, pieces.filter(~joins).to_pylist())
+        ids = np.concatenate([together, *alone])
+
+        in_runs = np.argsort(~joins, kind="stable")
+        first = np.searchsorted(offsets(self.token_bytes[ids]), offsets(lengths[in_runs]))
+        starts, sizes = np.empty((2, len(pieces)), np.int64)
+        starts[in_runs], sizes[in_runs] = first[:-1], np.diff(first)
+        return ids.astype(self.dtype), starts, sizes
+
+    def _encode_alone(self, piece: bytes) -> np.ndarray:
+        if len(piece) < _LONG_PIECE:
+            return self.model(pat_str=SPLIT_PATTERN).encode_to_numpy(piece.decode())
+        merge = self.model(pat_str="(?s).+").encode_to_numpy
+        return np.concatenate(list(map(merge, regex.findall(SPLIT_PATTERN, piece.decode()))))
+
+
+def _cut_into_pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of some texts, then an empty one, and the `offsets` of each text's pieces."""
+    texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
+    data, text_bounds = b"".join(texts), offsets([len(text) for text in texts])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = np.frombuffer(data, np.uint8)[1:] == ord(" ")
+    is_cut[1:] &= ~np.frombuffer(data.translate(_ENDS_WHITE_SPACE), bool)
+    is_cut[text_bounds] = True
+    cuts = np.append(np.flatnonzero(is_cut), len(data))
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return pieces, np.searchsorted(cuts, text_bounds)

@@ -55,6 +55,13 @@ def test_encoding_distinct_words_once_changes_no_id(vocabulary, plain_encode):
         assert got == list(map(plain_encode, batch))
 
 
+def test_very_long_runs_are_encoded_in_full(vocabulary, plain_encode):
+    long_word, spaces = "ab!\n" * 50_000, "a" + " " * 1_200_000 + "b"
+    ids, sizes = vocabulary.encoder()([long_word.encode(), spaces.encode()])
+    assert ids[: sizes[0]].tolist() == plain_encode(long_word)
+    assert sizes[1] == 1_200_001 and ids[-1:].tolist() == plain_encode(" b")
+
+
 @pytest.mark.parametrize("name, end_id", [("byte_bpe_50k.json", 50256), ("piece_bpe_32k.model", 2)])
 def test_other_vocabularies_take_end_markers_for_text(name, end_id):
     vocabulary = Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/{name}")
