@@ -31,6 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         by_node = _contract(filled).repartition("node").sortWithinPartitions("node", "root")
         edges = materialize(_contract(by_node), "stars")
         parents = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
+        # Spark splits a hot root's partition of a join only if neither side is an aggregate.
+        parents = materialize(parents, "parents")
         jumps = materialize(edges.join(parents, F.col("root") == F.col("child"), "left"), "jumps")
         if jumps.selectExpr("count(parent) = 0 AND count(DISTINCT node) = count(*)").first()[0]:
             return edges

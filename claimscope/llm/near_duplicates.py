@@ -167,7 +167,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
 def _links_in_crowds(crowds: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Links that join all groups of a crowded region between which there is a similar pair."""
     mixed = crowds.groupBy("region").agg(F.expr("min(component_id) < max(component_id) AS mixed"))
-    members = crowds.join(mixed.where("mixed"), "region").select("doc_id", "component_id")
+    members = crowds.join(materialize(mixed.where("mixed"), "mixed"), "region")
+    members = members.select("doc_id", "component_id")
     contenders = materialize(_contenders(texts.join(members.distinct(), "doc_id"), forest))
     weight = (F.length("shingles") / 8 + _SHINGLES_PER_ROW).alias("weight")
     groups = (
