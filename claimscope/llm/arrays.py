@@ -8,6 +8,8 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_ROWS_IN_CACHE = 1 << 13
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each integer; different integers get different hashes."""
@@ -23,13 +25,33 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def fingerprint(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some integer columns."""
-    hashes = mix(columns[0])
-    for column in columns[1:]:
-        hashes ^= column.astype(np.uint64)
-        hashes = mix(hashes)
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _ROWS_IN_CACHE):
+        rows = slice(start, start + _ROWS_IN_CACHE)
+        for column in columns:
+            hashes[rows] = mix(hashes[rows] ^ column[rows].astype(np.uint64))
     return hashes
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable sorting order of 64-bit hashes, and the hashes in that order.
+
+    Sorting values is several times faster than `argsort`, so places ride in the lowest bits. The
+    very few hashes that agree in all higher bits are put right afterwards.
+    """
+    place_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~place_bits
+    order |= np.arange(len(hashes), dtype=np.uint32)
+    order.sort()
+    order &= place_bits
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        correction = np.argsort(hashes, kind="stable")
+        return order.take(correction), hashes.take(correction)
+    return order, hashes
+
+
 def offsets(sizes: Sequence[int]) -> np.ndarray:
     """Where each group starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

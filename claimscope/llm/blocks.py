@@ -3,7 +3,7 @@
 A corpus has about as many n-grams as words, and a shuffled row costs far more than the few bytes
 that an n-gram needs. So such keys are held in blocks: one Spark row with some compressed NumPy
 columns. A block combines its equal keys and sends one parcel to each shard, a shard being the
-keys of one hash remainder. However frequent a key is, its shard gets it once per block.
+keys in one range of hashes. However frequent a key is, its shard gets it once per block.
 
 Parcels shrink as the corpus grows, so the block size should grow with its square root.
 """
@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.arrays import fingerprint, offsets
+from claimscope.llm.arrays import fingerprint, offsets, run_bounds, sort_hashes
 from claimscope.llm.batches import map_groups, map_partitions, rebatch
 from claimscope.session import shuffle_partitions
 
@@ -117,31 +117,30 @@ class Keys:
     """The distinct rows of some integer columns, told apart by 64-bit hashes, in shard order."""
 
     def __init__(self, columns: Columns, shards: int = 1):
-        codes, hashes = pd.factorize(fingerprint(columns))
-        shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        rank = np.empty(len(hashes), np.int32)
-        rank[np.argsort(shard, kind="stable")] = np.arange(len(hashes), dtype=np.int32)
-        self.shard_sizes = np.bincount(shard)
-        self._key_of_row = rank[codes]
-        self._row_of_key = np.empty(len(hashes), np.int32)
-        self._row_of_key[self._key_of_row] = np.arange(len(codes), dtype=np.int32)
+        self._order, hashes = sort_hashes(fingerprint(columns))
+        self._bounds = run_bounds(hashes)
+        shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
+        first_keys = np.searchsorted(self._bounds, np.searchsorted(hashes, shard_starts))
+        self.shard_sizes = np.diff(first_keys, append=len(self._bounds) - 1)
 
     def pick(self, columns: Columns) -> Columns:
         """One row for each key."""
-        return [column.take(self._row_of_key) for column in columns]
+        rows = self._order.take(self._bounds[:-1])
+        return [column.take(rows) for column in columns]
 
     def combine(self, columns: Columns, reducers: Sequence[np.ufunc]) -> Columns:
         """Each key's sum, minimum or maximum of every column."""
-        results = self.pick(columns)
-        for result, column, reducer in zip(results, columns, reducers, strict=True):
-            if reducer.identity is not None:
-                result.fill(reducer.identity)
-            reducer.at(result, self._key_of_row, column)
-        return results
+        return [
+            reducer.reduceat(column.take(self._order), self._bounds[:-1])
+            for column, reducer in zip(columns, reducers, strict=True)
+        ]
 
     def spread(self, columns: Columns) -> Columns:
         """Values per key as values per original row."""
-        return [column.take(self._key_of_row) for column in columns]
+        key_of_row = np.zeros(len(self._order), np.int32)
+        key_of_row[self._bounds[1:-1]] = 1
+        key_of_row[self._order] = np.cumsum(key_of_row, dtype=np.int32)
+        return [column.take(key_of_row) for column in columns]
 
 
 @dataclass(frozen=True)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.arrays import group_sums, offsets, ranges, slices
+from claimscope.llm.arrays import fingerprint, group_sums, offsets, ranges, slices, sort_hashes
 from claimscope.llm.batches import BATCH_BYTES, document_id, text_bytes
 from claimscope.llm.blocks import (
     BLOCK_BYTES,
@@ -49,6 +49,7 @@ BASELINE_SMOOTHING = 0.1
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _END_HASH = 0
+_TOKENS_AT_ONCE = 1 << 14
 
 
 def good_turing(counts_of_counts: Sequence[int]) -> list[float]:
@@ -180,9 +181,10 @@ class KatzModel:
 
     def _score_encoded(self, encoded: DataFrame) -> DataFrame:
         summary, order = self.summary, len(self.summary.discounts)
-        # One order at a time, so that only one order's questions are on disk at once.
+        # The longer n-grams go one order at a time, so that their questions do not pile up on disk.
         with workspace(self.spark) as keep:
-            replies = [keep(self._ask_ngrams(encoded, n), "answers") for n in range(order, 0, -1)]
+            replies = [keep(self._ask_ngrams(encoded, n), "answers") for n in range(order, 1, -1)]
+        replies.append(self._ask_ngrams(encoded, 1))
 
         def scores(_, block, *answers):
             return _score_block(summary, block, answers[::-1])
@@ -324,7 +326,7 @@ def _ngrams(block: Columns, order: int, training_only: bool = False) -> tuple[np
 
 def _by_first_word(table: Columns) -> Columns:
     """The rows of a shard in an order in which their first column compresses to almost nothing."""
-    order = np.argsort(table[0], kind="stable")
+    order, _ = sort_hashes(fingerprint(table[:1]))
     return [column[order] for column in table]
 
 
@@ -341,28 +343,36 @@ def _score_block(summary: Summary, block: Columns, answers: Sequence[Columns]) -
         if len(ends) == 0:
             return [np.zeros(len(tokens), np.uint8)] * 3
         found = Keys(ngrams, summary.shards).spread(answers[order - 1])
+        if len(ends) == len(tokens):
+            return found
         columns = [np.zeros(len(tokens), values.dtype) for values in found]
         for column, values in zip(columns, found):
             column[ends] = values
         return columns
 
-    stored = {order: by_last_place(order) for order in range(1, len(answers) + 1)}
-
-    def log_probability(order: int, places: np.ndarray) -> np.ndarray:
-        counts = stored[order][0][places]
-        if order == 1:
-            return np.log10(summary.word_probability(counts))
-        totals, added, weights = (column[places - 1] for column in stored[order - 1])
-        kept, result = counts > 0, np.empty(len(places))
-        result[kept] = np.log10(summary.discounted(order, counts[kept]) / (totals + added)[kept])
-        result[~kept] = weights[~kept] + log_probability(order - 1, places[~kept])
-        return result
-
-    bounds, word_counts = offsets(lengths), stored[1][0]
+    stored = [by_last_place(order) for order in range(1, len(answers) + 1)]
+    bounds, word_counts = offsets(lengths), stored[0][0]
+    base_scores, scores = np.empty((2, len(tokens)))
+    for start in range(0, len(tokens), _TOKENS_AT_ONCE):
+        places = np.arange(start, min(start + _TOKENS_AT_ONCE, len(tokens)))
+        base_scores[places] = summary.baseline(word_counts[places])
+        scores[places] = _log_probability(summary, stored, places)
     return (
         pa.array(doc_ids, mask=is_null),
         lengths,
         group_sums(word_counts > 0, bounds),
-        group_sums(summary.baseline(word_counts), bounds, np.float64),
-        group_sums(log_probability(len(answers), np.arange(len(tokens))), bounds, np.float64),
+        group_sums(base_scores, bounds, np.float64),
+        group_sums(scores, bounds, np.float64),
     )
+
+
+def _log_probability(summary: Summary, stored: Sequence[Columns], places: np.ndarray) -> np.ndarray:
+    """The recursion, for some tokens. `stored` has, by order, the n-gram ending at each place."""
+    order, counts = len(stored), stored[-1][0][places]
+    if order == 1:
+        return np.log10(summary.word_probability(counts))
+    totals, added, weights = (column[places - 1] for column in stored[-2])
+    kept, result = counts > 0, np.empty(len(places))
+    result[kept] = np.log10(summary.discounted(order, counts[kept]) / (totals + added)[kept])
+    result[~kept] = weights[~kept] + _log_probability(summary, stored[:-1], places[~kept])
+    return result

@@ -7,7 +7,7 @@ from corpora import prose, windows, words_of
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from claimscope.llm.arrays import slices
+from claimscope.llm.arrays import slices, sort_hashes
 from claimscope.llm.batches import text_bytes
 from claimscope.llm.blocks import aggregate, make_blocks, pack, unpack
 from claimscope.llm.words import Words
@@ -47,6 +47,12 @@ def test_packed_columns_come_back_with_their_types():
         assert (before.dtype, before.tolist()) == (after.dtype, after.tolist())
 
 
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted():
+    hashes = np.array([2**63 + 1, 2**63, 5, 2**63 + 1, 4], np.uint64)
+    order, in_order = sort_hashes(hashes)
+    assert order.tolist() == [4, 2, 1, 0, 3] and in_order.tolist() == sorted(hashes)
+
+
 def test_an_oversized_element_gets_a_slice_of_its_own():
     assert list(slices([2, 2, 9, 1, 0], 4)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
