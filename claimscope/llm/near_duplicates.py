@@ -106,7 +106,8 @@ def _links(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Enough verified links to connect all that the forest can tell are connected."""
     found = materialize(_walk_trees(originals, forest), "neighbours")
     involved = found.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).distinct()
-    texts = materialize(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi"), "texts")
+    texts = texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi")
+    texts = materialize(texts.distinct(), "texts")
     candidates = found.where("region IS NULL").groupBy("doc_id", "partner")
     candidates = materialize(candidates.agg(F.sum("depth").alias("closeness")), "candidates")
 
