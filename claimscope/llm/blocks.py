@@ -5,13 +5,15 @@ that an n-gram needs. So such keys are held in blocks: one Spark row with some c
 columns. A block combines its equal keys and sends one parcel to each shard, a shard being the
 keys in one range of hashes. However frequent a key is, its shard gets it once per block.
 
-Parcels shrink as the corpus grows, so the block size should grow with its square root.
+Parcels shrink as the corpus grows. Small ones travel as plain rows, so at worst the cost is that of
+an ordinary shuffle with one row per key; blocks that grow with the corpus's square root avoid it.
 """
 
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -40,6 +42,11 @@ KeyedRows = Callable[..., tuple[Columns, Columns]]
 # compressed bytes.
 _HEADER = "<c?BII"
 
+# Parcels of fewer rows are not worth compressing. They hold this mark, the type codes of their
+# columns, the mark again, and their rows.
+_FEW_ROWS = 64
+_PLAIN = b"|"
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress columns byte plane by byte plane, which makes small numbers take little room.
@@ -233,9 +240,18 @@ class _Inbox:
     """The parcels that one table holds for one address, joined in the order of their senders."""
 
     def __init__(self, parcels: pa.Table):
-        contents = [unpack(payload.as_py()) for payload in parcels["payload"]]
-        self._senders = parcels["sender"].to_numpy()
-        self._sizes = np.array([len(columns[0]) for columns in contents], np.int64)
+        contents, sizes = [], []
+        for header, payloads in groupby(parcels["payload"].to_pylist(), _plain_header):
+            if header:
+                row, bodies = _row_type(header), [payload[len(header) :] for payload in payloads]
+                rows = np.frombuffer(b"".join(bodies), row)
+                contents.append([rows[name] for name in row.names])
+                sizes += [len(body) // row.itemsize for body in bodies]
+            else:
+                opened = list(map(unpack, payloads))
+                contents += opened
+                sizes += [len(columns[0]) for columns in opened]
+        self._senders, self._sizes = parcels["sender"].to_numpy(), np.array(sizes, np.int64)
         self.columns = [np.concatenate(parts) for parts in zip(*contents)]
 
     def replies(self, shard: int, values: Columns) -> tuple:
@@ -248,9 +264,23 @@ def _split(columns: Columns, n_values: int) -> tuple[Columns, Columns]:
 
 
 def _parcels(sender: int, addresses: np.ndarray, sizes: np.ndarray, columns: Columns) -> tuple:
-    bounds, filled = offsets(sizes), np.flatnonzero(sizes)
-    payloads = [pack([column[bounds[at] : bounds[at + 1]] for column in columns]) for at in filled]
-    return addresses[filled], [sender] * len(filled), payloads
+    filled = np.flatnonzero(sizes)
+    spans = pairwise(offsets(sizes[filled]).tolist())
+    if len(columns[0]) >= _FEW_ROWS * len(filled):
+        payloads = [pack([column[start:end] for column in columns]) for start, end in spans]
+    else:
+        header = _PLAIN + "".join(column.dtype.char for column in columns).encode() + _PLAIN
+        rows = np.asarray(np.rec.fromarrays(columns, _row_type(header)))
+        payloads = [header + rows[start:end].tobytes() for start, end in spans]
+    return addresses[filled], np.full(len(filled), sender), payloads
+
+
+def _plain_header(payload: bytes) -> bytes:
+    return payload[: payload.index(_PLAIN, 1) + 1] if payload.startswith(_PLAIN) else b""
+
+
+def _row_type(header: bytes) -> np.dtype:
+    return np.dtype([("", code) for code in header.strip(_PLAIN).decode()])
 
 
 def _send(

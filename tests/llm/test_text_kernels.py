@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from corpora import prose, windows, words_of
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,14 +58,15 @@ def test_an_oversized_element_gets_a_slice_of_its_own():
     assert list(slices([2, 2, 9, 1, 0], 4)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
 
-def test_counting_through_blocks_spreads_keys_evenly_despite_a_hot_one(documents):
+@pytest.mark.parametrize("block_bytes", [500, 5000], ids=["plain parcels", "packed parcels"])
+def test_counting_through_blocks_spreads_keys_evenly_despite_a_hot_one(documents, block_bytes):
     texts = [prose(seed, 200) + " hot" * 100 for seed in range(60)]
 
     def hashed(batch):
         words = Words(batch)
         return [words.hashes], len(words)
 
-    blocks = materialize(make_blocks(documents(texts).select(text_bytes()), hashed, 5000))
+    blocks = materialize(make_blocks(documents(texts).select(text_bytes()), hashed, block_bytes))
     shards = aggregate(
         blocks,
         lambda _, block: (block, [np.ones(len(block[0]), np.int64)]),
