@@ -4,8 +4,9 @@
              = weight(h) * P(w | h without its first word)    otherwise
 
 Small counts are discounted by Good-Turing, and `weight(h)` hands exactly the freed probability to
-the words not kept after `h`. What the single words free goes to one unknown word. If discounting
-frees nothing after some `h`, its count is raised by one, so that no text has probability zero.
+the words not kept after `h`. If discounting frees nothing after some `h`, its count is raised by
+one, so that no text has probability zero. What the single words free is shared equally among the
+estimated number of unseen words; were it given to each, gibberish would outscore prose.
 
 Tokens are the runs of non-space bytes with A-Z folded, and one end token per text, which also
 stands as the context of a text's first word. Vocabulary, counts and weights are tables partitioned
@@ -69,6 +70,12 @@ def good_turing(counts_of_counts: Sequence[int]) -> list[float]:
     return ratios
 
 
+def unseen_words(counts_of_counts: Sequence[int]) -> int:
+    """Chao's estimate of how many words the corpus happens to lack; at least one."""
+    once, twice = counts_of_counts[1:3]
+    return max(1, once * (once - 1) // (2 * (twice + 1)))
+
+
 @dataclass(frozen=True)
 class Design:
     """A model of n-grams of up to `order` words, counted in blocks of `block_bytes` of text.
@@ -93,6 +100,7 @@ class Summary:
     shards: int
     train_tokens: int = 0
     vocabulary_size: int = 0
+    unseen_words: int = 1
     freed_tokens: float = 0.0
     discounts: Sequence[Sequence[float]] = ()
 
@@ -101,9 +109,10 @@ class Summary:
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
-        """The probability, without context, of words with these counts; 0 is the unknown word."""
+        """The probability, without context, of words with these counts; 0 is an unseen word."""
         added = 0 if self.freed_tokens else 1
-        shares = np.where(counts > 0, self.discounted(1, counts), self.freed_tokens + added)
+        unseen = (self.freed_tokens + added) / self.unseen_words
+        shares = np.where(counts > 0, self.discounted(1, counts), unseen)
         return shares / (self.train_tokens + added)
 
     def baseline(self, counts: np.ndarray) -> np.ndarray:
@@ -130,7 +139,7 @@ class KatzModel:
         """Count all n-grams of all `docs` and store the model at the unused `path`.
 
         A null text is empty, a repeated row counts again, and without any rows every token is
-        the unknown word.
+        the one unseen word.
         """
         with workspace(docs.sparkSession):
             return cls._learn(docs, F.lit(True), path, design)[0]
@@ -252,7 +261,8 @@ class KatzModel:
         summary = replace(self.summary, discounts=[*self.summary.discounts, ratios])
         if order == 1:
             freed = sum(r * counts_of_counts[r] * (1 - ratio) for r, ratio in enumerate(ratios))
-            summary = Summary(summary.shards, total, sum(counts_of_counts), freed, [ratios])
+            words = sum(counts_of_counts), unseen_words(counts_of_counts)
+            summary = Summary(summary.shards, total, *words, freed, [ratios])
         return replace(self, summary=summary)
 
     def _write_weights(self, order: int) -> None:

@@ -9,11 +9,11 @@ from corpora import ODD_TEXTS, prose, words_of
 from pyspark.sql import functions as F
 from support import records
 
-from claimscope.llm.katz import Design, KatzModel, good_turing
+from claimscope.llm.katz import Design, KatzModel, good_turing, unseen_words
 
 END, UNKNOWN = " end", " unknown"
 TRAINING = [prose(seed, 80, vocabulary=900) for seed in range(60)] + ODD_TEXTS + ["p q r"] * 9
-UNSEEN = [prose(100, 200, vocabulary=3000), "p q x", "q r p", "never seen", prose(101, 5000)]
+UNSEEN = [prose(100, 200, vocabulary=3000), "p q x", "q r p", "never seen " * 9, prose(101, 5000)]
 
 
 class PlainKatz:
@@ -23,7 +23,7 @@ class PlainKatz:
             for ngram in self.ngrams(text):
                 self.counts.update(ngram[cut:] for cut in range(len(ngram)))
         tallies = Counter((len(ngram), count) for ngram, count in self.counts.items())
-        self.totals = Counter()
+        self.totals, self.unseen = Counter(), unseen_words([tallies[1, r] for r in range(3)])
         for ngram, count in self.counts.items():
             self.totals[ngram[:-1]] += count
             ratios = good_turing([tallies[len(ngram), r] for r in range(8)])
@@ -45,7 +45,7 @@ class PlainKatz:
         total, weight = self.backing_off(context)
         if word in self.after[context]:
             return self.after[context][word] / total
-        return weight * self.chance(context[1:], word) if context else weight
+        return weight * self.chance(context[1:], word) if context else weight / self.unseen
 
 
 @pytest.mark.parametrize("order, singleton_order", [(1, 1), (3, 2), (4, 4)])
@@ -53,7 +53,8 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(
     spark, documents, tmp_path, order, singleton_order
 ):
     plain, path = PlainKatz(TRAINING, order, singleton_order), str(tmp_path / "model")
-    vocabulary = [*plain.after[()], UNKNOWN]
+    vocabulary = [*plain.after[()], *[UNKNOWN] * plain.unseen]
+    smoothed_total = plain.totals[()] + 0.1 * (len(plain.after[()]) + 1)
     for context in [(), (END,), ("w1",), ("w1", "w2"), ("p", "q"), (END, "p", "q"), ("x", "w1")]:
         assert sum(plain.chance(context, word) for word in vocabulary) == pytest.approx(1, 1e-12)
 
@@ -63,10 +64,12 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(
     assert records(KatzModel.load(spark, path).score(documents(texts)), "doc_id") == scored
     for text, row in zip(texts, scored, strict=True):
         counts = [plain.counts[ngram[-1:]] for ngram in plain.ngrams(text)]
-        base = sum(log10((c + 0.1) / (plain.totals[()] + 0.1 * len(vocabulary))) for c in counts)
+        base = sum(log10((c + 0.1) / smoothed_total) for c in counts)
         score = sum(log10(plain.chance(ngram[:-1], ngram[-1])) for ngram in plain.ngrams(text))
         assert (row["n_tokens"], row["n_known"]) == (len(counts), sum(c > 0 for c in counts))
         assert (row["base_score"], row["score"]) == pytest.approx((base, score), 1e-10)
+    gibberish, held_out = (row["score"] / row["n_tokens"] for row in scored[-2:])
+    assert gibberish < held_out
 
 
 def test_good_turing_frees_as_much_as_there_are_singletons():
