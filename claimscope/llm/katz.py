@@ -15,6 +15,7 @@ by a hash of the whole key: nothing is broadcast, and no task holds all that fol
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from math import log10
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.arrays import fingerprint, group_sums, offsets, ranges, slices, sort_hashes
+from claimscope.llm.arrays import group_sums, offsets, ranges, slices, sort_hashes
 from claimscope.llm.batches import BATCH_BYTES, document_id, text_bytes
 from claimscope.llm.blocks import (
     BLOCK_BYTES,
@@ -50,6 +51,7 @@ BASELINE_SMOOTHING = 0.1
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 _END_HASH = 0
+_SCORING_WAVES = 3
 _TOKENS_AT_ONCE = 1 << 14
 
 
@@ -189,16 +191,20 @@ class KatzModel:
         return model, encoded
 
     def _score_encoded(self, encoded: DataFrame) -> DataFrame:
+        """Works order by order and then wave by wave, so that shuffles do not pile up on disk."""
         summary, order = self.summary, len(self.summary.discounts)
-        # The longer n-grams go one order at a time, so that their questions do not pile up on disk.
-        with workspace(self.spark) as keep:
-            replies = [keep(self._ask_ngrams(encoded, n), "answers") for n in range(order, 1, -1)]
-        replies.append(self._ask_ngrams(encoded, 1))
 
         def scores(_, block, *answers):
             return _score_block(summary, block, answers[::-1])
 
-        return with_replies(encoded, replies, scores, SCORE_SCHEMA)
+        with workspace(self.spark) as keep:
+            replies = [materialize(self._ask_ngrams(encoded, n)) for n in range(order, 0, -1)]
+            waves = []
+            for wave in range(_SCORING_WAVES):
+                in_wave = F.pmod(F.xxhash64("address"), F.lit(_SCORING_WAVES)) == wave
+                blocks, *answers = (table.where(in_wave) for table in (encoded, *replies))
+                waves.append(keep(with_replies(blocks, answers, scores, SCORE_SCHEMA), "scores"))
+        return reduce(DataFrame.union, waves)
 
     def _table(self, name: str, n_values: int) -> ShardedTable:
         blocks = self.spark.read.schema(BLOCK_SCHEMA).parquet(f"{self.path}/{name}")
@@ -336,7 +342,7 @@ def _ngrams(block: Columns, order: int, training_only: bool = False) -> tuple[np
 
 def _by_first_word(table: Columns) -> Columns:
     """The rows of a shard in an order in which their first column compresses to almost nothing."""
-    order, _ = sort_hashes(fingerprint(table[:1]))
+    order, _ = sort_hashes(table[0].astype(np.uint64) << 32)
     return [column[order] for column in table]
 
 
