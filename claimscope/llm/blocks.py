@@ -200,11 +200,15 @@ def look_up(
     keys_of: Callable[[Columns], Columns],
     tables: Sequence[ShardedTable],
     shards: int,
+    copies: int = 1,
 ) -> DataFrame:
-    """A left join: replies with the values of each block's keys in all `tables`, 0 if absent."""
+    """A left join: replies with the values of each block's keys in all `tables`, 0 if absent.
+
+    Where the blocks hold more than the shards could take, several `copies` of each shard answer.
+    """
     widths = [table.n_values for table in tables]
 
-    def answer(shard, inboxes):
+    def answer(address, inboxes):
         asked, found = fingerprint(inboxes[0].columns), []
         for stored, width in zip(inboxes[1:], widths):
             if not stored.columns:
@@ -215,10 +219,16 @@ def look_up(
             first = slice(None) if hashes.is_unique else ~hashes.duplicated()
             rows = hashes[first].get_indexer(asked)
             found += [np.pad(column[first], (0, 1))[rows] for column in values]
-        return inboxes[0].replies(shard, found)
+        return inboxes[0].replies(address // copies, found)
 
     questions = _send(blocks, lambda _, columns: (keys_of(columns), []), [], shards)
-    parcels = [questions, *(table.blocks for table in tables)]
+    first_copy = F.col("address") * copies
+    own_copy = first_copy + F.pmod(F.xxhash64("sender"), F.lit(copies))
+    every_copy = F.explode(F.sequence(first_copy, first_copy + copies - 1))
+    parcels = [
+        questions.withColumn("address", own_copy),
+        *(table.blocks.withColumn("address", every_copy) for table in tables),
+    ]
     return _deliver(parcels, answer, _PARCEL_SCHEMA)
 
 

@@ -168,8 +168,9 @@ class KatzModel:
         """
         with workspace(self.spark) as keep:
             spelled = _spelled_blocks(docs, F.lit(False), block_bytes)
-            encoded = keep(self._encode(spelled), "token-ids")
-        return self._score_encoded(encoded)
+            copies = -(-shard_count(spelled) // self.summary.shards)
+            encoded = keep(self._encode(spelled, copies), "token-ids")
+        return self._score_encoded(encoded, copies)
 
     @classmethod
     def _learn(
@@ -190,7 +191,7 @@ class KatzModel:
         write_json(spark, f"{path}/summary.json", asdict(model.summary))
         return model, encoded
 
-    def _score_encoded(self, encoded: DataFrame) -> DataFrame:
+    def _score_encoded(self, encoded: DataFrame, copies: int = 1) -> DataFrame:
         """Works order by order and then wave by wave, so that shuffles do not pile up on disk."""
         summary, order = self.summary, len(self.summary.discounts)
 
@@ -198,7 +199,7 @@ class KatzModel:
             return _score_block(summary, block, answers[::-1])
 
         with workspace(self.spark) as keep:
-            replies = [materialize(self._ask_ngrams(encoded, n)) for n in range(order, 0, -1)]
+            replies = [materialize(self._ask(encoded, n, copies)) for n in range(order, 0, -1)]
             waves = []
             for wave in range(_SCORING_WAVES):
                 in_wave = F.pmod(F.xxhash64("address"), F.lit(_SCORING_WAVES)) == wave
@@ -232,10 +233,10 @@ class KatzModel:
         vocabulary = aggregate(spelled, word_counts, [np.add], shards, number_words)
         write_new(vocabulary, f"{self.path}/vocabulary")
 
-    def _encode(self, spelled: DataFrame) -> DataFrame:
+    def _encode(self, spelled: DataFrame, copies: int = 1) -> DataFrame:
         """The blocks with word ids, 0 for an unknown word, in place of hashes and indexes."""
-        shards = self.summary.shards
-        replies = look_up(spelled, lambda block: block[:1], [self._table("vocabulary", 1)], shards)
+        shards, vocabulary = self.summary.shards, self._table("vocabulary", 1)
+        replies = look_up(spelled, lambda block: block[:1], [vocabulary], shards, copies)
 
         def encode(address, block, answer):
             hashes, tokens, *per_text = block
@@ -300,11 +301,11 @@ class KatzModel:
         weights = aggregate(ngrams, shares, reducers, shards, normalise, replies)
         write_new(weights, f"{self.path}/weights/order={order - 1}")
 
-    def _ask_ngrams(self, encoded: DataFrame, order: int) -> DataFrame:
-        tables = [self._counts(order)]
+    def _ask(self, encoded: DataFrame, order: int, copies: int) -> DataFrame:
+        shards, tables = self.summary.shards, [self._counts(order)]
         if order < len(self.summary.discounts):
             tables.append(self._weights(order))
-        return look_up(encoded, lambda block: _ngrams(block, order)[1], tables, self.summary.shards)
+        return look_up(encoded, lambda block: _ngrams(block, order)[1], tables, shards, copies)
 
 
 def _spelled_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:

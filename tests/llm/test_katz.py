@@ -61,7 +61,8 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(
     texts, trains = TRAINING + UNSEEN, F.col("doc_id") < len(TRAINING)
     design = Design(order, singleton_order, block_bytes=4000)
     scored = records(KatzModel.fit_and_score(documents(texts), trains, path, design)[1], "doc_id")
-    assert records(KatzModel.load(spark, path).score(documents(texts)), "doc_id") == scored
+    rescored = KatzModel.load(spark, path).score(documents(texts[:60]), block_bytes=1000)
+    assert records(rescored, "doc_id") == scored[:60]
     for text, row in zip(texts, scored, strict=True):
         counts = [plain.counts[ngram[-1:]] for ngram in plain.ngrams(text)]
         base = sum(log10((c + 0.1) / smoothed_total) for c in counts)
