@@ -2,8 +2,9 @@
 
 An isolation forest takes no labels, but it calls normal whatever it sees often. So claims that
 were flagged and then approved get a fixed share of every tree's sample, which lengthens the paths
-of claims like them. Rejected claims are never sampled. They hold the threshold in place instead:
-it is tightened only where that clears more false alarms than it loses frauds.
+of claims like them. Several times as many trees are grown as are needed, and those stay that
+isolate rejected claims soonest compared with the false alarms. Last, the threshold is tightened
+where that clears more false alarms than it loses frauds.
 """
 
 import math
@@ -19,6 +20,9 @@ from claimscope.operators.quantiles import column_quantile
 from claimscope.operators.sampling import DEFAULT_SEED, split
 from claimscope.sources.scratch import materialize
 
+# So many trees are grown for each one that stays.
+CANDIDATES_PER_TREE = 4
+
 
 def learn_from_feedback(
     previous: AnomalyModel,
@@ -46,7 +50,9 @@ def learn_from_feedback(
     sides = split(materialize(before, "reviewed"), held_out_share, seed, "is_fraud", "claim_id")
     false_alarms = sides.where("side = 'train' AND NOT is_fraud AND (was_alarm OR was_anomaly)")
 
-    forest = _grow_with(previous, history, false_alarms, feedback_share, seed)
+    candidates = _grow_with(previous, history, false_alarms, feedback_share, seed)
+    frauds = sides.where("side = 'train' AND is_fraud")
+    forest = _most_telling(candidates, previous.scaler.scaled(), frauds, false_alarms)
     estimator = IsolationForest(previous.contamination, previous.features)
     calibrated = estimator.calibrate(history, F.lit(True), previous.scaler, {"successor": forest})
     model, scored = calibrated["successor"]
@@ -84,16 +90,28 @@ def _best_threshold(
 def _grow_with(
     previous: AnomalyModel, history: DataFrame, false_alarms: DataFrame, share: float, seed: int
 ) -> Forest:
-    """Grow trees whose samples are `share` false alarms and otherwise history."""
+    """Grow candidate trees whose samples are `share` false alarms and otherwise history."""
     if not 0 < share < 1:
         raise ValueError(f"feedback_share must lie strictly between 0 and 1, got {share}")
-    features, trees = previous.features, previous.forest.tree_count or DEFAULT_TREES
+    features = previous.features
+    trees = CANDIDATES_PER_TREE * (previous.forest.tree_count or DEFAULT_TREES)
     seats = math.ceil(DEFAULT_SAMPLE_SIZE * share)
     ordinary = draw_tree_samples(history, features, trees, DEFAULT_SAMPLE_SIZE - seats, seed)
     forgiven = draw_tree_samples(false_alarms, features, trees, seats, seed, "claim_id")
     return Forest.grow(previous.scaler.transform(ordinary.unionByName(forgiven)), features, seed)
 
 
+def _most_telling(
+    candidates: Forest, values: list[Column], frauds: DataFrame, false_alarms: DataFrame
+) -> Forest:
+    """The candidates that set frauds furthest apart from false alarms."""
+    of_frauds = candidates.isolation_by_tree(frauds, values)
+    of_false_alarms = candidates.isolation_by_tree(false_alarms, values)
+    numbers = candidates.nodes["tree_no"].unique().to_pylist()
+    numbers.sort(key=lambda tree: of_false_alarms.get(tree, 0) - of_frauds.get(tree, 0))
+    return candidates.only(numbers[: len(numbers) // CANDIDATES_PER_TREE])
+
+
 def feedback_effect(rescored: DataFrame) -> DataFrame:
     """Per side of `learn_from_feedback`: false alarms and frauds caught, before and after.
 

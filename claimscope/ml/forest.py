@@ -133,6 +133,29 @@ class Forest:
 
         return self._apply(values, "array<double>", per_feature)
 
+    def isolation_by_tree(self, rows: DataFrame, values: Sequence[Column]) -> dict[int, float]:
+        """How much sooner than expected each tree isolates the complete rows, on average."""
+        nodes, feature_count = self._arrays(), len(values)
+
+        def per_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = trees.LeafIndex(nodes, feature_count)
+            for batch in batches:
+                columns = np.stack([part.to_numpy(zero_copy_only=False) for part in batch.columns])
+                columns = columns[:, np.isfinite(columns).all(axis=0)]
+                saved = index.saved_by_tree(list(columns))
+                tree, counts = np.arange(len(saved)), np.full(len(saved), columns.shape[1])
+                yield pa.record_batch({"tree": tree, "saved": saved, "n": counts})
+
+        scaled = rows.select(*values).toDF(*(f"value_{at}" for at in range(feature_count)))
+        sums = scaled.mapInArrow(per_tree, "tree bigint, saved bigint, n bigint")
+        mean = F.expr("sum(saved) / greatest(sum(n), 1)")
+        return dict(sums.groupBy("tree").agg(mean).collect())
+
+    def only(self, tree_numbers: Sequence[int]) -> "Forest":
+        """The forest of some of the trees."""
+        wanted = pc.is_in(self.nodes["tree_no"], pa.array(tree_numbers, pa.int32()))
+        return Forest(self.features, self.nodes.filter(wanted))
+
     def _apply(self, values: Sequence[Column], sql_type: str, evaluate: Callable) -> Column:
         """Run `evaluate` on Arrow batches, with the leaf index built once per task."""
         if len(values) != len(self.features):

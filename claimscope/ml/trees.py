@@ -7,6 +7,7 @@ it is sent to the executors by value.
 
 import math
 from collections.abc import Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -103,6 +104,7 @@ class LeafIndex:
         tree = nodes.tree_no[nodes.feature == LEAF]
         bit = (np.arange(len(tree)) - np.searchsorted(tree, tree)) % WORD_BITS
         word = np.cumsum(bit == 0) - 1
+        self.tree_of_word = tree[bit == 0]
 
         # A word has one more slot than bits, worth nothing, for when none of its bits is set.
         self.saved = np.zeros(((word[-1] + 1) * (WORD_BITS + 1), feature_count))
@@ -125,20 +127,34 @@ class LeafIndex:
         """Per row and feature, the share of the expected path that splits on it saved."""
         return self._sum_over_trees(columns, self.saved)
 
+    def saved_by_tree(self, columns: list[np.ndarray]) -> np.ndarray:
+        """By `tree_no`, the path that the rows save in all; in billionths, so sums are exact."""
+        visits = np.zeros(len(self.saved), np.int64)
+        for _, slots in self._slots(columns):
+            np.add.at(visits, slots.ravel(), 1)
+        per_slot = visits * np.rint(1e9 * self.saved.sum(axis=1)).astype(np.int64)
+        totals = np.zeros(self.tree_of_word.max() + 1, np.int64)
+        np.add.at(totals, self.tree_of_word.repeat(WORD_BITS + 1), per_slot)
+        return totals
+
     def _sum_over_trees(self, columns: list[np.ndarray], per_slot: np.ndarray) -> np.ndarray:
         totals = np.zeros((len(columns[0]), *per_slot.shape[1:]))
+        for chunk, slots in self._slots(columns):
+            totals[chunk] += per_slot.take(slots, axis=0).sum(axis=1)
+        return totals
+
+    def _slots(self, columns: list[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+        """For some rows and some words at a time, the slot of each row in each word."""
         for first_slots, tables in self.blocks:
             gaps = [np.searchsorted(cuts, values) for (cuts, _), values in zip(tables, columns)]
-            for start in range(0, len(totals), CHUNK_ROWS):
+            for start in range(0, len(columns[0]), CHUNK_ROWS):
                 chunk = slice(start, start + CHUNK_ROWS)
                 covers = (cover.take(gap[chunk], axis=0) for (_, cover), gap in zip(tables, gaps))
                 mask = next(covers)
                 for cover in covers:
                     mask &= cover
                 mask -= np.uint64(1)
-                slots = first_slots + np.bitwise_count(mask)
-                totals[chunk] += per_slot.take(slots, axis=0).sum(axis=1)
-        return totals
+                yield chunk, first_slots + np.bitwise_count(mask)
 
 
 def _cover_table(
