@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.claims.cleaning import clean_claims
+from claimscope.claims.cleaning import clean_columns
 from claimscope.claims.profiles import Profiles
 from claimscope.detection import backtest, rules, serving
 from claimscope.detection.events import EVENT_COLUMNS, Lookups, distinct_saves, to_claim_events
@@ -11,7 +11,7 @@ from claimscope.jobs.flagging import flag_saves
 from claimscope.ml import contamination
 from claimscope.ml.metrics import classification_report, confusion_matrix, roc_auc
 from claimscope.plans import inputs
-from claimscope.schemas import FEATURES, LABEL
+from claimscope.schemas import DATE_FIELDS, FEATURES, LABEL
 from claimscope.sources.scratch import scratch_path
 from claimscope.sources.tables import load_table, table_path
 
@@ -77,7 +77,8 @@ def score_claim_saves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule would have fired on the paid claims, and how often rightly."""
-    return backtest.rule_backtest(clean_claims(inputs.raw_export(spark, data_dir)))
+    needed = ["invoice_amount", "settled_amount", *DATE_FIELDS, "icd_code", "is_suspicious"]
+    return backtest.rule_backtest(clean_columns(inputs.raw_export(spark, data_dir), needed))
 
 
 def stored_flag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

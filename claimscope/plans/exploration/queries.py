@@ -7,7 +7,7 @@ from claimscope.claims import features, reports
 from claimscope.claims.cleaning import (
     add_suspicious,
     anonymize,
-    clean_claims,
+    clean_columns,
     parse_amounts,
     parse_dates,
 )
@@ -74,13 +74,14 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that survive cleaning, null included, to confirm its filters."""
-    values = distinct_values(clean_claims(raw_export(spark, data_dir)), CATEGORY_FIELDS)
-    return values.withColumnRenamed("value", "category")
+    claims = clean_columns(raw_export(spark, data_dir), CATEGORY_FIELDS)
+    return distinct_values(claims, CATEGORY_FIELDS).withColumnRenamed("value", "category")
 
 
 def cleaned_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that each date of the cleaned claims covers: what a model is trained on."""
-    return profiling.date_range(clean_claims(raw_export(spark, data_dir)), DATE_FIELDS)
+    claims = clean_columns(raw_export(spark, data_dir), DATE_FIELDS)
+    return profiling.date_range(claims, DATE_FIELDS)
 
 
 def entity_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +206,7 @@ def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspicious share before and after cleaning, and the contamination it implies."""
     stages = {
         "raw": add_suspicious(_amounts(spark, data_dir, BILLED_AND_SETTLED)),
-        "cleaned": clean_claims(raw_export(spark, data_dir)),
+        "cleaned": clean_columns(raw_export(spark, data_dir), ["is_suspicious"]),
     }
     rates = {
         stage: reports.label_prevalence(claims, "is_suspicious") for stage, claims in stages.items()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.claims import features, profiles, reports
-from claimscope.claims.cleaning import clean_claims
+from claimscope.claims.cleaning import clean_claims, clean_columns
 from claimscope.claims.features import CLAIM, MEMBER
 from claimscope.jobs.features import build_features
 from claimscope.operators.histograms import grouped_histograms
@@ -15,8 +15,8 @@ from claimscope.sources.scratch import scratch_path
 from claimscope.sources.tables import load_table, table_path, write_claims
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_claims(inputs.raw_export(spark, data_dir))
+def _cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return clean_columns(inputs.raw_export(spark, data_dir), columns)
 
 
 def _with_inflation(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _with_inflation(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features and the label of each cleaned claim, even if they are not fit to save."""
-    cleaned = inputs.saved_table(_cleaned(spark, data_dir), "cleaned")
+    cleaned = inputs.saved_table(clean_claims(inputs.raw_export(spark, data_dir)), "cleaned")
     return build_features(spark, cleaned, scratch_path(spark, "features")).table
 
 
@@ -50,9 +50,8 @@ def provider_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved claim count of each member, with frequent claimants marked."""
-    return write_claims(
-        profiles.member_profiles(_cleaned(spark, data_dir)), scratch_path(spark, "members")
-    )
+    members = profiles.member_profiles(_cleaned(spark, data_dir, MEMBER, CLAIM))
+    return write_claims(members, scratch_path(spark, "members"))
 
 
 def benefit_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +94,8 @@ def provider_rolling_volume(spark: SparkSession, data_dir: str, days: int = 30)
 
 def vague_code_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis codes with non-specific wording, as candidates for the list of vague codes."""
-    return reports.vague_code_candidates(
-        _cleaned(spark, data_dir), load_table(spark, data_dir, "icd_codes")
-    )
+    claims = _cleaned(spark, data_dir, "icd_code", "is_suspicious")
+    return reports.vague_code_candidates(claims, load_table(spark, data_dir, "icd_codes"))
 
 
 def feature_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +108,8 @@ def feature_sanity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_rate_by_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suspicious rate for each combination of the three faults that cleaning records."""
     signals = ["had_pre_audit_adjustment", "service_date_invalid", "icd_code_missing"]
-    return reports.label_rate_by(_cleaned(spark, data_dir), signals, label="is_suspicious")
+    claims = _cleaned(spark, data_dir, *signals, "is_suspicious")
+    return reports.label_rate_by(claims, signals, label="is_suspicious")
 
 
 def feature_histograms_by_label(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
