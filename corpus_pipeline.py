@@ -5,6 +5,8 @@ return rows of `docs` unchanged. A null or wordless text goes in the first stage
 for null ids and repeated rows. An empty table passes through all stages as an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from claimscope.llm.packing import pack_documents
 from claimscope.llm.queries import TRAINING_MIX, corpus_table
 from claimscope.llm.repetition import drop_low_quality
 from claimscope.llm.tokenization import Vocabulary
+from claimscope.session import build_session
 from claimscope.sources.scratch import materialize
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="an unused path for the packed sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
