@@ -1,15 +1,18 @@
 """CSV and Parquet tables, scratch space and commit logs. All texts are made up."""
 
 import random
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from support import column, records, utc
 
 from claimscope.session import temporary_defaults
+from claimscope.shipping import ship_package
 from claimscope.sources import commit_log, scratch
 from claimscope.sources.commit_log import Batch, CommitLog, latest_commit_wins
 from claimscope.sources.tables import normalize_names, read_claims, write_claims
@@ -130,6 +133,25 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.count() == 3
 
 
+def test_a_workspace_frees_all_but_the_results_it_keeps(spark):
+    with scratch.workspace(spark) as keep:
+        passing = scratch.materialize(spark.range(3))
+        kept = keep(passing.groupBy("id").count(), "counts")
+    assert not Path(passing.inputFiles()[0].removeprefix("file://")).exists()
+    assert kept.count() == 3 and spark.conf.get(scratch.SHUFFLE_CLEANUP, None) is None
+
+
+def test_the_package_is_sent_to_the_workers_once(spark):
+    def archives(_):
+        names = [Path(entry).name for entry in sys.path if entry.endswith(".zip")]
+        yield pa.record_batch({"name": names})
+
+    ship_package(spark)
+    ship_package(spark)
+    names = column(spark.range(1, numPartitions=1).mapInArrow(archives, "name string"), "name")
+    assert sum(name.startswith("claimscope-") for name in names) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
