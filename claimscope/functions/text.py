@@ -36,6 +36,8 @@ PADDING = r"\p{IsWhite_Space}*+"
 DECIMAL_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 CSV_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 CSV_FIELD = rf'(?>"{CSV_QUOTED_TEXT}"|[^",\r\n]*+)'
+# As most tools read CSV: a quote that does not start its field is text, as in `5" pipe`.
+LENIENT_CSV_FIELD = rf'(?>"{CSV_QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 
 
 def missing_as_null(name: str) -> Column:
@@ -70,19 +72,20 @@ def parse_money(text: ColumnOrName, currency: str = "KES") -> Column:
     return null_if(whole_match(bare, DECIMAL_NUMBER).cast("double"), math.inf, -math.inf)
 
 
-def csv_fields(record: ColumnOrName) -> Column:
-    """Split one RFC 4180 record into its unquoted fields; null if its quoting is invalid.
+def csv_fields(record: ColumnOrName, field: str = CSV_FIELD) -> Column:
+    """Split one record into its unquoted fields; null unless each matches the pattern `field`.
 
-    Spark's own CSV parser forgives stray and unclosed quotes, so it cannot tell which records
-    belong in quarantine.
+    The default is RFC 4180. Spark's own CSV parser forgives stray and unclosed quotes, so it cannot
+    tell which records belong in quarantine.
     """
+
+    def unquoted(text: Column) -> Column:
+        inside = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inside).otherwise(text)
+
     record = as_column(record)
-    after_comma = rf',"?((?<="){CSV_QUOTED_TEXT}|[^,]*+)"?'
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(after_comma), 1)
-    return F.when(
-        record.rlike(rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\z"),
-        F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"'))),
-    )
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({field})"), 1)
+    return F.when(record.rlike(rf"^{field}(?:,{field})*+\z"), F.transform(fields, unquoted))
 
 
 def header_name(text: ColumnOrName) -> Column:

@@ -19,10 +19,8 @@ from claimscope.sources.scratch import local_table, materialize
 
 SPLIT = ("file_name", "file_block_start")
 
-# How a physical line can take part in a record that spans lines.
-OPENS_QUOTE = rf'^(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT}\z'
+# A line that begins and ends inside a quoted field.
 STAYS_IN_QUOTE = rf'^{CSV_QUOTED_TEXT}(?:",(?:{CSV_FIELD},)*+"{CSV_QUOTED_TEXT})?\z'
-CLOSES_QUOTE = rf'^{CSV_QUOTED_TEXT}"(?:,{CSV_FIELD})*+\r?\z'
 # A whole record, a carriage return, and more on the same line.
 UNBROKEN_RECORDS = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\r++[^\r]"
 
@@ -34,19 +32,20 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_csv_records(
-    spark: SparkSession, paths: str | Sequence[str], first_line_id: int = 1
+    spark: SparkSession, paths: str | Sequence[str], first_line_id: int = 1, field: str = CSV_FIELD
 ) -> DataFrame:
     """The record table of the CSV files at or under `paths`; `file_name` is the full URI.
 
     A record's id is the number of its first line, counted from `first_line_id` through all files in
     the order of their paths. Neither ids nor records depend on how files are split. A record may
     have any length. A quote that is never properly closed spoils its own line only, and a file
-    whose lines end in a bare carriage return is refused.
+    whose lines end in a bare carriage return is refused. `field` is the pattern of a valid field.
     """
     scan = tune(spark).read.text(paths, lineSep="\n", recursiveFileLookup=True)
     text = F.col("value")
     # An edge is a line that cannot lie wholly inside a quoted field.
-    opens, closes = text.rlike(OPENS_QUOTE), text.rlike(CLOSES_QUOTE)
+    opens = text.rlike(rf'^(?:{field},)*+"{CSV_QUOTED_TEXT}\z')
+    closes = text.rlike(rf'^{CSV_QUOTED_TEXT}"(?:,{field})*+\r?\z')
     edge = F.struct(opens.alias("opens"), closes.alias("closes"))
     lines = scan.select(
         F.col("_metadata.file_path").alias("file_name"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.columns import as_column, quoted
 from claimscope.functions.dates import coerce_timestamp
-from claimscope.functions.text import csv_fields, header_name, missing_as_null
+from claimscope.functions.text import LENIENT_CSV_FIELD, csv_fields, header_name, missing_as_null
 from claimscope.operators.joins import group_stats, join_back
 from claimscope.operators.ordering import scan_in_order
 from claimscope.operators.validation import require_columns
@@ -83,9 +83,10 @@ def read_claims(
     them, and a table without `row_id` gets one. For CSV that is the record's number, counted from
     1 through all files in the order of their paths.
 
-    CSV of any size goes through one parser. Blank lines are skipped and short records padded with
-    nulls; invalid quoting or a record with too many fields raises `ValueError`. A job that makes
-    `many_passes` gets a scratch copy of input that had to be converted or numbered.
+    CSV of any size goes through one parser. Blank lines are skipped, short records are padded with
+    nulls, and a quote inside an unquoted field is text. Other invalid quoting or a record with too
+    many fields raises `ValueError`. A job that makes `many_passes` gets a scratch copy of input
+    that had to be converted or numbered.
     """
     commits = committed_folders(tune(spark), path)
     is_csv = not commits and not is_parquet(spark, path)
@@ -114,9 +115,9 @@ def read_claims(
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     """The fields of all records as text, checked in full before anything is returned."""
-    records = read_csv_records(spark, path).where("line_text != ''")
-    records = records.select("line_id", "file_name", csv_fields("line_text").alias("fields"))
-    records = materialize(records, "records")
+    records = read_csv_records(spark, path, field=LENIENT_CSV_FIELD).where("line_text != ''")
+    fields = csv_fields("line_text", LENIENT_CSV_FIELD).alias("fields")
+    records = materialize(records.select("line_id", "file_name", fields), "records")
     bounds = F.min("line_id").alias("header_id"), F.min_by("fields", "line_id").alias("header")
     files = pin(group_stats(records, ["file_name"], *bounds), "headers")
     headers = files.select(F.transform("header", header_name)).distinct().limit(2).collect()

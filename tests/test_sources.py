@@ -1,5 +1,7 @@
 """CSV and Parquet tables, scratch space and commit logs. All texts are made up."""
 
+import csv
+import io
 import random
 import sys
 from pathlib import Path
@@ -54,7 +56,8 @@ def test_large_csv_files_are_numbered_in_order_and_must_share_a_header(spark, tm
         ('a,b\n1,x\n2,"y\nz"\n3\n', [(1, "1", "x"), (2, "2", "y\nz"), (3, "3", None)]),
         ('\r\na,b\r\n1,"y\r\nz"\r\n\r\n2,x', [(1, "1", "y\r\nz"), (2, "2", "x")]),
         ('a,b\n1,"open\n2,x\n3,y\n', "invalid quoting .* line 1 after"),
-        ('a,b\n0,x\n5" pipe,"y\nz"\n', "invalid quoting .* line 2 after"),
+        ('a,b\n0,x\n5" pipe,"y\nz"\n', [(1, "0", "x"), (2, '5" pipe', "y\nz")]),
+        ('a,b\n0,x\n"5" pipe,y\n', "invalid quoting .* line 2 after"),
         ("a,b\n1,2,3\n", "too many fields"),
         ("a,b\r1,x\r2,y\r", "bare carriage return"),
     ],
@@ -72,6 +75,16 @@ def test_csv_gives_the_same_rows_or_refusal_however_it_is_split(
         assert sorted(read_claims(spark, str(tmp_path)).collect()) == expected
 
 
+def test_stray_quotes_are_read_as_the_csv_module_reads_them(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    fields = ["x", '5" pipe', 'a""b', '"a""b"', '",a"', '"a,"', '"y\nz"', '"\n,"', '",\n""\n"']
+    generator = random.Random(3)
+    body = "".join(",".join(generator.choices(fields, k=2)) + "\n" for _ in range(1500))
+    (tmp_path / "export.csv").write_text("a,b\n" + body)
+    expected = [(number, *row) for number, row in enumerate(csv.reader(io.StringIO(body)), 1)]
+    assert sorted(read_claims(spark, str(tmp_path)).collect()) == expected
+
+
 def test_whole_numbers_written_as_doubles_are_accepted(spark, tmp_path):
     (tmp_path / "counts.csv").write_text("n,other\n12.0,x\n,x\n")
     actual = column(read_claims(spark, str(tmp_path), types={"n": "bigint"}), "n", "row_id")
