@@ -1,15 +1,13 @@
-"""The command line. A job's parameters are its arguments; its report is printed as JSON."""
+"""The command line of the claims jobs and the named queries."""
 
 import argparse
-import inspect
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from claimscope.jobs import JobResult, audit, features, flagging, intake, streams, training
+from claimscope.jobs.commands import add_job, run_job, summary
 from claimscope.plans.catalog import named_queries
-from claimscope.session import build_session
 from claimscope.sources.tables import write_claims
 
 
@@ -59,27 +57,6 @@ JOBS = (
 )
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0]
-
-
-def _add_job(commands, job: Callable[..., JobResult]) -> None:
-    command = commands.add_parser(
-        job.__name__.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
-    )
-    command.set_defaults(job=job)
-    for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        option, default = "--" + name.replace("_", "-"), parameter.default
-        if parameter.kind is not parameter.KEYWORD_ONLY:
-            command.add_argument(name)
-        elif isinstance(default, bool):
-            command.add_argument(option, action="store_true")
-        elif default is None:
-            command.add_argument(option)
-        else:
-            command.add_argument(option, type=type(default), default=default, help=f"({default})")
-
-
 def build_parser() -> argparse.ArgumentParser:
     """One command for each of the `JOBS`, and one that lists the named queries."""
     parser = argparse.ArgumentParser(
@@ -87,7 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
-        _add_job(commands, job)
+        add_job(commands, job)
     commands.add_parser("queries", help="List the named queries.").set_defaults(job=None)
     return parser
 
@@ -99,12 +76,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = arguments.pop("job")
     if job is None:
         for name, function in named_queries().items():
-            print(f"{name:32}{_summary(function)}")
+            print(f"{name:32}{summary(function)}")
         return 0
-    try:
-        result = job(SparkSession.getActiveSession() or build_session(), **arguments)
-    except ValueError as problem:
-        parser.exit(2, f"claimscope: {problem}\n")
-    if result.report:
-        print(json.dumps(result.report, indent=2, default=str))
-    return 0 if result.ok else 1
+    return run_job(parser, job, arguments)

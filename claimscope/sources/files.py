@@ -81,8 +81,13 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     write_bytes(spark, path, json.dumps(document, indent=indent, default=str).encode())
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by `write_json`."""
+    return json.loads(read_bytes(spark, path))
