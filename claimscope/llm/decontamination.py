@@ -6,13 +6,11 @@ of them. So only that many, the rarest in the corpus, are joined with the docume
 window's prefix. A match fixes where the window would lie. It is dropped if the document is too
 short or the window would cross its ends, and otherwise verified word by word.
 
-The benchmark is indexed in blocks of bounded size, which go to the documents. Documents are read
-twice per block, to count shingles and to join, and with one block are never shuffled.
+A benchmark of at most `INDEX_BYTES` is indexed and sent to the documents, which are never shuffled.
+A larger one goes through `window_join`, with the same results.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,35 +28,14 @@ from claimscope.llm.batches import (
     rebatch,
     text_bytes,
 )
-from claimscope.llm.words import ALPHANUMERIC, Words
+from claimscope.llm.matching import CANDIDATES_AT_ONCE, Matching
+from claimscope.llm.window_join import join_windows
+from claimscope.llm.words import Words
 from claimscope.operators.joins import lookup
-from claimscope.operators.ordering import scan_in_order
-from claimscope.sources.scratch import materialize
 
 LEAK_SCHEMA = "n_words long, hit_words array<int>, item_ids array<string>"
 INDEX_BYTES = 4 << 20
 
-_CANDIDATES_AT_ONCE = 20_000
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as an occurrence of a benchmark passage.
-
-    A window is `window` consecutive words of an item, or all words of a shorter item. It occurs
-    where a document has at least the share `containment` of its `shingle`-word shingles in their
-    places; at 1 that is an exact copy. Words are runs of letters, digits and non-ASCII characters,
-    with A-Z folded.
-    """
-
-    window: int = 10
-    shingle: int = 3
-    containment: float = 1.0
-
-    def __post_init__(self):
-        if not (1 <= self.shingle <= self.window and 0 < self.containment <= 1):
-            raise ValueError("need 1 <= shingle <= window and 0 < containment <= 1")
-
 
 def find_leaks(
     docs: DataFrame,
@@ -74,31 +51,19 @@ def find_leaks(
     Every row is judged by its text alone, so null and repeated ids do no harm. A null text has no
     words. An item without an id marks words but is not listed; repeated items count once.
     """
-    indexes = (
-        _WindowIndex(items, matching).with_prefixes(docs)
-        for items in _item_blocks(benchmark, index_bytes)
-    )
-    marked = annotate(docs, next(indexes).probe, LEAK_SCHEMA)
-
-    key = F.sha2(text_bytes(), 256)
-    texts = docs.select(key.alias("_leak_key"), "text")
-    hits = (annotate(texts, index.probe, LEAK_SCHEMA).drop("text") for index in indexes)
-    further = [materialize(found.where(F.size("hit_words") > 0).distinct()) for found in hits]
-    if not further:
-        return marked
-    lists = ("hit_words", "item_ids")
-    together = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
-    by_text = reduce(DataFrame.union, further).groupBy("_leak_key").agg(together.alias("_leaks"))
-    joined = lookup(
-        marked.select(F.struct("*").alias("_row"), key.alias("_leak_key")),
-        materialize(by_text, "leaks"),
-        ["_leak_key"],
-    )
-    row = F.col("_row")
-    for name in lists:
-        both = F.array_union(f"_row.{name}", F.coalesce(f"_leaks.{name}", F.array()))
-        row = row.withField(name, F.sort_array(both))
-    return joined.select(F.inline(F.array(row)))
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
+    if (items.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0) <= index_bytes:
+        index = _WindowIndex(items.toArrow(), matching).with_prefixes(docs)
+        return annotate(docs, index.probe, LEAK_SCHEMA)
+
+    key = F.unhex(F.sha2(text_bytes(), 256)).alias("key")
+    leaks = join_windows(docs.select(key, text_bytes()), items, matching)
+    joined = lookup(docs.select(F.struct("*").alias("row"), key), leaks, ["key"])
+    joined = joined.withColumn("text", F.col("row.text"))
+    counted = annotate(joined, lambda texts: [matching.words(texts).counts], "n_words long")
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
+    others = F.col("row").dropFields("n_words", "hit_words", "item_ids")
+    return counted.withColumn("row", others).select("row.*", "n_words", *lists)
 
 
 def drop_contaminated(
@@ -109,24 +74,12 @@ def drop_contaminated(
     return marked.where(F.size("hit_words") == 0).select("row.*")
 
 
-def _item_blocks(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
-    """The items, at most `index_bytes` and one more item at a time; always at least one block."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    items = items.withColumn("size", F.length("text") + ROW_BYTES)
-    if (items.agg(F.sum("size")).first()[0] or 0) <= index_bytes:
-        yield items.toArrow()
-        return
-    items = scan_in_order(items.distinct(), ["item_id", "text"], totals={"reached": "size"})
-    items = items.withColumn("block", F.floor((F.col("reached") - F.col("size")) / index_bytes))
-    for (block,) in items.select("block").distinct().collect():
-        yield items.where(F.col("block") == block).toArrow()
-
-
 class _WindowIndex:
-    """The distinct windows of a block of items, and the items that each is from."""
+    """The distinct windows of a small benchmark, and the items that each is from."""
 
     def __init__(self, items: pa.Table, matching: Matching):
-        self.words = words = Words(items["text"].to_pylist(), ALPHANUMERIC, lower=True)
+        self.matching = matching
+        self.words = words = matching.words(items["text"].to_pylist())
         places, lengths = words.shingles(matching.window)
         _, first, window, uses = np.unique(
             words.phrase_hashes(places, lengths),
@@ -135,10 +88,6 @@ class _WindowIndex:
             return_counts=True,
         )
         self.start, self.length = places[first], lengths[first]
-        self.width = np.minimum(self.length, matching.shingle)
-        self.n_shingles = self.length - self.width + 1
-        self.required = np.ceil(matching.containment * self.n_shingles - 1e-9).astype(np.int64)
-        self.steps = np.arange(matching.window)
 
         self.item_ids = pc.unique(items["item_id"]).drop_null().sort()
         item_no = pc.index_in(items["item_id"], self.item_ids).fill_null(-1).to_numpy()
@@ -154,9 +103,10 @@ class _WindowIndex:
     def with_prefixes(self, docs: DataFrame) -> "_WindowIndex":
         """Count the shingles in all `docs`, and list under each the windows whose prefix has it."""
         rarity = np.argsort(np.argsort(self._corpus_counts(docs), kind="stable"))
-        shingles = self.shingle_at.take(self.start[:, None] + self.steps, mode="clip")
-        ranks = np.where(self.steps < self.n_shingles[:, None], rarity[shingles], len(rarity))
-        window, nth = np.nonzero(self.steps <= (self.n_shingles - self.required)[:, None])
+        steps, lengths = np.arange(self.matching.window), self.length[:, None]
+        shingles = self.shingle_at.take(self.start[:, None] + steps, mode="clip")
+        ranks = np.where(steps < self.matching.set_sizes(lengths), rarity[shingles], len(rarity))
+        window, nth = np.nonzero(steps < self.matching.prefix_sizes(lengths))
         offset = np.argsort(ranks, axis=1, kind="stable")[window, nth]
 
         tokens = shingles[window, offset]
@@ -168,10 +118,11 @@ class _WindowIndex:
 
     def probe(self, texts: list[bytes]) -> tuple:
         """The `LEAK_SCHEMA` columns of some texts."""
-        words = Words(texts, ALPHANUMERIC, lower=True)
+        words = self.matching.words(texts)
         is_hit, found = np.zeros(len(words), bool), [np.zeros((0, 2), np.int64)]
         for window, begin in self._candidates(words):
-            contained = self._overlaps(words, window, begin) >= self.required[window]
+            start, length = self.start[window], self.length[window]
+            contained = self.matching.occurs(self.words, start, words, begin, length)
             window, begin = window[contained], begin[contained]
             is_hit[ranges(begin, self.length[window])] = True
             found.append(np.unique(np.column_stack([words.owner[begin], window]), axis=0))
@@ -199,7 +150,7 @@ class _WindowIndex:
         def count_shingles(batches):
             counts = np.zeros(len(self.shingles), np.int64)
             for (texts,) in rebatch(batches):
-                for _, shingles in self._shared_shingles(Words(texts, ALPHANUMERIC, lower=True)):
+                for _, shingles in self._shared_shingles(self.matching.words(texts)):
                     np.add.at(counts, shingles, 1)
             yield np.flatnonzero(counts), counts[counts > 0]
 
@@ -213,7 +164,7 @@ class _WindowIndex:
         """Windows with a matching prefix token that fit their text, and where they would begin."""
         for places, tokens in self._shared_shingles(words):
             sizes = self.n_entries[tokens]
-            for part in slices(sizes, _CANDIDATES_AT_ONCE):
+            for part in slices(sizes, CANDIDATES_AT_ONCE):
                 entry = ranges(self.first_entry[tokens[part]], sizes[part])
                 place, window = np.repeat(places[part], sizes[part]), self.entry_window[entry]
                 text, begin = words.owner[place], place - self.entry_offset[entry]
@@ -221,12 +172,3 @@ class _WindowIndex:
                 words_before = begin - words.bounds[text]
                 fits = (slack >= 0) & (words_before >= 0) & (words_before <= slack)
                 yield window[fits], begin[fits]
-
-    def _overlaps(self, words: Words, window: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        """How many shingles of each window stand in the texts from `begin` on, by their bytes."""
-        length = self.length[window]
-        ours = self.words.spelling(ranges(self.start[window], length))
-        same = np.zeros((len(window), len(self.steps)), bool)
-        same[self.steps < length[:, None]] = pc.equal(ours, words.spelling(ranges(begin, length)))
-        last_difference = np.maximum.accumulate(np.where(same, -1, self.steps), axis=1)
-        return (self.steps - last_difference >= self.width[window, None]).sum(axis=1)

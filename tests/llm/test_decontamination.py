@@ -2,11 +2,14 @@
 
 from math import ceil
 
+import numpy as np
 import pytest
 from corpora import ODD_TEXTS, edited, prose, windows, words_of
 from support import column, executed_plan, records
 
-from claimscope.llm.decontamination import Matching, drop_contaminated, find_leaks
+from claimscope.llm.decontamination import drop_contaminated, find_leaks
+from claimscope.llm.matching import Matching
+from claimscope.llm.sieve import Sieve
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ITEM_SCHEMA = "item_id long, text string"
@@ -40,10 +43,8 @@ def plain_leaks(text, matching):
     return len(words), sorted(hit), sorted(ids - {"None"})
 
 
-@pytest.mark.parametrize(
-    "matching, index_bytes",
-    [(Matching(), 10**6), (Matching(8, 2, 0.5), 10**6), (Matching(), 500)],
-)
+@pytest.mark.parametrize("index_bytes", [10**6, 500])
+@pytest.mark.parametrize("matching", [Matching(), Matching(8, 2, 0.5)])
 def test_leaks_equal_a_plain_search(documents, table, matching, index_bytes):
     found = find_leaks(
         documents(TEXTS), table(ITEM_SCHEMA, ITEMS), matching, index_bytes=index_bytes
@@ -61,6 +62,28 @@ def test_clean_rows_pass_unchanged_and_unshuffled(table):
     assert "Exchange" not in executed_plan(clean)
 
 
+def test_a_salted_shuffle_gives_the_rows_of_the_index(table, broadcast_limit):
+    rows = [(None, "mine", text, number) for number, text in enumerate([*TEXTS, *[LONG] * 30])]
+    docs = table("doc_id long, hit_words string, text string, key int", rows)
+    indexed = find_leaks(docs, table(ITEM_SCHEMA, ITEMS))
+    broadcast_limit(-1)
+    shuffled = find_leaks(docs, table(ITEM_SCHEMA, ITEMS), index_bytes=0)
+    assert shuffled.dtypes == indexed.dtypes
+    assert records(shuffled, "key") == records(indexed, "key")
+
+
+@pytest.mark.parametrize("max_bytes, strangers", [(10**6, 0.002), (8, 1)])
+def test_a_sieve_of_any_size_passes_all_its_keys(spark, max_bytes, strangers):
+    sieve = Sieve.of(spark.range(-5000, 5000), "id", max_bytes)
+    assert sieve.words.nbytes <= max_bytes and sieve.passes(np.arange(-5000, 5000)).all()
+    assert sieve.passes(np.arange(5000, 100_000)).mean() <= strangers
+
+
+def test_a_large_benchmark_without_words_marks_nothing(documents, table):
+    found = find_leaks(documents([LONG]), table(ITEM_SCHEMA, [(1, "?!"), (2, None)]), index_bytes=0)
+    assert column(found, "hit_words") == [[]]
+
+
 def test_empty_tables(documents, table):
     assert find_leaks(documents([]), table(ITEM_SCHEMA, ITEMS)).count() == 0
     assert column(find_leaks(documents([LONG]), table(ITEM_SCHEMA, [])), "hit_words") == [[]]
