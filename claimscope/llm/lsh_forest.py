@@ -17,6 +17,9 @@ from claimscope.llm.words import Words
 
 LABEL_BYTES = 2
 
+# The chance of missing a link at the threshold that `Forest.for_threshold` stays within.
+MAX_MISS_CHANCE = 1e-5
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -26,7 +29,7 @@ class Forest:
     `threshold`. Words are runs of non-space characters with A-Z folded; a text with fewer words
     has them all as one shingle. Each text descends each tree from `min_depth` until its region has
     at most `region_size` texts. The defaults miss 3 in a million links of similarity 0.8, and
-    practically none above 0.85.
+    practically none above 0.85; `for_threshold` keeps that recall at a lower threshold.
     """
 
     shingle: int = 5
@@ -41,6 +44,20 @@ class Forest:
         if min(counts) < 1 or self.depth < self.min_depth or not 0 < self.threshold <= 1:
             raise ValueError(f"{self} is not a usable forest")
 
+    @classmethod
+    def for_threshold(cls, threshold: float, shingle: int = 5) -> "Forest":
+        """A forest whose regions start shallow enough to stay within `MAX_MISS_CHANCE`."""
+        for min_depth in range(cls.min_depth, 0, -1):
+            forest = cls(shingle, threshold, min_depth=min_depth)
+            if forest.miss_chance <= MAX_MISS_CHANCE:
+                return forest
+        raise ValueError(f"{cls.trees} trees cannot find links of similarity {threshold} reliably")
+
+    @property
+    def miss_chance(self) -> float:
+        """The chance that two texts of exactly the threshold similarity share no region."""
+        return (1 - self.threshold**self.min_depth) ** self.trees
+
     def shingle_sets(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The sorted, distinct 64-bit shingle hashes of each text."""
         words = Words(texts, lower=True)

@@ -81,6 +81,16 @@ def test_one_row_of_each_group_stays_unchanged(table):
     assert [tuple(row.values()) for row in records(kept, "kept")] == [rows[0], *rows[3:]]
 
 
+def test_a_lower_threshold_keeps_its_recall(documents):
+    assert Forest.for_threshold(0.8) == Forest()
+    with pytest.raises(ValueError, match="reliably"):
+        Forest.for_threshold(0.1)
+    starts = [100 * pair + shift for pair in range(60) for shift in (0, 10)]
+    texts = [" ".join(map(str, range(start, start + 34))) for start in starts]
+    groups = records(group_near_duplicates(documents(texts), Forest.for_threshold(0.5)), "doc_id")
+    assert [row["kept"] for row in groups] == [True, False] * 60
+
+
 def test_an_empty_table(documents):
     assert group_near_duplicates(documents([])).count() == 0
 
