@@ -40,7 +40,7 @@ from claimscope.llm.blocks import (
     with_replies,
 )
 from claimscope.llm.words import Words
-from claimscope.sources.files import read_json, write_json
+from claimscope.sources.files import exists, read_json, write_json
 from claimscope.sources.scratch import materialize, workspace, write_new
 
 # Counts above this are taken as they are.
@@ -156,7 +156,9 @@ class KatzModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
-        """Open a model whose fitting has completed."""
+        """Open a model whose fitting has completed; `ValueError` if there is none."""
+        if not exists(spark, f"{path}/summary.json"):
+            raise ValueError(f"there is no model at {path}")
         return cls(spark, path, Summary(**read_json(spark, f"{path}/summary.json")))
 
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
