@@ -46,7 +46,10 @@ def join_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> Data
         found = materialize(_verified(candidates, matching).distinct(), "occurrences")
 
         places = found.selectExpr("key", "explode(sequence(begin, begin + length - 1)) AS place")
-        named = lookup(found, uses.select("window", "item_id"), ["window"], "inner")
+        # A repetitive text holds a window many times, and so may an item.
+        held = materialize(found.select("key", "window").distinct(), "held-windows")
+        origins = materialize(uses.select("window", "item_id").distinct(), "origins")
+        named = lookup(held, origins, ["window"], "inner")
         both = places.unionByName(named.select("key", "item_id"), allowMissingColumns=True)
         lists = both.groupBy("key").agg(
             F.sort_array(F.collect_set("place")).alias("hit_words"),
