@@ -82,18 +82,23 @@ def unseen_words(counts_of_counts: Sequence[int]) -> int:
 class Design:
     """A model of n-grams of up to `order` words, counted in blocks of `block_bytes` of text.
 
-    N-grams longer than `singleton_order` that occur once are discounted to nothing, as Katz
-    proposes: they count towards all statistics, and their probability goes to backing off.
+    Every n-gram is kept unless `singleton_order` is set. Longer n-grams that occur once are then
+    discounted to nothing: they count towards all statistics, and their probability goes to backing
+    off, which makes a smaller model that predicts less well.
     """
 
     order: int = 3
-    singleton_order: int = 2
+    singleton_order: int | None = None
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self):
-        if min(self.order, self.singleton_order) < 1:
+        if self.order < 1 or not self.keeps_all(1):
             raise ValueError("order and singleton_order must be at least 1")
 
+    def keeps_all(self, order: int) -> bool:
+        """Whether the n-grams of one order are kept even if they occur once."""
+        return self.singleton_order is None or order <= self.singleton_order
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -187,9 +192,10 @@ class KatzModel:
             encoded = keep(model._encode(spelled), "token-ids")
         with workspace(spark):
             for n in range(1, design.order + 1):
-                model = model._with_counts(encoded, n, 1 if n <= design.singleton_order else 2)
-            for n in range(2, design.order + 1):
-                model._write_weights(n)
+                model = model._with_counts(encoded, n, 1 if design.keeps_all(n) else 2)
+        for n in range(2, design.order + 1):
+            with workspace(spark):
+                model._write_weights(n, design.keeps_all(n))
         write_json(spark, f"{path}/summary.json", asdict(model.summary))
         return model, encoded
 
@@ -274,24 +280,34 @@ class KatzModel:
             summary = Summary(summary.shards, total, *words, freed, [ratios])
         return replace(self, summary=summary)
 
-    def _write_weights(self, order: int) -> None:
-        """Write the backoff weights of the contexts of the n-grams of one order."""
+    def _write_weights(self, order: int, keeps_all: bool) -> None:
+        """Write the backoff weights of the contexts of the n-grams of one order.
+
+        Where all n-grams are kept, a context's count is the sum of theirs and is not looked up.
+        Each look-up ends before the next begins, so that shuffles do not pile up on disk.
+        """
         summary, shards, ngrams = self.summary, self.summary.shards, self._counts(order).blocks
-        replies = [look_up(ngrams, _contexts_then_suffixes, [self._counts(order - 1)], shards)]
+        context, suffix, middle = slice(0, -2), slice(1, -1), slice(1, -2)
+
+        def ask(words: slice, *tables: ShardedTable) -> DataFrame:
+            return materialize(look_up(ngrams, lambda block: block[words], tables, shards))
+
+        replies = [ask(suffix, self._counts(order - 1))]
         if order > 2:
-            shorter = [self._counts(order - 2), self._weights(order - 2)]
-            replies.append(look_up(ngrams, lambda block: block[1:-2], shorter, shards))
+            replies.append(ask(middle, self._counts(order - 2), self._weights(order - 2)))
+        if not keeps_all:
+            replies.append(ask(context, self._counts(order - 1)))
 
-        def shares(_, block, answer, shorter_answer=None):
+        def shares(_, block, *answers):
             """By context: its count, what an n-gram keeps of it, and its lower-order share."""
-            (counts,) = Keys(_contexts_then_suffixes(block), shards).spread(answer)
-            context_counts, suffix_counts = np.split(counts, 2)
+            (suffix_counts,) = Keys(block[suffix], shards).spread(answers[0])
             if order == 2:
                 lower = summary.word_probability(suffix_counts)
             else:
-                totals, added, _ = Keys(block[1:-2], shards).spread(shorter_answer)
+                totals, added = Keys(block[middle], shards).spread(answers[1][:2])
                 lower = summary.discounted(order - 1, suffix_counts) / (totals + added)
-            return block[:-2], [context_counts, summary.discounted(order, block[-1]), lower]
+            counts = block[-1:] if keeps_all else Keys(block[context], shards).spread(answers[-1])
+            return block[context], [*counts, summary.discounted(order, block[-1]), lower]
 
         def normalise(_, contexts, sums):
             totals, kept, lower = sums
@@ -299,7 +315,7 @@ class KatzModel:
             freed = (totals + added - kept) / (totals + added)
             return _by_first_word([*contexts, added, np.log10(freed / (1 - lower))]), []
 
-        reducers = [np.maximum, np.add, np.add]
+        reducers = [np.add if keeps_all else np.maximum, np.add, np.add]
         weights = aggregate(ngrams, shares, reducers, shards, normalise, replies)
         write_new(weights, f"{self.path}/weights/order={order - 1}")
 
@@ -349,11 +365,6 @@ def _by_first_word(table: Columns) -> Columns:
     return [column[order] for column in table]
 
 
-def _contexts_then_suffixes(counted: Columns) -> Columns:
-    """The n-grams of a block of counts without their last word, and then without their first."""
-    return [np.concatenate(pair) for pair in zip(counted[:-2], counted[1:-1])]
-
-
 def _score_block(summary: Summary, block: Columns, answers: Sequence[Columns]) -> tuple:
     tokens, lengths, _, doc_ids, is_null = block
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from support import records
 
 from claimscope.llm.katz import Design, KatzModel, good_turing, unseen_words
+from claimscope.llm.queries import language_model_scores
+from claimscope.sources.tables import table_path
 
 END, UNKNOWN = " end", " unknown"
 TRAINING = [prose(seed, 80, vocabulary=900) for seed in range(60)] + ODD_TEXTS + ["p q r"] * 9
@@ -73,6 +75,15 @@ def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(
     assert gibberish < held_out
 
 
+def test_corpus_scores_use_the_trigrams_seen_once(spark, documents, tmp_path):
+    documents(TRAINING).write.parquet(table_path(str(tmp_path), "documents"))
+    scored = records(language_model_scores(spark, str(tmp_path)), "doc_id")
+    plain = PlainKatz([text for text, row in zip(TRAINING, scored) if not row["held_out"]], 3, 3)
+    for text, row in zip(TRAINING, scored, strict=True):
+        score = sum(log10(plain.chance(ngram[:-1], ngram[-1])) for ngram in plain.ngrams(text))
+        assert row["score"] == pytest.approx(score, 1e-10)
+
+
 def test_good_turing_frees_as_much_as_there_are_singletons():
     seen = [0, 1000, 300, 140, 80, 50, 35]
     ratios = good_turing(seen)
