@@ -61,6 +61,10 @@ _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
 _CAPITALISED = r"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]{1,20}\b"
 _ADDRESSES = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)+")
 _NAMES = re.compile(rf"{_CAPITALISED}(?= ({_CAPITALISED}))")
+_SECRETS = re.compile(
+    r"[=:] ?[\"']?([\w+/-]{8,}+)(?![\w@]|\.\w)|"
+    + "|".join(rf"{prefix}(?<!\w{prefix})[\w-]{{12,}}" for prefix in KEY_PREFIXES)
+)
 _WITH_DIGITS = {
     "ip": re.compile(r"[0-9](?<![\w.].)[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?!\.?\w)"),
     "card": re.compile(r"[0-9](?<!\w.)(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4,6}){2,3})\b"),
@@ -69,10 +73,6 @@ _WITH_DIGITS = {
     ),
     "iban": re.compile(r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "national_id": re.compile(r"[0-9](?<![\w-].)[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
-    "secret": re.compile(
-        r"[=:] ?[\"']?([\w+/-]{8,200}+)(?![\w@]|\.\w)|"
-        + "|".join(rf"{prefix}(?<!\w{prefix})[\w-]{{12,200}}" for prefix in KEY_PREFIXES)
-    ),
     "address": re.compile(rf"[0-9](?<![\w.-].)[0-9]{{0,4}}(?: {_CAPITALISED}){{2,4}}"),
 }
 
@@ -104,6 +104,7 @@ def candidates(text: str) -> Iterator[Candidate]:
     """Everything in a text that is worth a vote."""
     spans = [Span("name", found.start(), found.end(1)) for found in _NAMES.finditer(text)]
     patterns = dict(_WITH_DIGITS) if has_digit(text) else {}
+    patterns["secret"] = _SECRETS
     if "@" in text or "[at]" in text or "(at)" in text:
         patterns["email"] = _ADDRESSES
     for kind, pattern in patterns.items():

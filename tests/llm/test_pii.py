@@ -87,6 +87,19 @@ def test_learned_spans_cover_what_patterns_miss_and_nothing_harmless(documents,
     assert not any(found[len(PERSONAL) :]) and not any(row["base_spans"] for row in rows)
 
 
+def test_secrets_without_digits_or_of_any_length_are_redacted_whole(documents, detector):
+    # These credentials are made up for the test.
+    secrets = {
+        "token = {}": "ghp_" + "MadeUpLetters" * 3,
+        "set password={} there": "9f8e7d6c5b" * 30,
+        "the key {} leaked": "sk-" + "9f8e7d6c5b" * 30,
+        "secret: {}": "sk-9f8e-" * 50_000,
+    }
+    texts = [line.format(value) for line, value in secrets.items()]
+    redacted = column(detector.redact(documents(texts)), "redacted", "doc_id")
+    assert redacted == [line.format("[secret]") for line in secrets]
+
+
 def test_very_long_runs_take_linear_time(documents, detector):
     texts = [run * 300_000 + " a@b.org" for run in ("x", "9", "1 ", "999.", "=k")]
     spans = column(detector.find(documents(texts)), "spans")
