@@ -5,9 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from support import assert_same_rows, column
+from support import assert_same_rows, column, executed_plan
 
-from claimscope.operators.ordering import preview, scan_in_order, top_rows
+from claimscope.operators.ordering import number_by_id, preview, scan_in_order, top_rows
 from claimscope.operators.sampling import plan_split, sample_rows, split
 
 
@@ -85,3 +85,11 @@ def test_split_without_classes(spark):
     sides = split(spark.range(11).toDF("row_id"), test_size=0.3)
     assert Counter(column(sides, "side")) == {"test": 4, "train": 7}
     assert split(spark.range(0).toDF("row_id")).count() == 0
+
+
+def test_close_ids_are_numbered_without_moving_their_rows(spark):
+    rows = spark.range(9_000).where("id * id % 7 != 2 AND id NOT BETWEEN 2000 AND 4500")
+    numbered = number_by_id(rows, "id")
+    assert column(numbered, "row_no", "id") == list(range(1, rows.count() + 1))
+    plan = executed_plan(numbered)
+    assert "Range (0, 9000" in plan and "partitioning" not in plan

@@ -15,7 +15,7 @@ from support import column, records, utc
 
 from claimscope.session import temporary_defaults
 from claimscope.shipping import ship_package
-from claimscope.sources import commit_log, scratch
+from claimscope.sources import commit_log, csv_records, scratch
 from claimscope.sources.commit_log import Batch, CommitLog, latest_commit_wins
 from claimscope.sources.tables import normalize_names, read_claims, write_claims
 
@@ -227,3 +227,20 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, log):
 
     log.append(table(log.schema, [(1, 3)]))
     assert dict(log.read().collect()) == {1: 3}
+
+
+def test_whole_lines_are_not_shuffled_to_join_the_broken_ones(spark, tmp_path):
+    generator = random.Random(1)
+    lines = [f'{n},"x\ny\nz"' if n % 50 == 0 else generator.randbytes(99).hex() for n in range(9000)]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    joined, join_spans = [], csv_records._join_spans
+
+    def watched(rows, spans):
+        joined.append(rows.count())
+        return join_spans(rows, spans)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(csv_records, "_join_spans", watched)
+        found = csv_records.read_csv_records(spark, str(tmp_path))
+    assert column(found, "line_text", "line_id") == lines
+    assert joined == [3 * 180]
