@@ -1,10 +1,15 @@
 """Anonymising and cleaning. All names and identifiers are made up."""
 
+import hashlib
+import re
+from collections import Counter
+
 import pytest
 from odd_tables import export_row
 from support import column, executed_plan, records, utc
 
 from claimscope.claims import cleaning
+from claimscope.claims.audits import pseudonym_collisions
 from claimscope.jobs import intake
 from claimscope.schemas import CLEANED_TYPES
 from claimscope.sources.tables import load_table
@@ -122,3 +127,13 @@ def test_anonymised_files_hold_no_name_or_identifier(spark, table, tmp_path, mon
     assert "Hill Clinic" in written
     assert not any(secret in written for secret in ["Invented", "M001", "7591493c4f2a"])
     assert len(shared.table.first().hash_membership_no) == 16
+
+
+def test_collisions_are_counted_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("claimscope.session.ROWS_PER_TASK", 100)
+    raw = spark.range(3_000).selectExpr("string(id % 2000) AS claim_no")
+    report = pseudonym_collisions(raw, ["claim_no"], [2, 12])
+    assert re.search(r"hashpartitioning\(stem#\d+, 30\)", executed_plan(report))
+    uses = Counter(hashlib.sha256(str(n).encode()).hexdigest()[:2] for n in range(2_000))
+    short = (2, 2_000, len(uses), sum(count for count in uses.values() if count > 1))
+    assert sorted(report.drop("column_name").collect()) == [short, (12, 2_000, 2_000, 0)]
