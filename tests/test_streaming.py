@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 from odd_tables import export_row, save, stored_flag
 from pyspark.errors import StreamingQueryException
-from support import assert_same_rows, column, records, utc
+from support import assert_same_rows, column, executed_plan, records, utc
 
 from claimscope.claims.cleaning import clean_claims
 from claimscope.detection.events import Lookups
@@ -21,7 +21,7 @@ from claimscope.detection.flags import (
 from claimscope.operators.joins import with_keys
 from claimscope.sources.commit_log import CommitLog
 from claimscope.streaming.cleaning import cleaned_table, start_cleaning
-from claimscope.streaming.feeds import read_feed
+from claimscope.streaming.feeds import backfill, read_feed
 from claimscope.streaming.flagging import score_stream, write_flag_stream
 from claimscope.streaming.volumes import FacilityActivity, FacilityVolume, MemberFrequency
 
@@ -218,3 +218,20 @@ def test_windows_count_saves_once_and_forget_closed_periods(spark, deliver, tmp_
     assert {row["window_start"]: row["save_count"] for row in found} == expected
     assert {row["window_end"] - row["window_start"] for row in found} == {timedelta(7)}
     assert max(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 7
+
+
+def test_a_backfill_cleans_all_deliveries_without_shuffling_or_regrouping_them(
+    spark, table, tmp_path, monkeypatch
+):
+    rows = [export_row(number, claim_no=f"C{number % 20}") for number in range(60)]
+    raw, path, plans = table("raw_claims", rows * 2), str(tmp_path / "cleaned"), []
+    writer = type(raw).write.fget
+
+    def watched(written):
+        plans.append(executed_plan(written))
+        return writer(written)
+
+    monkeypatch.setattr(type(raw), "write", property(watched))
+    backfill(raw, "row_id", lambda feed: start_cleaning(feed, path))
+    assert plans and not any("RoundRobin" in plan or "SortAggregate" in plan for plan in plans)
+    assert_same_rows(cleaned_table(spark, path).read().toArrow(), clean_claims(raw).toArrow())
