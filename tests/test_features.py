@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from support import assert_same_rows, column, records
+from support import assert_same_rows, column, executed_plan, records
 
 from claimscope.claims import features
 from claimscope.claims.reports import label_prevalence, sanity_check
@@ -162,3 +162,22 @@ def test_a_claim_without_a_provider_stops_the_save(spark, claims, tmp_path):
     assert not result.ok and result.report["unusable_values"] == {"provider_claim_count": 2}
     assert not (tmp_path / "out").exists()
     assert sorted(column(result.table, "provider_avg_inflation")) == [1, 1, 1.75, 1.75]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_the_job_joins_the_members_once(spark, claims, tmp_path, monkeypatch, file_format):
+    source, plans = str(tmp_path / "cleaned"), []
+    claims.replace("m3", None).write.parquet(source)
+    writer = type(claims).write.fget
+
+    def watched(rows):
+        plans.append(executed_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(type(claims), "write", property(watched))
+    result = build_features(
+        spark, source, str(tmp_path / "out"), file_format=file_format, allow_incomplete=True
+    )
+    assert sum("Join [hash_membership_no" in plan for plan in plans) == 1
+    assert result.report["unusable_values"] == {"member_claim_count": 1}
+    assert column(result.table, "member_claim_count", "row_id").count(2) == 2

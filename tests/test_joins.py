@@ -68,3 +68,12 @@ def test_rolling_counts_equal_counting_by_hand(spark, broadcast_limit, limit):
             assert row.recent == sum(in_period)
         else:
             assert row.recent is None
+
+
+def test_a_shuffled_join_takes_more_tasks_for_more_rows(skewed, broadcast_limit, monkeypatch):
+    broadcast_limit(0)
+    monkeypatch.setattr("claimscope.session.ROWS_PER_TASK", 300)
+    counted = attach_group_stat(skewed, "key", {"uses": F.count("*")}, defaults={"uses": 0})
+    per_task = counted.groupBy(F.spark_partition_id()).agg(F.sum("uses").alias("uses"))
+    uses = column(per_task, "uses")
+    assert len(uses) == 30 and sum(uses) == 2_999 + 3_001**2
