@@ -151,7 +151,10 @@ def decided_claims(
     """
     decided = latest_decisions(overrides).where("reviewer_decision IN ('APPROVE', 'REJECT')")
     fields = F.struct(*CLAIM_FIELDS)
-    saved = latest_saves(saves).select("claim_id", fields.alias("saved"))
+    # Few claims are ever reviewed, so the saves of all others are left out before they are sorted.
+    reviewed = materialize(overrides.select("claim_id").distinct(), "reviewed-ids")
+    of_reviewed = lookup(saves, reviewed, ["claim_id"], "left_semi")
+    saved = latest_saves(of_reviewed).select("claim_id", fields.alias("saved"))
     decided = decided.join(saved, "claim_id", "left")
     if snapshots is None:
         decided = decided.withColumn("seen", F.lit(None))

@@ -54,7 +54,9 @@ def learn_from_feedback(
     frauds = sides.where("side = 'train' AND is_fraud")
     forest = _most_telling(candidates, previous.scaler.scaled(), frauds, false_alarms)
     estimator = IsolationForest(previous.contamination, previous.features)
-    calibrated = estimator.calibrate(history, F.lit(True), previous.scaler, {"successor": forest})
+    calibrated = estimator.calibrate(
+        history, F.lit(True), previous.scaler, {"successor": forest}, scores_only=True
+    )
     model, scored = calibrated["successor"]
 
     strictest = column_quantile(scored, ["raw_score"], model.contamination / 2)["raw_score"]

@@ -213,3 +213,13 @@ def test_feedback_clears_approved_outliers_and_keeps_rejected_ones(table, rows,
     assert held_out.false_alarms_before > 50 and held_out.false_alarms_after < 10
     assert held_out.caught_after >= 0.8 * held_out.caught_before > 40
     assert model.transform(rows).where("is_anomaly").count() <= 100
+
+
+def test_calibrating_on_bare_scores_finds_the_same_threshold(rows, fitted):
+    forests = {"again": fitted.model.forest}
+    model, scored = IsolationForest(0.05, NAMES).calibrate(
+        rows, F.lit(True), fitted.model.scaler, forests, scores_only=True
+    )["again"]
+    assert model.threshold == fitted.model.threshold
+    assert scored.columns == ["raw_score", "anomaly_score", "is_anomaly"]
+    assert scored.count() == 2_000
