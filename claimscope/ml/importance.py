@@ -43,19 +43,34 @@ def deal_rows(
     )
 
 
-def _variations(
-    dealt: DataFrame, places: Mapping[str, int], label: str, repeats: int
+def _scored_variations(
+    dealt: DataFrame, model: AnomalyModel, places: Mapping[str, int], label: str, repeats: int
 ) -> DataFrame:
-    """Each dealt row as it is, and with the feature at each `place` taken from each partner."""
-    pairs = [(-1, BASELINE), *product(places.values(), range(1, repeats + 1))]
-    trials = ", ".join(f"({place} AS place, {repeat} AS repeat)" for place, repeat in pairs)
+    """Each dealt row as it is, and with the feature at each `place` taken from each partner.
+
+    The forest gets a row and its partners once, and returns the scores of all their variations.
+    """
+    hands = [
+        model.scaler.scaled([f"dealt[{hand}].vector[{place}]" for place in places.values()])
+        for hand in range(repeats + 1)
+    ]
+    scored = dealt.select(
+        "dealt",
+        F.expr(f"dealt[{BASELINE}].label").alias(label),
+        model.forest.swapped_scores(hands).alias("_scores"),
+    ).select("dealt", quoted(label), F.posexplode("_scores").alias("_trial", "raw_score"))
+    swapped, partners = zip((-1, BASELINE), *product(places.values(), range(1, repeats + 1)))
+    trials = scored.withColumns(
+        {
+            "place": F.get(F.lit(list(swapped)), "_trial"),
+            "repeat": F.get(F.lit(list(partners)), "_trial"),
+        }
+    )
     values = (
         f"dealt[if(place = {place}, repeat, {BASELINE})].vector[{place}] AS {quoted(name)}"
         for name, place in places.items()
     )
-    return dealt.selectExpr("dealt", f"inline(array({trials}))").selectExpr(
-        "place", "repeat", f"dealt[{BASELINE}].label AS {quoted(label)}", *values
-    )
+    return model.decide(trials.selectExpr("place", "repeat", quoted(label), *values, "raw_score"))
 
 
 def permutation_importance(
@@ -83,7 +98,7 @@ def permutation_importance(
     def measure(model: AnomalyModel) -> DataFrame:
         places = {name: features.index(name) for name in model.features}
         return (
-            model.transform(_variations(dealt, places, label, repeats))
+            _scored_variations(dealt, model, places, label, repeats)
             .groupBy("place", "repeat")
             .agg(metric.alias("metric"))
             .withColumn("feature", F.get(F.lit(features), "place"))
