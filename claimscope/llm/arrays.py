@@ -8,7 +8,7 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_ROWS_IN_CACHE = 1 << 13
+ROWS_IN_CACHE = 1 << 13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -26,8 +26,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def fingerprint(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each row of some integer columns."""
     hashes = np.zeros(len(columns[0]), np.uint64)
-    for start in range(0, len(hashes), _ROWS_IN_CACHE):
-        rows = slice(start, start + _ROWS_IN_CACHE)
+    for start in range(0, len(hashes), ROWS_IN_CACHE):
+        rows = slice(start, start + ROWS_IN_CACHE)
         for column in columns:
             hashes[rows] = mix(hashes[rows] ^ column[rows].astype(np.uint64))
     return hashes

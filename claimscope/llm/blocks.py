@@ -12,7 +12,7 @@ an ordinary shuffle with one row per key; blocks that grow with the corpus's squ
 import struct
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -23,13 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.llm.arrays import fingerprint, offsets, run_bounds, sort_hashes
+from claimscope.llm.arrays import ROWS_IN_CACHE, fingerprint, mix, offsets, run_bounds, sort_hashes
 from claimscope.llm.batches import map_groups, map_partitions, rebatch
 from claimscope.session import shuffle_partitions
 
 # The bytes of text that make one block, unless an operator is told otherwise.
 BLOCK_BYTES = 8 << 20
 
+# Keys that start with the same value lie in the same one of so many equal ranges of hashes, and
+# are spread over all shards of that range. Work on their prefixes can so be done part by part.
+_PART_BITS = 2
+PARTS = 1 << _PART_BITS
+
 # A block's tally is a few counts about it, which can be added up without opening it.
 BLOCK_SCHEMA = "address long, payload binary, tally array<long>"
 _PARCEL_SCHEMA = "address long, sender long, payload binary"
@@ -120,14 +125,40 @@ def open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Column
             yield address.as_py(), unpack(payload.as_py())
 
 
+def part_of(first_column: np.ndarray) -> np.ndarray:
+    """Which of the `PARTS` holds the keys that start with each of these values."""
+    return mix(first_column) >> 64 - _PART_BITS
+
+
+def in_part(blocks: DataFrame, part: int, shards: int) -> DataFrame:
+    """The blocks of one part of a table whose `shards` are a multiple of `PARTS`."""
+    size = shards // PARTS
+    return blocks.where(F.col("address").between(part * size, (part + 1) * size - 1))
+
+
+def _placed_hashes(columns: Columns) -> np.ndarray:
+    """The fingerprint of each row, with its part in the highest bits."""
+    hashes = fingerprint(columns)
+    if len(columns) > 1:
+        for start in range(0, len(hashes), ROWS_IN_CACHE):
+            rows = slice(start, start + ROWS_IN_CACHE)
+            hashes[rows] >>= _PART_BITS
+            hashes[rows] |= part_of(columns[0][rows]) << 64 - _PART_BITS
+    return hashes
+
+
+@cache
+def _shard_starts(shards: int) -> np.ndarray:
+    return np.array([(shard << 64) // shards for shard in range(shards)], np.uint64)
+
+
 class Keys:
     """The distinct rows of some integer columns, told apart by 64-bit hashes, in shard order."""
 
     def __init__(self, columns: Columns, shards: int = 1):
-        self._order, hashes = sort_hashes(fingerprint(columns))
+        self._order, hashes = sort_hashes(_placed_hashes(columns))
         self._bounds = run_bounds(hashes)
-        shard_starts = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-        first_keys = np.searchsorted(self._bounds, np.searchsorted(hashes, shard_starts))
+        first_keys = np.searchsorted(self._bounds, np.searchsorted(hashes, _shard_starts(shards)))
         self.shard_sizes = np.diff(first_keys, append=len(self._bounds) - 1)
 
     def pick(self, columns: Columns) -> Columns:
@@ -201,15 +232,19 @@ def look_up(
     tables: Sequence[ShardedTable],
     shards: int,
     copies: int = 1,
+    last_on_request: bool = False,
 ) -> DataFrame:
     """A left join: replies with the values of each block's keys in all `tables`, 0 if absent.
 
     Where the blocks hold more than the shards could take, several `copies` of each shard answer.
+    With `last_on_request`, a column of flags follows the keys, and the last value is 0 for a key
+    that is nowhere flagged in its block, which keeps the replies small.
     """
     widths = [table.n_values for table in tables]
 
     def answer(address, inboxes):
-        asked, found = fingerprint(inboxes[0].columns), []
+        received = inboxes[0].columns
+        asked, found = fingerprint(received[:-1] if last_on_request else received), []
         for stored, width in zip(inboxes[1:], widths):
             if not stored.columns:
                 found += [np.zeros(len(asked), np.uint8)] * width
@@ -219,9 +254,14 @@ def look_up(
             first = slice(None) if hashes.is_unique else ~hashes.duplicated()
             rows = hashes[first].get_indexer(asked)
             found += [np.pad(column[first], (0, 1))[rows] for column in values]
+        if last_on_request:
+            found[-1] = np.where(received[-1], found[-1], 0)
         return inboxes[0].replies(address // copies, found)
 
-    questions = _send(blocks, lambda _, columns: (keys_of(columns), []), [], shards)
+    def keys_and_flags(_, columns):
+        return _split(keys_of(columns), 1) if last_on_request else (keys_of(columns), [])
+
+    questions = _send(blocks, keys_and_flags, [np.maximum] if last_on_request else [], shards)
     first_copy = F.col("address") * copies
     own_copy = first_copy + F.pmod(F.xxhash64("sender"), F.lit(copies))
     every_copy = F.explode(F.sequence(first_copy, first_copy + copies - 1))

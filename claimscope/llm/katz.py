@@ -11,6 +11,7 @@ estimated number of unseen words; were it given to each, gibberish would outscor
 Tokens are the runs of non-space bytes with A-Z folded, and one end token per text, which also
 stands as the context of a text's first word. Vocabulary, counts and weights are tables partitioned
 by a hash of the whole key: nothing is broadcast, and no task holds all that follows a common word.
+Weights and look-ups take one part of the first words at a time, which bounds the shuffles on disk.
 """
 
 from collections.abc import Sequence
@@ -24,18 +25,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm.arrays import group_sums, offsets, ranges, slices, sort_hashes
+from claimscope.llm.arrays import group_sums, offsets, slices, sort_hashes
 from claimscope.llm.batches import BATCH_BYTES, document_id, text_bytes
 from claimscope.llm.blocks import (
     BLOCK_BYTES,
     BLOCK_SCHEMA,
+    PARTS,
     Columns,
     Keys,
     ShardedTable,
     aggregate,
+    in_part,
     look_up,
     make_blocks,
     pack,
+    part_of,
     shard_count,
     with_replies,
 )
@@ -110,6 +114,7 @@ class Summary:
     unseen_words: int = 1
     freed_tokens: float = 0.0
     discounts: Sequence[Sequence[float]] = ()
+    parts: int = PARTS
 
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         """Counts of n-grams of one order after Good-Turing discounting."""
@@ -157,14 +162,17 @@ class KatzModel:
     ) -> tuple["KatzModel", DataFrame]:
         """`fit` on the rows where `is_training` holds and `score` all, reading the texts once."""
         model, encoded = cls._learn(docs, is_training, path, design)
-        return model, model._score_encoded(encoded)
+        return model, model._score_encoded(encoded, keeps_all=design.keeps_all(design.order))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """Open a model whose fitting has completed; `ValueError` if there is none."""
         if not exists(spark, f"{path}/summary.json"):
             raise ValueError(f"there is no model at {path}")
-        return cls(spark, path, Summary(**read_json(spark, f"{path}/summary.json")))
+        saved = read_json(spark, f"{path}/summary.json")
+        if saved.get("parts") != PARTS:
+            raise ValueError(f"the model at {path} is sharded in another way; fit it again")
+        return cls(spark, path, Summary(**saved))
 
     def score(self, docs: DataFrame, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row of `SCORE_SCHEMA` per row of `docs`, also if its id is null or repeated.
@@ -187,19 +195,22 @@ class KatzModel:
         spark = docs.sparkSession
         with workspace(spark) as keep:
             spelled = _spelled_blocks(docs, is_training, design.block_bytes)
-            model = cls(spark, path, Summary(shard_count(spelled)))
+            model = cls(spark, path, Summary(-(-shard_count(spelled) // PARTS) * PARTS))
             model._write_vocabulary(spelled)
             encoded = keep(model._encode(spelled), "token-ids")
         with workspace(spark):
             for n in range(1, design.order + 1):
                 model = model._with_counts(encoded, n, 1 if design.keeps_all(n) else 2)
         for n in range(2, design.order + 1):
-            with workspace(spark):
-                model._write_weights(n, design.keeps_all(n))
+            for part in _parts(n - 1):
+                with workspace(spark):
+                    model._write_weights(n, design.keeps_all(n), part)
         write_json(spark, f"{path}/summary.json", asdict(model.summary))
         return model, encoded
 
-    def _score_encoded(self, encoded: DataFrame, copies: int = 1) -> DataFrame:
+    def _score_encoded(
+        self, encoded: DataFrame, copies: int = 1, keeps_all: bool = False
+    ) -> DataFrame:
         """Works order by order and then wave by wave, so that shuffles do not pile up on disk."""
         summary, order = self.summary, len(self.summary.discounts)
 
@@ -207,7 +218,7 @@ class KatzModel:
             return _score_block(summary, block, answers[::-1])
 
         with workspace(self.spark) as keep:
-            replies = [materialize(self._ask(encoded, n, copies)) for n in range(order, 0, -1)]
+            replies = [self._ask(encoded, n, copies, keeps_all) for n in range(order, 0, -1)]
             waves = []
             for wave in range(_SCORING_WAVES):
                 in_wave = F.pmod(F.xxhash64("address"), F.lit(_SCORING_WAVES)) == wave
@@ -225,6 +236,11 @@ class KatzModel:
     def _weights(self, order: int) -> ShardedTable:
         return self._table(f"weights/order={order}", 2)
 
+    def _only(self, table: ShardedTable, part: int | None) -> ShardedTable:
+        if part is None:
+            return table
+        return replace(table, blocks=in_part(table.blocks, part, self.summary.shards))
+
     def _write_vocabulary(self, spelled: DataFrame) -> None:
         shards = self.summary.shards
 
@@ -280,13 +296,14 @@ class KatzModel:
             summary = Summary(summary.shards, total, *words, freed, [ratios])
         return replace(self, summary=summary)
 
-    def _write_weights(self, order: int, keeps_all: bool) -> None:
-        """Write the backoff weights of the contexts of the n-grams of one order.
+    def _write_weights(self, order: int, keeps_all: bool, part: int | None) -> None:
+        """Add the backoff weights of the contexts of one part of the n-grams of one order.
 
         Where all n-grams are kept, a context's count is the sum of theirs and is not looked up.
         Each look-up ends before the next begins, so that shuffles do not pile up on disk.
         """
-        summary, shards, ngrams = self.summary, self.summary.shards, self._counts(order).blocks
+        summary, shards = self.summary, self.summary.shards
+        ngrams = self._only(self._counts(order), part).blocks
         context, suffix, middle = slice(0, -2), slice(1, -1), slice(1, -2)
 
         def ask(words: slice, *tables: ShardedTable) -> DataFrame:
@@ -317,13 +334,33 @@ class KatzModel:
 
         reducers = [np.add if keeps_all else np.maximum, np.add, np.add]
         weights = aggregate(ngrams, shares, reducers, shards, normalise, replies)
-        write_new(weights, f"{self.path}/weights/order={order - 1}")
+        weights.write.mode("append").parquet(f"{self.path}/weights/order={order - 1}")
+
+    def _ask(self, encoded: DataFrame, order: int, copies: int, keeps_all: bool) -> DataFrame:
+        """The stored replies about the n-grams of one order in every block.
+
+        A model that `keeps_all` n-grams of its training texts needs no weights to score those.
+        """
+        shards, is_context = self.summary.shards, order < len(self.summary.discounts)
+        tables = [self._counts(order), *([self._weights(order)] if is_context else [])]
+
+        def ask(part: int | None) -> DataFrame:
+            def ngrams(block):
+                ends, words = _ngrams(block, order, part=part)
+                if not is_context:
+                    return words
+                _, lengths, trains = block[:3]
+                return [*words, np.repeat(~(trains & keeps_all), lengths).take(ends)]
+
+            asked = [self._only(table, part) for table in tables]
+            return materialize(look_up(encoded, ngrams, asked, shards, copies, is_context))
+
+        return reduce(DataFrame.union, map(ask, _parts(order)))
+
 
-    def _ask(self, encoded: DataFrame, order: int, copies: int) -> DataFrame:
-        shards, tables = self.summary.shards, [self._counts(order)]
-        if order < len(self.summary.discounts):
-            tables.append(self._weights(order))
-        return look_up(encoded, lambda block: _ngrams(block, order)[1], tables, shards, copies)
+def _parts(order: int) -> Sequence[int | None]:
+    """The parts in which to take the keys of one order. Single words are few: None takes all."""
+    return range(PARTS) if order > 1 else [None]
 
 
 def _spelled_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
@@ -350,13 +387,20 @@ def _spelled_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> D
     return materialize(make_blocks(rows, spell, block_bytes), "tokens")
 
 
-def _ngrams(block: Columns, order: int, training_only: bool = False) -> tuple[np.ndarray, Columns]:
+def _ngrams(
+    block: Columns, order: int, training_only: bool = False, part: int | None = None
+) -> tuple[np.ndarray, Columns]:
     """The last place and the word ids of each n-gram. Place -1 holds an end token, as it must."""
     tokens, lengths, trains = block[:3]
-    skipped = max(order - 2, 0)
-    per_text = np.maximum(lengths - skipped, 0) * (trains if training_only else 1)
-    ends = ranges(offsets(lengths)[:-1] + skipped, per_text)
-    return ends, [np.roll(tokens, back)[ends] for back in reversed(range(order))]
+    is_end = np.repeat(trains, lengths) if training_only else np.ones(len(tokens), bool)
+    for too_early in range(order - 2):
+        is_end[offsets(lengths)[:-1][lengths > too_early] + too_early] = False
+    if part is not None:
+        starts = range(0, len(tokens), _TOKENS_AT_ONCE)
+        wanted = [part_of(tokens[start : start + _TOKENS_AT_ONCE]) == part for start in starts]
+        is_end &= np.roll(np.concatenate(wanted), order - 1)
+    ends = np.flatnonzero(is_end)
+    return ends, [tokens.take(ends - back) for back in reversed(range(order))]
 
 
 def _by_first_word(table: Columns) -> Columns:

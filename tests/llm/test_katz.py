@@ -9,8 +9,10 @@ from corpora import ODD_TEXTS, prose, words_of
 from pyspark.sql import functions as F
 from support import records
 
+from claimscope.llm import blocks
 from claimscope.llm.katz import Design, KatzModel, good_turing, unseen_words
 from claimscope.llm.queries import language_model_scores
+from claimscope.sources.files import read_json, write_json
 from claimscope.sources.tables import table_path
 
 END, UNKNOWN = " end", " unknown"
@@ -100,3 +102,25 @@ def test_a_model_without_words_still_scores_odd_rows(documents, table, tmp_path,
     assert Counter((row.doc_id, row.n_tokens) for row in scored) == {(None, 3): 1, (1, 1): 2}
     assert all(isfinite(row.score) and row.score <= 0 for row in scored)
     assert training or model.score(documents([])).count() == 0
+
+
+def test_weights_and_look_ups_shuffle_one_part_of_the_trigrams_at_a_time(
+    spark, documents, tmp_path, monkeypatch
+):
+    path, shuffled, deliver = str(tmp_path / "model"), [], blocks._deliver
+
+    def watched(tables, *rest):
+        for table in tables:
+            if "tally" in table.columns and any("order=3" in file for file in table.inputFiles()):
+                shuffled.append(table.count())
+        return deliver(tables, *rest)
+
+    monkeypatch.setattr(blocks, "_deliver", watched)
+    model, _ = KatzModel.fit_and_score(documents(TRAINING), F.lit(True), path)
+    assert max(shuffled) == model.summary.shards // 4
+
+    saved = read_json(spark, f"{path}/summary.json")
+    del saved["parts"]
+    write_json(spark, f"{path}/summary.json", saved)
+    with pytest.raises(ValueError, match="fit it again"):
+        KatzModel.load(spark, path)
