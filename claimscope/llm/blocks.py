language_model_scores: answer look-ups in the shuffle that counts

Symptom: Fitting and scoring 0.51 GB of text wrote and read 7,293 MB of shuffle, 14.3 times the input.
Evidence: Words and n-grams were shuffled to be counted, then again with the new table to be looked up: 637 + 1,056 MB for trigrams, 378 + 817 MB for bigrams as suffixes, 188 + 217 MB for words.
Fix: The task that counts a shard now also replies to its senders, and shorter n-grams are summed from the suffixes of the longer ones. The saved tables keep their format and nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1315 -> 1011 s, shuffle 8.04 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 9.61 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10299 -> 8413 s, shuffle 79.17 -> 55.00 GB, spill 0.00 -> 0.00 GB, read 141.40 -> 97.06 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 0.6 GB of input CPU 796 -> 702 s, shuffle 2.55 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from claimscope.llm.arrays import ROWS_IN_CACHE, fingerprint, mix, offsets, run_bounds, sort_hashes
 from claimscope.llm.batches import map_groups, map_partitions, rebatch
 from claimscope.session import shuffle_partitions
+from claimscope.sources.scratch import materialize
 
 # The bytes of text that make one block, unless an operator is told otherwise.
 BLOCK_BYTES = 8 << 20
@@ -38,6 +39,8 @@ PARTS = 1 << _PART_BITS
 # A block's tally is a few counts about it, which can be added up without opening it.
 BLOCK_SCHEMA = "address long, payload binary, tally array<long>"
 _PARCEL_SCHEMA = "address long, sender long, payload binary"
+# The sender of parcels that need no reply; no block has this address.
+_NOBODY = -1
 
 Columns = list[np.ndarray]
 # From a block's address and columns to the key columns and the value columns of its rows.
@@ -226,6 +229,42 @@ def aggregate_back(
     return _deliver([_send(blocks, rows_of, reducers, shards)], answer, _PARCEL_SCHEMA)
 
 
+def aggregate_and_reply(
+    blocks: DataFrame,
+    rows_of: KeyedRows,
+    reducers: Sequence[np.ufunc],
+    shards: int,
+    finish: Callable[[int, Columns, Columns], tuple[Columns, Sequence[int], Columns]],
+    also: Sequence[tuple[DataFrame, KeyedRows]] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """The table of `aggregate` and the replies of a `look_up` of the same keys, in one shuffle.
+
+    After a shard's columns and tally, `finish` gives the values to reply for each key. The rows of
+    the blocks in `also` are aggregated too, but get no replies. Both results are scratch tables.
+    """
+
+    def reduce_shard(shard, inboxes):
+        keys, values = _split(inboxes[0].columns, len(reducers))
+        distinct = Keys(keys)
+        results = distinct.combine(values, reducers)
+        columns, tally, answers = finish(shard, distinct.pick(keys), results)
+        replies = zip(*inboxes[0].replies(shard, distinct.spread(answers)))
+        rows = [(shard, None, None, pack(columns), list(tally))]
+        rows += [(to, sender, reply, None, None) for to, sender, reply in replies if to != _NOBODY]
+        return list(zip(*rows))
+
+    parcels = _send(blocks, rows_of, reducers, shards)
+    for others in also:
+        unanswered = _send(*others, reducers, shards).withColumn("sender", F.lit(_NOBODY))
+        parcels = parcels.union(unanswered)
+    schema = f"{_PARCEL_SCHEMA}, block binary, tally array<long>"
+    both = materialize(_deliver([parcels], reduce_shard, schema), "aggregated")
+    return (
+        both.where("sender IS NULL").select("address", F.col("block").alias("payload"), "tally"),
+        both.where("sender IS NOT NULL").select("address", "sender", "payload"),
+    )
+
+
 def look_up(
     blocks: DataFrame,
     keys_of: Callable[[Columns], Columns],

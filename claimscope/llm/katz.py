@@ -11,7 +11,9 @@ estimated number of unseen words; were it given to each, gibberish would outscor
 Tokens are the runs of non-space bytes with A-Z folded, and one end token per text, which also
 stands as the context of a text's first word. Vocabulary, counts and weights are tables partitioned
 by a hash of the whole key: nothing is broadcast, and no task holds all that follows a common word.
-Weights and look-ups take one part of the first words at a time, which bounds the shuffles on disk.
+The shuffle that counts some keys also answers their senders, who so need not look them up.
+The longest n-grams, weights and look-ups take one part of the first words at a time, which bounds
+the shuffles on disk.
 """
 
 from collections.abc import Sequence
@@ -32,9 +34,11 @@ from claimscope.llm.blocks import (
     BLOCK_SCHEMA,
     PARTS,
     Columns,
+    KeyedRows,
     Keys,
     ShardedTable,
     aggregate,
+    aggregate_and_reply,
     in_part,
     look_up,
     make_blocks,
@@ -45,7 +49,7 @@ from claimscope.llm.blocks import (
 )
 from claimscope.llm.words import Words
 from claimscope.sources.files import exists, read_json, write_json
-from claimscope.sources.scratch import materialize, workspace, write_new
+from claimscope.sources.scratch import materialize, parquet_writer, workspace, write_new
 
 # Counts above this are taken as they are.
 RELIABLE_COUNT = 5
@@ -54,6 +58,7 @@ BASELINE_SMOOTHING = 0.1
 
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
+_COUNT_CLASSES = RELIABLE_COUNT + 3
 _END_HASH = 0
 _SCORING_WAVES = 3
 _TOKENS_AT_ONCE = 1 << 14
@@ -161,8 +166,9 @@ class KatzModel:
         cls, docs: DataFrame, is_training: Column, path: str, design: Design = Design()
     ) -> tuple["KatzModel", DataFrame]:
         """`fit` on the rows where `is_training` holds and `score` all, reading the texts once."""
-        model, encoded = cls._learn(docs, is_training, path, design)
-        return model, model._score_encoded(encoded, keeps_all=design.keeps_all(design.order))
+        model, encoded, longest = cls._learn(docs, is_training, path, design)
+        keeps_all = design.keeps_all(design.order)
+        return model, model._score_encoded(encoded, keeps_all=keeps_all, longest=longest)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
@@ -184,41 +190,54 @@ class KatzModel:
         with workspace(self.spark) as keep:
             spelled = _spelled_blocks(docs, F.lit(False), block_bytes)
             copies = -(-shard_count(spelled) // self.summary.shards)
-            encoded = keep(self._encode(spelled, copies), "token-ids")
+            shards, vocabulary = self.summary.shards, self._table("vocabulary", 1)
+            word_ids = look_up(spelled, lambda block: block[:1], [vocabulary], shards, copies)
+            encoded = keep(self._encode(spelled, word_ids), "token-ids")
         return self._score_encoded(encoded, copies)
 
     @classmethod
     def _learn(
         cls, docs: DataFrame, is_training: Column, path: str, design: Design
-    ) -> tuple["KatzModel", DataFrame]:
-        """The stored model, and all of `docs` as blocks of its word ids."""
-        spark = docs.sparkSession
+    ) -> tuple["KatzModel", DataFrame, DataFrame]:
+        """The stored model, `docs` as blocks of word ids, and replies on their longest n-grams."""
+        spark, order = docs.sparkSession, design.order
         with workspace(spark) as keep:
             spelled = _spelled_blocks(docs, is_training, design.block_bytes)
             model = cls(spark, path, Summary(-(-shard_count(spelled) // PARTS) * PARTS))
-            model._write_vocabulary(spelled)
-            encoded = keep(model._encode(spelled), "token-ids")
+            word_ids = model._write_vocabulary(spelled)
+            encoded = keep(model._encode(spelled, word_ids), "token-ids")
+        longest = [model._count_longest(encoded, design, part) for part in _parts(order)]
         with workspace(spark):
-            for n in range(1, design.order + 1):
-                model = model._with_counts(encoded, n, 1 if design.keeps_all(n) else 2)
-        for n in range(2, design.order + 1):
-            for part in _parts(n - 1):
-                with workspace(spark):
-                    model._write_weights(n, design.keeps_all(n), part)
+            lower_orders = range(order - 1, 0, -1)
+            suffixes = {n: model._count_shorter(encoded, design, n) for n in lower_orders}
+            for n in range(1, order + 1):
+                model = model._with_discounts(n)
+            for n in range(2, order + 1):
+                for part in _parts(n - 1):
+                    with workspace(spark):
+                        model._write_weights(n, suffixes[n - 1], design.keeps_all(n), part)
         write_json(spark, f"{path}/summary.json", asdict(model.summary))
-        return model, encoded
+        return model, encoded, reduce(DataFrame.union, longest)
 
     def _score_encoded(
-        self, encoded: DataFrame, copies: int = 1, keeps_all: bool = False
+        self,
+        encoded: DataFrame,
+        copies: int = 1,
+        keeps_all: bool = False,
+        longest: DataFrame | None = None,
     ) -> DataFrame:
-        """Works order by order and then wave by wave, so that shuffles do not pile up on disk."""
+        """Works order by order and then wave by wave, so that shuffles do not pile up on disk.
+
+        `longest` holds the replies about the longest n-grams, if counting has given them already.
+        """
         summary, order = self.summary, len(self.summary.discounts)
 
         def scores(_, block, *answers):
             return _score_block(summary, block, answers[::-1])
 
         with workspace(self.spark) as keep:
-            replies = [self._ask(encoded, n, copies, keeps_all) for n in range(order, 0, -1)]
+            replies = [self._ask(encoded, order, copies, keeps_all) if longest is None else longest]
+            replies += [self._ask(encoded, n, copies, keeps_all) for n in range(order - 1, 0, -1)]
             waves = []
             for wave in range(_SCORING_WAVES):
                 in_wave = F.pmod(F.xxhash64("address"), F.lit(_SCORING_WAVES)) == wave
@@ -241,26 +260,29 @@ class KatzModel:
             return table
         return replace(table, blocks=in_part(table.blocks, part, self.summary.shards))
 
-    def _write_vocabulary(self, spelled: DataFrame) -> None:
+    def _write_vocabulary(self, spelled: DataFrame) -> DataFrame:
+        """Number the training words, and reply to each block with its words' ids, 0 if unknown."""
         shards = self.summary.shards
 
         def word_counts(_, block):
             hashes, tokens, lengths, trains = block[:4]
             counts = np.bincount(tokens[np.repeat(trains, lengths)], minlength=len(hashes))
-            return [hashes[counts > 0]], [counts[counts > 0]]
+            return [hashes], [counts]
 
         def number_words(shard, keys, values):
-            by_count = np.lexsort((keys[0], -values[0]))
-            ids = np.arange(len(by_count)) * shards + shard + 1
-            return [keys[0][by_count], ids], []
+            (hashes,), (counts,) = keys, values
+            by_count = np.lexsort((hashes, -counts))[: np.count_nonzero(counts)]
+            ids = np.zeros(len(hashes), np.int64)
+            ids[by_count] = np.arange(len(by_count)) * shards + shard + 1
+            return [hashes[by_count], ids[by_count]], [], [ids]
 
-        vocabulary = aggregate(spelled, word_counts, [np.add], shards, number_words)
-        write_new(vocabulary, f"{self.path}/vocabulary")
+        words, replies = aggregate_and_reply(spelled, word_counts, [np.add], shards, number_words)
+        write_new(words, f"{self.path}/vocabulary")
+        return replies
 
-    def _encode(self, spelled: DataFrame, copies: int = 1) -> DataFrame:
+    def _encode(self, spelled: DataFrame, word_ids: DataFrame) -> DataFrame:
         """The blocks with word ids, 0 for an unknown word, in place of hashes and indexes."""
-        shards, vocabulary = self.summary.shards, self._table("vocabulary", 1)
-        replies = look_up(spelled, lambda block: block[:1], [vocabulary], shards, copies)
+        shards = self.summary.shards
 
         def encode(address, block, answer):
             hashes, tokens, *per_text = block
@@ -268,25 +290,70 @@ class KatzModel:
             ids = ids.astype(np.min_scalar_type(ids.max()))
             return [address], [pack([ids[tokens], *per_text])], [[len(tokens)]]
 
-        return with_replies(spelled, [replies], encode, BLOCK_SCHEMA)
+        return with_replies(spelled, [word_ids], encode, BLOCK_SCHEMA)
 
-    def _with_counts(self, encoded: DataFrame, order: int, least_count: int) -> "KatzModel":
-        """Write the counts of one order, and return the model with their discounts."""
-        classes = RELIABLE_COUNT + 3
+    def _count_longest(self, encoded: DataFrame, design: Design, part: int | None) -> DataFrame:
+        """Count one part of the longest n-grams in the texts, and reply to the blocks of texts."""
 
         def occurrences(_, block):
-            ends, ngrams = _ngrams(block, order, training_only=True)
-            return ngrams, [np.ones(len(ends), np.int64)]
+            _, lengths, trains = block[:3]
+            ends, ngrams = _ngrams(block, design.order, part=part)
+            return ngrams, [np.repeat(trains, lengths).take(ends).astype(np.int64)]
+
+        return self._add_counts(design, design.order, encoded, occurrences)
+
+    def _count_shorter(self, encoded: DataFrame, design: Design, order: int) -> DataFrame:
+        """Count the n-grams of a lower order, and tell the next order the counts of its suffixes.
+
+        An n-gram either opens a text or is the suffix of a longer one, so the longer counts give
+        all but the openings. Only if they lack singletons are the texts counted in full.
+        """
+        is_whole = design.keeps_all(order + 1)
+
+        def suffixes(_, block):
+            return block[1:-1], [block[-1] if is_whole else np.zeros_like(block[-1])]
+
+        def remainder(_, block):
+            if is_whole:
+                ngrams = _training_openings(block, order)
+            else:
+                _, ngrams = _ngrams(block, order, training_only=True)
+            return ngrams, [np.ones(len(ngrams[0]), np.int64)]
+
+        # Even a text's first word is the suffix of a bigram.
+        texts = [] if is_whole and order == 1 else [(encoded, remainder)]
+        return self._add_counts(design, order, self._counts(order + 1).blocks, suffixes, texts)
+
+    def _add_counts(
+        self,
+        design: Design,
+        order: int,
+        blocks: DataFrame,
+        rows_of: KeyedRows,
+        also: Sequence[tuple[DataFrame, KeyedRows]] = (),
+    ) -> DataFrame:
+        """Add to the counts of one order. The stored replies to `blocks` say 0 for one not kept."""
+        shards, least_count = self.summary.shards, 1 if design.keeps_all(order) else 2
 
         def tally_counts(_, keys, values):
             (counts,) = values
-            tally = np.bincount(np.minimum(counts, classes - 1), minlength=classes)
-            kept = [column[counts >= least_count] for column in keys + values]
-            return _by_first_word(kept), [*tally, counts.sum()]
+            classes = np.minimum(counts[counts > 0], _COUNT_CLASSES - 1)
+            tally = [*np.bincount(classes, minlength=_COUNT_CLASSES), counts.sum()]
+            is_kept = counts >= least_count
+            kept = [column[is_kept] for column in keys + values]
+            return _by_first_word(kept), tally, [np.where(is_kept, counts, 0)]
 
-        counted = aggregate(encoded, occurrences, [np.add], self.summary.shards, tally_counts)
-        stored = write_new(counted, f"{self.path}/counts/order={order}")
-        sums = stored.agg(*(F.sum(F.col("tally")[at]) for at in range(classes + 1))).first()
+        with workspace(self.spark) as keep:
+            table, replies = aggregate_and_reply(
+                blocks, rows_of, [np.add], shards, tally_counts, also
+            )
+            parquet_writer(table).mode("append").parquet(f"{self.path}/counts/order={order}")
+            return keep(replies, "counts")
+
+    def _with_discounts(self, order: int) -> "KatzModel":
+        """The model with the discounts of one more order, from its stored counts."""
+        tallies = (F.sum(F.col("tally")[at]) for at in range(_COUNT_CLASSES + 1))
+        sums = self._counts(order).blocks.agg(*tallies).first()
         *counts_of_counts, total = (value or 0 for value in sums)
         ratios = good_turing(counts_of_counts)
         summary = replace(self.summary, discounts=[*self.summary.discounts, ratios])
@@ -296,9 +363,12 @@ class KatzModel:
             summary = Summary(summary.shards, total, *words, freed, [ratios])
         return replace(self, summary=summary)
 
-    def _write_weights(self, order: int, keeps_all: bool, part: int | None) -> None:
+    def _write_weights(
+        self, order: int, suffixes: DataFrame, keeps_all: bool, part: int | None
+    ) -> None:
         """Add the backoff weights of the contexts of one part of the n-grams of one order.
 
+        `suffixes` holds the replies with the count of each n-gram's suffix.
         Where all n-grams are kept, a context's count is the sum of theirs and is not looked up.
         Each look-up ends before the next begins, so that shuffles do not pile up on disk.
         """
@@ -309,7 +379,7 @@ class KatzModel:
         def ask(words: slice, *tables: ShardedTable) -> DataFrame:
             return materialize(look_up(ngrams, lambda block: block[words], tables, shards))
 
-        replies = [ask(suffix, self._counts(order - 1))]
+        replies = [suffixes if part is None else in_part(suffixes, part, shards)]
         if order > 2:
             replies.append(ask(middle, self._counts(order - 2), self._weights(order - 2)))
         if not keeps_all:
@@ -403,6 +473,13 @@ def _ngrams(
     return ends, [tokens.take(ends - back) for back in reversed(range(order))]
 
 
+def _training_openings(block: Columns, order: int) -> Columns:
+    """The word ids of each training text's first n-gram, which starts at the end token before."""
+    tokens, lengths, trains = block[:3]
+    starts = offsets(lengths)[:-1][trains & (lengths >= order - 1)] - 1
+    return [tokens.take(starts + place) for place in range(order)]
+
+
 def _by_first_word(table: Columns) -> Columns:
     """The rows of a shard in an order in which their first column compresses to almost nothing."""
     order, _ = sort_hashes(table[0].astype(np.uint64) << 32)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 from math import isfinite, log10
 
 import pytest
@@ -124,3 +125,39 @@ def test_weights_and_look_ups_shuffle_one_part_of_the_trigrams_at_a_time(
     write_json(spark, f"{path}/summary.json", saved)
     with pytest.raises(ValueError, match="fit it again"):
         KatzModel.load(spark, path)
+
+
+def test_keys_that_were_just_counted_are_not_looked_up(documents, tmp_path, monkeypatch):
+    names = ["vocabulary", "counts/order=2", "counts/order=3"]
+    shuffled, deliver = Counter(), blocks._deliver
+
+    def watched(tables, *rest):
+        for table, name in product(tables, names):
+            if "tally" in table.columns and any(f"/{name}/" in file for file in table.inputFiles()):
+                shuffled[name] += table.count()
+        return deliver(tables, *rest)
+
+    monkeypatch.setattr(blocks, "_deliver", watched)
+    path, trains = str(tmp_path / "model"), F.col("doc_id") % 10 != 0
+    shards = KatzModel.fit_and_score(documents(TRAINING), trains, path)[0].summary.shards
+    assert [shuffled[name] / shards for name in names] == [0, 2, 1]
+
+
+@pytest.mark.parametrize("order, singleton_order", [(2, 1), (3, 3)])
+def test_null_repeated_and_unseen_rows_score_as_in_a_plain_model(
+    table, tmp_path, order, singleton_order
+):
+    training = [(1, "a b c"), (1, "a b c"), (1, "b"), (None, "c a b"), (2, None), (3, "")]
+    held_out = [(None, None), (4, "a b d"), (4, "a b d"), (5, "d"), (6, prose(1, 50))]
+    rows = [(*row, True) for row in training] + [(*row, None) for row in held_out]
+    docs = table("doc_id long, text string, trains boolean", rows)
+    design = Design(order, singleton_order, block_bytes=100)
+    model, scored = KatzModel.fit_and_score(docs, F.col("trains"), str(tmp_path / "model"), design)
+
+    plain = PlainKatz([text for _, text in training], order, singleton_order)
+    expected = Counter(
+        (doc_id, round(sum(log10(plain.chance(n[:-1], n[-1])) for n in plain.ngrams(text)), 8))
+        for doc_id, text, _ in rows
+    )
+    assert Counter((row.doc_id, round(row.score, 8)) for row in scored.collect()) == expected
+    assert model.summary.vocabulary_size == len(plain.after[()])
