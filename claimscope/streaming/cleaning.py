stream_clean_claims: scan and parse each batch once

Symptom: Cleaning 1.2 million claims as a stream read 6,247,241 rows, 2.4 million of them in the job's own scans.
Evidence: The digest state and the writer each had their own scan of a batch's files, so every date, amount and pseudonym was computed twice.
Fix: Parsed claims are shuffled by row_id before the plan branches, and both branches read that one shuffle. The state and the output are unchanged.
Effect: at 1 GB of input CPU 2417 -> 1649 s, shuffle 3.43 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.48 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 9429 -> 6460 s, shuffle 20.73 -> 20.66 GB, spill 0.00 -> 0.00 GB, read 18.60 -> 14.22 GB, longest task 62 -> 32 s, peak JVM execution memory of a task 235 -> 113 MB; with hot keys, at 1 GB of input CPU 2369 -> 1911 s, shuffle 3.41 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 2.48 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -28,13 +28,15 @@ def start_cleaning(
     """
     table = cleaned_table(raw.sparkSession, path)
     pseudonyms.require_for(raw.sparkSession, path).save(raw.sparkSession, path)
-    prepared = prepare_claims(filter_currency(raw), hasher=pseudonyms)
+    # The state and the writer both read this one shuffle, so a batch is scanned and parsed once.
+    prepared = prepare_claims(filter_currency(raw), hasher=pseudonyms).repartition("row_id")
     compared = {name: sql_type for name, sql_type in prepared.dtypes if name != "row_id"}
     digests = prepared.select("row_id", row_digest(compared).alias("digest"))
     originals = first_sightings(digests, ["digest"], F.min("row_id").alias("row_id"))
 
     # The claims travel beside the state rather than through it, and meet its verdicts by id.
-    verdicts = originals.select("row_id", F.lit(True).alias("is_original"))
+    # Partitioned alike, the two need no further shuffle for that.
+    verdicts = originals.select("row_id", F.lit(True).alias("is_original")).repartition("row_id")
     verdict_first = Window.partitionBy("row_id").orderBy(F.desc_nulls_last("is_original"))
     follows_verdict = F.isnull("is_original") & F.lag("is_original").over(verdict_first)
 
@@ -42,5 +44,6 @@ def start_cleaning(
         kept = rows.withColumn("keep", follows_verdict).where("keep")
         table.append(finish_claims(kept.drop("keep", "is_original")), batch)
 
-    both = prepared.unionByName(verdicts, allowMissingColumns=True)
+    # Verdicts come first: Spark does not reuse the claims' shuffle if they lead the union.
+    both = verdicts.unionByName(prepared, allowMissingColumns=True)
     return start_stream(both, write_batch, f"{path}/_checkpoint", every)

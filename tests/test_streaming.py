@@ -235,3 +235,42 @@ def test_a_backfill_cleans_all_deliveries_without_shuffling_or_regrouping_them(
     backfill(raw, "row_id", lambda feed: start_cleaning(feed, path))
     assert plans and not any("RoundRobin" in plan or "SortAggregate" in plan for plan in plans)
     assert_same_rows(cleaned_table(spark, path).read().toArrow(), clean_claims(raw).toArrow())
+
+
+def test_cleaning_scans_a_batch_once_and_shuffles_its_claims_once(
+    spark, table, tmp_path, monkeypatch
+):
+    inbox, path, plans = str(tmp_path / "inbox"), str(tmp_path / "cleaned"), []
+    rows = [export_row(number, claim_no=f"C{number % 20}") for number in range(60)]
+    table("raw_claims", rows).write.parquet(inbox)
+    append = CommitLog.append
+
+    def watched(log, cleaned, batch):
+        plans.append(executed_plan(cleaned))
+        append(log, cleaned, batch)
+
+    monkeypatch.setattr(CommitLog, "append", watched)
+    query = start_cleaning(read_feed(spark, inbox, "raw_claims"), path)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(rows)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert column(cleaned_table(spark, path).read(), "row_id", "row_id") == list(range(20))
+
+
+def test_cleaning_keeps_one_of_blank_repeated_and_unnumbered_rows(spark, table, tmp_path):
+    inbox, path = str(tmp_path / "inbox"), str(tmp_path / "cleaned")
+    bare = {"prod_currency": "KES", "inv_currency": "KES", "benefit_code": "B1"}
+    deliveries = [
+        [{"row_id": 1}, {"row_id": 3, **bare}, {"row_id": 2, "notes": "", **bare}],
+        [],
+        [export_row(None), export_row(4, claim_no=None), {"row_id": 5, **bare}] * 2,
+    ]
+    for rows in deliveries:
+        table("raw_claims", rows).write.mode("append").parquet(inbox)
+        start_cleaning(read_feed(spark, inbox, "raw_claims"), path).awaitTermination()
+
+    streamed = cleaned_table(spark, path).read()
+    assert Counter(column(streamed, "row_id")) == {None: 1, 2: 1, 4: 1}
+    assert_same_rows(
+        streamed.toArrow(), clean_claims(table("raw_claims", sum(deliveries, []))).toArrow()
+    )
