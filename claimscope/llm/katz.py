language_model_scores: look up middle words once, without weights

Symptom: Fitting and scoring 0.51 GB of text still shuffled 5,171 MB, 324 MB of it to fetch the totals of the trigrams' middle words.
Evidence: Each of the four parts shuffled the whole single-word tables again (173 MB with the questions), and the 151 MB of replies carried a backoff weight that this step never reads.
Fix: One look-up now serves all parts, and it leaves the weight out of its replies.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1315 -> 1011 s, shuffle 8.04 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 9.61 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10299 -> 8413 s, shuffle 79.17 -> 55.00 GB, spill 0.00 -> 0.00 GB, read 141.40 -> 97.06 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 101 -> 68 MB; with hot keys, at 0.6 GB of input CPU 796 -> 702 s, shuffle 2.55 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.93 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -213,9 +213,8 @@ class KatzModel:
             for n in range(1, order + 1):
                 model = model._with_discounts(n)
             for n in range(2, order + 1):
-                for part in _parts(n - 1):
-                    with workspace(spark):
-                        model._write_weights(n, suffixes[n - 1], design.keeps_all(n), part)
+                with workspace(spark):
+                    model._write_weights(n, suffixes[n - 1], design.keeps_all(n))
         write_json(spark, f"{path}/summary.json", asdict(model.summary))
         return model, encoded, reduce(DataFrame.union, longest)
 
@@ -255,10 +254,8 @@ class KatzModel:
     def _weights(self, order: int) -> ShardedTable:
         return self._table(f"weights/order={order}", 2)
 
-    def _only(self, table: ShardedTable, part: int | None) -> ShardedTable:
-        if part is None:
-            return table
-        return replace(table, blocks=in_part(table.blocks, part, self.summary.shards))
+    def _only(self, by_shard: DataFrame, part: int | None) -> DataFrame:
+        return by_shard if part is None else in_part(by_shard, part, self.summary.shards)
 
     def _write_vocabulary(self, spelled: DataFrame) -> DataFrame:
         """Number the training words, and reply to each block with its words' ids, 0 if unknown."""
@@ -363,27 +360,30 @@ class KatzModel:
             summary = Summary(summary.shards, total, *words, freed, [ratios])
         return replace(self, summary=summary)
 
-    def _write_weights(
-        self, order: int, suffixes: DataFrame, keeps_all: bool, part: int | None
-    ) -> None:
-        """Add the backoff weights of the contexts of one part of the n-grams of one order.
+    def _write_weights(self, order: int, suffixes: DataFrame, keeps_all: bool) -> None:
+        """Write the backoff weights of the contexts of the n-grams of one order, part by part.
 
         `suffixes` holds the replies with the count of each n-gram's suffix.
         Where all n-grams are kept, a context's count is the sum of theirs and is not looked up.
-        Each look-up ends before the next begins, so that shuffles do not pile up on disk.
+        Each look-up serves all parts, and ends before the next begins, so that shuffles do not
+        pile up on disk.
         """
         summary, shards = self.summary, self.summary.shards
-        ngrams = self._only(self._counts(order), part).blocks
+        ngrams = self._counts(order).blocks
         context, suffix, middle = slice(0, -2), slice(1, -1), slice(1, -2)
 
-        def ask(words: slice, *tables: ShardedTable) -> DataFrame:
-            return materialize(look_up(ngrams, lambda block: block[words], tables, shards))
+        def middles(block):
+            needs_weight = np.zeros(len(block[0]), bool)
+            return [*block[middle], needs_weight]
 
-        replies = [suffixes if part is None else in_part(suffixes, part, shards)]
+        look_ups = []
         if order > 2:
-            replies.append(ask(middle, self._counts(order - 2), self._weights(order - 2)))
+            tables = [self._counts(order - 2), self._weights(order - 2)]
+            look_ups.append(look_up(ngrams, middles, tables, shards, last_on_request=True))
         if not keeps_all:
-            replies.append(ask(context, self._counts(order - 1)))
+            tables = [self._counts(order - 1)]
+            look_ups.append(look_up(ngrams, lambda block: block[context], tables, shards))
+        stored = [ngrams, suffixes, *map(materialize, look_ups)]
 
         def shares(_, block, *answers):
             """By context: its count, what an n-gram keeps of it, and its lower-order share."""
@@ -403,8 +403,10 @@ class KatzModel:
             return _by_first_word([*contexts, added, np.log10(freed / (1 - lower))]), []
 
         reducers = [np.add if keeps_all else np.maximum, np.add, np.add]
-        weights = aggregate(ngrams, shares, reducers, shards, normalise, replies)
-        weights.write.mode("append").parquet(f"{self.path}/weights/order={order - 1}")
+        for part in _parts(order - 1):
+            blocks, *replies = (self._only(table, part) for table in stored)
+            weights = aggregate(blocks, shares, reducers, shards, normalise, replies)
+            weights.write.mode("append").parquet(f"{self.path}/weights/order={order - 1}")
 
     def _ask(self, encoded: DataFrame, order: int, copies: int, keeps_all: bool) -> DataFrame:
         """The stored replies about the n-grams of one order in every block.
@@ -422,7 +424,7 @@ class KatzModel:
                 _, lengths, trains = block[:3]
                 return [*words, np.repeat(~(trains & keeps_all), lengths).take(ends)]
 
-            asked = [self._only(table, part) for table in tables]
+            asked = [replace(table, blocks=self._only(table.blocks, part)) for table in tables]
             return materialize(look_up(encoded, ngrams, asked, shards, copies, is_context))
 
         return reduce(DataFrame.union, map(ask, _parts(order)))

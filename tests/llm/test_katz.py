@@ -127,8 +127,8 @@ def test_weights_and_look_ups_shuffle_one_part_of_the_trigrams_at_a_time(
         KatzModel.load(spark, path)
 
 
-def test_keys_that_were_just_counted_are_not_looked_up(documents, tmp_path, monkeypatch):
-    names = ["vocabulary", "counts/order=2", "counts/order=3"]
+def test_no_table_is_shuffled_again_for_each_look_up(documents, tmp_path, monkeypatch):
+    names = ["vocabulary", "counts/order=2", "counts/order=3", "weights/order=1"]
     shuffled, deliver = Counter(), blocks._deliver
 
     def watched(tables, *rest):
@@ -140,7 +140,7 @@ def test_keys_that_were_just_counted_are_not_looked_up(documents, tmp_path, monk
     monkeypatch.setattr(blocks, "_deliver", watched)
     path, trains = str(tmp_path / "model"), F.col("doc_id") % 10 != 0
     shards = KatzModel.fit_and_score(documents(TRAINING), trains, path)[0].summary.shards
-    assert [shuffled[name] / shards for name in names] == [0, 2, 1]
+    assert [shuffled[name] / shards for name in names] == [0, 2, 1, 2]
 
 
 @pytest.mark.parametrize("order, singleton_order", [(2, 1), (3, 3)])
